@@ -1,0 +1,16 @@
+"""The jobs that can be started by name from the command line."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+# A job takes a session and its input folder, and an ``output_dir`` too if it stores tables.
+Job = Callable[..., DataFrame]
+
+JOBS: dict[str, Job] = {}
+
+
+def job(function: Job) -> Job:
+    """List a function as a job under its own name, leaving it unchanged."""
+    JOBS[function.__name__] = function
+    return function
