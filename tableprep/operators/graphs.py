@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 from tableprep.operators.joins import attach
 from tableprep.sources.scratch import materialize
 
-_STEPS_BETWEEN_CHECKPOINTS = 4
+# Nodes keep their hash for this many steps. A hub that has taken the lowest hash around it then absorbs all
+# its neighbours in the next step, where a fresh hash would win it only half of them.
+_STEPS_PER_HASH = 4
+
+_STEPS_PER_PLAN = 4
 
 
 def cluster_by_shared_keys(df: DataFrame, node: str, link_keys: str) -> DataFrame:
@@ -15,7 +19,8 @@ def cluster_by_shared_keys(df: DataFrame, node: str, link_keys: str) -> DataFram
     ``node`` identifies a row, and the cluster is named after an arbitrary member. The holders of a key are
     each tied to its smallest holder, so a key on n rows gives n edges and not n squared.
     """
-    holders = df.select(F.col(node).alias("a"), F.explode(link_keys).alias("key"))
+    # From a plain explode Spark derives a filter, which would compute the keys again further up the plan.
+    holders = df.select(F.col(node).alias("a"), F.explode_outer(link_keys).alias("key"))
     hubs = holders.groupBy("key").agg(F.min("a").alias("b"), F.count("*").alias("holders")).filter("holders > 1")
     components = connected_components(attach(holders, hubs, ["key"], "inner").select("a", "b"))
     labelled = df.drop(link_keys).join(components.toDF(node, "cluster"), node, "left")
@@ -31,7 +36,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     while not (edges := materialize(_simple(edges))).isEmpty():
-        lower = F.least(*(F.struct(F.xxhash64(F.lit(len(merges)), end), F.col(end).alias("node")) for end in "ab"))
+        seed = F.lit(len(merges) // _STEPS_PER_HASH)
+        lower = F.least(*(F.struct(F.xxhash64(seed, end), F.col(end).alias("node")) for end in "ab"))
         ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("lower"))
         merged = ends.groupBy("node").agg(F.min("lower")["node"].alias("component"))
         merges.append(merged)
@@ -63,7 +69,7 @@ def chance_of_goal(moves: DataFrame, steps: int) -> DataFrame:
     chances = averaged(moves.withColumn("ahead", F.lit(0.0)))
     for step in range(1, steps):
         ahead = chances.select(F.col("state").alias("next_state"), F.col("chance").alias("ahead"))
-        if step % _STEPS_BETWEEN_CHECKPOINTS == 0:
+        if step % _STEPS_PER_PLAN == 0:
             ahead = materialize(ahead)
         chances = averaged(attach(moves, ahead, ["next_state"], match_nulls=True))
     return chances

@@ -1 +1 @@
-"""Reading and writing: declared tables, CSV and postal files, checkpoints and all-or-nothing releases."""
+"""Reading and writing: declared tables, CSV and postal files, scratch tables and all-or-nothing releases."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tableprep.functions.numbers import parse_value
-from tableprep.sources.tables import escape_glob
+from tableprep.sources.files import escape_glob
 
 # Quotes are doubled, backslashes are ordinary characters, and padding belongs to the value.
 LOSSLESS_DIALECT = {

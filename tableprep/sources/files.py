@@ -1,12 +1,18 @@
 """Small metadata files on any file system that Spark can reach, through Hadoop's client."""
 
 import json
+import re
 import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
+def escape_glob(path: str) -> str:
+    """Protect the characters of a path that Spark's readers would take for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Location:
     """A path on a Hadoop-compatible file system."""
 
@@ -31,6 +37,10 @@ class Location:
         modified = self._files.getFileStatus(self._path).getModificationTime()
         return f"{self._text} {modified} {content.getFileCount()} {content.getLength()}"
 
+    def delete_on_exit(self) -> None:
+        """Have a folder that this application has just made removed when it ends."""
+        self._files.deleteOnExit(self._path)
+
     def read_json(self) -> Any:
         """The content of a JSON file."""
         stream = self._files.open(self._path)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprep.sources.csv_files import LOSSLESS_DIALECT
-from tableprep.sources.tables import escape_glob
+from tableprep.sources.files import escape_glob
 
 # The fields by position. All are text, which keeps leading zeros and the country code NA.
 POSTAL_COLUMNS = ("country_code", "postal_code", "place_name", "state")

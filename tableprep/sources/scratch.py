@@ -9,18 +9,19 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tableprep.sources.files import Location, escape_glob
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session that has none gets a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tableprep-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    if folder:
+        return folder.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tableprep-"))
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -29,6 +30,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a reliable checkpoint, for a result that is read again or iterated on."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """Compute ``df`` once into a scratch table, for a result that is read again or iterated on.
+
+    Unlike a checkpoint, a table tells the planner its true size. A checkpoint inherits the estimate of its
+    plan, which multiplies with every join of a loop. The table is removed when the application ends.
+    """
+    spark = df.sparkSession
+    folder = new_folder(spark, "scratch")
+    df.write.parquet(folder)
+    Location(spark, folder).delete_on_exit()
+    return spark.read.schema(df.schema).parquet(escape_glob(folder))

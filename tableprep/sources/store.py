@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableprep.operators.merging import CHANGE_COLUMNS, apply_changes, as_changes, surviving_rows
 from tableprep.session import run_together
-from tableprep.sources.files import Location
+from tableprep.sources.files import Location, escape_glob
 from tableprep.sources.scratch import new_folder
-from tableprep.sources.tables import Tables, escape_glob
+from tableprep.sources.tables import Tables
 
 # An upsert writes only the changed rows. After this many, the table is rewritten to keep reads fast.
 MAX_CHANGE_FOLDERS = 16

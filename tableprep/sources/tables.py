@@ -2,14 +2,13 @@
 
 import hashlib
 import json
-import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tableprep.sources.files import Location
+from tableprep.sources.files import Location, escape_glob
 
 Tables = Mapping[str, DataFrame]
 
@@ -52,11 +51,6 @@ class SourceTables(Tables):
         return hashlib.sha256("\n".join(sorted(state)).encode()).hexdigest()[:16]
 
 
-def escape_glob(path: str) -> str:
-    """Protect the characters of a path that Spark's readers would take for a pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-
-
 def pick(tables: Tables, names: Iterable[str]) -> dict[str, DataFrame]:
     """The named tables, in the order of ``names``."""
     return {name: tables[name] for name in names}
