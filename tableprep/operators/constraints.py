@@ -7,12 +7,13 @@ from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tableprep.functions.numbers import total
 from tableprep.operators.frames import union_all
 from tableprep.operators.integrity import ForeignKey, tally_keys
 from tableprep.session import run_together
-from tableprep.sources.tables import Tables
+from tableprep.sources.tables import Tables, literal_rows
 
 _EXAMPLES_IN_MESSAGE = 5
 
@@ -34,36 +35,45 @@ def check_constraints(tables: Tables, constraints: Sequence[Constraint]) -> Data
     """One row per rule: ``table_name``, ``column_names``, ``rule_name``, ``violating_rows`` and ``passed``.
 
     Every copy of a repeated key counts. A key with a null in it breaks ``primary_key`` but not ``unique``.
-    Keys of the same types share one shuffle, however many tables they come from.
+    Each table is scanned once, and all keys share one shuffle.
     """
     spark = tables[constraints[0].table].sparkSession
-    faults = [spark.range(0, len(constraints), 1, 1).selectExpr("int(id) AS rule_no", "0 AS count")]
-    keys_by_types = defaultdict(list)
+    probes = defaultdict(list)
     for number, constraint in enumerate(constraints):
-        names = [f"value_{position}" for position in range(len(constraint.columns))]
-        values = tables[constraint.table].select(F.lit(number), *constraint.columns).toDF("rule_no", *names)
-        has_null = " OR ".join(f"{name} IS NULL" for name in names)
-        too_long = " OR ".join(f"length({name}) > {constraint.limit}" for name in names)
-        broken = {"primary_key": has_null, "not_null": has_null, "max_length": too_long, "unique": None}
-        if broken[constraint.rule]:
-            faults.append(values.filter(broken[constraint.rule]).selectExpr("rule_no", "1 AS count"))
-        if constraint.rule in ("primary_key", "unique"):
-            keys_by_types[tuple(values.dtypes)].append(values.filter(f"NOT ({has_null})"))
-    for keys in keys_by_types.values():
-        repeated = union_all(keys).groupBy(*keys[0].columns).count().filter(F.col("count") > 1)
-        faults.append(repeated.select("rule_no", "count"))
-
-    labels = {
-        "table_name": [constraint.table for constraint in constraints],
-        "column_names": [",".join(constraint.columns) for constraint in constraints],
-        "rule_name": [constraint.rule for constraint in constraints],
-    }
-    counted = union_all(faults).groupBy("rule_no").agg(total("count").alias("violating_rows"))
-    return counted.select(
-        *(F.lit(names)[F.col("rule_no")].alias(label) for label, names in labels.items()),
-        "violating_rows",
-        (F.col("violating_rows") == 0).alias("passed"),
+        probes[constraint.table].append(_probe(tables[constraint.table], number, constraint))
+    probed = union_all(tables[name].selectExpr(f"inline(array({', '.join(own)}))") for name, own in probes.items())
+    faults = (
+        probed.filter("is_broken OR number IS NOT NULL OR text IS NOT NULL")
+        .groupBy(*probed.columns)
+        .count()
+        .filter("is_broken OR count > 1")
     )
+    rules = literal_rows(
+        spark,
+        [(number, rule.table, ",".join(rule.columns), rule.rule) for number, rule in enumerate(constraints)],
+        "rule_no int, table_name string, column_names string, rule_name string",
+    )
+    report = rules.unionByName(faults, allowMissingColumns=True).groupBy("rule_no").agg(
+        *(F.max(label).alias(label) for label in rules.columns[1:]), total("count").alias("violating_rows")
+    )
+    return report.drop("rule_no").withColumn("passed", F.col("violating_rows") == 0)
+
+
+def _probe(df: DataFrame, number: int, constraint: Constraint) -> str:
+    """SQL for what a rule needs to know of a row: whether it ``is_broken`` by itself, and its key, if that
+    must not repeat. A single integer stays a ``number``, and any other key becomes ``text``."""
+    names = [f"`{column}`" for column in constraint.columns]
+    has_null = " OR ".join(f"{name} IS NULL" for name in names)
+    too_long = " OR ".join(f"length({name}) > {constraint.limit}" for name in names)
+    broken = {"primary_key": has_null, "not_null": has_null, "max_length": too_long, "unique": "false"}[constraint.rule]
+    key = {"number": "NULL", "text": "NULL"}
+    if constraint.rule in ("primary_key", "unique"):
+        if len(names) > 1:
+            key["text"] = f"if({has_null}, NULL, to_json(array({', '.join(f'string({name})' for name in names)})))"
+        else:
+            key["number" if isinstance(df.schema[constraint.columns[0]].dataType, IntegralType) else "text"] = names[0]
+    keys = f"bigint({key['number']}) AS number, string({key['text']}) AS text"
+    return f"struct({number} AS rule_no, {broken} AS is_broken, {keys})"
 
 
 def require_empty(faults: DataFrame, problem: str) -> None:
@@ -73,11 +83,11 @@ def require_empty(faults: DataFrame, problem: str) -> None:
         raise CheckFailed(f"{problem}, for example {[row.asDict() for row in examples]}")
 
 
-def validate(tables: Tables, constraints: Sequence[Constraint] = (), keys: Sequence[ForeignKey] = ()) -> None:
-    """Raise ``CheckFailed`` unless all constraints and foreign keys hold."""
-    faults = {}
+def validate(tables: Tables, keys: Sequence[ForeignKey], constraints: Sequence[Constraint] = ()) -> None:
+    """Raise ``CheckFailed`` unless all foreign keys and constraints hold."""
+    orphans = tally_keys(tables, keys).filter(F.col("orphan_value").isNotNull())
+    checks = {"keys": partial(require_empty, orphans, "foreign keys have orphans")}
     if constraints:
-        faults["constraints are broken"] = check_constraints(tables, constraints).filter(~F.col("passed"))
-    if keys:
-        faults["foreign keys have orphans"] = tally_keys(tables, keys).filter(F.col("orphan_value").isNotNull())
-    run_together({problem: partial(require_empty, rows, problem) for problem, rows in faults.items()})
+        failed = check_constraints(tables, constraints).filter(~F.col("passed"))
+        checks["constraints"] = partial(require_empty, failed, "constraints are broken")
+    run_together(orphans.sparkSession, checks)

@@ -86,7 +86,7 @@ def _numbered(members: DataFrame, key: str, after: Column | int = 0) -> DataFram
     own, and only the bucket sizes meet in one task, to be summed into offsets.
     """
     bucketed = members.withColumn("_bucket", F.substring(F.md5(key), 1, _BUCKET_DIGITS))
-    sizes = bucketed.groupBy("_bucket").count()
+    sizes = bucketed.groupBy("_bucket").count().coalesce(1)
     all_buckets = Window.partitionBy(F.length("_bucket")).orderBy("_bucket")
     offsets = sizes.select("_bucket", (F.sum("count").over(all_buckets) - F.col("count")).alias("_offset"))
     position = F.row_number().over(Window.partitionBy("_bucket").orderBy(F.md5(key), key))

@@ -3,6 +3,7 @@
 Parquet enforces no keys, so they are declared here and checked at chosen points, such as before a release.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -42,34 +43,37 @@ def describe_keys(spark: SparkSession, keys: Sequence[ForeignKey]) -> DataFrame:
 
 
 def tally_keys(tables: Tables, keys: Sequence[ForeignKey]) -> DataFrame:
-    """Match the values of all keys with their parents in one shuffle.
+    """Match the values of all keys with their parents, in one scan of each table and one large shuffle.
 
     Each key gets one row per ``orphan_value``, and one row with a null there for all values that have a
     parent. ``child_rows`` and ``key_values`` count the rows and distinct values behind it. Child and parent
     values are grouped together instead of joined, so a hot value shrinks to one row per task first.
     """
-    any_table = tables[keys[0].child_table if keys else next(iter(tables))]
-    declared = describe_keys(any_table.sparkSession, keys)
+    ends = defaultdict(list)
+    for number, key in enumerate(keys):
+        ends[key.child_table].append((number, key.child_column, False))
+        ends[key.parent_table].append((number, key.parent_column, True))
+    declared = describe_keys(tables[next(iter(ends or tables))].sparkSession, keys)
     if not keys:
-        return declared.withColumns(dict.fromkeys(("orphan_value", "child_rows", "key_values"), F.lit(0)))
-    sides = [
-        tables[table].selectExpr(f"{number} AS key_no", f"`{column}` AS value", f"{is_parent} AS is_parent")
-        for number, key in enumerate(keys)
-        for table, column, is_parent in ((*key[:2], False), (*key[2:], True))
-    ]
-    if any(dict(side.dtypes)["value"] == "string" for side in sides):
-        sides = [side.withColumn("value", F.col("value").cast("string")) for side in sides]
+        return declared.selectExpr("*", "0L AS orphan_value", "0L AS child_rows", "0L AS key_values")
+
+    types = {dict(tables[table].dtypes)[column] for table in ends for _, column, _ in ends[table]}
+    common_type = "bigint" if types <= {"tinyint", "smallint", "int", "bigint"} else "string"
+    values = []
+    for table, own in ends.items():
+        listed = ", ".join(f"{number}, {common_type}(`{column}`), {is_parent}" for number, column, is_parent in own)
+        values.append(tables[table].selectExpr(f"stack({len(own)}, {listed}) AS (key_no, value, is_parent)"))
     used = (
-        union_all(sides)
-        .filter(F.col("value").isNotNull())
+        union_all(values)
+        .filter("value IS NOT NULL")
         .groupBy("key_no", "value")
-        .agg(F.count_if(~F.col("is_parent")).alias("child_rows"), F.bool_or("is_parent").alias("has_parent"))
-        .filter(F.col("child_rows") > 0)
+        .agg(F.expr("count_if(NOT is_parent) AS child_rows"), F.expr("bool_or(is_parent) AS has_parent"))
+        .filter("child_rows > 0")
     )
     labels = [F.lit(list(names))[F.col("key_no")].alias(field) for field, names in zip(ForeignKey._fields, zip(*keys))]
-    labelled = used.select(*labels, F.when(~F.col("has_parent"), F.col("value")).alias("orphan_value"), "child_rows")
     return (
-        labelled.unionByName(declared, allowMissingColumns=True)
+        used.select(*labels, F.expr("if(has_parent, NULL, value) AS orphan_value"), "child_rows")
+        .unionByName(declared, allowMissingColumns=True)
         .groupBy(*ForeignKey._fields, "orphan_value")
         .agg(total("child_rows").alias("child_rows"), F.count("child_rows").alias("key_values"))
     )
@@ -91,9 +95,10 @@ def check_foreign_keys(tables: Tables, keys: Sequence[ForeignKey]) -> DataFrame:
 
 def orphan_values(tally: DataFrame, key: ForeignKey) -> DataFrame:
     """The distinct values of one key that have no parent, as the column ``orphan_value``."""
+    wanted = F.isnotnull("orphan_value")
     for field, name in key._asdict().items():
-        tally = tally.filter(F.col(field) == name)
-    return tally.select("orphan_value").filter(F.col("orphan_value").isNotNull())
+        wanted &= F.col(field) == name
+    return tally.filter(wanted).select("orphan_value")
 
 
 def orphan_rows(tables: Tables, tally: DataFrame, key: ForeignKey) -> DataFrame:

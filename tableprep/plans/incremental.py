@@ -93,6 +93,7 @@ def upsert_products(spark: SparkSession, data_dir: str, output_dir: str | None =
     def merge(draft: Draft, batch: DataFrame) -> None:
         parsed = parse_product_lines(batch)
         sorted_lines = run_together(
+            spark,
             {
                 "accepted": partial(accept_newer, draft, "product", loaded_lines(parsed), "id", ["batch_no", "line_id"]),
                 "rejected": partial(draft.append, "quarantine/product_export_lines", rejected_lines(parsed)),
@@ -128,6 +129,7 @@ def refresh_regional_sales(spark: SparkSession, data_dir: str, output_dir: str |
         movement = _signed(moved, "place", 1).unionByName(_signed(moved, "old_place", -1))
         summary = _summarize(draft["regional_sales"].unionByName(movement))
         run_together(
+            spark,
             {
                 "summary": partial(draft.write, {"regional_sales": summary}),
                 "contributions": partial(draft.upsert, _CONTRIBUTIONS, moved.drop("old_place"), ["order_id"]),

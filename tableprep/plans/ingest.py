@@ -13,12 +13,12 @@ from tableprep.session import run_together
 from tableprep.sources.csv_files import read_csv, write_csv
 from tableprep.sources.postal_files import load_postal_codes
 from tableprep.sources.store import TableStore
-from tableprep.sources.tables import Tables
 
 
-def export_source_tables(tables: Tables, export_dir: str) -> None:
+def export_source_tables(spark: SparkSession, data_dir: str, export_dir: str) -> None:
     """Write the seven source tables as CSV, each to a new folder ``<export_dir>/<table>.csv``."""
-    run_together({name: partial(write_csv, tables[name], f"{export_dir}/{name}.csv") for name in SOURCE_TABLES})
+    tables = load_tables(spark, data_dir)
+    run_together(spark, {name: partial(write_csv, tables[name], f"{export_dir}/{name}.csv") for name in SOURCE_TABLES})
 
 
 @job

@@ -76,7 +76,7 @@ def quarantine_orphans(spark: SparkSession, data_dir: str, output_dir: str | Non
     draft = TableStore(spark, output_dir).draft()
     tally = draft.stage("key_tally", tally_keys(tables, SOURCE_KEYS))
     kept, quarantined = set_aside_orphans(draft, tables, SOURCE_KEYS, tally)
-    validate(draft.write(kept), keys=SOURCE_KEYS)
+    validate(draft.write(kept), SOURCE_KEYS)
     draft.commit()
     return stack({name: rows.select("id", F.inline("failed_keys")) for name, rows in quarantined.items()}).distinct()
 
@@ -122,6 +122,7 @@ def retire_inventory(
     written = draft.write({"reports/retired_keys": impact, **remaining, "foreign_keys": describe_keys(spark, keys)})
     stored = pick(written, remaining)
     [tally] = draft.write({"reports/key_tally": tally_keys(stored, keys)}).values()
+    draft.drop("inventory_items")
     draft.commit()
 
     own_keys = {name: [key for key in keys if key.child_table == name] for name in stored}
@@ -144,7 +145,7 @@ def attempt_release(store: TableStore, tables: Tables, keys: Sequence[ForeignKey
     draft = store.draft()
     written = draft.write(tables)
     orphans = check_foreign_keys(written, keys).groupBy("child_table").sum("orphan_rows")
-    counted = run_together({"candidates": describe_tables(written).collect, "violations": orphans.collect})
+    counted = run_together(store.spark, {"candidates": describe_tables(written).collect, "violations": orphans.collect})
     candidates, violations = dict(counted["candidates"]), dict(counted["violations"])
     published = not any(violations.values())
     if published:

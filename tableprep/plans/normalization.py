@@ -126,8 +126,8 @@ def extend_dimension(draft: Draft, name: str, df: DataFrame, column: str, **labe
 
 def encode_with_growing_dimensions(draft: Draft, table: str, rows: DataFrame) -> DataFrame:
     """Encode new rows of a table, after extending its stored dimensions by whatever they bring."""
-    columns = DIMENSION_COLUMNS[table]
-    run_together({name: partial(extend_dimension, draft, name, rows, column) for column, name in columns.items()})
+    columns = DIMENSION_COLUMNS[table].items()
+    run_together(draft.spark, {name: partial(extend_dimension, draft, name, rows, column) for column, name in columns})
     return encode_dimensions(rows, dimensions_of(table, draft))
 
 
@@ -189,9 +189,10 @@ def normalize_database(spark: SparkSession, data_dir: str, output_dir: str | Non
     dimensions = pick(draft.write({**redundancy_reports(tables), **build_dimensions(tables)}), DIMENSION_SOURCES)
     model = {**draft.write(normalize(tables, dimensions)), **dimensions}
     run_together(
+        spark,
         {
             "quantities": partial(require_all_units, tables["order_items"], model),
-            "dimensions": partial(validate, model, dimension_rules(dimensions), DIMENSION_KEYS),
+            "dimensions": partial(validate, model, DIMENSION_KEYS, dimension_rules(dimensions)),
         }
     )
     draft.commit()
@@ -255,6 +256,6 @@ def _store_encoded(tables: Tables, table: str, dimensions: Tables, output_dir: s
         }
     )
     keys = [key for key in DIMENSION_KEYS if key.child_table == table]
-    validate({**stored, **written}, dimension_rules(dimensions), keys)
+    validate({**stored, **written}, keys, dimension_rules(dimensions))
     draft.commit()
     return decode_dimensions(written[table].select("id", *(key.child_column for key in keys)), by_column)

@@ -38,6 +38,7 @@ def propose_third_normal_form(spark: SparkSession, data_dir: str, output_dir: st
     profile = column_profile(tables).orderBy("column_position").collect()
     draft = TableStore(spark, output_dir).draft()
     described = run_together(
+        spark,
         {
             name: partial(_decompose, draft, name, df, [row for row in profile if row.table_name == name])
             for name, df in tables.items()

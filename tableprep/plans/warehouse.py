@@ -71,8 +71,9 @@ def build_shop_warehouse(spark: SparkSession, data_dir: str, output_dir: str | N
     ]
     keys = [*keys, *DIMENSION_KEYS]
     run_together(
+        spark,
         {
-            "keys": partial(validate, model, rules, keys),
+            "keys": partial(validate, model, keys, rules),
             "quantities": partial(require_all_units, kept["order_items"], model),
             "cities": partial(require_no_placeholder_cities, model),
         }

@@ -48,14 +48,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
-def run_together(actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent actions at once, so that a small table never leaves the cluster idle.
 
-    Every action runs to its end before the first error is raised. The caller's job group carries over, so
-    cancelling the group cancels them all.
+    Every action runs to its end before the first error is raised. The caller's job group and tags carry over,
+    so cancelling by them cancels all of the actions.
     """
     if len(actions) <= 1:
         return {name: action() for name, action in actions.items()}
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
-        running = {name: pool.submit(inheritable_thread_target(action)) for name, action in actions.items()}
+        running = {name: pool.submit(inheriting(action)) for name, action in actions.items()}
     return {name: future.result() for name, future in running.items()}

@@ -43,6 +43,7 @@ class Release(Tables):
     """One consistent version of a store's tables, by name, with the ``notes`` committed along with them."""
 
     def __init__(self, store: "TableStore", number: int, tables: Mapping[str, StoredTable], notes: Mapping):
+        self.spark = store.spark
         self.number = number
         self.notes = dict(notes)
         self._store = store
@@ -68,7 +69,7 @@ class Release(Tables):
 
     def _scan(self, schema: str, folders: Sequence[str]) -> DataFrame:
         paths = [escape_glob(self._store.path(folder)) for folder in folders]
-        return self._store.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 class Draft(Release):
@@ -94,6 +95,7 @@ class Draft(Release):
         table = self._tables.get(name)
         if table and table.changes:
             raise ValueError(f"{name} is maintained by key; upsert the rows instead")
+        self._require_same_columns(name, rows)
         added = self._save(name, rows)
         self._tables[name] = replace(table, folders=table.folders + added.folders) if table else added
         return self._open(added)
@@ -110,6 +112,7 @@ class Draft(Release):
             return
         if table.changes and table.keys != list(keys):
             raise ValueError(f"{name} is maintained by the keys {table.keys}, not {list(keys)}")
+        self._require_same_columns(name, surviving_rows(changes))
         added = self._save(name, changes)
         table = replace(table, keys=list(keys), changes=table.changes + added.folders)
         crowded = len(table.changes) >= MAX_CHANGE_FOLDERS
@@ -128,9 +131,13 @@ class Draft(Release):
         self._store.location(f"_releases/{release.number:010d}.json").create_json(manifest)
         return release
 
+    def _require_same_columns(self, name: str, rows: DataFrame) -> None:
+        if name in self and self._tables[name].schema != _schema_of(rows):
+            raise ValueError(f"{name} has the columns {self._tables[name].schema}, not {_schema_of(rows)}")
+
     def _write_all(self, tables: Tables) -> dict[str, StoredTable]:
         save = self._save_once if self._run_key else self._save
-        return run_together({name: partial(save, name, rows) for name, rows in tables.items()})
+        return run_together(self.spark, {name: partial(save, name, rows) for name, rows in tables.items()})
 
     def _save_once(self, name: str, rows: DataFrame) -> StoredTable:
         marker = self._store.location(f"_finished/{self._run_key}/{name}.json")
@@ -143,7 +150,7 @@ class Draft(Release):
     def _save(self, name: str, rows: DataFrame) -> StoredTable:
         folder = f"{name}/{uuid.uuid4().hex}"
         rows.write.parquet(self._store.path(folder))
-        return StoredTable(", ".join(f"`{column}` {data_type}" for column, data_type in rows.dtypes), [folder])
+        return StoredTable(_schema_of(rows), [folder])
 
 
 class TableStore:
@@ -185,3 +192,7 @@ class TableStore:
     def location(self, relative: str) -> Location:
         """A metadata file of the store."""
         return Location(self.spark, self.path(relative))
+
+
+def _schema_of(rows: DataFrame) -> str:
+    return ", ".join(f"`{column}` {data_type}" for column, data_type in rows.dtypes)

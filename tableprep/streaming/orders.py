@@ -59,6 +59,7 @@ def stream_items_against_orders(
             known = known.unionByName(asked_for)
             due = due.unionByName(attach(waiting, new_orders.select("id"), {"id": "order_id"}, "semi"))
         run_together(
+            spark,
             {
                 "lines": partial(draft.upsert, "checked_lines", _check_lines(due, known), ["item_id"]),
                 "orders": partial(draft.append, "state/orders", new_orders),
