@@ -5,8 +5,7 @@ import inspect
 from collections.abc import Sequence
 from datetime import date
 
-from tableprep.jobs import all_jobs
-from tableprep.registry import Job
+from tableprep.jobs import Job, all_jobs
 from tableprep.session import build_session
 from tableprep.streaming.runner import Pace
 
@@ -46,14 +45,15 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--result-dir", help="save the returned table to this new folder instead of showing it")
         command.add_argument("--rows", type=int, default=20, help="how many rows to show (default: 20)")
         for option, default in _defaults(run).items():
+            flag = f"--{option.replace('_', '-')}"
             hint = None if default is None else "default: %(default)s"
-            command.add_argument(f"--{option.replace('_', '-')}", default=default, help=hint, **_OPTION_STYLES[type(default)])
+            command.add_argument(flag, default=default, help=hint, **_OPTION_STYLES[type(default)])
     return parser
 
 
 def _defaults(run: Job) -> dict[str, object]:
-    parameters = inspect.signature(run).parameters.values()
-    defaults = {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
+    _session, _input_dir, *optional = inspect.signature(run).parameters.values()
+    defaults = {parameter.name: parameter.default for parameter in optional}
     pace = defaults.pop("pace", None)
     return {**defaults, **(pace._asdict() if pace else {})}
 

@@ -1,15 +1,28 @@
-"""All jobs by name. Importing a module is what lists its jobs."""
+"""The jobs that can be started by name from the command line."""
 
 import importlib
 import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 
 from tableprep import plans, streaming
-from tableprep.registry import JOBS, Job
+
+# A job takes a session and its input folder, and an ``output_dir`` too if it stores tables.
+Job = Callable[..., DataFrame]
+
+_JOBS: dict[str, Job] = {}
+
+
+def job(function: Job) -> Job:
+    """List a function as a job under its own name, leaving it unchanged."""
+    _JOBS[function.__name__] = function
+    return function
 
 
 def all_jobs() -> dict[str, Job]:
-    """The batch and streaming jobs, sorted by name."""
+    """The batch and streaming jobs by name, module by module."""
     for package in (plans, streaming):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             importlib.import_module(module.name)
-    return dict(sorted(JOBS.items()))
+    return dict(sorted(_JOBS.items(), key=lambda entry: entry[1].__module__))

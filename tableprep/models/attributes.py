@@ -24,14 +24,17 @@ def predict_by_ratio(
     observed = F.when(is_train & (F.col(target) > 0) & (F.col(source) > 0), F.log(target) - F.log(source))
     fitted = df.withColumns({"_observed": observed, "_fit": df.agg(F.coalesce(F.avg(observed), F.lit(0.0))).scalar()})
     error = F.col("_observed") - F.col("_fit")
+    effect = F.sum(error) / (F.count(error) + _PRIOR_ROWS)
     for factor in factors:
-        effects = fitted.groupBy(factor.alias("value")).agg((F.sum(error) / (F.count(error) + _PRIOR_ROWS)).alias("_effect"))
+        effects = fitted.groupBy(factor.alias("value")).agg(effect.alias("_effect"))
         fitted = attach(fitted, effects, {"value": factor})
         fitted = fitted.withColumn("_fit", F.col("_fit") + F.coalesce("_effect", F.lit(0.0))).drop("_effect")
     return fitted.select(*df.columns, F.greatest(F.col(source) * F.exp("_fit"), F.lit(0.0)).alias(name))
 
 
-def predict_by_clues(df: DataFrame, is_train: Column, label: str, clues: Column, name: str, key: str = "id") -> DataFrame:
+def predict_by_clues(
+    df: DataFrame, is_train: Column, label: str, clues: Column, name: str, key: str = "id"
+) -> DataFrame:
     """Add a prediction of ``label`` from an array of text ``clues``, such as the words of a name.
 
     Each clue votes for the label it occurs with most in the training rows, weighted by the squared odds that it
@@ -42,7 +45,7 @@ def predict_by_clues(df: DataFrame, is_train: Column, label: str, clues: Column,
     observed = df.select(key, label, is_train.alias("is_train"), F.coalesce(clues, F.array()).alias("clues"))
     observed = observed.withColumn("clue", F.explode(F.array_union("clues", F.array(F.lit("")))))
     odds = F.col("votes") / (F.col("total_votes") - F.col("votes") + _PRIOR_ROWS)
-    rules = most_common(observed.filter("is_train"), ["clue"], label).select("clue", label, (odds * odds).alias("weight"))
+    rules = most_common(observed.filter("is_train"), ["clue"], label).withColumn("weight", odds * odds)
     votes = attach(observed.select(key, "clue"), rules, ["clue"], "inner")
     winners = most_common(votes, [key], label, weight="weight").select(key, F.col(label).alias(name))
     return df.join(winners, key, "left")

@@ -24,8 +24,11 @@ def forecast_by_region(monthly: DataFrame, region: str, month: str, amount: str,
     all_faded = sum(value * _YEARLY_FADING ** ((age - newest) / 12) for age, value in totals.items())
     faded = F.col(amount) * F.pow(F.lit(_YEARLY_FADING), (F.col("age") - newest) / 12)
     shares = history.groupBy(region).agg((F.sum(faded) / (all_faded or 1.0)).alias("share"))
-    return shares.select("*", F.posexplode(F.lit(project_totals(totals, months))).alias("ahead", "total")).select(
-        region, F.add_months(F.lit(start), F.col("ahead")).alias(month), (F.col("share") * F.col("total")).alias("forecast")
+    projected = shares.select("*", F.posexplode(F.lit(project_totals(totals, months))).alias("ahead", "total"))
+    return projected.select(
+        region,
+        F.add_months(F.lit(start), F.col("ahead")).alias(month),
+        (F.col("share") * F.col("total")).alias("forecast"),
     )
 
 

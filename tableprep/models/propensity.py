@@ -31,14 +31,17 @@ def predict_chance(
     look alike are fitted as one weighted row, so each iteration reads far less than the table.
     """
     featured = df.withColumn("_traits", traits)
-    cells = materialize(featured.filter(is_train).groupBy("_traits", *amounts, F.col(label).cast("int").alias("label")).count())
+    training = featured.filter(is_train).withColumn("label", F.col(label).cast("int"))
+    cells = materialize(training.groupBy("_traits", *amounts, "label").count())
     base_rate = cells.agg(F.sum(F.col("label") * F.col("count")) / F.sum("count")).first()[0]
     if base_rate in (None, 0, 1):
         return df.withColumn(name, F.lit(0.5 if base_rate is None else base_rate))
 
     hashing = HashingTF(inputCol="_traits", outputCol="_slots", numFeatures=_TRAIT_SLOTS)
     assembler = VectorAssembler(inputCols=["_slots", *amounts], outputCol="features")
-    regression = LogisticRegression(weightCol="count", regParam=_REGULARIZATION, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
+    regression = LogisticRegression(
+        weightCol="count", regParam=_REGULARIZATION, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
+    )
     model = regression.fit(assembler.transform(hashing.transform(cells)))
     scored = model.transform(assembler.transform(hashing.transform(featured)))
     return scored.select(*df.columns, vector_to_array(F.col("probability"))[1].alias(name))

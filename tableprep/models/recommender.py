@@ -11,6 +11,8 @@ from tableprep.sources.scratch import materialize
 # A user's taste is judged as if they had also made this many purchases like everybody else's.
 _PRIOR_PURCHASES = 2.0
 
+_ALL_PRODUCTS = "all"
+
 
 def recommend(purchases: DataFrame, products: DataFrame, count: int) -> DataFrame:
     """The best ``count`` products that each user hasn't bought yet: ``user_id``, ``list_rank`` and ``product_id``.
@@ -23,20 +25,33 @@ def recommend(purchases: DataFrame, products: DataFrame, count: int) -> DataFram
     n + ``count``, so only these are scored.
     """
     bought = materialize(attach(purchases, products, ["product_id"], "inner").distinct())
-    shelves = F.explode(F.array_compact(F.array(F.lit("all"), F.concat(F.lit("category "), "category"))))
     sales = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    listed = products.join(sales, "product_id", "left").fillna({"buyers": 0}).withColumn("shelf", shelves)
-    listed = materialize(listed.select("shelf", "product_id", "buyers", (-F.col("buyers")).alias("unpopularity")))
-    ranked = with_position(listed, ["shelf"], ["unpopularity", "product_id"], "position")
-
-    owned = bought.withColumn("shelf", shelves).groupBy("user_id", "shelf").agg(F.count("*").alias("owned"))
-    owned = attach(owned, listed.groupBy("shelf").agg(F.sum("buyers").alias("shelf_sales")), ["shelf"], "inner")
-    own_taste = F.when(F.col("shelf") == "all", 0.0).otherwise(F.col("owned") / F.col("shelf_sales"))
-    owned = owned.withColumn("taste", own_taste + bought.agg(F.try_divide(F.lit(_PRIOR_PURCHASES), F.count("*"))).scalar())
-    looked_at = attach(count_out(owned, F.lit(1), F.col("owned") + count, "position"), ranked, ["shelf", "position"], "inner")
+    shelved = materialize(_on_shelves(products.join(sales, "product_id", "left").fillna({"buyers": 0})))
+    ranked = with_position(shelved.withColumn("rank", -F.col("buyers")), ["shelf"], ["rank", "product_id"], "position")
 
+    looked_at = count_out(_tastes(bought, shelved), F.lit(1), F.col("owned") + count, "position")
     pair = ["user_id", "product_id"]
-    scored = looked_at.groupBy(*pair).agg(F.max(F.col("taste") * F.col("buyers")).alias("score")).join(bought, pair, "anti")
+    scored = (
+        attach(looked_at, ranked, ["shelf", "position"], "inner")
+        .groupBy(*pair)
+        .agg(F.max(F.col("taste") * F.col("buyers")).alias("score"))
+        .join(bought, pair, "anti")
+    )
     # Spark applies the filter on the rank before the shuffle too, so a user sends only each task's best rows.
-    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id"))
-    return scored.select("user_id", rank.alias("list_rank"), "product_id").filter(F.col("list_rank") <= count)
+    list_rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id"))
+    return scored.select("user_id", list_rank.alias("list_rank"), "product_id").filter(F.col("list_rank") <= count)
+
+
+def _on_shelves(df: DataFrame) -> DataFrame:
+    """Each row once for the ``shelf`` with all products, and once for that of its category, if it has one."""
+    shelves = F.array(F.lit(_ALL_PRODUCTS), F.concat(F.lit("category "), "category"))
+    return df.withColumn("shelf", F.explode(F.array_compact(shelves))).drop("category")
+
+
+def _tastes(bought: DataFrame, shelved: DataFrame) -> DataFrame:
+    """For each user and shelf, the products ``owned``, and the ``taste``: the score that each buyer adds there."""
+    owned = _on_shelves(bought).groupBy("user_id", "shelf").agg(F.count("*").alias("owned"))
+    shelf_sales = shelved.groupBy("shelf").agg(F.sum("buyers").alias("shelf_sales"))
+    own_taste = F.when(F.col("shelf") == _ALL_PRODUCTS, 0.0).otherwise(F.col("owned") / F.col("shelf_sales"))
+    common_taste = bought.agg(F.try_divide(F.lit(_PRIOR_PURCHASES), F.count("*"))).scalar()
+    return attach(owned, shelf_sales, ["shelf"], "inner").withColumn("taste", own_taste + common_taste)

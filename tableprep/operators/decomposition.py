@@ -1,6 +1,6 @@
 """Splitting a wide table along the dependencies that its data shows, without losing a value."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Container, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -19,50 +19,29 @@ _MIN_ERROR_REDUCTION = 0.9
 
 
 class Split(NamedTuple):
-    """Columns that move to a table keyed by ``determinant``, with the ``nested`` splits of that table."""
+    """Columns that move to a table keyed by ``determinant``, each with the strength of its dependency."""
 
     determinant: str
-    dependents: tuple[str, ...]
-    nested: tuple["Split", ...] = ()
+    dependents: dict[str, float]
 
 
-def near_dependencies(df: DataFrame, profile: Sequence[Row]) -> dict[tuple[str, str], float]:
-    """The strength of each (determinant, dependent) pair that nearly holds, given the table's column profile.
+def find_splits(df: DataFrame, profile: Sequence[Row]) -> list[Split]:
+    """The splits that move out each column that nearly depends on a non-key one, given the column profile.
 
-    A value that occurs once agrees with itself, and a column that is nearly constant agrees with everything.
-    So a pair is judged on repeats alone, and against guessing the dependent's most common value.
-    """
-    stats = {row.column_name: row for row in profile}
-    repeating = [name for name, row in stats.items() if 1 < row.distinct_count <= (1 - _MIN_REPEATS) * row.row_count]
-    if len(repeating) < 2:
-        return {}
-    found = {}
-    for pair in dependency_strengths(df, repeating).collect():
-        dependent = stats[pair.dependent]
-        repeats = pair.row_count - pair.determinant_values
-        if pair.row_count < _MIN_FILLED * dependent.row_count or repeats < _MIN_REPEATS * pair.row_count:
-            continue
-        error = (pair.row_count - pair.agreeing_rows) / repeats
-        guessing_error = 1 - max(dependent.top_count, dependent.null_count) / dependent.row_count
-        if error <= (1 - _MIN_ERROR_REDUCTION) * guessing_error:
-            found[pair.determinant, pair.dependent] = pair.strength
-    return found
-
-
-def plan_splits(columns: Sequence[str], dependencies: Mapping[tuple[str, str], float]) -> tuple[Split, ...]:
-    """Choose splits until none of the non-key ``columns`` depends on another, which is third normal form.
-
-    Columns named like an id are tried first, then those that determine the most.
+    Columns named like an id are tried first. They usually explain most, which leaves few pairs to measure among
+    the rest. Within each of the two kinds, the column that determines the most goes first.
     """
-    remaining, splits = list(columns), []
-    while True:
-        reach = {name: tuple(other for other in remaining if (name, other) in dependencies) for name in remaining}
-        determinants = [name for name in remaining if reach[name]]
-        if not determinants:
-            return tuple(splits)
-        best = max(determinants, key=lambda name: (name.endswith("_id"), len(reach[name])))
-        splits.append(Split(best, reach[best], plan_splits(reach[best], dependencies)))
-        remaining = [name for name in remaining if name not in reach[best]]
+    remaining = {row.column_name: row for row in profile if _repeats(row.distinct_count, row.row_count)}
+    splits = []
+    for like_id in (True, False):
+        determinants = [name for name, row in remaining.items() if name.endswith("_id") == like_id and _can_be_key(row)]
+        candidates = _near_dependencies(df, determinants, remaining)
+        while candidates := _within(candidates, remaining):
+            best = max(candidates, key=lambda split: len(split.dependents))
+            splits.append(best)
+            for name in (best.determinant, *best.dependents):
+                del remaining[name]
+    return splits
 
 
 def extract_table(df: DataFrame, split: Split) -> DataFrame:
@@ -77,3 +56,39 @@ def split_exceptions(df: DataFrame, key: str, split: Split, extracted: DataFrame
     joined = attach(df, extracted.withColumnsRenamed(restored), [split.determinant])
     agrees = " AND ".join(f"`{name}` <=> `{other}`" for name, other in restored.items())
     return joined.filter(f"NOT ({agrees})").select(key, *split.dependents)
+
+
+def _repeats(distinct_values: int, rows: int) -> bool:
+    return 1 < distinct_values <= (1 - _MIN_REPEATS) * rows
+
+
+def _can_be_key(column: Row) -> bool:
+    filled = column.row_count - column.null_count
+    return filled >= _MIN_FILLED * column.row_count and _repeats(column.distinct_count, filled)
+
+
+def _near_dependencies(df: DataFrame, determinants: Sequence[str], profile: Mapping[str, Row]) -> list[Split]:
+    """For each determinant, the profiled columns that nearly depend on it.
+
+    A value that occurs once agrees with itself, and a column that is nearly constant agrees with everything.
+    So a pair is judged on repeats alone, and against guessing the dependent's most common value.
+    """
+    pairs = [(name, other) for name in determinants for other in profile if other != name]
+    found = {name: {} for name in determinants}
+    for pair in sorted(dependency_strengths(df, pairs).collect()) if pairs else ():
+        dependent = profile[pair.dependent]
+        error = (pair.row_count - pair.agreeing_rows) / (pair.row_count - pair.determinant_values)
+        guessing_error = 1 - max(dependent.top_count, dependent.null_count) / dependent.row_count
+        if error <= (1 - _MIN_ERROR_REDUCTION) * guessing_error:
+            found[pair.determinant][pair.dependent] = pair.strength
+    return [Split(name, dependents) for name, dependents in found.items()]
+
+
+def _within(splits: Sequence[Split], columns: Container[str]) -> list[Split]:
+    """What is left of the splits among the given columns."""
+    narrowed = [
+        Split(determinant, {name: strength for name, strength in dependents.items() if name in columns})
+        for determinant, dependents in splits
+        if determinant in columns
+    ]
+    return [split for split in narrowed if split.dependents]

@@ -1,21 +1,21 @@
 """Discovering structure in the data: which columns determine others, and which point at other tables."""
 
-from collections.abc import Sequence
-from itertools import combinations, permutations
+from collections.abc import Iterable, Sequence
+from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tableprep.functions.numbers import total
-from tableprep.operators.frames import union_all
+from tableprep.operators.frames import spread, union_all
 from tableprep.sources.tables import Tables, literal_rows
 
 _DIGEST_BYTES = 32
 
 
-def dependency_strengths(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Measure for each ordered pair of the columns how far the ``determinant`` fixes the ``dependent``.
+def dependency_strengths(df: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame:
+    """Measure for each given pair of columns how far the ``determinant`` fixes the ``dependent``.
 
     Of the ``row_count`` rows with a determinant, ``agreeing_rows`` hold the dependent value that is most common
     for it; ``strength`` is their share. A null dependent is a value of its own.
@@ -23,39 +23,41 @@ def dependency_strengths(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     Both directions of a pair are read off the same value counts, which halves the largest shuffle, and long
     texts travel as their SHA-256 digest.
     """
-    spark = df.sparkSession
-    numbers = range(len(columns))
-    texts = [f"binary(string(`{column}`))" for column in columns]
-    compact = ", ".join(f"if(length({text}) < {_DIGEST_BYTES}, {text}, unhex(sha2({text}, 256)))" for text in texts)
-    column_pairs = ", ".join(f"struct({a} AS a, {b} AS b)" for a, b in combinations(numbers, 2))
-    # Each row turns into one per pair of columns, so the rows are spread out before that.
-    rows = df.selectExpr(f"array({compact}) AS cells").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
-    counts = (
-        rows.selectExpr("cells", f"inline(array({column_pairs}))")
-        .groupBy("a", "b", F.expr("cells[a]").alias("value_a"), F.expr("cells[b]").alias("value_b"))
-        .count()
-    )
+    numbers = {pair: number for number, pair in enumerate(pairs)}
+    columns = sorted({column for pair in numbers for column in pair})
+    # Each pair of columns once, with the number of either direction, or -1 for one that isn't asked for.
+    cells = [
+        f"{numbers.get((a, b), -1)}, {numbers.get((b, a), -1)}, `{a}`, `{b}`"
+        for a, b in combinations(columns, 2)
+        if (a, b) in numbers or (b, a) in numbers
+    ]
+    listed = ", ".join(f"CAST(struct({cell}) AS struct<ahead:int, back:int, a:binary, b:binary>)" for cell in cells)
+    rows = spread(df.select(*map(_compact, columns)))
+    counts = rows.selectExpr(f"inline(array({listed}))").groupBy("ahead", "back", "a", "b").count()
     per_value = (
-        counts.selectExpr("count", "stack(2, a, b, value_a, b, a, value_b) AS (a, b, value)")
-        .filter(F.col("value").isNotNull())
-        .groupBy("a", "b", "value")
+        counts.selectExpr("count", "stack(2, ahead, a, back, b) AS (pair_no, value)")
+        .filter("pair_no >= 0 AND value IS NOT NULL")
+        .groupBy("pair_no", "value")
         .agg(F.sum("count").alias("row_count"), F.max("count").alias("agreeing_rows"))
     )
-    every_pair = literal_rows(spark, permutations(numbers, 2), "a int, b int")
-    measured = per_value.unionByName(every_pair, allowMissingColumns=True).groupBy("a", "b").agg(
-        total("row_count").alias("row_count"),
-        F.count("row_count").alias("determinant_values"),
-        total("agreeing_rows").alias("agreeing_rows"),
+    named = literal_rows(
+        df.sparkSession,
+        [(number, *pair) for pair, number in numbers.items()],
+        "pair_no int, determinant string, dependent string",
     )
-    names = F.lit(list(columns))
-    return measured.select(
-        names[F.col("a")].alias("determinant"),
-        names[F.col("b")].alias("dependent"),
-        "row_count",
-        "determinant_values",
-        "agreeing_rows",
-        F.try_divide("agreeing_rows", "row_count").alias("strength"),
+    measured = per_value.groupBy("pair_no").agg(
+        F.sum("row_count").alias("row_count"),
+        F.count("*").alias("determinant_values"),
+        F.sum("agreeing_rows").alias("agreeing_rows"),
     )
+    # There is one measured row per pair of columns, however large the table is.
+    report = named.join(F.broadcast(measured), "pair_no", "left").drop("pair_no").fillna(0)
+    return report.withColumn("strength", F.try_divide("agreeing_rows", "row_count"))
+
+
+def _compact(column: str) -> Column:
+    text = f"binary(string(`{column}`))"
+    return F.expr(f"if(length({text}) < {_DIGEST_BYTES}, {text}, unhex(sha2({text}, 256))) AS `{column}`")
 
 
 def key_inclusions(tables: Tables, key: str = "id", suffix: str = "_id") -> DataFrame:
@@ -65,45 +67,47 @@ def key_inclusions(tables: Tables, key: str = "id", suffix: str = "_id") -> Data
     of that table's keys they reach. One shuffle records the set of columns that each value occurs in. All
     pairs of columns are then answered from the counts of those sets, without a join for each.
     """
-    parents = [(name, key) for name in tables]
     children = [
         (name, field.name)
         for name, df in tables.items()
         for field in df.schema
         if field.name.endswith(suffix) and isinstance(field.dataType, IntegralType)
     ]
-    numbers = {column: number for number, column in enumerate(parents + children)}
-    values = union_all(
-        tables[table].selectExpr(f"{number} AS column_no", f"bigint(`{column}`) AS value")
-        for (table, column), number in numbers.items()
-    )
-    # The set is kept as bits, in as many 64-bit words as it takes.
-    set_words = ", ".join(
-        f"bit_or(if(column_no DIV 64 = {word}, shiftleft(1L, column_no % 64), 0))"
-        for word in range(len(numbers) // 64 + 1)
-    )
-    occurrences = values.dropna().groupBy("value").agg(F.expr(f"array({set_words})").alias("columns"))
+    columns = [(name, key) for name in tables] + children
+    column_sets = _count_column_sets(tables, columns)
     pairs = literal_rows(
-        values.sparkSession,
-        [(*child, parent[0], numbers[child], numbers[parent]) for child in children for parent in parents
-         if child[0] != parent[0]],
+        column_sets.sparkSession,
+        [
+            (table, column, parent, columns.index((table, column)), columns.index((parent, key)))
+            for table, column in children
+            for parent in tables
+            if parent != table
+        ],
         "child_table string, child_column string, parent_table string, child int, parent int",
     )
-    pair_list = pairs.agg(F.collect_list(F.struct("*"))).scalar()
-    counted = occurrences.groupBy("columns").count().withColumn("pairs", pair_list)
-    in_child, in_parent = (F.expr(f"getbit(columns[int({side} / 64)], {side} % 64) = 1") for side in ("child", "parent"))
-    measured = (
-        counted.select("columns", "count", F.inline("pairs"))
-        .unionByName(pairs, allowMissingColumns=True)
-        .groupBy("child_table", "child_column", "parent_table")
-        .agg(
-            total(F.when(in_child, F.col("count"))).alias("child_values"),
-            total(F.when(in_child & in_parent, F.col("count"))).alias("found_values"),
-            total(F.when(in_parent, F.col("count"))).alias("parent_values"),
-        )
+
+    def values_in(*sides: str) -> Column:
+        occurs = " AND ".join(f"getbit(columns[int({side} DIV 64)], {side} % 64) = 1" for side in sides)
+        return total(F.when(F.expr(occurs), F.col("count")))
+
+    per_pair = column_sets.withColumn("pairs", pairs.agg(F.collect_list(F.struct("*"))).scalar())
+    per_pair = per_pair.select("columns", "count", F.inline("pairs")).unionByName(pairs, allowMissingColumns=True)
+    return per_pair.groupBy("child_table", "child_column", "parent_table").agg(
+        values_in("child").alias("child_values"),
+        values_in("child", "parent").alias("found_values"),
+        F.try_divide(values_in("child", "parent"), values_in("child")).alias("inclusion"),
+        F.try_divide(values_in("child", "parent"), values_in("parent")).alias("coverage"),
+    )
+
+
+def _count_column_sets(tables: Tables, columns: Sequence[tuple[str, str]]) -> DataFrame:
+    """How many distinct values occur in exactly each set of ``columns``, given as bits in 64-bit words."""
+    values = union_all(
+        tables[table].selectExpr(f"{number} AS column_no", f"bigint(`{column}`) AS value")
+        for number, (table, column) in enumerate(columns)
     )
-    shares = {
-        "inclusion": F.try_divide("found_values", "child_values"),
-        "coverage": F.try_divide("found_values", "parent_values"),
-    }
-    return measured.withColumns(shares).drop("parent_values")
+    bits = [
+        F.expr(f"bit_or(if(column_no DIV 64 = {word}, shiftleft(1L, column_no % 64), 0))")
+        for word in range(len(columns) // 64 + 1)
+    ]
+    return values.dropna().groupBy("value").agg(F.array(*bits).alias("columns")).groupBy("columns").count()

@@ -1,4 +1,4 @@
-"""Shaping reports: stacking tables, and measuring many columns in one scan."""
+"""Small helpers on whole DataFrames: stacking them, and measuring many columns in one scan."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -29,6 +29,15 @@ def measure_columns(df: DataFrame, names: Sequence[str], counts: Mapping[str, Se
     )
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a scan that has too few splits, ahead of a step that multiplies its rows.
+
+    A scan with enough splits is left alone: neighbouring rows tend to repeat values, and so combine well.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def require_columns(df: DataFrame, columns: Iterable[str]) -> None:
     """Raise for names the table lacks; ``drop`` and ``fillna`` would let a misspelt one pass."""
     unknown = [column for column in columns if column not in df.columns]

@@ -25,6 +25,20 @@ def newer_rows(changes: DataFrame, known: DataFrame | None, keys: Sequence[str],
     return deduplicate(contest, keys, [*version, "_known"], keep="last").filter(~F.col("_known")).drop("_known")
 
 
+def flag_unseen(batch: DataFrame, seen: DataFrame | None, key: str, name: str) -> DataFrame:
+    """Add to a stored batch with one row per ``key`` whether ``seen`` lacks that key.
+
+    Only the batch's range of keys is read from ``seen``. Where keys rise with time, Parquet's statistics then
+    skip all but its recent files.
+    """
+    if seen is None:
+        return batch.withColumn(name, F.lit(True))
+    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+    repeats = seen.select(key).filter(F.col(key).between(lowest, highest)).join(batch.select(key), key, "semi")
+    flagged = batch.join(repeats.withColumn(name, F.lit(False)), key, "left")
+    return flagged.select(*batch.columns, F.col(name).isNull().alias(name))
+
+
 def as_changes(rows: DataFrame, number: int, delete: str | None) -> DataFrame:
     """Mark rows as change set ``number``. Those in which the column ``delete`` is true are deletions."""
     deleted = F.col(delete).eqNullSafe(True) if delete else F.lit(False)

@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType
 from tableprep.functions.times import clock_seconds, parse_time
 from tableprep.operators.joins import attach
 from tableprep.operators.ordering import BLOCK, with_neighbours
+from tableprep.sources.scratch import materialize
 
 EVENT_ORDER = ("sequence_number", "id")
 
@@ -79,30 +80,31 @@ def funnel_depth(events: DataFrame, steps: tuple[str, str, str], start_columns:
     """
     is_first, is_second, is_third = (F.col("event_type") == step for step in steps)
     events = session_events(events)
-    sessions = events.groupBy("session_id").agg(
+    spans = events.groupBy("session_id").agg(
         first_event(*start_columns).alias("start"),
         first_event(where=is_first).alias("opens"),
         first_event(where=is_second).alias("earliest"),
         last_event(where=is_second).alias("latest"),
         last_event(where=is_third).alias("closes"),
     )
-
-    def inside(position: Column) -> Column:
-        return (F.col("opens") < position) & (position < F.col("closes"))
-
-    undecided = sessions.filter("earliest < opens AND opens < closes AND closes < latest")
-    second_steps = events.filter(is_second).select("session_id", F.struct(*EVENT_ORDER).alias("between"))
-    found = attach(second_steps, undecided, ["session_id"], "inner").filter(inside(F.col("between")))
-    found = found.groupBy("session_id").agg(F.min("between").alias("between"))
     depth = (
-        F.when(inside(F.col("earliest")) | inside(F.col("latest")) | F.col("between").isNotNull(), 3)
+        F.when(F.expr("opens < earliest AND earliest < closes OR opens < latest AND latest < closes"), 3)
         .when(F.col("opens") < F.col("latest"), 2)
         .when(F.col("opens").isNotNull(), 1)
         .otherwise(0)
     )
-    return sessions.join(found, "session_id", "left").select(
-        "session_id", *(f"start.{column}" for column in start_columns), depth.alias("depth")
+    doubt = F.when(F.expr("earliest < opens AND opens < closes AND closes < latest"), F.struct("opens", "closes"))
+    described = (f"start.{column}" for column in start_columns)
+    sessions = materialize(spans.select("session_id", *described, depth.alias("depth"), doubt.alias("doubt")))
+
+    doubtful = sessions.filter("doubt IS NOT NULL")
+    second_steps = events.filter(is_second).select("session_id", F.struct(*EVENT_ORDER).alias("position"))
+    settled = (
+        attach(second_steps, doubtful, ["session_id"], "inner")
+        .groupBy("session_id", *start_columns)
+        .agg(F.expr("max(if(doubt.opens < position AND position < doubt.closes, 3, depth)) AS depth"))
     )
+    return sessions.filter("doubt IS NULL").drop("doubt").unionByName(settled)
 
 
 def paths_to_goal(events: DataFrame, goal: str = "purchase", separator: str = ">") -> DataFrame:
@@ -144,7 +146,7 @@ def sequence_faults(events: DataFrame) -> DataFrame:
     number = F.col("sequence_number")
     timed = F.when(number.isNotNull(), _time_reader(events)("created_at"))
     placed = with_neighbours(
-        events.filter(F.col("session_id").isNotNull()).select("session_id", *EVENT_ORDER, "user_id", timed.alias("time")),
+        events.dropna(subset="session_id").select("session_id", *EVENT_ORDER, "user_id", timed.alias("time")),
         ["session_id"],
         EVENT_ORDER,
         previous={"number_before": number, "time_before": F.col("time")},

@@ -36,15 +36,15 @@ def nearest_join(left: DataFrame, right: DataFrame, key: str, time: str, within:
 
 def _neighbouring_rows(left: DataFrame, right: DataFrame, key: str, time: str, tie: str, look_ahead: bool) -> DataFrame:
     """Each left row as ``_left``, with the right rows ``_before`` and, if asked for, ``_after`` it."""
-    asking = left.select(key, time, F.lit(True).alias("_asks"), F.struct("*").alias("_left"))
-    offering = right.select(key, time, F.lit(False).alias("_asks"), F.col(tie).alias("_tie"), F.struct("*").alias("_right"))
+    asking = left.selectExpr(key, time, "true AS _asks", "xxhash64(*) AS _hash", "struct(*) AS _left")
+    offering = right.selectExpr(key, time, "false AS _asks", f"{tie} AS _tie", "struct(*) AS _right")
     timeline = asking.unionByName(offering, allowMissingColumns=True).filter(F.col(key).isNotNull())
-    # At equal times a right row sorts first, so it counts as before. Rows without a time sort before all
-    # others, and their null distance rules them out.
+    # At equal times right rows sort first, so they count as before, and the hash lets a crowd of left rows be
+    # cut into blocks. Rows without a time sort before all others, and their null distance rules them out.
     placed = with_neighbours(
         timeline,
         [key],
-        [time, "_asks", "_tie"],
+        [time, "_asks", "_tie", "_hash"],
         previous={"_before": F.col("_right")},
         following={"_after": F.col("_right")} if look_ahead else None,
     )

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableprep.functions.numbers import total
+from tableprep.functions.text import comparable, recode
 from tableprep.functions.times import month_of
+from tableprep.jobs import job
 from tableprep.operators.audits import (
     check_dependency,
     check_time_order,
@@ -16,7 +18,7 @@ from tableprep.operators.audits import (
     inspect_keys,
     reconcile_counts,
 )
-from tableprep.operators.duplicates import find_duplicates
+from tableprep.operators.duplicates import add_group_count, find_duplicates
 from tableprep.operators.frames import stack, union_all
 from tableprep.operators.joins import attach
 from tableprep.operators.redundancy import compare_with_parent, copy_evidence, disagreements, redundancy_ratio
@@ -31,10 +33,17 @@ from tableprep.plans.shop import (
     load_tables,
     with_times,
 )
-from tableprep.registry import job
 from tableprep.sources.store import TableStore
 from tableprep.sources.tables import Tables
 
+# The status of an order whose last stage with a time is this one.
+STAGE_STATUSES = {
+    "created_at": "Processing",
+    "shipped_at": "Shipped",
+    "delivered_at": "Complete",
+    "returned_at": "Returned",
+}
+
 
 def _ordered_stock(tables: Tables) -> DataFrame:
     """One row per order line whose stock unit and order exist, with the unit's and the order's times."""
@@ -94,6 +103,21 @@ def sold_at_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.withColumn("share", F.col("line_count") / center_lines)
 
 
+@job
+def stock_link_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the units of stock that are on several order lines, or on a line for another product than their own."""
+    tables = load_tables(spark, data_dir)
+    stock = tables["inventory_items"].selectExpr("id", "product_id AS stocked_product_id")
+    uses = attach(
+        tables["order_items"].select("inventory_item_id", "product_id"), stock, {"id": "inventory_item_id"}, "inner"
+    )
+    counted = uses.groupBy("inventory_item_id", "stocked_product_id").agg(
+        F.count("*").alias("line_count"),
+        F.count_if(F.col("product_id") != F.col("stocked_product_id")).alias("other_product_lines"),
+    )
+    return counted.filter("line_count > 1 OR other_product_lines > 0")
+
+
 @job
 def inventory_product_dependency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test over all stock whether ``product_id`` determines each product attribute copied into it."""
@@ -110,6 +134,20 @@ def time_order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack({name: check_time_order(with_times(tables[name]), times) for name, times in stages.items()})
 
 
+@job
+def order_status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the orders whose status isn't the one that their times imply, before the lines lose their own copy.
+
+    A status that names no stage, such as a cancellation, is not judged.
+    """
+    orders = with_times(load_tables(spark, data_dir)["shop_orders"])
+    reached = [F.when(F.isnotnull(time), status) for time, status in STAGE_STATUSES.items()]
+    implied = F.coalesce(*reversed(reached), F.lit(STAGE_STATUSES["created_at"]))
+    stated = recode(comparable("status"), {status.lower(): status for status in STAGE_STATUSES.values()})
+    conflicts = orders.filter(stated != implied)
+    return conflicts.select(F.col("id").alias("order_id"), "status", implied.alias("implied_status"))
+
+
 @job
 def compare_items_with_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List every time, status or user of an order line that disagrees with its order.
@@ -149,6 +187,12 @@ def repeated_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.selectExpr(*LINE_KEY, "int(occurrence) AS rn", "int(group_size) AS quantity")
 
 
+@job
+def order_line_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every order line the quantity that its product will have in that order, before any line is removed."""
+    return add_group_count(load_tables(spark, data_dir)["order_items"].select("id", *LINE_KEY), LINE_KEY, "quantity")
+
+
 @job
 def inspect_repeated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show all lines of the orders that repeat a product, before and after the lines are collapsed."""

@@ -129,3 +129,23 @@ SELECT date_trunc('month', moment)::DATE AS sales_month,
     {money("if(is_before, -price, price)")} AS revenue_change
 FROM sides GROUP BY 1
 """
+
+ORDER_LINE_QUANTITIES = """
+SELECT id, order_id, product_id, count(*) OVER (PARTITION BY order_id, product_id) AS quantity FROM order_items
+"""
+
+STOCK_LINK_CONFLICTS = """
+SELECT s.id AS inventory_item_id, s.product_id AS stocked_product_id, count(*) AS line_count,
+    count(*) FILTER (l.product_id <> s.product_id) AS other_product_lines
+FROM order_items l JOIN inventory_items s ON s.id = l.inventory_item_id
+GROUP BY 1, 2 HAVING line_count > 1 OR other_product_lines > 0
+"""
+
+ORDER_STATUS_CONFLICTS = f"""
+SELECT id AS order_id, status,
+    CASE WHEN returned_at IS NOT NULL THEN 'Returned' WHEN delivered_at IS NOT NULL THEN 'Complete'
+        WHEN shipped_at IS NOT NULL THEN 'Shipped' ELSE 'Processing' END AS implied_status
+FROM {timed("shop_orders")}
+WHERE lower(trim(status)) IN ('processing', 'shipped', 'complete', 'returned')
+    AND lower(trim(status)) <> lower(implied_status)
+"""

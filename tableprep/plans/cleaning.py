@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprep.functions.text import is_sentinel, recode
+from tableprep.jobs import job
 from tableprep.operators.cleaning import (
     fill_constant,
     fill_from_lookup,
@@ -27,7 +28,6 @@ from tableprep.plans.shop import (
     text_times,
     with_times,
 )
-from tableprep.registry import job
 from tableprep.sources.store import TableStore
 from tableprep.sources.tables import Tables, pick
 

@@ -55,7 +55,9 @@ def _repairs_in(table: str, column: str) -> str:
     FROM {table} raw JOIN cleaned_{table} done USING (id)"""
 
 
-_CLEANED_TABLES = ", ".join(f"cleaned_{table} AS (SELECT DISTINCT * FROM ({sql}))" for table, (sql, _) in _CLEANED.items())
+_CLEANED_TABLES = ", ".join(
+    f"cleaned_{table} AS (SELECT DISTINCT * FROM ({sql}))" for table, (sql, _) in _CLEANED.items()
+)
 CLEAN_DATABASE = f"WITH {_CLEANED_TABLES}\n" + union_all(
     _repairs_in(table, column)
     for table, (_, filled) in _CLEANED.items()

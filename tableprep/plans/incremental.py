@@ -11,15 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprep.functions.numbers import total
+from tableprep.jobs import job
 from tableprep.operators.dimensions import decode_dimensions
+from tableprep.operators.frames import union_all
 from tableprep.operators.joins import attach
 from tableprep.operators.merging import newer_rows
 from tableprep.plans.ingest import loaded_lines, parse_product_lines, rejected_lines
 from tableprep.plans.normalization import encode_with_growing_dimensions
 from tableprep.plans.sales import home_users, order_totals
 from tableprep.plans.shop import MONEY, ORDER_VERSION, dimensions_of, load_tables, with_times
-from tableprep.registry import job
 from tableprep.session import run_together
+from tableprep.sources.scratch import materialized
 from tableprep.sources.store import Draft, Release, TableStore
 from tableprep.sources.tables import Tables
 
@@ -92,14 +94,11 @@ def upsert_products(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     def merge(draft: Draft, batch: DataFrame) -> None:
         parsed = parse_product_lines(batch)
-        sorted_lines = run_together(
-            spark,
-            {
-                "accepted": partial(accept_newer, draft, "product", loaded_lines(parsed), "id", ["batch_no", "line_id"]),
-                "rejected": partial(draft.append, "quarantine/product_export_lines", rejected_lines(parsed)),
-            }
-        )
-        changed = sorted_lines["accepted"].select(*products.columns)
+        writes = {
+            "accepted": partial(accept_newer, draft, "product", loaded_lines(parsed), "id", ["batch_no", "line_id"]),
+            "rejected": partial(draft.append, "quarantine/product_export_lines", rejected_lines(parsed)),
+        }
+        changed = run_together(spark, writes)["accepted"].select(*products.columns)
         draft.upsert("products", encode_with_growing_dimensions(draft, "products", changed), ["id"])
 
     release = apply_batches(TableStore(spark, output_dir), "product", tables["product_export_lines"], start, merge)
@@ -125,18 +124,16 @@ def refresh_regional_sales(spark: SparkSession, data_dir: str, output_dir: str |
         changes = batch.selectExpr("order_id", *ORDER_VERSION, "user_id", "status", "change_type = 'delete' AS deleted")
         placed = _place_in_summary(tables, accept_newer(draft, "sales", changes, "order_id", ORDER_VERSION))
         earlier = draft[_CONTRIBUTIONS].withColumnRenamed("place", "old_place")
-        moved = draft.stage("moved_orders", earlier.join(placed, "order_id").filter("NOT old_place <=> place"))
-        movement = _signed(moved, "place", 1).unionByName(_signed(moved, "old_place", -1))
-        summary = _summarize(draft["regional_sales"].unionByName(movement))
-        run_together(
-            spark,
-            {
-                "summary": partial(draft.write, {"regional_sales": summary}),
+        with materialized(earlier.join(placed, "order_id").filter("NOT old_place <=> place")) as moved:
+            amounts = union_all([draft["regional_sales"], _signed(moved, "place", 1), _signed(moved, "old_place", -1)])
+            writes = {
+                "summary": partial(draft.write, {"regional_sales": _summarize(amounts)}),
                 "contributions": partial(draft.upsert, _CONTRIBUTIONS, moved.drop("old_place"), ["order_id"]),
             }
-        )
+            run_together(spark, writes)
 
-    return apply_batches(TableStore(spark, output_dir), "sales", tables["order_updates"], start, merge)["regional_sales"]
+    release = apply_batches(TableStore(spark, output_dir), "sales", tables["order_updates"], start, merge)
+    return release["regional_sales"]
 
 
 def _place_in_summary(tables: Tables, orders: DataFrame) -> DataFrame:
@@ -154,6 +151,8 @@ def _signed(contributions: DataFrame, place: str, sign: int) -> DataFrame:
 
 def _summarize(amounts: DataFrame) -> DataFrame:
     summary = amounts.groupBy("state", "status").agg(
-        total("order_count").alias("order_count"), total("units").alias("units"), total("revenue", MONEY).alias("revenue")
+        total("order_count").alias("order_count"),
+        total("units").alias("units"),
+        total("revenue", MONEY).alias("revenue"),
     )
     return summary.filter(F.col("order_count") > 0)

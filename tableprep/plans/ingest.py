@@ -5,10 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableprep.jobs import job
 from tableprep.operators.frames import measure_columns, stack
 from tableprep.operators.records import parse_csv_lines
 from tableprep.plans.shop import SCHEMAS, SOURCE_TABLES, load_tables
-from tableprep.registry import job
 from tableprep.session import run_together
 from tableprep.sources.csv_files import read_csv, write_csv
 from tableprep.sources.postal_files import load_postal_codes

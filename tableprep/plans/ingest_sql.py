@@ -11,7 +11,8 @@ _NUMBERS = {
     "distribution_center_id": ("BIGINT", r"[+-]?\d+"),
 }
 _UNQUOTED = ", ".join(
-    f"""nullif(if(f.{name} LIKE '"%', replace(f.{name}[2:-2], '""', '"'), f.{name}), '') AS {name}""" for name in _FIELDS
+    f"""nullif(if(f.{name} LIKE '"%', replace(f.{name}[2:-2], '""', '"'), f.{name}), '') AS {name}"""
+    for name in _FIELDS
 )
 _FITS = " AND ".join(
     f"({name} IS NULL OR regexp_full_match({name}, '{layout}') AND try_cast({name} AS {sql_type}) IS NOT NULL)"

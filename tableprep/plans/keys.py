@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprep.functions.text import recode
+from tableprep.jobs import job
 from tableprep.operators.constraints import Constraint, check_constraints, validate
 from tableprep.operators.dimensions import MAX_NAME_LENGTH
 from tableprep.operators.frames import stack
@@ -22,8 +23,15 @@ from tableprep.operators.integrity import (
 )
 from tableprep.operators.profiling import column_lists, describe_tables
 from tableprep.operators.quarantine import split_orphans, without_orphans
-from tableprep.plans.shop import DIMENSION_COLUMNS, LINE_ORDER, ORDER_USER, SOURCE_KEYS, SOURCE_TABLES, load_tables
-from tableprep.registry import job
+from tableprep.plans.shop import (
+    DECLARED_KEYS_TABLE,
+    DIMENSION_COLUMNS,
+    LINE_ORDER,
+    ORDER_USER,
+    SOURCE_KEYS,
+    SOURCE_TABLES,
+    load_tables,
+)
 from tableprep.session import run_together
 from tableprep.sources.store import Draft, TableStore
 from tableprep.sources.tables import Tables, literal_rows, pick
@@ -33,8 +41,8 @@ from tableprep.sources.tables import Tables, literal_rows, pick
 def declare_foreign_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate the eight source keys and declare all of them or none.
 
-    If all hold, they are stored as the table ``foreign_keys``. Otherwise the rows that break each key are
-    stored under ``orphans/``. Either way the report has one row per key.
+    If all hold, they are stored as the table ``catalog/foreign_keys``. Otherwise the rows that break each
+    key are stored under ``orphans/``. Either way the report has one row per key.
     """
     tables = pick(load_tables(spark, data_dir), SOURCE_TABLES)
     draft = TableStore(spark, output_dir).draft()
@@ -45,11 +53,11 @@ def declare_foreign_keys(spark: SparkSession, data_dir: str, output_dir: str | N
     def orphan_table(key: ForeignKey) -> str:
         return f"orphans/{key.child_table}.{key.child_column}"
 
-    draft.drop("foreign_keys", *map(orphan_table, SOURCE_KEYS))
+    draft.drop(DECLARED_KEYS_TABLE, *map(orphan_table, SOURCE_KEYS))
     if failing:
         draft.write({orphan_table(key): orphan_rows(tables, tally, key) for key in failing})
     else:
-        draft.write({"foreign_keys": describe_keys(spark, SOURCE_KEYS)})
+        draft.write({DECLARED_KEYS_TABLE: describe_keys(spark, SOURCE_KEYS)})
     draft.commit()
     return summarize_keys(tally).withColumn("declared", F.lit(not failing))
 
@@ -119,7 +127,9 @@ def retire_inventory(
     draft = TableStore(spark, output_dir).draft()
     impact = dependency_impact(tables, SOURCE_KEYS, "inventory_items")
     remaining, keys = retire(tables, SOURCE_KEYS, "inventory_items", cascade=cascade)
-    written = draft.write({"reports/retired_keys": impact, **remaining, "foreign_keys": describe_keys(spark, keys)})
+    written = draft.write(
+        {"reports/retired_keys": impact, **remaining, DECLARED_KEYS_TABLE: describe_keys(spark, keys)}
+    )
     stored = pick(written, remaining)
     [tally] = draft.write({"reports/key_tally": tally_keys(stored, keys)}).values()
     draft.drop("inventory_items")

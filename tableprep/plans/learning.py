@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tableprep.functions.numbers import total
 from tableprep.functions.text import comparable, words
 from tableprep.functions.times import elapsed_seconds, parse_time
+from tableprep.jobs import job
 from tableprep.models.attributes import predict_by_clues, predict_by_ratio
 from tableprep.models.forecast import forecast_by_region
 from tableprep.models.outliers import add_excess
@@ -21,7 +22,6 @@ from tableprep.operators.joins import attach
 from tableprep.operators.sessions import first_event, session_events
 from tableprep.plans.sales import monthly_state_sales, order_totals, timed_orders, uncancelled
 from tableprep.plans.shop import LINE_KEY, MONEY, load_tables, with_times
-from tableprep.registry import job
 from tableprep.sources.scratch import materialize
 
 # Sessions and orders from this day on are held out to test the predicted chances.
@@ -40,6 +40,8 @@ _MIN_EVENTS_FOR_PACE = 5
 _PLAUSIBLE_AGES = (10, 110)
 _LONGEST_DELIVERY_DAYS = 30
 
+_CATEGORY_SLOTS = 4_096
+
 
 def _split_by_id(label: str) -> Column:
     """Every fifth row that has the label is held out for testing."""
@@ -88,18 +90,18 @@ def learn_session_conversion(spark: SparkSession, data_dir: str, test_from: date
         trait("signed_in", F.col("user_id").isNotNull()),
         trait("hour", F.hour("created_at")),
     )
-    return predict_chance(sessions, _is_train(), "purchased", traits).select("session_id", "data_split", "purchased", "score")
+    scored = predict_chance(sessions, _is_train(), "purchased", traits)
+    return scored.select("session_id", "data_split", "purchased", "score")
 
 
 @job
 def learn_order_returns(spark: SparkSession, data_dir: str, test_from: date = TEST_PERIOD_START) -> DataFrame:
     """Predict at delivery whether an order will be returned, from its contents, its delivery time and its user."""
     tables = load_tables(spark, data_dir)
-    lines = attach(tables["order_items"].select(*LINE_KEY), tables["products"].select("id", "category"), {"id": "product_id"})
+    lines = attach(tables["order_items"], tables["products"].select("id", "category"), {"id": "product_id"})
     # Categories are hashed before they are gathered, which bounds the set of even the largest order.
-    contents = lines.groupBy("order_id").agg(
-        F.count("*").alias("lines"), F.collect_set(trait("category", F.pmod(F.hash("category"), 4_096))).alias("categories")
-    )
+    category = trait("category", F.pmod(F.hash("category"), _CATEGORY_SLOTS))
+    contents = lines.groupBy("order_id").agg(F.count("*").alias("lines"), F.collect_set(category).alias("categories"))
     orders = timed_orders(tables).dropna(subset=["created_at", "delivered_at"]).join(contents, "order_id", "left")
     orders = attach(orders, tables["shop_users"].select("id", "age", "country"), {"id": "user_id"})
 
@@ -122,8 +124,8 @@ def learn_order_returns(spark: SparkSession, data_dir: str, test_from: date = TE
 def cluster_customers(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
     """Split buyers into five segments by how recently, how often and for how much they order."""
     tables = load_tables(spark, data_dir)
-    orders = uncancelled(timed_orders(tables)).dropna(subset="created_at").join(order_totals(tables), "order_id", "left")
-    buyers = orders.groupBy("user_id").agg(
+    orders = uncancelled(timed_orders(tables)).dropna(subset="created_at")
+    buyers = orders.join(order_totals(tables), "order_id", "left").groupBy("user_id").agg(
         F.max("created_at").cast("date").alias("last_day"),
         F.count("*").alias("order_count"),
         total("revenue", MONEY).alias("revenue"),
@@ -162,9 +164,24 @@ def detect_unusual_sessions(spark: SparkSession, data_dir: str, threshold: float
     the largest excess of the three, in standard deviations. From ``threshold`` on, the session ``is_unusual`` and
     ``reason`` names that measure.
     """
-    events = with_times(load_tables(spark, data_dir)["web_events"]).filter(F.col("session_id").isNotNull())
-    visits = events.select("session_id", "id", "user_id", "created_at").distinct().groupBy("session_id", "user_id")
-    visits = materialize(visits.agg(F.count("*").alias("events"), F.min("created_at").alias("first"), F.max("created_at").alias("last")))
+    sessions = materialize(_session_measures(load_tables(spark, data_dir)["web_events"]))
+    sessions = add_excess(sessions, "event_count", "many_events")
+    sessions = add_excess(sessions, "events_per_minute", "fast_pace")
+    reasons = ("many_events", "fast_pace", "shared_account")
+    worst = F.greatest(*(F.struct(F.col(reason).alias("score"), F.lit(reason).alias("reason")) for reason in reasons))
+    is_unusual = worst["score"] >= threshold
+    verdict = {"score": worst["score"], "is_unusual": is_unusual, "reason": F.when(is_unusual, worst["reason"])}
+    return sessions.withColumns(verdict).drop(*reasons)
+
+
+def _session_measures(events: DataFrame) -> DataFrame:
+    """Each session's length and pace, and how unusual the number of sessions of its busiest account is."""
+    events = with_times(events).dropna(subset="session_id").select("session_id", "id", "user_id", "created_at")
+    visits = materialize(
+        events.distinct()
+        .groupBy("session_id", "user_id")
+        .agg(F.count("*").alias("events"), F.min("created_at").alias("first"), F.max("created_at").alias("last"))
+    )
     # Accounts are compared with accounts. Among sessions, a large shared one would set the standard itself.
     accounts = visits.dropna(subset="user_id").groupBy("user_id").agg(F.count("*").alias("account_sessions"))
     accounts = add_excess(accounts, "account_sessions", "shared_account")
@@ -175,12 +192,5 @@ def detect_unusual_sessions(spark: SparkSession, data_dir: str, threshold: float
         F.coalesce(F.max("account_sessions"), F.lit(0)).alias("account_sessions"),
         F.coalesce(F.max("shared_account"), F.lit(0.0)).alias("shared_account"),
     )
-    pace = F.when(F.col("event_count") >= _MIN_EVENTS_FOR_PACE, 60 * (F.col("event_count") - 1) / (F.col("seconds") + 1))
-    sessions = materialize(sessions.withColumn("events_per_minute", pace))
-    sessions = add_excess(add_excess(sessions, "event_count", "many_events"), "events_per_minute", "fast_pace")
-
-    reasons = ("many_events", "fast_pace", "shared_account")
-    worst = F.greatest(*(F.struct(F.col(reason).alias("score"), F.lit(reason).alias("reason")) for reason in reasons))
-    is_unusual = worst["score"] >= threshold
-    verdict = {"score": worst["score"], "is_unusual": is_unusual, "reason": F.when(is_unusual, worst["reason"])}
-    return sessions.withColumns(verdict).drop(*reasons)
+    pace = 60 * (F.col("event_count") - 1) / (F.col("seconds") + 1)
+    return sessions.withColumn("events_per_minute", F.when(F.col("event_count") >= _MIN_EVENTS_FOR_PACE, pace))

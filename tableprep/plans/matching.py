@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprep.functions.text import comparable
+from tableprep.jobs import job
 from tableprep.operators.graphs import cluster_by_shared_keys
 from tableprep.operators.joins import attach
 from tableprep.operators.similarity import near_duplicates, one_edit_keys
 from tableprep.plans.shop import load_tables
-from tableprep.registry import job
 
 # Two accounts are one person's if they agree in all columns of one of these.
 IDENTIFYING_COLUMNS = (("email",), ("first_name", "last_name", "street_address", "postal_code"))
@@ -28,10 +28,10 @@ def duplicate_user_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     for columns in IDENTIFYING_COLUMNS:
         values = F.array(*map(comparable, columns))
         links.append(F.when(~F.array_contains(values, ""), F.to_json(values)))
-    users = load_tables(spark, data_dir)["shop_users"].select(F.col("id").alias("user_id"), F.array(*links).alias("links"))
-    clustered = cluster_by_shared_keys(users, "user_id", "links")
-    clusters = clustered.groupBy("cluster").agg(F.min("user_id").alias("cluster_id"), F.count("*").alias("cluster_size"))
-    return attach(clustered, clusters, ["cluster"]).drop("cluster")
+    users = load_tables(spark, data_dir)["shop_users"].select("id", F.array(*links).alias("links"))
+    clustered = cluster_by_shared_keys(users, "id", "links")
+    clusters = clustered.groupBy("cluster").agg(F.min("id").alias("cluster_id"), F.count("*").alias("cluster_size"))
+    return attach(clustered, clusters, ["cluster"]).selectExpr("id AS user_id", "cluster_id", "cluster_size")
 
 
 @job
@@ -42,7 +42,8 @@ def brand_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     forms = brands.select("form").distinct().withColumn("links", one_edit_keys(F.col("form"), MIN_MISTYPED_LENGTH))
     clustered = attach(brands, cluster_by_shared_keys(forms, "form", "links"), ["form"])
     clusters = clustered.groupBy("cluster").agg(
-        F.min(F.struct(-F.col("product_count"), "brand"))["brand"].alias("canonical"), F.count("*").alias("cluster_size")
+        F.min(F.struct(-F.col("product_count"), "brand"))["brand"].alias("canonical"),
+        F.count("*").alias("cluster_size"),
     )
     return attach(clustered, clusters, ["cluster"]).drop("form", "cluster")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tableprep.functions.numbers import total
 from tableprep.functions.text import recode
+from tableprep.jobs import job
 from tableprep.operators.constraints import Constraint, require_empty, validate
 from tableprep.operators.dimensions import (
     MAX_NAME_LENGTH,
@@ -34,7 +35,6 @@ from tableprep.plans.shop import (
     dimensions_of,
     load_tables,
 )
-from tableprep.registry import job
 from tableprep.session import run_together
 from tableprep.sources.store import Draft, TableStore
 from tableprep.sources.tables import Tables, literal_rows, pick
@@ -188,13 +188,11 @@ def normalize_database(spark: SparkSession, data_dir: str, output_dir: str | Non
     draft = TableStore(spark, output_dir).draft(f"normalize-{sources.fingerprint(DIRTY_TABLES)}")
     dimensions = pick(draft.write({**redundancy_reports(tables), **build_dimensions(tables)}), DIMENSION_SOURCES)
     model = {**draft.write(normalize(tables, dimensions)), **dimensions}
-    run_together(
-        spark,
-        {
-            "quantities": partial(require_all_units, tables["order_items"], model),
-            "dimensions": partial(validate, model, DIMENSION_KEYS, dimension_rules(dimensions)),
-        }
-    )
+    checks = {
+        "quantities": partial(require_all_units, tables["order_items"], model),
+        "dimensions": partial(validate, model, DIMENSION_KEYS, dimension_rules(dimensions)),
+    }
+    run_together(spark, checks)
     draft.commit()
     null_ids = {
         name: sum(F.col(f"{column}_id").isNull().cast("int") for column in columns)
@@ -227,7 +225,10 @@ def extend_traffic_sources(spark: SparkSession, data_dir: str, output_dir: str |
     """
     tables = load_tables(spark, data_dir)
     store = TableStore(spark, output_dir)
-    used = {"users": tables["shop_users"].select("traffic_source"), "events": tables["web_events"].select("traffic_source")}
+    used = {
+        "users": tables["shop_users"].select("traffic_source"),
+        "events": tables["web_events"].select("traffic_source"),
+    }
     for origin, values in (("users", used["users"]), ("listed", _listed_sources(spark)), ("events", used["events"])):
         draft = store.draft()
         extend_dimension(draft, "traffic_sources", values, "traffic_source", origin=origin)

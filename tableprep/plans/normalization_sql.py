@@ -19,17 +19,23 @@ def _members_by_column(table: str) -> dict[str, str]:
 def _encoded(table: str, dimensions: dict[str, str]) -> str:
     ids = ", ".join(f"by_{column}.id AS {column}_id" for column in dimensions)
     names = ", ".join(f"by_{column}.name AS {column}" for column in dimensions)
-    joins = " ".join(f"LEFT JOIN {members} by_{name} ON by_{name}.name = t.{name}" for name, members in dimensions.items())
+    joins = " ".join(
+        f"LEFT JOIN {members} by_{name} ON by_{name}.name = t.{name}" for name, members in dimensions.items()
+    )
     return f"SELECT t.id, {ids}, {names} FROM {table} t {joins}"
 
 
-_DIFFERENCES = " + ".join(f"(s.{name} IS DISTINCT FROM p.{name.removeprefix('product_')})::INT" for name in STOCK_COPIES)
+_DIFFERENCES = " + ".join(
+    f"(s.{name} IS DISTINCT FROM p.{name.removeprefix('product_')})::INT" for name in STOCK_COPIES
+)
 NORMALIZE_INVENTORY = f"""
 SELECT s.id, product_id, created_at, sold_at, if(p.id IS NULL, NULL, {_DIFFERENCES}) AS differing_columns
 FROM inventory_items s LEFT JOIN products p ON p.id = s.product_id
 """
 
-NORMALIZE_ORDER_ITEMS = "SELECT min(id) AS id, order_id, product_id, count(*)::INT AS quantity FROM order_items GROUP BY ALL"
+NORMALIZE_ORDER_ITEMS = """
+SELECT min(id) AS id, order_id, product_id, count(*)::INT AS quantity FROM order_items GROUP BY ALL
+"""
 NORMALIZE_PRODUCTS = _encoded("products", _members_by_column("products"))
 NORMALIZE_USERS = _encoded("shop_users", {"traffic_source": dimension("SELECT traffic_source FROM shop_users")})
 NORMALIZE_EVENTS = _encoded("web_events", _members_by_column("web_events"))
@@ -52,7 +58,9 @@ NORMALIZE_DATABASE = union_all(
         _described("inventory_items", "inventory_items", ["id", "product_id", "created_at", "sold_at"]),
         _described("shop_orders", "shop_orders", [name for name in COLUMNS["shop_orders"] if name != "num_of_item"]),
         _described(
-            "order_items", f"({NORMALIZE_ORDER_ITEMS})", ["id", "order_id", "product_id", "inventory_item_id", "quantity"]
+            "order_items",
+            f"({NORMALIZE_ORDER_ITEMS})",
+            ["id", "order_id", "product_id", "inventory_item_id", "quantity"],
         ),
         *map(_described_encoded, ("products", "shop_users", "web_events")),
         *(_described(name, members, ["id", "name"]) for name, members in _DIMENSIONS.values()),

@@ -1,16 +1,18 @@
 """Getting to know the raw tables: their quality, their values, and the structure that the data itself shows."""
 
+from itertools import permutations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from tableprep.functions.text import is_blank, is_sentinel
 from tableprep.functions.times import parse_time
+from tableprep.jobs import job
 from tableprep.operators import profiling
 from tableprep.operators.dependencies import dependency_strengths, key_inclusions
 from tableprep.operators.frames import stack
 from tableprep.plans.shop import DIRTY_TABLES, SOURCE_KEYS, SOURCE_TABLES, load_tables
-from tableprep.registry import job
 from tableprep.sources.tables import pick
 
 
@@ -73,7 +75,7 @@ def frequent_foreign_keys(spark: SparkSession, data_dir: str, share: float = 0.0
 def discover_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find normal form violations: how strongly each column of stock and order lines determines each other."""
     wide = pick(load_tables(spark, data_dir), ["inventory_items", "order_items"])
-    return stack({name: dependency_strengths(df, df.drop("id").columns) for name, df in wide.items()})
+    return stack({name: dependency_strengths(df, permutations(df.drop("id").columns, 2)) for name, df in wide.items()})
 
 
 @job

@@ -54,7 +54,9 @@ DISCOVER_DEPENDENCIES = union_all(
         SELECT a.name AS determinant, b.name AS dependent, a.value, count(*) AS uses
         FROM cells a JOIN cells b USING (id) WHERE a.value IS NOT NULL GROUP BY 1, 2, 3, b.value
     ),
-    per_value AS (SELECT determinant, dependent, sum(uses) AS size, max(uses) AS top FROM combinations GROUP BY 1, 2, value),
+    per_value AS (
+        SELECT determinant, dependent, sum(uses) AS size, max(uses) AS top FROM combinations GROUP BY 1, 2, value
+    ),
     names AS (SELECT unnest({COLUMNS[table][1:]}) AS name)
     SELECT '{table}' AS table_name, a.name AS determinant, b.name AS dependent,
         coalesce(sum(size), 0)::BIGINT AS row_count, count(size) AS determinant_values,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprep.functions.text import is_sentinel, recode
+from tableprep.jobs import job
 from tableprep.operators.audits import ambiguous_keys, rows_with_nulls
 from tableprep.operators.cleaning import fill_from_overrides, find_sentinels, infer_from_text, ratio_estimate
 from tableprep.operators.duplicates import most_common
@@ -15,12 +16,13 @@ from tableprep.plans.cleaning import (
     UNBRANDED,
     UNKNOWN_CITY,
     UNNAMED,
+    list_invalid_times,
     look_up_event_cities,
     look_up_user_cities,
 )
-from tableprep.plans.shop import load_tables, postal_directory
-from tableprep.registry import job
+from tableprep.plans.shop import DIRTY_TABLES, load_tables, postal_directory
 from tableprep.sources.store import TableStore
+from tableprep.sources.tables import pick
 
 
 @job
@@ -29,6 +31,12 @@ def inventory_without_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows_with_nulls(load_tables(spark, data_dir)["inventory_items"], ["cost"])
 
 
+@job
+def invalid_time_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every exported time that can't be parsed, so that it can be corrected before cleaning makes it null."""
+    return list_invalid_times(pick(load_tables(spark, data_dir), DIRTY_TABLES)).distinct()
+
+
 @job
 def impute_cost_paired(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impute each missing cost by the standard rate and by the rate of complete rows, to show the former's bias."""
@@ -55,7 +63,7 @@ def sentinel_city_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List where users and events have a placeholder city; the ``area`` is a user's country or an event's state."""
     tables = load_tables(spark, data_dir)
     areas = {"shop_users": "country", "web_events": "state"}
-    places = {name: tables[name].select("postal_code", "city", F.col(area).alias("area")) for name, area in areas.items()}
+    places = {name: tables[name].selectExpr("postal_code", "city", f"{area} AS area") for name, area in areas.items()}
     return find_sentinels(stack(places), "city", ["table_name", "postal_code", "area"]).select(
         "table_name", "postal_code", "city", "area", "row_count", is_sentinel("city", "exact").alias("whole_value")
     )
@@ -96,6 +104,25 @@ def city_repair_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def repair_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose the listed postal code for users whose own lost its leading zeros or gained a suffix.
+
+    Such a code defeats the city lookup. It is repaired only if a single code of the user's country fits.
+    """
+    tables = load_tables(spark, data_dir)
+    stem = F.regexp_extract("postal_code", r"^ *0*([0-9]+)", 1)
+    listed = (
+        postal_directory(tables)
+        .groupBy("country_code", stem.alias("stem"))
+        .agg(F.min("postal_code").alias("repaired_code"), F.max("postal_code").alias("last_code"))
+        .filter("stem != '' AND repaired_code = last_code")
+    )
+    own_code = {"country_code": recode("country", COUNTRY_CODES), "stem": stem}
+    matched = attach(tables["shop_users"], listed, own_code, "inner")
+    return matched.filter("postal_code != repaired_code").select("id", "country", "postal_code", "repaired_code")
+
+
 @job
 def fill_city_from_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair users' missing cities without a directory, by a vote of the events from the same postal code."""

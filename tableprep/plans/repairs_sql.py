@@ -1,6 +1,15 @@
 """What the jobs that review repairs return, in DuckDB's SQL."""
 
-from tableprep.plans.sql_snippets import COUNTRY_CODE, EVENT_PLACE, USER_PLACE, placeholder, union_all, words
+from tableprep.plans.sql_snippets import (
+    COLUMNS,
+    COUNTRY_CODE,
+    EVENT_PLACE,
+    USER_PLACE,
+    placeholder,
+    time,
+    union_all,
+    words,
+)
 
 INVENTORY_WITHOUT_COST = "SELECT * FROM inventory_items WHERE cost IS NULL"
 
@@ -89,3 +98,19 @@ CLEANING_CHANGE_LOG = union_all(
         ),
     ]
 )
+
+INVALID_TIME_VALUES = union_all(
+    f"""SELECT DISTINCT '{table}' AS table_name, id, '{column}' AS column_name, {column} AS value
+    FROM {table} WHERE {column} IS NOT NULL AND {time(column)} IS NULL"""
+    for table in COLUMNS
+    for column in COLUMNS[table]
+    if column.endswith("_at")
+)
+
+REPAIR_POSTAL_CODES = f"""
+SELECT id, country, postal_code, min(column2) AS repaired_code
+FROM shop_users JOIN zip_codes ON column1 = {COUNTRY_CODE}
+    AND try_cast(regexp_extract(column2, '^ *[0-9]+') AS HUGEINT)
+        = try_cast(regexp_extract(postal_code, '^ *[0-9]+') AS HUGEINT)
+GROUP BY id, country, postal_code HAVING count(DISTINCT column2) = 1 AND repaired_code <> postal_code
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tableprep.functions.numbers import total
 from tableprep.functions.times import elapsed_seconds, month_of, months_apart
+from tableprep.jobs import job
 from tableprep.operators.baskets import recurring_pairs
 from tableprep.operators.cleaning import fill_constant, impute_by_ratio
 from tableprep.operators.joins import attach
@@ -18,7 +19,6 @@ from tableprep.operators.quantiles import exact_percentiles
 from tableprep.operators.time_joins import asof_join
 from tableprep.plans.cleaning import UNNAMED
 from tableprep.plans.shop import HOME_COUNTRY, LINE_KEY, MONEY, load_tables, with_times
-from tableprep.registry import job
 from tableprep.sources.scratch import materialize
 from tableprep.sources.store import TableStore
 from tableprep.sources.tables import Tables

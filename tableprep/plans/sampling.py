@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprep.functions.numbers import total
+from tableprep.jobs import job
 from tableprep.operators.integrity import check_foreign_keys
 from tableprep.operators.joins import attach
 from tableprep.plans.shop import SOURCE_KEYS, load_tables
-from tableprep.registry import job
 from tableprep.sources.store import TableStore
 
 _HASH_SLOTS = 1_000_000

@@ -1,28 +1,23 @@
 """Proposing a third normal form from the data alone, as a second opinion on the declared model."""
 
-from collections.abc import Iterator, Sequence
 from functools import partial
-from typing import NamedTuple
+from itertools import chain
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tableprep.operators.decomposition import Split, extract_table, near_dependencies, plan_splits, split_exceptions
-from tableprep.operators.joins import attach
-from tableprep.operators.profiling import column_profile, describe_tables
+from tableprep.jobs import job
+from tableprep.operators.decomposition import Split, extract_table, find_splits, split_exceptions
+from tableprep.operators.profiling import column_profile
 from tableprep.plans.shop import DIRTY_TABLES, load_tables
-from tableprep.registry import job
 from tableprep.session import run_together
+from tableprep.sources.scratch import materialize
 from tableprep.sources.store import Draft, TableStore
-from tableprep.sources.tables import literal_rows, pick
+from tableprep.sources.tables import literal_rows
 
-
-class _Proposed(NamedTuple):
-    name: str
-    key: str
-    rows: DataFrame
-    links: dict[str, str]
-    exceptions: DataFrame | None
+_PROPOSAL = (
+    "source_table string, proposed_table string, column_name string, role string, refers_to string, "
+    "strength double, row_count long, exception_rows long"
+)
 
 
 @job
@@ -31,62 +26,48 @@ def propose_third_normal_form(spark: SparkSession, data_dir: str, output_dir: st
 
     Rows that disagree with a split are stored under ``exceptions/``, so the source can be rebuilt exactly.
     Returns one row per column of each ``proposed_table``, with its ``role`` (key, foreign_key or attribute),
-    the table it ``refers_to``, the ``strength`` with which the key determines it, and the table's ``row_count``
+    the table it ``refers_to``, the ``strength`` with which the key determined it, and the table's ``row_count``
     and ``exception_rows``. Determinants are single columns.
     """
-    tables = pick(load_tables(spark, data_dir), DIRTY_TABLES)
-    profile = column_profile(tables).orderBy("column_position").collect()
+    tables = load_tables(spark, data_dir)
     draft = TableStore(spark, output_dir).draft()
-    described = run_together(
-        spark,
-        {
-            name: partial(_decompose, draft, name, df, [row for row in profile if row.table_name == name])
-            for name, df in tables.items()
-        }
-    )
-    release = draft.commit()
-    columns = literal_rows(
-        spark,
-        [column for table in described.values() for column in table],
-        "source_table string, proposed_table string, column_name string, role string, refers_to string, "
-        "strength double",
-    )
-    sizes = describe_tables(dict(release))
-    exceptions = sizes.withColumnRenamed("row_count", "exception_rows")
-    sized = attach(columns, sizes, {"table_name": "proposed_table"})
-    sized = attach(sized, exceptions, {"table_name": F.concat(F.lit("exceptions/"), "proposed_table")})
-    return sized.fillna({"exception_rows": 0})
+    columns = run_together(spark, {name: partial(_decompose, draft, name, tables[name]) for name in DIRTY_TABLES})
+    draft.commit()
+    return literal_rows(spark, chain(*columns.values()), _PROPOSAL)
 
 
-def _decompose(draft: Draft, source: str, df: DataFrame, profile: Sequence[Row]) -> list[tuple]:
-    """Store the tables proposed for one source, and describe their columns."""
-    # The key is the complete column with the most values. Rows that repeat it are deliveries of one row.
-    key = max(profile, key=lambda row: (row.null_count == 0, row.distinct_count))
-    dependencies = near_dependencies(df, profile)
-    splits = plan_splits(df.drop(key.column_name).columns, dependencies)
+def _decompose(
+    draft: Draft, source: str, df: DataFrame, origin: Split | None = None, exceptions: int = 0
+) -> list[tuple]:
+    """Store a source, or the table that the split ``origin`` took out of it, after splitting it as far as it goes."""
+    profile = column_profile({source: df}).orderBy("column_position").collect()
+    # The key is the first complete column with the most values. Rows that repeat it are deliveries of one row.
+    key = max(profile, key=lambda column: (column.null_count == 0, column.distinct_count))
     if key.distinct_count < key.row_count:
-        df = draft.stage(source, df.distinct())
+        df = materialize(df.distinct())
+    splits = {split.determinant: split for split in find_splits(df, profile)}
+
+    def split_off(split: Split) -> list[tuple]:
+        extracted = materialize(extract_table(df, split))
+        deviating = split_exceptions(df, key.column_name, split, extracted)
+        [stored] = draft.write({f"exceptions/{_table_name(source, split)}": deviating}).values()
+        return _decompose(draft, source, extracted, split, stored.count())
+
+    def keep_the_rest() -> list[tuple]:
+        name = _table_name(source, origin)
+        kept = df.drop(*(column for split in splits.values() for column in split.dependents))
+        draft.write({name: kept})
+        roles = {key.column_name: ("key", None)}
+        roles |= {column: ("foreign_key", _table_name(source, split)) for column, split in splits.items()}
+        strengths, sizes = origin.dependents if origin else {}, (key.distinct_count, exceptions)
+        return [
+            (source, name, column, *roles.get(column, ("attribute", None)), strengths.get(column, 1.0), *sizes)
+            for column in kept.columns
+        ]
 
-    stored, described = {}, []
-    for table in _apply_splits(draft, source, _Proposed(source, key.column_name, df, {}, None), splits):
-        stored[table.name] = table.rows
-        if table.exceptions is not None:
-            stored[f"exceptions/{table.name}"] = table.exceptions
-        for column in table.rows.columns:
-            role = "key" if column == table.key else "foreign_key" if column in table.links else "attribute"
-            strength = dependencies.get((table.key, column), 1.0)
-            described.append((source, table.name, column, role, table.links.get(column), strength))
-    draft.write(stored)
-    return described
+    parts = {key.column_name: keep_the_rest, **{column: partial(split_off, split) for column, split in splits.items()}}
+    return list(chain(*run_together(draft.spark, parts).values()))
 
 
-def _apply_splits(draft: Draft, source: str, table: _Proposed, splits: Sequence[Split]) -> Iterator[_Proposed]:
-    """The table without the columns that the splits move out, followed by the tables they move to."""
-    links = {split.determinant: f"{source}_by_{split.determinant}" for split in splits}
-    moved = [column for split in splits for column in split.dependents]
-    yield table._replace(rows=table.rows.drop(*moved), links=links)
-    for split in splits:
-        name = links[split.determinant]
-        extracted = draft.stage(name, extract_table(table.rows, split))
-        exceptions = split_exceptions(table.rows, table.key, split, extracted)
-        yield from _apply_splits(draft, source, _Proposed(name, split.determinant, extracted, {}, exceptions), split.nested)
+def _table_name(source: str, split: Split | None) -> str:
+    return f"{source}_by_{split.determinant}" if split else source

@@ -109,6 +109,7 @@ LISTED_TRAFFIC_SOURCES = ("Adwords", "YouTube")
 HOME_COUNTRY = "United States"
 
 PURCHASE_SESSIONS_TABLE = "start_to_end_purchase_events"
+DECLARED_KEYS_TABLE = "catalog/foreign_keys"
 
 
 def load_tables(spark: SparkSession, data_dir: str) -> SourceTables:

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprep.functions.times import elapsed_micros, month_of
+from tableprep.jobs import job
 from tableprep.operators import sessions
 from tableprep.operators.graphs import chance_of_goal
 from tableprep.operators.ordering import with_neighbours
 from tableprep.operators.profiling import SKETCH_BITS
 from tableprep.operators.time_joins import nearest_join
 from tableprep.plans.shop import PURCHASE_SESSIONS_TABLE, load_tables, with_times
-from tableprep.registry import job
 from tableprep.sources.scratch import materialize
 from tableprep.sources.store import TableStore
 
@@ -50,7 +50,8 @@ def approx_time_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     buying = sessions.purchase_sessions(load_tables(spark, data_dir)["web_events"], start_columns=["traffic_source"])
     seconds = F.percentile_approx("time_taken", [percent / 100 for percent in _PERCENTS], _PERCENTILE_ACCURACY)
     measured = buying.groupBy("traffic_source").agg(
-        F.map_from_arrays(F.lit(list(_PERCENTS)), seconds).alias("seconds"), F.count("time_taken").alias("session_count")
+        F.map_from_arrays(F.lit(list(_PERCENTS)), seconds).alias("seconds"),
+        F.count("time_taken").alias("session_count"),
     )
     by_percent = measured.select("*", F.explode("seconds").alias("pct", "approx_seconds"))
     return by_percent.select("traffic_source", "pct", "session_count", "approx_seconds")

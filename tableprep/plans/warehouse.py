@@ -4,8 +4,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tableprep.jobs import job
 from tableprep.operators.constraints import Constraint, validate
-from tableprep.operators.integrity import retire, summarize_keys, tally_keys
+from tableprep.operators.integrity import describe_keys, retire, summarize_keys, tally_keys
 from tableprep.operators.profiling import describe_tables
 from tableprep.operators.sessions import purchase_sessions
 from tableprep.plans.audits import sold_at_audit
@@ -20,6 +21,7 @@ from tableprep.plans.normalization import (
 )
 from tableprep.plans.shop import (
     CLEANING_LOOKUPS,
+    DECLARED_KEYS_TABLE,
     DIMENSION_KEYS,
     LINE_USER,
     PURCHASE_SESSIONS_TABLE,
@@ -27,7 +29,6 @@ from tableprep.plans.shop import (
     SOURCE_TABLES,
     load_tables,
 )
-from tableprep.registry import job
 from tableprep.session import run_together
 from tableprep.sources.store import TableStore
 from tableprep.sources.tables import pick
@@ -70,16 +71,15 @@ def build_shop_warehouse(spark: SparkSession, data_dir: str, output_dir: str | N
         *dimension_rules(dimensions),
     ]
     keys = [*keys, *DIMENSION_KEYS]
-    run_together(
-        spark,
-        {
-            "keys": partial(validate, model, keys, rules),
-            "quantities": partial(require_all_units, kept["order_items"], model),
-            "cities": partial(require_no_placeholder_cities, model),
-        }
-    )
+    checks = {
+        "keys": partial(validate, model, keys, rules),
+        "quantities": partial(require_all_units, kept["order_items"], model),
+        "cities": partial(require_no_placeholder_cities, model),
+    }
+    run_together(spark, checks)
+    draft.write({DECLARED_KEYS_TABLE: describe_keys(spark, keys)})
     draft.drop("inventory_items")
-    release = draft.commit(foreign_keys=keys)
+    release = draft.commit()
 
     set_aside = describe_tables({name: rows.select("id").distinct() for name, rows in quarantined.items()})
     set_aside = set_aside.withColumnRenamed("row_count", "quarantined_rows")

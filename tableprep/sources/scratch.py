@@ -6,6 +6,8 @@ What is stored there outlives any executor, so losing one costs only the tasks i
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,8 +37,23 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike a checkpoint, a table tells the planner its true size. A checkpoint inherits the estimate of its
     plan, which multiplies with every join of a loop. The table is removed when the application ends.
     """
+    table, own_folder = _write_scratch(df)
+    own_folder.delete_on_exit()
+    return table
+
+
+@contextmanager
+def materialized(df: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but removed at the end of a ``with`` block, for work that recurs with every batch."""
+    table, own_folder = _write_scratch(df)
+    try:
+        yield table
+    finally:
+        own_folder.delete()
+
+
+def _write_scratch(df: DataFrame) -> tuple[DataFrame, Location]:
     spark = df.sparkSession
     folder = new_folder(spark, "scratch")
-    df.write.parquet(folder)
-    Location(spark, folder).delete_on_exit()
-    return spark.read.schema(df.schema).parquet(escape_glob(folder))
+    df.write.mode("errorifexists").parquet(folder)
+    return spark.read.schema(df.schema).parquet(escape_glob(folder)), Location(spark, folder)

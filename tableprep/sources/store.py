@@ -97,8 +97,12 @@ class Draft(Release):
             raise ValueError(f"{name} is maintained by key; upsert the rows instead")
         self._require_same_columns(name, rows)
         added = self._save(name, rows)
-        self._tables[name] = replace(table, folders=table.folders + added.folders) if table else added
-        return self._open(added)
+        read_back = self._open(added)
+        if table is None:
+            self._tables[name] = added
+        elif not read_back.isEmpty():
+            self._tables[name] = replace(table, folders=table.folders + added.folders)
+        return read_back
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], delete: str | None = None) -> None:
         """Replace or insert one row per key, or remove the key where the extra column ``delete`` is true.

@@ -1,18 +1,23 @@
 """Cleaning, normalizing and watching the event log as it arrives."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprep.functions.numbers import total
 from tableprep.functions.text import is_sentinel
 from tableprep.functions.times import parse_time
+from tableprep.jobs import job
 from tableprep.operators.frames import stack
 from tableprep.operators.joins import attach
+from tableprep.operators.merging import flag_unseen
 from tableprep.operators.sessions import purchase_sessions
 from tableprep.plans.cleaning import repair_events
 from tableprep.plans.normalization import encode_with_growing_dimensions
 from tableprep.plans.shop import DIMENSION_COLUMNS, PURCHASE_SESSIONS_TABLE, load_tables
-from tableprep.registry import job
+from tableprep.session import run_together
+from tableprep.sources.scratch import materialized
 from tableprep.sources.store import Draft, TableStore
 from tableprep.sources.tables import pick
 from tableprep.streaming.runner import Pace, maintain
@@ -22,14 +27,24 @@ from tableprep.streaming.runner import Pace, maintain
 def stream_clean_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Append arriving events to the cleaned log, each once, with cities repaired and the time parsed."""
+    """Append arriving events to the cleaned log, each once, with cities repaired and the time parsed.
+
+    Repeats are recognized by the ids in the log itself. A streaming ``dropDuplicates`` would keep a second copy of
+    every id as state, and send all copies of an event to one task instead of combining them first.
+    """
     tables = load_tables(spark, data_dir)
-    first_deliveries = tables.stream("web_events", pace.source_options).dropDuplicates(["id"])
 
-    def append(draft: Draft, events: DataFrame) -> None:
-        draft.append("web_events", repair_events({"web_events": events, "zip_codes": tables["zip_codes"]}))
+    def append(draft: Draft, batch: DataFrame) -> None:
+        cleaned = repair_events({"web_events": batch, "zip_codes": tables["zip_codes"]}).distinct()
+        if "web_events" not in draft:
+            draft.append("web_events", cleaned)
+            return
+        with materialized(cleaned) as events:
+            flagged = flag_unseen(events, draft["web_events"], "id", "is_new")
+            draft.append("web_events", flagged.filter("is_new").drop("is_new"))
 
-    return maintain(TableStore(spark, output_dir), "clean_events", first_deliveries, append, pace)["web_events"]
+    delivered = tables.stream("web_events", pace.source_options)
+    return maintain(TableStore(spark, output_dir), "clean_events", delivered, append, pace)["web_events"]
 
 
 @job
@@ -87,24 +102,32 @@ def stream_event_quality(
         parse_time("created_at").cast("date").alias("event_date"),
         is_sentinel("city").alias("has_placeholder"),
     )
-    # Every delivery is counted as a row. Only the first delivery of an id is counted again, as an event.
-    both = stack({"delivery": delivered, "event": delivered.dropDuplicates(["id"])}, "kind")
-    users = tables["shop_users"].selectExpr("id AS user_id", "true AS is_known")
-    name = "daily_event_quality"
+    daily, counted_ids = "daily_event_quality", "state/event_ids"
 
     def add(draft: Draft, batch: DataFrame) -> None:
-        is_event = F.col("kind") == "event"
-        per_user = batch.groupBy("event_date", "user_id").agg(
-            F.count_if(~is_event).alias("delivered_rows"),
-            F.count_if(is_event).alias("event_count"),
-            F.count_if(is_event & F.col("has_placeholder")).alias("placeholder_cities"),
-        )
-        counts = attach(per_user, users, ["user_id"]).selectExpr(
-            "* EXCEPT (user_id, is_known)",
-            "if(user_id IS NULL, event_count, 0) AS anonymous_events",
-            "if(user_id IS NOT NULL AND is_known IS NULL, event_count, 0) AS orphan_events",
-        )
-        counts = counts.unionByName(draft[name]) if name in draft else counts
-        draft.write({name: counts.groupBy("event_date").agg(*(total(n).alias(n) for n in counts.columns[1:]))})
-
-    return maintain(TableStore(spark, output_dir), "event_quality", both, add, pace)[name]
+        with materialized(batch.groupBy(*batch.columns).count()) as events:
+            flagged = flag_unseen(events, draft.get(counted_ids), "id", "is_new")
+            counts = _quality_counts(flagged, tables["shop_users"])
+            counts = counts.unionByName(draft[daily]) if daily in draft else counts
+            totals = counts.groupBy("event_date").agg(*(total(name).alias(name) for name in counts.columns[1:]))
+            writes = {
+                "counts": partial(draft.write, {daily: totals}),
+                "ids": partial(draft.append, counted_ids, flagged.filter("is_new").select("id")),
+            }
+            run_together(spark, writes)
+
+    return maintain(TableStore(spark, output_dir), "event_quality", delivered, add, pace)[daily]
+
+
+def _quality_counts(events: DataFrame, users: DataFrame) -> DataFrame:
+    """What a batch adds to each day. Events are summed per user first, so a busy user is one row in the join."""
+    per_user = events.groupBy("event_date", "user_id").agg(
+        F.sum("count").alias("delivered_rows"),
+        F.count_if("is_new").alias("event_count"),
+        F.count_if(F.col("is_new") & F.col("has_placeholder")).alias("placeholder_cities"),
+    )
+    return attach(per_user, users.selectExpr("id", "true AS is_known"), {"id": "user_id"}).selectExpr(
+        "* EXCEPT (user_id, is_known)",
+        "if(user_id IS NULL, event_count, 0) AS anonymous_events",
+        "if(user_id IS NOT NULL AND is_known IS NULL, event_count, 0) AS orphan_events",
+    )

@@ -5,12 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableprep.jobs import job
 from tableprep.operators.duplicates import deduplicate
 from tableprep.operators.joins import attach
 from tableprep.plans.normalization import collapse_lines
 from tableprep.plans.shop import LINE_KEY, ORDER_VERSION, load_tables, with_times
-from tableprep.registry import job
 from tableprep.session import run_together
+from tableprep.sources.scratch import materialized
 from tableprep.sources.store import Draft, TableStore
 from tableprep.streaming.runner import Pace, maintain
 
@@ -49,27 +50,28 @@ def stream_items_against_orders(
     )
 
     def check(draft: Draft, batch: DataFrame) -> None:
-        batch = draft.stage("arrivals", batch)
-        due, new_orders = (batch.filter(F.col(side).isNotNull()).select(f"{side}.*") for side in ("line", "order"))
-        known = new_orders
-        if "checked_lines" in draft:
-            waiting = draft["checked_lines"].filter(~F.col("has_order")).select(*_LINE_COLUMNS)
-            # Narrowing the earlier orders to those asked for spares them a shuffle when the batch is small.
-            asked_for = draft["state/orders"].join(due.selectExpr("order_id AS id").distinct(), "id", "semi")
-            known = known.unionByName(asked_for)
-            due = due.unionByName(attach(waiting, new_orders.select("id"), {"id": "order_id"}, "semi"))
-        run_together(
-            spark,
-            {
-                "lines": partial(draft.upsert, "checked_lines", _check_lines(due, known), ["item_id"]),
-                "orders": partial(draft.append, "state/orders", new_orders),
-            }
-        )
+        with materialized(batch) as rows:
+            _check_arrivals(draft, *(rows.dropna(subset=side).select(f"{side}.*") for side in ("line", "order")))
 
     release = maintain(TableStore(spark, output_dir), "items_against_orders", arrivals, check, pace)
     return release["checked_lines"].drop("status", "user_id", "created_at")
 
 
+def _check_arrivals(draft: Draft, new_lines: DataFrame, new_orders: DataFrame) -> None:
+    due, known = new_lines, new_orders
+    if "checked_lines" in draft:
+        waiting = draft["checked_lines"].filter(~F.col("has_order")).select(*_LINE_COLUMNS)
+        due = due.unionByName(attach(waiting, new_orders.select("id"), {"id": "order_id"}, "semi"))
+        # Narrowing the earlier orders to those asked for spares them a shuffle when the batch is small.
+        asked_for = new_lines.selectExpr("order_id AS id").distinct()
+        known = known.unionByName(draft["state/orders"].join(asked_for, "id", "semi"))
+    writes = {
+        "lines": partial(draft.upsert, "checked_lines", _check_lines(due, known), ["item_id"]),
+        "orders": partial(draft.append, "state/orders", new_orders),
+    }
+    run_together(draft.spark, writes)
+
+
 def _check_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
     has_order = F.col("order").isNotNull()
     findings = {
@@ -104,10 +106,10 @@ def stream_unsold_shipments(
     updates = updates.select("order_id", *ORDER_VERSION, "change_type", "shipped_at")
     current = deduplicate(updates, ["order_id"], ORDER_VERSION, keep="last")
 
-    def revise(draft: Draft, changed: DataFrame) -> None:
-        affected = attach(unsold_lines, draft.stage("changed_orders", changed), ["order_id"], "inner").selectExpr(
-            *unsold_lines.columns, "update_id", "shipped_at", "shipped_at IS NULL OR change_type = 'delete' AS withdrawn"
-        )
-        draft.upsert("unsold_shipments", affected, ["item_id"], delete="withdrawn")
+    def revise(draft: Draft, batch: DataFrame) -> None:
+        withdrawn = "shipped_at IS NULL OR change_type = 'delete' AS withdrawn"
+        with materialized(batch.selectExpr("order_id", "update_id", "shipped_at", withdrawn)) as changed:
+            affected = attach(unsold_lines, changed, ["order_id"], "inner")
+            draft.upsert("unsold_shipments", affected, ["item_id"], delete="withdrawn")
 
     return maintain(store, "unsold_shipments", current, revise, pace, "update")["unsold_shipments"]

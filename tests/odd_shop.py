@@ -69,7 +69,9 @@ AWKWARD_TEXTS = [
 ]
 
 _LONGEST_NAME = "é" * 255
-_CITIES = [None, "", "null", "null", "NULL", " Null ", "[null]", "Nullarbor", "Unknown", "Avon", "Avon", "avon", "Ébène"]
+_CITIES = [
+    None, "", "null", "null", "NULL", " Null ", "[null]", "Nullarbor", "Unknown", "Avon", "Avon", "avon", "Ébène"
+]
 _PLACES = [None, "", "Zeta", "Zeta", "Éa", "alba", "Annulled", "Unknown", "Ｚ", "🧵", 'Say "hi",\tok']
 _POSTAL_CODES = [None, "01067", "01067", "1067", "30016", "30016", "30016 ", "99999"]
 _STATES = [None, "", "North", "North", "north", "South"]
@@ -89,7 +91,9 @@ _DEPARTMENTS = [None, "Men", "Women", "Women"]
 _PRICES = [None, *map(Decimal, ("0.00", "0.01", "9.99", "9.99", "25.00", "120.50", "-3.33"))]
 _COSTS = [None, None, *map(Decimal, ("0.0000", "4.1234", "4.1234", "12.5000", "60.0001"))]
 _STATUSES = [None, "Complete", "Complete", "Shipped", "Cancelled", "cancelled", "Returned "]
-_EVENT_TYPES = [None, "", "home", "product", "product", "product", "cart", "cart", "cart ", "a>b", "Purchase", "purchase"]
+_EVENT_TYPES = [
+    None, "", "home", "product", "product", "product", "cart", "cart", "cart ", "a>b", "Purchase", "purchase"
+]
 _URIS = [None, "", "/", "/cart", "/product/1", "/product/1?from=a?b", "/product/2", "?bare"]
 _BROKEN_LINES = [
     "id,cost,category,name,brand,retail_price,department,sku,distribution_center_id",
@@ -145,7 +149,9 @@ def odd_shop(seed: int = 1) -> dict[str, list[dict]]:
         return {
             "first_name": pick([None, "Zoë", "ZOË ", "Zoe"]),
             "last_name": pick(["", "Tam", " tam", "Tam"]),
-            "email": pick([None, "", "  ", *(f"{name}{n}@shop.example" for name in ("zoë", " ZOË") for n in range(14))]),
+            "email": pick(
+                [None, "", "  ", *(f"{name}{n}@shop.example" for name in ("zoë", " ZOË") for n in range(14))]
+            ),
             "age": pick([None, 19, 45, 999]),
             "street_address": pick(["1 Elm Road", "1 elm road", "2 Elm Road"]),
             "country": pick(_COUNTRIES),
@@ -203,7 +209,12 @@ def odd_shop(seed: int = 1) -> dict[str, list[dict]]:
 
     def directory_row() -> dict:
         country = pick([None, "", "US", "US", "ES", "BR", "DE", "FR", "NA"])
-        return {"column1": country, "column2": pick(_POSTAL_CODES[:-1]), "column3": pick(_PLACES), "column4": pick(_STATES)}
+        return {
+            "column1": country,
+            "column2": pick(_POSTAL_CODES[:-1]),
+            "column3": pick(_PLACES),
+            "column4": pick(_STATES),
+        }
 
     export_lines = _BROKEN_LINES + [f"{chance.randint(55, 66)}{pick(_VALID_LINE_ENDS)}" for _ in range(30)]
     return {
@@ -211,7 +222,9 @@ def odd_shop(seed: int = 1) -> dict[str, list[dict]]:
         "zip_codes": with_copies([directory_row() for _ in range(40)]),
         "products": products,
         "brand_overrides": [{"product_id": n, "brand": pick(["O'Tam", "Unbranded", ""])} for n in range(2, 80, 3)],
-        "product_export_lines": numbered("line_id", [{"batch_no": pick([1, 2]), "line": text} for text in export_lines]),
+        "product_export_lines": numbered(
+            "line_id", [{"batch_no": pick([1, 2]), "line": text} for text in export_lines]
+        ),
         "shop_users": numbered("id", [user() for _ in range(40)]),
         "shop_orders": orders,
         "order_items": numbered("id", [line() for _ in range(300)]),

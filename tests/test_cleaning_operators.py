@@ -64,7 +64,9 @@ def test_lookup_takes_the_smallest_place_of_the_own_country_and_keeps_all_rows(s
 def test_inference_prefers_the_longest_brand_then_the_common_spelling(spark):
     known = [(0, None, brand) for brand in ("Brand#1", "Brand#12", "TAM", "Tam", "Tam", "Tam Kids", "--")]
     names = ["Brand#12 red bolt", "tam, kids' tee", "kids TAM tee", "Tamarind tee", None]
-    table = literal_rows(spark, known + [(n, name, None) for n, name in enumerate(names, 1)], "id int, name string, brand string")
+    table = literal_rows(
+        spark, known + [(n, name, None) for n, name in enumerate(names, 1)], "id int, name string, brand string"
+    )
     assert_rows(
         infer_from_text(table, "brand", "name", "None"),
         [(1, "Brand#12", True), (2, "Tam Kids", True), (3, "Tam", True), (4, "None", False), (5, "None", False)],

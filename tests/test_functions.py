@@ -68,7 +68,9 @@ def test_words_are_runs_of_letters_or_digits(spark):
 def test_division_rounds_once_even_right_next_to_a_half(spark):
     chance = random.Random(3)
     cases = [("1.000000", "20000.00"), ("0.999999", "20000.00"), ("-1.000000", "20000.00"), ("1.000000", "-20000.01")]
-    cases += [(f"{chance.randrange(10**24)}.{chance.randrange(10**6)}", f"{chance.randrange(10**18)}.07") for _ in range(500)]
+    cases += [
+        (f"{chance.randrange(10**24)}.{chance.randrange(10**6)}", f"{chance.randrange(10**18)}.07") for _ in range(500)
+    ]
 
     def exact(dividend: str, divisor: str) -> Decimal:
         quotient = Fraction(dividend) / Fraction(divisor)
@@ -92,7 +94,9 @@ def test_csv_fields_undo_a_standard_writer_however_long_the_record(spark):
     for record in records:
         csv.writer(buffer := io.StringIO()).writerow(record)
         lines.append(buffer.getvalue().removesuffix("\r\n"))
-    assert evaluate(spark, csv_fields(F.col("text")), lines) == [[text or None for text in record] for record in records]
+    assert evaluate(spark, csv_fields(F.col("text")), lines) == [
+        [text or None for text in record] for record in records
+    ]
 
 
 def test_csv_fields_refuse_open_and_misplaced_quotes(spark):

@@ -23,7 +23,9 @@ from tests.support import assert_rows, physical_plan, rows, word_set
 
 
 def skewed(spark, size):
-    return spark.range(0, size, 1, 8).selectExpr("id", "if(id % 3 = 0, 0, id DIV 4 + 1) AS key", "xxhash64(id) AS noise")
+    return spark.range(0, size, 1, 8).selectExpr(
+        "id", "if(id % 3 = 0, 0, id DIV 4 + 1) AS key", "xxhash64(id) AS noise"
+    )
 
 
 def test_a_hot_key_is_split_even_between_two_groupings_on_it(spark):
@@ -43,13 +45,16 @@ def test_a_hot_key_is_split_even_between_two_groupings_on_it(spark):
 def test_no_block_holds_much_of_a_hot_group(spark):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         placed = with_neighbours(skewed(spark, 450_000), ["key"], ["id"], previous={"before": F.col("id")})
-        blocks = placed.filter("key = 0").groupBy(BLOCK).agg(F.count("*"), F.count_if(F.expr("before = id - 3"))).collect()
+        rightly_linked = F.expr("count_if(before = id - 3)")
+        blocks = placed.filter("key = 0").groupBy(BLOCK).agg(F.count("*"), rightly_linked).collect()
     assert max(size for _, size, _ in blocks) < 150_000 / 4
     assert sum(linked for _, _, linked in blocks) == 149_999
 
 
 def test_neighbours_and_positions_equal_those_of_a_plain_window(spark, tiny_blocks):
-    table = skewed(spark, 600).selectExpr("id", "if(id % 7 = 0, NULL, key) AS key", "if(id % 150 < 9, id, NULL) AS value")
+    table = skewed(spark, 600).selectExpr(
+        "id", "if(id % 7 = 0, NULL, key) AS key", "if(id % 150 < 9, id, NULL) AS value"
+    )
     group = Window.partitionBy("key").orderBy("id")
     before = F.last("value", ignorenulls=True).over(group.rowsBetween(Window.unboundedPreceding, -1))
     after = F.first("value", ignorenulls=True).over(group.rowsBetween(1, Window.unboundedFollowing))
@@ -73,10 +78,13 @@ def test_funnel_depth_for_every_short_session(spark):
 
 def test_exact_percentiles_equal_sorting(spark):
     chance = random.Random(2)
-    groups = {key: [chance.randint(-9_000, 60_000) // 7 * 7 for _ in range(size)] for key, size in ((None, 10), (1, 1), (2, 3_000))}
+    sizes = {None: 10, 1: 1, 2: 3_000}
+    groups = {key: [chance.randint(-9_000, 60_000) // 7 * 7 for _ in range(size)] for key, size in sizes.items()}
     histogram = [(key, *entry) for key, values in groups.items() for entry in Counter(values).items()]
     percents = {"p1": 1, "p50": 50, "p90": 90, "p100": 100}
-    result = exact_percentiles(literal_rows(spark, histogram, "key int, value long, n long"), ["key"], "value", "n", percents)
+    result = exact_percentiles(
+        literal_rows(spark, histogram, "key int, value long, n long"), ["key"], "value", "n", percents
+    )
     expected = [
         (key, *(sorted(values)[math.ceil(Fraction(len(values) * percent, 100)) - 1] for percent in percents.values()))
         for key, values in groups.items()
@@ -85,9 +93,14 @@ def test_exact_percentiles_equal_sorting(spark):
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
-    edges = spark.range(3_000).selectExpr("id AS a", "CASE WHEN id < 1000 THEN id + 1 WHEN id = 1000 THEN id ELSE 2000 END AS b")
+    edges = spark.range(3_000).selectExpr(
+        "id AS a", "CASE WHEN id < 1000 THEN id + 1 WHEN id = 1000 THEN id ELSE 2000 END AS b"
+    )
     labels = connected_components(edges.union(literal_rows(spark, [(-1, -2), (-2, -1)], "a long, b long")))
-    assert_rows(labels.groupBy("component").agg(F.min("node"), F.count("*")).drop("component"), [(-2, 2), (0, 1_001), (1_001, 1_999)])
+    assert_rows(
+        labels.groupBy("component").agg(F.min("node"), F.count("*")).drop("component"),
+        [(-2, 2), (0, 1_001), (1_001, 1_999)],
+    )
 
 
 def test_a_key_on_a_third_of_the_rows_makes_one_cluster(spark):
@@ -135,7 +148,8 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, threshold):
     for size in [*range(1, 22), 60, 200] * 3:
         original = chance.sample(range(40 if size < 15 else 2_000), size)
         for _ in range(3):
-            variant = chance.sample(original, size - chance.randint(0, size // 4)) + chance.sample(range(40), chance.randint(0, 2))
+            variant = chance.sample(original, size - chance.randint(0, size // 4))
+            variant += chance.sample(range(40), chance.randint(0, 2))
             names.append(" ".join(f"w{word}" for word in variant))
     names += [names[20].upper()] * 100
     chance.shuffle(names)

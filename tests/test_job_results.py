@@ -9,7 +9,9 @@ from tableprep.jobs import all_jobs
 from tests.support import assert_matches_sql, physical_plan
 
 # The importers read text files, not the shop's tables.
-JOBS = {name: run for name, run in all_jobs().items() if name not in ("import_source_tables", "import_postal_directory")}
+JOBS = {
+    name: run for name, run in all_jobs().items() if name not in ("import_source_tables", "import_postal_directory")
+}
 STATEMENTS = {
     name: statement
     for name, run in JOBS.items()

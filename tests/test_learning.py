@@ -56,9 +56,11 @@ def test_category_model(spark, shop):
         assert (result.predicted_category == result.category)[result.data_split == "test"].mean() >= 0.8
 
 
-@pytest.mark.parametrize("run", [learning.learn_product_cost, learning.learn_product_category])
-def test_held_out_labels_have_no_influence(spark, odd_dir, tmp_path, run):
-    altered = {"cost": Decimal(999), "category": "Leak"}
+@pytest.mark.parametrize(
+    ("run", "altered"),
+    [(learning.learn_product_cost, {"cost": Decimal(999)}), (learning.learn_product_category, {"category": "Leak"})],
+)
+def test_held_out_labels_have_no_influence(spark, odd_dir, tmp_path, run, altered):
     products = [row | altered if row["id"] % 5 == 0 else row for row in odd_shop()["products"]]
     before, after = (run(spark, folder) for folder in (odd_dir, write_tables(tmp_path, {"products": products})))
     assert_rows(after.drop(*altered, "data_split"), rows(before.drop(*altered, "data_split")))
@@ -121,7 +123,9 @@ def test_recommendations(spark, shop):
         lists[user].append(product)
         assert rank == len(lists[user])
     assert lists.keys() == bought[True].keys()
-    assert all(len(products) == len((set(products) & catalogue) - bought[True][user]) == 10 for user, products in lists.items())
+    assert all(
+        len(products) == len((set(products) & catalogue) - bought[True][user]) == 10 for user, products in lists.items()
+    )
     if is_large:
         buyers = Counter(product for products in bought[True].values() for product in products)
         popular = sorted(buyers, key=lambda product: (-buyers[product], product))
@@ -155,7 +159,9 @@ def test_forecast(spark, shop):
     ]
     assert all(0 <= forecast < math.inf for *_, forecast in result)
     if is_large:
-        baseline_error = sum(abs(actual - units.get((state, f"2023-{month:%m}"), 0)) for state, month, actual, _ in result)
+        baseline_error = sum(
+            abs(actual - units.get((state, f"2023-{month:%m}"), 0)) for state, month, actual, _ in result
+        )
         assert sum(abs(actual - forecast) for *_, actual, forecast in result) < baseline_error
 
 
@@ -172,7 +178,11 @@ def test_planted_crawlers_and_a_shared_account_are_found_and_nothing_else(spark,
     sessions |= {f"kiosk {n}": (1, 3, 30) for n in range(150)}
     sessions |= {"long": (None, 900, 30), "fast": (None, 6, 0)}
     events = [
-        {"session_id": session, "user_id": user, "created_at": f"2024-01-01 {at // 3600:02}:{at // 60 % 60:02}:{at % 60:02}"}
+        {
+            "session_id": session,
+            "user_id": user,
+            "created_at": f"2024-01-01 {at // 3600:02}:{at // 60 % 60:02}:{at % 60:02}",
+        }
         for session, (user, count, gap) in sessions.items()
         for at in (number * gap for number in range(count))
     ]

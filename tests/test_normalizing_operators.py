@@ -34,17 +34,19 @@ def family(spark):
 
 
 def test_duplicates_collapse_to_the_chosen_row_and_null_keys_group(spark):
-    table = literal_rows(spark, [(7, 1, "a"), (3, 1, None), (9, 1, "c"), (4, None, "d"), (5, None, "e")], "id int, key int, v string")
+    table = literal_rows(
+        spark, [(7, 1, "a"), (3, 1, None), (9, 1, "c"), (4, None, "d"), (5, None, "e")], "id int, key int, v string"
+    )
     assert_rows(deduplicate(table, ["key"], ["id"], count_as="n"), [(3, 1, None, 3), (4, None, "d", 2)])
     assert_rows(deduplicate(table, ["key"], [F.col("id") % 2, "id"], keep="last"), [(9, 1, "c"), (5, None, "e")])
     assert_rows(add_group_count(table, ["key"], "n").select("id", "n"), [(7, 3), (3, 3), (9, 3), (4, 2), (5, 2)])
 
 
 def test_a_huge_group_of_duplicates_is_numbered_in_several_tasks(spark):
-    repeats = find_duplicates(spark.range(60_001).selectExpr("1 AS key"), ["key"]).withColumn("task", F.spark_partition_id())
+    repeats = find_duplicates(spark.range(60_001).selectExpr("1 AS key"), ["key"])
     summary = repeats.selectExpr("count(*)", "count(DISTINCT occurrence)", "min(occurrence)", "max(occurrence)")
     assert summary.first() == (60_000, 60_000, 2, 60_001)
-    assert repeats.select("task").distinct().count() > 1
+    assert repeats.select(F.spark_partition_id()).distinct().count() > 1
 
 
 def test_dimension_ids_have_no_gaps_and_do_not_depend_on_partitioning(spark):
@@ -105,7 +107,9 @@ def test_text_keys_and_number_keys_are_checked_together(spark, family):
 
 
 def test_constraints_count_every_copy_and_treat_nulls_by_rule(spark):
-    table = literal_rows(spark, [(1, "a"), (1, "a"), (None, "a"), (None, "a"), (2, "🧵🧵"), (3, "ab ")], "id int, name string")
+    table = literal_rows(
+        spark, [(1, "a"), (1, "a"), (None, "a"), (None, "a"), (2, "🧵🧵"), (3, "ab ")], "id int, name string"
+    )
     rules = [
         Constraint("t", ("id",), "primary_key"),
         Constraint("t", ("id", "name"), "unique"),

@@ -65,7 +65,9 @@ def test_import_equals_its_source_adds_nothing_twice_and_survives_a_bad_file(spa
 def test_postal_files_round_trip_with_empty_text_as_null(spark, tmp_path):
     directory = [(code, "01067", text, text) for code in ("NA", "DE", "é/x", "", None) for text in AWKWARD_TEXTS]
     directory += [(None, None, None, None), (" ", " ", " ", " "), ("#", "1", "a", "b")] * 2
-    write_postal_files(literal_rows(spark, directory, "a string, b string, c string, d string"), str(tmp_path / "postal"))
+    write_postal_files(
+        literal_rows(spark, directory, "a string, b string, c string, d string"), str(tmp_path / "postal")
+    )
     assert (tmp_path / "postal" / "country=NA").is_dir()
     loaded = import_postal_directory(spark, str(tmp_path / "postal"))
     assert loaded.columns == ["country_code", "postal_code", "place_name", "state"]

@@ -31,8 +31,10 @@ def writes_of(output, table):
 
 def test_keys_are_declared_only_while_all_of_them_hold(spark, tmp_path, output):
     shop = {"shop_users": [{"id": 1}], "shop_orders": [{"id": 1, "user_id": 1}, {"id": 2}]}
-    assert all(row.declared for row in keys.declare_foreign_keys(spark, write_tables(tmp_path / "a", shop), output).collect())
-    assert_rows(published(spark, output)["foreign_keys"], SOURCE_KEYS)
+    assert all(
+        row.declared for row in keys.declare_foreign_keys(spark, write_tables(tmp_path / "a", shop), output).collect()
+    )
+    assert_rows(published(spark, output)["catalog/foreign_keys"], SOURCE_KEYS)
 
     shop["shop_orders"].append({"id": 3, "user_id": 9})
     keys.declare_foreign_keys(spark, write_tables(tmp_path / "b", shop), output)
@@ -58,7 +60,7 @@ def test_retiring_inventory_is_refused_unless_its_keys_may_go(spark, odd_dir, ou
     keys.retire_inventory(spark, odd_dir, output)
     release = published(spark, output)
     assert "inventory_items" not in release
-    assert (release["foreign_keys"].count(), release["reports/retired_keys"].count()) == (6, 2)
+    assert (release["catalog/foreign_keys"].count(), release["reports/retired_keys"].count()) == (6, 2)
 
 
 def test_invalid_times_are_listed_or_in_strict_mode_stop_the_job(spark, tmp_path, output):
@@ -67,7 +69,9 @@ def test_invalid_times_are_listed_or_in_strict_mode_stop_the_job(spark, tmp_path
         cleaning.clean_orders(spark, folder, output, strict=True)
     assert not output.exists()
     cleaning.clean_orders(spark, folder, output)
-    assert_rows(published(spark, output)["reports/invalid_times_in_shop_orders"], [("shop_orders", 1, "shipped_at", "soon")])
+    assert_rows(
+        published(spark, output)["reports/invalid_times_in_shop_orders"], [("shop_orders", 1, "shipped_at", "soon")]
+    )
 
 
 def test_cleaning_products_twice_changes_nothing(spark, odd_dir):
@@ -141,7 +145,7 @@ def test_the_warehouse_resumes_after_a_stop_at_each_stage(spark, odd_dir, output
     release = published(spark, output)
     assert {writes_of(output, name) for name in release} == {1}
     assert len([name for name in release if "/" not in name]) == 13
-    assert len(release.notes["foreign_keys"]) == 12
+    assert release["catalog/foreign_keys"].count() == 12
     assert release["order_items"].columns == ["id", "order_id", "product_id", "quantity"]
     assert dict(release["shop_orders"].dtypes)["shipped_at"] == "timestamp_ntz"
     reasons = release["quarantine/order_items"].select(F.explode("failed_keys.reason")).distinct()

@@ -91,7 +91,9 @@ def test_a_stream_without_files_has_an_empty_table_and_takes_them_later(spark, o
     assert orders.stream_order_quantities(spark, feed.folder, store.root).isEmpty()
 
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(orders.stream_order_quantities, spark, feed.folder, store.root, Pace(1, "100 milliseconds"))
+        running = pool.submit(
+            orders.stream_order_quantities, spark, feed.folder, store.root, Pace(1, "100 milliseconds")
+        )
         for number in range(DELIVERIES):
             feed.deliver(number)
         deadline = time.monotonic() + 120
