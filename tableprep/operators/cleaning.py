@@ -13,6 +13,7 @@ from tableprep.functions.times import parse_time
 from tableprep.operators.duplicates import most_common
 from tableprep.operators.frames import require_columns
 from tableprep.operators.joins import JoinKeys, attach
+from tableprep.sources.scratch import materialize
 
 RatioBasis = Literal["all", "paired"]
 
@@ -98,7 +99,8 @@ def infer_from_text(df: DataFrame, target: str, text: str, default: str, key: st
     of the lengths that the vocabulary has, and these are joined to it by equality.
     """
     spellings = df.filter(F.col(target).isNotNull()).groupBy(target).agg(F.count("*").alias("_uses"))
-    phrased = spellings.withColumn("_phrase", F.array_join(words(target), " ")).filter(F.col("_phrase") != "")
+    phrased = spellings.withColumn("_phrase", F.array_join(words(target), " "))
+    phrased = materialize(phrased).filter(F.col("_phrase") != "")
     vocabulary = most_common(phrased, ["_phrase"], target, weight="_uses").select("_phrase", target, "votes")
     lengths = phrased.agg(F.collect_set(F.size(F.split("_phrase", " ")))).scalar()
 

@@ -32,7 +32,8 @@ def extract_folded_dimension(df: DataFrame, column: str) -> DataFrame:
     The member is named by its most common spelling. Also gives its ``folded`` form, its number of
     ``spellings`` and its ``row_count``.
     """
-    spellings = _names(df, column).groupBy("name").count().withColumn("folded", fold("name"))
+    # The filter drops nothing. It makes both halves of the numbering need the counts, so they share one scan.
+    spellings = _names(df, column).groupBy("name").count().filter("count > 0").withColumn("folded", fold("name"))
     members = most_common(spellings, ["folded"], "name", weight="count").select(
         "name", "folded", F.col("candidates").alias("spellings"), F.col("total_votes").alias("row_count")
     )
@@ -90,6 +91,7 @@ def _numbered(members: DataFrame, key: str, after: Column | int = 0) -> DataFram
     all_buckets = Window.partitionBy(F.length("_bucket")).orderBy("_bucket")
     offsets = sizes.select("_bucket", (F.sum("count").over(all_buckets) - F.col("count")).alias("_offset"))
     position = F.row_number().over(Window.partitionBy("_bucket").orderBy(F.md5(key), key))
-    # At most 4,096 offsets exist, however large the dimension is.
-    placed = bucketed.withColumn("_position", position).join(F.broadcast(offsets), "_bucket")
+    # At most 4,096 offsets exist, however large the dimension is. From an inner join Spark would derive a filter
+    # that digests every source row, and that keeps the two sides from sharing one scan.
+    placed = bucketed.withColumn("_position", position).join(F.broadcast(offsets), "_bucket", "left")
     return placed.select((F.col("_offset") + F.col("_position") + after).cast("int").alias("id"), *members.columns)

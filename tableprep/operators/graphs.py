@@ -24,7 +24,7 @@ def cluster_by_shared_keys(df: DataFrame, node: str, link_keys: str) -> DataFram
     hubs = holders.groupBy("key").agg(F.min("a").alias("b"), F.count("*").alias("holders")).filter("holders > 1")
     components = connected_components(attach(holders, hubs, ["key"], "inner").select("a", "b"))
     labelled = df.drop(link_keys).join(components.toDF(node, "cluster"), node, "left")
-    return labelled.withColumn("cluster", F.coalesce("cluster", node))
+    return materialize(labelled.withColumn("cluster", F.coalesce("cluster", node)))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

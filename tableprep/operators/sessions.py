@@ -146,7 +146,7 @@ def sequence_faults(events: DataFrame) -> DataFrame:
     number = F.col("sequence_number")
     timed = F.when(number.isNotNull(), _time_reader(events)("created_at"))
     placed = with_neighbours(
-        events.dropna(subset="session_id").select("session_id", *EVENT_ORDER, "user_id", timed.alias("time")),
+        events.filter("session_id IS NOT NULL").select("session_id", *EVENT_ORDER, "user_id", timed.alias("time")),
         ["session_id"],
         EVENT_ORDER,
         previous={"number_before": number, "time_before": F.col("time")},

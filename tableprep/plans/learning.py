@@ -176,7 +176,7 @@ def detect_unusual_sessions(spark: SparkSession, data_dir: str, threshold: float
 
 def _session_measures(events: DataFrame) -> DataFrame:
     """Each session's length and pace, and how unusual the number of sessions of its busiest account is."""
-    events = with_times(events).dropna(subset="session_id").select("session_id", "id", "user_id", "created_at")
+    events = with_times(events).filter("session_id IS NOT NULL").select("session_id", "id", "user_id", "created_at")
     visits = materialize(
         events.distinct()
         .groupBy("session_id", "user_id")

@@ -11,6 +11,7 @@ from tableprep.operators.graphs import cluster_by_shared_keys
 from tableprep.operators.joins import attach
 from tableprep.operators.similarity import near_duplicates, one_edit_keys
 from tableprep.plans.shop import load_tables
+from tableprep.sources.scratch import materialize
 
 # Two accounts are one person's if they agree in all columns of one of these.
 IDENTIFYING_COLUMNS = (("email",), ("first_name", "last_name", "street_address", "postal_code"))
@@ -38,7 +39,8 @@ def duplicate_user_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def brand_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge mistyped brands before the dimension is built, and choose each group's most common spelling."""
     products = load_tables(spark, data_dir)["products"].filter(F.col("brand").isNotNull())
-    brands = products.groupBy("brand").agg(F.count("*").alias("product_count")).withColumn("form", comparable("brand"))
+    brands = products.groupBy("brand").agg(F.count("*").alias("product_count"))
+    brands = materialize(brands.withColumn("form", comparable("brand")))
     forms = brands.select("form").distinct().withColumn("links", one_edit_keys(F.col("form"), MIN_MISTYPED_LENGTH))
     clustered = attach(brands, cluster_by_shared_keys(forms, "form", "links"), ["form"])
     clusters = clustered.groupBy("cluster").agg(

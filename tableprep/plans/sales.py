@@ -221,11 +221,10 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_last_touch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit each order to the traffic source of its user's last event in the 30 days before it."""
     tables = load_tables(spark, data_dir)
-    touches = with_times(tables["web_events"]).select("user_id", "created_at", "id", "traffic_source")
+    sourced = tables["web_events"].filter(F.col("traffic_source").isNotNull())
+    touches = with_times(sourced).select("user_id", "created_at", "id", "traffic_source")
     orders = timed_orders(tables).select("order_id", "user_id", "created_at")
-    credited = asof_join(
-        orders, touches.dropna(subset="traffic_source"), "user_id", "created_at", ATTRIBUTION_WINDOW, tie="id"
-    )
+    credited = asof_join(orders, touches, "user_id", "created_at", ATTRIBUTION_WINDOW, tie="id")
     return (
         credited.select("order_id", "match.traffic_source")
         .join(order_totals(tables, products="left"), "order_id", "left")
