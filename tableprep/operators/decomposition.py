@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tableprep.operators.dependencies import dependency_strengths
+from tableprep.operators.dependencies import dependency_strengths, least_disagreement
 from tableprep.operators.duplicates import most_common
 from tableprep.operators.joins import attach
 
@@ -28,19 +28,15 @@ class Split(NamedTuple):
 def find_splits(df: DataFrame, profile: Sequence[Row]) -> list[Split]:
     """The splits that move out each column that nearly depends on a non-key one, given the column profile.
 
-    Columns named like an id are tried first. They usually explain most, which leaves few pairs to measure among
-    the rest. Within each of the two kinds, the column that determines the most goes first.
+    Columns named like an id go first, then those that determine the most.
     """
     remaining = {row.column_name: row for row in profile if _repeats(row.distinct_count, row.row_count)}
-    splits = []
-    for like_id in (True, False):
-        determinants = [name for name, row in remaining.items() if name.endswith("_id") == like_id and _can_be_key(row)]
-        candidates = _near_dependencies(df, determinants, remaining)
-        while candidates := _within(candidates, remaining):
-            best = max(candidates, key=lambda split: len(split.dependents))
-            splits.append(best)
-            for name in (best.determinant, *best.dependents):
-                del remaining[name]
+    candidates, splits = _near_dependencies(df, remaining), []
+    while candidates := _within(candidates, remaining):
+        best = max(candidates, key=lambda split: (split.determinant.endswith("_id"), len(split.dependents)))
+        splits.append(best)
+        for name in (best.determinant, *best.dependents):
+            del remaining[name]
     return splits
 
 
@@ -67,19 +63,25 @@ def _can_be_key(column: Row) -> bool:
     return filled >= _MIN_FILLED * column.row_count and _repeats(column.distinct_count, filled)
 
 
-def _near_dependencies(df: DataFrame, determinants: Sequence[str], profile: Mapping[str, Row]) -> list[Split]:
-    """For each determinant, the profiled columns that nearly depend on it.
+def _tolerated_rows(determinant: Row, dependent: Row) -> float:
+    """How many rows may disagree in a near dependency.
 
     A value that occurs once agrees with itself, and a column that is nearly constant agrees with everything.
-    So a pair is judged on repeats alone, and against guessing the dependent's most common value.
+    So only repeats count, and they are held against guessing the dependent's most common value.
     """
-    pairs = [(name, other) for name in determinants for other in profile if other != name]
-    found = {name: {} for name in determinants}
-    for pair in sorted(dependency_strengths(df, pairs).collect()) if pairs else ():
-        dependent = profile[pair.dependent]
-        error = (pair.row_count - pair.agreeing_rows) / (pair.row_count - pair.determinant_values)
-        guessing_error = 1 - max(dependent.top_count, dependent.null_count) / dependent.row_count
-        if error <= (1 - _MIN_ERROR_REDUCTION) * guessing_error:
+    repeats = determinant.row_count - determinant.null_count - determinant.distinct_count
+    guessing_error = 1 - max(dependent.top_count, dependent.null_count) / dependent.row_count
+    return (1 - _MIN_ERROR_REDUCTION) * guessing_error * repeats
+
+
+def _near_dependencies(df: DataFrame, profile: Mapping[str, Row]) -> list[Split]:
+    """For each profiled column that can be a key, the others that nearly depend on it."""
+    found = {name: {} for name, row in profile.items() if _can_be_key(row)}
+    tolerated = {(a, b): _tolerated_rows(profile[a], profile[b]) for a in found for b in profile if a != b}
+    bounds = least_disagreement(df, list(found), list(profile)).collect() if tolerated else []
+    promising = [(a, b) for a, b, at_least in bounds if a != b and at_least <= tolerated[a, b]]
+    for pair in sorted(dependency_strengths(df, promising).collect()) if promising else []:
+        if pair.row_count - pair.agreeing_rows <= tolerated[pair.determinant, pair.dependent]:
             found[pair.determinant][pair.dependent] = pair.strength
     return [Split(name, dependents) for name, dependents in found.items()]
 

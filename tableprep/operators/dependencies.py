@@ -12,6 +12,7 @@ from tableprep.operators.frames import spread, union_all
 from tableprep.sources.tables import Tables, literal_rows
 
 _DIGEST_BYTES = 32
+_VOTING_BITS = 2
 
 
 def dependency_strengths(df: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame:
@@ -55,6 +56,34 @@ def dependency_strengths(df: DataFrame, pairs: Iterable[tuple[str, str]]) -> Dat
     return report.withColumn("strength", F.try_divide("agreeing_rows", "row_count"))
 
 
+def least_disagreement(df: DataFrame, determinants: Sequence[str], dependents: Sequence[str]) -> DataFrame:
+    """For each ``determinant`` and ``dependent``, a lower bound on the ``disagreeing_rows``.
+
+    Rows with the same dependent value have the same hash bits. So among the rows of one determinant value, at
+    least the minority in any one bit disagrees. That takes one shuffled row per determinant, where the exact
+    count takes one per pair, and it rules out most pairs.
+    """
+    bits = {name: [f"bit_{position}_{bit}" for bit in range(_VOTING_BITS)] for position, name in enumerate(dependents)}
+    hashes = ", ".join(f"nvl2(`{name}`, xxhash64(`{name}`), NULL)" for name in determinants)
+    voting = df.selectExpr(
+        f"array({hashes}) AS hashes",
+        *(f"getbit(xxhash64(`{name}`), {bit}) AS {alias}" for name in bits for bit, alias in enumerate(bits[name])),
+    )
+    per_value = (
+        spread(voting)
+        .select("*", F.posexplode("hashes").alias("position", "value"))
+        .filter("value IS NOT NULL")
+        .groupBy("position", "value")
+        .agg(F.count("*").alias("size"), *(F.expr(f"sum({alias}) AS {alias}") for alias in voting.columns[1:]))
+    )
+    minorities = {name: ", ".join(f"least({alias}, size - {alias})" for alias in bits[name]) for name in bits}
+    bounds = F.array(*(F.expr(f"sum(greatest({listed}))") for listed in minorities.values()))
+    return per_value.groupBy("position").agg(bounds.alias("bounds")).select(
+        F.lit(list(determinants))[F.col("position")].alias("determinant"),
+        F.explode(F.map_from_arrays(F.lit(list(bits)), "bounds")).alias("dependent", "disagreeing_rows"),
+    )
+
+
 def _compact(column: str) -> Column:
     text = f"binary(string(`{column}`))"
     return F.expr(f"if(length({text}) < {_DIGEST_BYTES}, {text}, unhex(sha2({text}, 256))) AS `{column}`")

@@ -18,7 +18,7 @@ from tableprep.sources.scratch import materialize
 # A column added by this module. Within a group, blocks are numbered in the order of their rows.
 BLOCK = "_block"
 
-# The session setting for the size from which a group is cut into blocks, and its default.
+# The session setting for the size of a block, from which on a group counts as hot, and its default.
 HOT_GROUP_SETTING = "spark.tableprep.hotGroupRows"
 _HOT_GROUP_ROWS = 50_000
 
@@ -82,19 +82,20 @@ def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[str], name
 
 def _split_hot_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The distinct rows of ordinary groups, as block 0, and those of hot groups in blocks, if any."""
-    is_hot = _hot_group_test(df, keys)
+    hot_rows = int(df.sparkSession.conf.get(HOT_GROUP_SETTING, str(_HOT_GROUP_ROWS)))
+    is_hot = _hot_group_test(df, keys, hot_rows)
     ordinary = df if is_hot is None else df.filter(~is_hot)
     # One shuffle by the keys serves the removal of copies, the window, and a later grouping by the keys.
     ordinary = ordinary.repartition(*keys).distinct().withColumn(BLOCK, F.lit(0))
     if is_hot is None:
         return ordinary, None
-    ranged = df.filter(is_hot).distinct().repartitionByRange(*keys, *order)
-    # Range bounds are sampled anew for each use of a plan, so the blocks are stored before they are used twice.
-    return ordinary, materialize(ranged.withColumn(BLOCK, F.spark_partition_id()))
+    # A global sort spreads the rows by range, and their generated ids then rise in that order. The ranges are
+    # sampled anew for each use of a plan, so the blocks are stored before they are used twice.
+    ranged = df.filter(is_hot).distinct().orderBy(*keys, *order)
+    return ordinary, materialize(ranged.withColumn(BLOCK, F.expr(f"monotonically_increasing_id() DIV {hot_rows}")))
 
 
-def _hot_group_test(df: DataFrame, keys: Sequence[str]) -> Column | None:
-    hot_rows = int(df.sparkSession.conf.get(HOT_GROUP_SETTING, str(_HOT_GROUP_ROWS)))
+def _hot_group_test(df: DataFrame, keys: Sequence[str], hot_rows: int) -> Column | None:
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / hot_rows)
     group = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     sizes = df.select(*keys).sample(fraction, seed=0).groupBy(F.expr(group).alias("group")).count()

@@ -41,7 +41,9 @@ def brand_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     products = load_tables(spark, data_dir)["products"].filter(F.col("brand").isNotNull())
     brands = products.groupBy("brand").agg(F.count("*").alias("product_count"))
     brands = materialize(brands.withColumn("form", comparable("brand")))
-    forms = brands.select("form").distinct().withColumn("links", one_edit_keys(F.col("form"), MIN_MISTYPED_LENGTH))
+    # Making the keys takes far longer than the size of the forms suggests, so every core gets a share.
+    forms = brands.select("form").repartition(spark.sparkContext.defaultParallelism, "form").distinct()
+    forms = forms.withColumn("links", one_edit_keys(F.col("form"), MIN_MISTYPED_LENGTH))
     clustered = attach(brands, cluster_by_shared_keys(forms, "form", "links"), ["form"])
     clusters = clustered.groupBy("cluster").agg(
         F.min(F.struct(-F.col("product_count"), "brand"))["brand"].alias("canonical"),

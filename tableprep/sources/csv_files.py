@@ -26,10 +26,11 @@ def write_csv(df: DataFrame, folder: str, rows_per_file: int = 500_000) -> None:
     df.write.options(**LOSSLESS_DIALECT, maxRecordsPerFile=rows_per_file).csv(folder, header=True, lineSep="\n")
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, line_end: str = "\n") -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read CSV files with a declared schema. Null, empty text and the text ``null`` stay distinct.
 
-    The action that reads a file fails if its header, the length of a record or a value doesn't fit.
+    The action that reads a file fails if its header, the length of a record or a value doesn't fit. Files
+    with Windows line ends are read too; in those, a line break inside a value loses its carriage return.
     """
     declared = StructType.fromDDL(schema)
     text = spark.read.options(**LOSSLESS_DIALECT).csv(
@@ -38,7 +39,6 @@ def read_csv(spark: SparkSession, path: str, schema: str, line_end: str = "\n")
         header=True,
         enforceSchema=False,
         multiLine=True,
-        lineSep=line_end,
         mode="FAILFAST",
         unescapedQuoteHandling="RAISE_ERROR",
         # Spark turns every field that equals nullValue into null, by default a quoted empty one too. With

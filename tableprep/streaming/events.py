@@ -59,12 +59,9 @@ def stream_encode_events(
     events = load_tables(spark, data_dir).stream("web_events", pace.source_options)
 
     def append(draft: Draft, batch: DataFrame) -> None:
-        # Each dimension reads one column of the batch, and the encoding reads it all.
-        batch.persist()
-        try:
-            draft.append("web_events", encode_with_growing_dimensions(draft, "web_events", batch))
-        finally:
-            batch.unpersist()
+        # A micro-batch can only be read whole. From a table, each dimension reads just its own column.
+        with materialized(batch) as rows:
+            draft.append("web_events", encode_with_growing_dimensions(draft, "web_events", rows))
 
     release = maintain(TableStore(spark, output_dir), "encode_events", events, append, pace)
     dimensions = DIMENSION_COLUMNS["web_events"]

@@ -45,7 +45,6 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def tiny_blocks(spark):
-    """Treat every group of five rows as hot, and keep the blocks that it is cut into apart."""
-    settings = {"spark.tableprep.hotGroupRows": "5", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, settings):
+    """Treat every group of three rows as hot, and cut it into blocks of three."""
+    with session_settings(spark, {"spark.tableprep.hotGroupRows": "3"}):
         yield

@@ -4,19 +4,21 @@ import math
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations, product
+from itertools import combinations, permutations, product
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tableprep.operators import baskets
+from tableprep.operators.dependencies import dependency_strengths, least_disagreement
 from tableprep.operators.graphs import cluster_by_shared_keys, connected_components
 from tableprep.operators.joins import attach
 from tableprep.operators.ordering import BLOCK, with_neighbours, with_position
 from tableprep.operators.quantiles import exact_percentiles
 from tableprep.operators.sessions import funnel_depth
 from tableprep.operators.similarity import near_duplicates, one_edit_keys
+from tableprep.plans.shop import load_tables
 from tableprep.session import session_settings
 from tableprep.sources.tables import literal_rows
 from tests.support import assert_rows, physical_plan, rows, word_set
@@ -161,3 +163,12 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, threshold):
     found = rows(near_duplicates(literal_rows(spark, enumerate(names), "id long, name string"), "name", threshold))
     assert [later for later, _, _ in found] == sorted(partners)
     assert all(partners[later][earlier] == similarity for later, earlier, similarity in found)
+
+
+def test_the_cheap_bound_on_disagreement_never_exceeds_the_exact_count(spark, odd_dir):
+    stock = load_tables(spark, odd_dir)["inventory_items"].drop("id")
+    measured = dependency_strengths(stock, permutations(stock.columns, 2)).collect()
+    exact = {(row.determinant, row.dependent): row.row_count - row.agreeing_rows for row in measured}
+    bounds = {(a, b): count for a, b, count in least_disagreement(stock, stock.columns, stock.columns).collect()}
+    assert all(bounds[pair] <= count for pair, count in exact.items())
+    assert sum(bounds.values()) > sum(exact.values()) / 2

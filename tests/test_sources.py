@@ -23,6 +23,11 @@ def test_csv_round_trip_keeps_every_text_in_every_position(spark, tmp_path):
     assert_rows(read_csv(spark, str(tmp_path / "out"), schema), table)
 
 
+def test_csv_from_windows_tools_is_read(spark, tmp_path):
+    (tmp_path / "table.csv").write_bytes("id,name\r\n1,Zoë\r\n2,\r\n".encode("utf-8-sig"))
+    assert_rows(read_csv(spark, str(tmp_path / "table.csv"), "id long, name string"), [(1, "Zoë"), (2, None)])
+
+
 # Made-up files, each broken in one way.
 @pytest.mark.parametrize(
     "content",
