@@ -40,8 +40,13 @@ def extract_folded_dimension(df: DataFrame, column: str) -> DataFrame:
     return _numbered(members, "folded")
 
 
+def extend_dimension(dimension: DataFrame, df: DataFrame, column: str) -> DataFrame:
+    """The dimension with the column's unseen values added. Existing ids stay."""
+    return dimension.unionByName(new_members(dimension, df, column))
+
+
 def new_members(dimension: DataFrame, df: DataFrame, column: str) -> DataFrame:
-    """The rows that extend ``dimension`` by the column's unseen values, numbered on from its last id."""
+    """Just the rows that ``extend_dimension`` adds, numbered on from the last id, to append to a stored one."""
     unseen = _names(df, column).distinct().join(dimension, "name", "left_anti")
     return _numbered(unseen, "name", after=dimension.agg(F.coalesce(F.max("id"), F.lit(0))).scalar())
 

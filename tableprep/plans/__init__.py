@@ -2,5 +2,7 @@
 
 A job takes a session and the folder of the raw tables, and returns a DataFrame. One that stores tables also
 takes an ``output_dir``, which is a ``TableStore``; without it, a new folder under ``spark.checkpoint.dir`` is
-used. Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL, for the tests to compare.
+used. One job's output folder can be the next job's input.
+
+Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL, for the tests to compare.
 """

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprep.jobs import job
+from tableprep.operators.constraints import Constraint, validate
 from tableprep.operators.frames import measure_columns, stack
 from tableprep.operators.records import parse_csv_lines
 from tableprep.plans.shop import SCHEMAS, SOURCE_TABLES, load_tables
@@ -52,6 +53,15 @@ def import_postal_directory(spark: SparkSession, postal_dir: str, output_dir: st
     return TableStore(spark, output_dir).publish({"zip_codes": load_postal_codes(spark, postal_dir)})["zip_codes"]
 
 
+@job
+def import_brand_overrides(spark: SparkSession, export_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the hand-kept ``brand_overrides.csv``, refusing a product that is listed twice or without a brand."""
+    name = "brand_overrides"
+    rules = [Constraint(name, ("product_id",), "primary_key"), Constraint(name, ("brand",), "not_null")]
+    overrides = {name: read_csv(spark, f"{export_dir}/{name}.csv", SCHEMAS[name])}
+    return TableStore(spark, output_dir).publish(overrides, [partial(validate, keys=[], constraints=rules)])[name]
+
+
 def parse_product_lines(lines: DataFrame) -> DataFrame:
     """Export lines with their ``outcome``, the ``reason`` for a rejection, and the nine product columns."""
     return parse_csv_lines(lines, "line", SCHEMAS["products"])

@@ -115,7 +115,7 @@ def require_all_units(lines: DataFrame, written: Tables) -> None:
     require_empty(surplus, "quantities don't add up to the number of order lines")
 
 
-def extend_dimension(draft: Draft, name: str, df: DataFrame, column: str, **labels: str) -> None:
+def grow_dimension(draft: Draft, name: str, df: DataFrame, column: str, **labels: str) -> None:
     """Add the column's unseen values to a stored dimension, or start it. Assigned ids never change.
 
     ``labels`` are stored with the new members as further columns.
@@ -127,7 +127,7 @@ def extend_dimension(draft: Draft, name: str, df: DataFrame, column: str, **labe
 def encode_with_growing_dimensions(draft: Draft, table: str, rows: DataFrame) -> DataFrame:
     """Encode new rows of a table, after extending its stored dimensions by whatever they bring."""
     columns = DIMENSION_COLUMNS[table].items()
-    run_together(draft.spark, {name: partial(extend_dimension, draft, name, rows, column) for column, name in columns})
+    run_together(draft.spark, {name: partial(grow_dimension, draft, name, rows, column) for column, name in columns})
     return encode_dimensions(rows, dimensions_of(table, draft))
 
 
@@ -231,7 +231,7 @@ def extend_traffic_sources(spark: SparkSession, data_dir: str, output_dir: str |
     }
     for origin, values in (("users", used["users"]), ("listed", _listed_sources(spark)), ("events", used["events"])):
         draft = store.draft()
-        extend_dimension(draft, "traffic_sources", values, "traffic_source", origin=origin)
+        grow_dimension(draft, "traffic_sources", values, "traffic_source", origin=origin)
         draft.commit()
     usage = stack(used, "origin").groupBy(F.col("traffic_source").alias("name")).agg(
         F.count_if(F.col("origin") == "users").alias("user_rows"),

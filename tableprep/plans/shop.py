@@ -6,6 +6,7 @@ from tableprep.operators.cleaning import parse_utc_timestamps
 from tableprep.operators.integrity import ForeignKey
 from tableprep.operators.redundancy import Copies
 from tableprep.sources.postal_files import POSTAL_COLUMNS
+from tableprep.sources.store import Release, TableStore
 from tableprep.sources.tables import SourceTables, Tables
 
 # The raw tables as exported. Text columns that end in _at hold times.
@@ -112,8 +113,13 @@ PURCHASE_SESSIONS_TABLE = "start_to_end_purchase_events"
 DECLARED_KEYS_TABLE = "catalog/foreign_keys"
 
 
-def load_tables(spark: SparkSession, data_dir: str) -> SourceTables:
-    """The raw tables in a folder, with their declared schemas."""
+def load_tables(spark: SparkSession, data_dir: str) -> SourceTables | Release:
+    """The tables in a folder: raw Parquet files, or the current release if another job has stored one there."""
+    return TableStore(spark, data_dir).current() or raw_tables(spark, data_dir)
+
+
+def raw_tables(spark: SparkSession, data_dir: str) -> SourceTables:
+    """The Parquet files or folders ``<table>.parquet``, with their declared schemas."""
     return SourceTables(spark, data_dir, SCHEMAS)
 
 

@@ -12,7 +12,7 @@ A store has one writer at a time. A second one is refused when it commits, where
 """
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
@@ -23,7 +23,7 @@ from tableprep.operators.merging import CHANGE_COLUMNS, apply_changes, as_change
 from tableprep.session import run_together
 from tableprep.sources.files import Location, escape_glob
 from tableprep.sources.scratch import new_folder
-from tableprep.sources.tables import Tables
+from tableprep.sources.tables import Tables, short_digest
 
 # An upsert writes only the changed rows. After this many, the table is rewritten to keep reads fast.
 MAX_CHANGE_FOLDERS = 16
@@ -50,6 +50,8 @@ class Release(Tables):
         self._tables = dict(tables)
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self:
+            raise KeyError(f"{self._store.root} has no table {name}; it has {sorted(self)}")
         return self._open(self._tables[name])
 
     def __contains__(self, name: object) -> bool:
@@ -61,6 +63,15 @@ class Release(Tables):
     def __len__(self) -> int:
         return len(self._tables)
 
+    def folders(self, name: str) -> list[str]:
+        """The folders that a table is read from. Those that no kept release lists may be cleared away."""
+        table = self._tables[name]
+        return [self._store.path(folder) for folder in table.folders + table.changes]
+
+    def fingerprint(self, names: Iterable[str]) -> str:
+        """A short digest that changes whenever one of the named tables does."""
+        return short_digest(folder for name in names for folder in self.folders(name))
+
     def _open(self, table: StoredTable) -> DataFrame:
         rows = self._scan(table.schema, table.folders)
         if not table.changes:

@@ -33,6 +33,9 @@ class SourceTables(Tables):
             )
         return self._opened[name]
 
+    def __contains__(self, name: object) -> bool:
+        return name in self._schemas
+
     def __iter__(self) -> Iterator[str]:
         return iter(self._schemas)
 
@@ -47,8 +50,12 @@ class SourceTables(Tables):
 
     def fingerprint(self, names: Iterable[str]) -> str:
         """A short digest of the named tables' files, to tell a resumed run from a run on new input."""
-        state = [Location(self._spark, f"{self._folder}/{name}.parquet").fingerprint() for name in names]
-        return hashlib.sha256("\n".join(sorted(state)).encode()).hexdigest()[:16]
+        return short_digest(Location(self._spark, f"{self._folder}/{name}.parquet").fingerprint() for name in names)
+
+
+def short_digest(texts: Iterable[str]) -> str:
+    """A name for a set of texts that is fit for a path."""
+    return hashlib.sha256("\n".join(sorted(texts)).encode()).hexdigest()[:16]
 
 
 def pick(tables: Tables, names: Iterable[str]) -> dict[str, DataFrame]:

@@ -15,7 +15,7 @@ from tableprep.operators.merging import flag_unseen
 from tableprep.operators.sessions import purchase_sessions
 from tableprep.plans.cleaning import repair_events
 from tableprep.plans.normalization import encode_with_growing_dimensions
-from tableprep.plans.shop import DIMENSION_COLUMNS, PURCHASE_SESSIONS_TABLE, load_tables
+from tableprep.plans.shop import DIMENSION_COLUMNS, PURCHASE_SESSIONS_TABLE, raw_tables
 from tableprep.session import run_together
 from tableprep.sources.scratch import materialized
 from tableprep.sources.store import Draft, TableStore
@@ -32,7 +32,7 @@ def stream_clean_events(
     Repeats are recognized by the ids in the log itself. A streaming ``dropDuplicates`` would keep a second copy of
     every id as state, and send all copies of an event to one task instead of combining them first.
     """
-    tables = load_tables(spark, data_dir)
+    tables = raw_tables(spark, data_dir)
 
     def append(draft: Draft, batch: DataFrame) -> None:
         cleaned = repair_events({"web_events": batch, "zip_codes": tables["zip_codes"]}).distinct()
@@ -56,7 +56,7 @@ def stream_encode_events(
     New members become visible in the same release as the events that use them. Returns each member with the
     number of stored events that carry its id.
     """
-    events = load_tables(spark, data_dir).stream("web_events", pace.source_options)
+    events = raw_tables(spark, data_dir).stream("web_events", pace.source_options)
 
     def append(draft: Draft, batch: DataFrame) -> None:
         # A micro-batch can only be read whole. From a table, each dimension reads just its own column.
@@ -78,7 +78,7 @@ def stream_purchase_sessions(
 
     The state of a session is just its first event and its last purchase, however long it gets.
     """
-    revised = purchase_sessions(load_tables(spark, data_dir).stream("web_events", pace.source_options))
+    revised = purchase_sessions(raw_tables(spark, data_dir).stream("web_events", pace.source_options))
 
     def upsert(draft: Draft, sessions: DataFrame) -> None:
         draft.upsert(PURCHASE_SESSIONS_TABLE, sessions, ["session_id"])
@@ -92,7 +92,7 @@ def stream_event_quality(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep daily counts of the feed's repeats, placeholder cities, anonymous events and unknown users."""
-    tables = load_tables(spark, data_dir)
+    tables = raw_tables(spark, data_dir)
     delivered = tables.stream("web_events", pace.source_options).select(
         "id",
         "user_id",

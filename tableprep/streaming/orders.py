@@ -9,7 +9,7 @@ from tableprep.jobs import job
 from tableprep.operators.duplicates import deduplicate
 from tableprep.operators.joins import attach
 from tableprep.plans.normalization import collapse_lines
-from tableprep.plans.shop import LINE_KEY, ORDER_VERSION, load_tables, with_times
+from tableprep.plans.shop import LINE_KEY, ORDER_VERSION, raw_tables, with_times
 from tableprep.session import run_together
 from tableprep.sources.scratch import materialized
 from tableprep.sources.store import Draft, TableStore
@@ -23,7 +23,7 @@ def stream_order_quantities(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Fold arriving order lines into the normalized table of one row per order and product."""
-    lines = load_tables(spark, data_dir).stream("order_items", pace.source_options).select("id", *LINE_KEY)
+    lines = raw_tables(spark, data_dir).stream("order_items", pace.source_options).select("id", *LINE_KEY)
 
     def upsert(draft: Draft, changed: DataFrame) -> None:
         draft.upsert("order_items", changed, LINE_KEY)
@@ -42,7 +42,7 @@ def stream_items_against_orders(
     streams could report such a line only by giving up on it, and would keep all lines of a huge order in one
     partition of its state. So both sides wait in stored tables instead.
     """
-    tables = load_tables(spark, data_dir)
+    tables = raw_tables(spark, data_dir)
     lines = with_times(tables.stream("order_items", pace.source_options)).withColumnRenamed("id", "item_id")
     orders = with_times(tables.stream("shop_orders", pace.source_options))
     arrivals = lines.select(F.struct(*_LINE_COLUMNS).alias("line")).unionByName(
@@ -94,7 +94,7 @@ def stream_unsold_shipments(
 
     A newer change that deletes the order or takes back its shipping withdraws the rows.
     """
-    tables = load_tables(spark, data_dir)
+    tables = raw_tables(spark, data_dir)
     store = TableStore(spark, output_dir)
     unsold = with_times(tables["inventory_items"]).filter(F.col("sold_at").isNull()).select("id")
     lines = tables["order_items"].selectExpr("id AS item_id", "order_id", "inventory_item_id")

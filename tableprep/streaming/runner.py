@@ -52,7 +52,9 @@ def maintain(
 
     def commit(batch: DataFrame, number: int) -> None:
         draft = store.draft()
-        if note in draft.notes and number <= draft.notes[note]:
+        if number < draft.notes.get(note, number):
+            raise RuntimeError(f"the checkpoint of {name} is older than the tables in {store.root}")
+        if number == draft.notes.get(note):
             # Spark saves a batch's state only when its rows are read to the end.
             batch.write.format("noop").mode("append").save()
             return

@@ -1,21 +1,29 @@
 """Every job whose result SQL can state is compared with that statement, run in DuckDB."""
 
-import sys
 from concurrent.futures import ThreadPoolExecutor
+from importlib import import_module
 
 import pytest
 
 from tableprep.jobs import all_jobs
 from tests.support import assert_matches_sql, physical_plan
 
-# The importers read text files, not the shop's tables.
-JOBS = {
-    name: run for name, run in all_jobs().items() if name not in ("import_source_tables", "import_postal_directory")
+# These read text files and not the shop's tables; test_sources covers them.
+FILE_IMPORTS = ("import_source_tables", "import_postal_directory", "import_brand_overrides")
+JOBS = {name: run for name, run in all_jobs().items() if name not in FILE_IMPORTS}
+
+# SQL can't state these results; test_estimates, test_learning and test_stored_jobs check them.
+WITHOUT_STATEMENT = {
+    *(name for name, run in JOBS.items() if name.startswith("approx_") or run.__module__.endswith(".learning")),
+    "frequent_foreign_keys",
+    "propose_third_normal_form",
+    "sample_consistent_database",
+    "similar_product_listings",
 }
 STATEMENTS = {
-    name: statement
+    name: getattr(import_module(f"{run.__module__}_sql"), name.upper())
     for name, run in JOBS.items()
-    if (statement := getattr(sys.modules.get(f"{run.__module__}_sql"), name.upper(), None))
+    if name not in WITHOUT_STATEMENT
 }
 ORDERED_JOBS = [
     "session_sequence_audit",

@@ -7,6 +7,7 @@ from tableprep.operators.constraints import CheckFailed, Constraint, check_const
 from tableprep.operators.dimensions import (
     decode_dimensions,
     encode_dimensions,
+    extend_dimension,
     extract_dimension,
     extract_folded_dimension,
     new_members,
@@ -75,9 +76,9 @@ def test_folded_spellings_share_one_id(spark):
 def test_new_members_continue_the_ids_and_come_only_once(spark):
     dimension = literal_rows(spark, [(1, "Zed"), (2, "Acme")], "id int, name string")
     offered = texts(spark, "Acme", "Bolt", "Bolt", None)
-    added = new_members(dimension, offered, "brand")
-    assert_rows(added, [(3, "Bolt")])
-    assert new_members(dimension.union(added), offered, "brand").isEmpty()
+    extended = extend_dimension(dimension, offered, "brand")
+    assert_rows(extended, [(1, "Zed"), (2, "Acme"), (3, "Bolt")])
+    assert new_members(extended, offered, "brand").isEmpty()
 
 
 @pytest.mark.parametrize(("null_safe", "expected"), [(False, (100, 29, 29)), (True, (100, 30, 30))])

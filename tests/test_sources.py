@@ -5,15 +5,23 @@ from types import SimpleNamespace
 
 import pytest
 
-from tableprep.plans.ingest import export_source_tables, import_postal_directory, import_source_tables
+from tableprep.operators.constraints import CheckFailed
+from tableprep.plans.ingest import (
+    export_source_tables,
+    import_brand_overrides,
+    import_postal_directory,
+    import_source_tables,
+)
 from tableprep.plans.shop import SOURCE_TABLES, load_tables
+from tableprep.plans.warehouse import build_shop_warehouse
+from tableprep.plans.warehouse_sql import BUILD_SHOP_WAREHOUSE
 from tableprep.sources.csv_files import read_csv, write_csv
 from tableprep.sources.postal_files import write_postal_files
-from tableprep.sources.scratch import materialize, shared_folder
+from tableprep.sources.scratch import materialize, materialized, shared_folder
 from tableprep.sources.store import TableStore
 from tableprep.sources.tables import literal_rows
 from tests.odd_shop import AWKWARD_TEXTS
-from tests.support import assert_rows, rows, write_tables
+from tests.support import assert_matches_sql, assert_rows, rows, write_tables
 
 
 def test_csv_round_trip_keeps_every_text_in_every_position(spark, tmp_path):
@@ -67,6 +75,23 @@ def test_import_equals_its_source_adds_nothing_twice_and_survives_a_bad_file(spa
         assert rows(release[name]) == rows(sources[name])
 
 
+def test_the_warehouse_is_built_from_imported_text_files(spark, odd_dir, tmp_path):
+    exports, imported, raw = str(tmp_path / "exports"), str(tmp_path / "imported"), load_tables(spark, odd_dir)
+    export_source_tables(spark, odd_dir, exports)
+    write_csv(raw["brand_overrides"], f"{exports}/brand_overrides.csv")
+    write_postal_files(raw["zip_codes"], f"{exports}/postal")
+    import_source_tables(spark, exports, imported)
+    import_brand_overrides(spark, exports, imported)
+    import_postal_directory(spark, f"{exports}/postal", imported)
+    assert_matches_sql(build_shop_warehouse(spark, imported), odd_dir, BUILD_SHOP_WAREHOUSE)
+
+
+def test_a_product_with_two_overrides_is_refused(spark, tmp_path):
+    (tmp_path / "brand_overrides.csv").write_text("product_id,brand\n1,Norvale\n1,Tam\n")
+    with pytest.raises(CheckFailed, match="primary_key"):
+        import_brand_overrides(spark, str(tmp_path))
+
+
 def test_postal_files_round_trip_with_empty_text_as_null(spark, tmp_path):
     directory = [(code, "01067", text, text) for code in ("NA", "DE", "é/x", "", None) for text in AWKWARD_TEXTS]
     directory += [(None, None, None, None), (" ", " ", " ", " "), ("#", "1", "a", "b")] * 2
@@ -91,6 +116,13 @@ def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_scratch_table_for_one_block_is_gone_after_it(spark):
+    with materialized(spark.range(0, 3, 1, 1)) as table:
+        folder = Path(table.inputFiles()[0].removeprefix("file://")).parent
+        assert folder.is_dir()
+    assert not folder.exists() and folder.parent.is_dir()
+
+
 def test_only_a_local_session_falls_back_to_a_temporary_folder():
     def session_without_folder(master: str) -> SimpleNamespace:
         chosen = [None]

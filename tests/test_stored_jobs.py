@@ -43,12 +43,13 @@ def test_keys_are_declared_only_while_all_of_them_hold(spark, tmp_path, output):
     assert_rows(release["orphans/shop_orders.user_id"].select("id"), [(3,)])
 
 
-def test_quarantine_loses_no_row(spark, odd_dir, output):
+def test_quarantine_loses_no_row_and_finds_nothing_among_the_kept_ones(spark, odd_dir, output):
     keys.quarantine_orphans(spark, odd_dir, output)
     release, sources = published(spark, output), load_tables(spark, odd_dir)
     for name in SOURCE_TABLES:
         set_aside = release.get(f"quarantine/{name}", release[name].limit(0)).drop("failed_keys")
         assert rows(release[name].union(set_aside)) == rows(sources[name])
+    assert keys.quarantine_orphans(spark, output).isEmpty()
 
 
 def test_retiring_inventory_is_refused_unless_its_keys_may_go(spark, odd_dir, output):

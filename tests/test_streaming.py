@@ -86,6 +86,12 @@ def test_encoding_never_changes_an_id_and_leaves_no_gaps(spark, odd_dir, tmp_pat
     assert_matches_sql(final.filter("name NOT LIKE 'New %'").drop("id"), odd_dir, without_ids)
 
 
+def test_a_checkpoint_that_is_behind_its_tables_is_refused(spark, odd_dir, tmp_path):
+    TableStore(spark, tmp_path).publish({}, order_quantities_batch=7)
+    with pytest.raises(Exception, match="older than the tables"):
+        orders.stream_order_quantities(spark, odd_dir, tmp_path)
+
+
 def test_a_stream_without_files_has_an_empty_table_and_takes_them_later(spark, odd_dir, tmp_path):
     feed, store = Feed(tmp_path / "feed", ["order_items"]), TableStore(spark, tmp_path / "store")
     assert orders.stream_order_quantities(spark, feed.folder, store.root).isEmpty()
