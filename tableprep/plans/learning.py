@@ -21,7 +21,7 @@ from tableprep.models.segments import assign_segments
 from tableprep.operators.joins import attach
 from tableprep.operators.sessions import first_event, session_events
 from tableprep.plans.sales import monthly_state_sales, order_totals, timed_orders, uncancelled
-from tableprep.plans.shop import LINE_KEY, MONEY, load_tables, with_times
+from tableprep.plans.shop import MONEY, load_tables, order_lines, with_names, with_times
 from tableprep.sources.scratch import materialize
 
 # Sessions and orders from this day on are held out to test the predicted chances.
@@ -78,7 +78,8 @@ def learn_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_session_conversion(spark: SparkSession, data_dir: str, test_from: date = TEST_PERIOD_START) -> DataFrame:
     """Predict from a session's first interaction whether it will lead to a purchase."""
     described = ("traffic_source", "browser", "event_type")
-    sessions = session_events(load_tables(spark, data_dir)["web_events"]).groupBy("session_id").agg(
+    events = with_names(load_tables(spark, data_dir), "web_events", *described)
+    sessions = session_events(events).groupBy("session_id").agg(
         first_event("created_at", "user_id", *described).alias("first"),
         F.bool_or(F.col("event_type").eqNullSafe("purchase")).alias("purchased"),
     )
@@ -98,10 +99,13 @@ def learn_session_conversion(spark: SparkSession, data_dir: str, test_from: date
 def learn_order_returns(spark: SparkSession, data_dir: str, test_from: date = TEST_PERIOD_START) -> DataFrame:
     """Predict at delivery whether an order will be returned, from its contents, its delivery time and its user."""
     tables = load_tables(spark, data_dir)
-    lines = attach(tables["order_items"], tables["products"].select("id", "category"), {"id": "product_id"})
+    products = with_names(tables, "products", "category").select("id", "category")
+    lines = attach(order_lines(tables), products, {"id": "product_id"})
     # Categories are hashed before they are gathered, which bounds the set of even the largest order.
     category = trait("category", F.pmod(F.hash("category"), _CATEGORY_SLOTS))
-    contents = lines.groupBy("order_id").agg(F.count("*").alias("lines"), F.collect_set(category).alias("categories"))
+    contents = lines.groupBy("order_id").agg(
+        F.sum("quantity").alias("units"), F.collect_set(category).alias("categories")
+    )
     orders = timed_orders(tables).dropna(subset=["created_at", "delivered_at"]).join(contents, "order_id", "left")
     orders = attach(orders, tables["shop_users"].select("id", "age", "country"), {"id": "user_id"})
 
@@ -114,7 +118,7 @@ def learn_order_returns(spark: SparkSession, data_dir: str, test_from: date = TE
         F.col("returned_at").isNotNull().alias("returned"),
         F.concat(user_traits, F.coalesce(F.sort_array("categories"), F.array())).alias("traits"),
         F.least(F.greatest(days, F.lit(0)), F.lit(_LONGEST_DELIVERY_DAYS)).alias("days"),
-        F.log1p(F.coalesce("lines", F.lit(0))).alias("size"),
+        F.log1p(F.coalesce("units", F.lit(0))).alias("size"),
     )
     scored = predict_chance(materialize(examples), _is_train(), "returned", F.col("traits"), ["days", "size"])
     return scored.select("order_id", "data_split", "returned", "score")
@@ -142,8 +146,9 @@ def recommend_products(spark: SparkSession, data_dir: str, as_of: date = OUTLOOK
     tables = load_tables(spark, data_dir)
     orders = timed_orders(tables).filter(F.col("created_at").cast("date") < as_of).select("order_id", "user_id")
     orders = attach(orders, tables["shop_users"].select("id"), {"id": "user_id"}, "semi")
-    purchases = attach(tables["order_items"].select(*LINE_KEY), orders, ["order_id"], "inner").drop("order_id")
-    return recommend(purchases, tables["products"].selectExpr("id AS product_id", "category"), count)
+    purchases = attach(order_lines(tables), orders, ["order_id"], "inner").select("user_id", "product_id")
+    products = with_names(tables, "products", "category").selectExpr("id AS product_id", "category")
+    return recommend(purchases, products, count)
 
 
 @job

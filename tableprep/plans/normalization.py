@@ -34,6 +34,7 @@ from tableprep.plans.shop import (
     STOCK_PRODUCT_COPIES,
     dimensions_of,
     load_tables,
+    order_lines,
 )
 from tableprep.session import run_together
 from tableprep.sources.store import Draft, TableStore
@@ -81,7 +82,12 @@ def move_counts_to_lines(orders: DataFrame, lines: DataFrame) -> dict[str, DataF
 
 
 def collapse_lines(lines: DataFrame) -> DataFrame:
-    """The line with the lowest id of each order and product, with the number of such lines as ``quantity``."""
+    """The line with the lowest id of each order and product, with the number of such lines as ``quantity``.
+
+    Lines that have a quantity were collapsed before, and stay as they are.
+    """
+    if "quantity" in lines.columns:
+        return lines
     collapsed = deduplicate(lines, LINE_KEY, ["id"], count_as="quantity")
     return collapsed.withColumn("quantity", F.col("quantity").cast("int"))
 
@@ -108,9 +114,9 @@ def dimension_rules(names: Iterable[str]) -> list[Constraint]:
     ]
 
 
-def require_all_units(lines: DataFrame, written: Tables) -> None:
+def require_all_units(source: Tables, written: Tables) -> None:
     """Raise ``CheckFailed`` unless the quantities that were written add up to the original lines."""
-    balance = written["order_items"].select("quantity").union(lines.select(F.lit(-1)))
+    balance = written["order_items"].select("quantity").union(order_lines(source).select(-F.col("quantity")))
     surplus = balance.agg(total("quantity").alias("surplus_units")).filter(F.col("surplus_units") != 0)
     require_empty(surplus, "quantities don't add up to the number of order lines")
 
@@ -147,9 +153,10 @@ def normalize_inventory(spark: SparkSession, data_dir: str, output_dir: str | No
 def normalize_order_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Collapse order lines to one row per order and product, stored together with the narrowed orders."""
     tables = load_tables(spark, data_dir)
-    lines = tables["order_items"].select("id", *LINE_KEY)
+    lines = tables["order_items"]
+    lines = lines.select(*(column for column in lines.columns if column in ("id", *LINE_KEY, "quantity")))
     changed = move_counts_to_lines(tables["shop_orders"], lines)
-    return TableStore(spark, output_dir).publish(changed, [partial(require_all_units, lines)])["order_items"]
+    return TableStore(spark, output_dir).publish(changed, [partial(require_all_units, tables)])["order_items"]
 
 
 @job
@@ -189,7 +196,7 @@ def normalize_database(spark: SparkSession, data_dir: str, output_dir: str | Non
     dimensions = pick(draft.write({**redundancy_reports(tables), **build_dimensions(tables)}), DIMENSION_SOURCES)
     model = {**draft.write(normalize(tables, dimensions)), **dimensions}
     checks = {
-        "quantities": partial(require_all_units, tables["order_items"], model),
+        "quantities": partial(require_all_units, tables, model),
         "dimensions": partial(validate, model, DIMENSION_KEYS, dimension_rules(dimensions)),
     }
     run_together(spark, checks)

@@ -1,6 +1,7 @@
 """Sales reports across US states, valued as the normalized model values them.
 
-A line is one unit at its product's retail price. It takes its time, status and user from its order.
+A unit is worth its product's retail price, and takes its time, status and user from its order. The reports read
+the raw tables or the published warehouse alike.
 """
 
 from datetime import timedelta
@@ -18,7 +19,7 @@ from tableprep.operators.joins import attach
 from tableprep.operators.quantiles import exact_percentiles
 from tableprep.operators.time_joins import asof_join
 from tableprep.plans.cleaning import UNNAMED
-from tableprep.plans.shop import HOME_COUNTRY, LINE_KEY, MONEY, load_tables, with_times
+from tableprep.plans.shop import HOME_COUNTRY, MONEY, load_tables, order_lines, with_names, with_times
 from tableprep.sources.scratch import materialize
 from tableprep.sources.store import TableStore
 from tableprep.sources.tables import Tables
@@ -26,6 +27,9 @@ from tableprep.sources.tables import Tables
 # How long before an order a visit may lie and still get the credit for it.
 ATTRIBUTION_WINDOW = timedelta(days=30)
 
+# Costs have four decimal places, and so does a sum of margins.
+_MARGIN = "decimal(24,4)"
+
 
 def home_users(tables: Tables) -> DataFrame:
     """The ``user_id`` and ``state`` of the users in the home country."""
@@ -55,11 +59,11 @@ def order_totals(tables: Tables, products: Literal["inner", "left"] = "inner") -
     """
     costed = impute_by_ratio(tables["products"], "cost", "retail_price")
     prices = costed.selectExpr("id", "retail_price", "retail_price - cost AS margin")
-    lines = attach(tables["order_items"].select(*LINE_KEY), prices, {"id": "product_id"}, products)
+    lines = attach(order_lines(tables), prices, {"id": "product_id"}, products)
     return lines.groupBy("order_id").agg(
-        F.count("*").alias("units"),
-        total("retail_price", MONEY).alias("revenue"),
-        total("margin", "decimal(24,4)").alias("margin"),
+        total("quantity").alias("units"),
+        total(F.col("quantity") * F.col("retail_price"), MONEY).alias("revenue"),
+        total(F.col("quantity") * F.col("margin"), _MARGIN).alias("margin"),
     )
 
 
@@ -71,11 +75,11 @@ def monthly_state_sales(tables: Tables) -> DataFrame:
 
 
 def _lines_of(tables: Tables, orders: DataFrame) -> DataFrame:
-    return attach(tables["order_items"].select(*LINE_KEY), orders, ["order_id"], "inner")
+    return attach(order_lines(tables), orders, ["order_id"], "inner")
 
 
 def _with_product(tables: Tables, rows: DataFrame, *columns: str) -> DataFrame:
-    return attach(rows, tables["products"].select("id", *columns), {"id": "product_id"}, "inner")
+    return attach(rows, with_names(tables, "products", *columns).select("id", *columns), {"id": "product_id"}, "inner")
 
 
 @job
@@ -86,7 +90,7 @@ def regional_sales(spark: SparkSession, data_dir: str, output_dir: str | None =
         F.count("*").alias("order_count"),
         total("units").alias("units"),
         total("revenue", MONEY).alias("revenue"),
-        total("margin", "decimal(24,4)").alias("margin"),
+        total("margin", _MARGIN).alias("margin"),
     )
     return TableStore(spark, output_dir).publish({"regional_sales": summary})["regional_sales"]
 
@@ -128,7 +132,9 @@ def sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     buyer = ["user_id", "state"]
     levels = [[*buyer, "department", "category"], [*buyer, "department"], [*buyer, "category"], buyer]
     per_buyer = sales.groupingSets(levels, *levels[0]).agg(
-        F.grouping_id().alias("level"), F.count("*").alias("units"), F.sum("retail_price").alias("revenue")
+        F.grouping_id().alias("level"),
+        F.sum("quantity").alias("units"),
+        F.sum(F.col("quantity") * F.col("retail_price")).alias("revenue"),
     )
     group = ["level", "department", "category"]
     totals = per_buyer.groupingSets([["state", *group], group], "state", *group).agg(
@@ -147,7 +153,8 @@ def top_products_by_state(spark: SparkSession, data_dir: str, top: int = 10) ->
     """The ten products with the most revenue in each US state, with their share of its revenue."""
     tables = load_tables(spark, data_dir)
     lines = _lines_of(tables, uncancelled(home_orders(tables)).filter(F.col("state").isNotNull()))
-    sold = _with_product(tables, lines.groupBy("state", "product_id").agg(F.count("*").alias("units")), "retail_price")
+    sold = lines.groupBy("state", "product_id").agg(F.sum("quantity").alias("units"))
+    sold = _with_product(tables, sold, "retail_price")
     revenue = (F.col("units") * F.coalesce("retail_price", F.lit(0))).cast(MONEY)
     sold = materialize(sold.select("state", "product_id", "units", revenue.alias("revenue")))
     # Spark applies the filter on the rank before the shuffle too, so a state sends only each task's best rows.
@@ -174,13 +181,12 @@ def fulfilment_times(spark: SparkSession, data_dir: str) -> DataFrame:
         "order_id",
         "state",
         elapsed_seconds(created, delivered).alias("seconds"),
-        F.col("returned_at").isNotNull().alias("returned"),
+        F.col("returned_at").isNotNull().cast("int").alias("returned"),
     )
     route = ["distribution_center_id", "state"]
     lines = _with_product(tables, _lines_of(tables, deliveries), "distribution_center_id")
-    histogram = materialize(
-        lines.groupBy(*route, "seconds").agg(F.count("*").alias("lines"), F.count_if("returned").alias("returns"))
-    )
+    counts = F.sum("quantity").alias("lines"), F.sum(F.col("quantity") * F.col("returned")).alias("returns")
+    histogram = materialize(lines.groupBy(*route, "seconds").agg(*counts))
     rates = histogram.groupBy(*route).agg(
         F.sum("lines").alias("line_count"), (F.sum("returns") / F.sum("lines")).alias("return_rate")
     )
@@ -221,7 +227,7 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_last_touch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit each order to the traffic source of its user's last event in the 30 days before it."""
     tables = load_tables(spark, data_dir)
-    sourced = tables["web_events"].filter(F.col("traffic_source").isNotNull())
+    sourced = with_names(tables, "web_events", "traffic_source").filter(F.col("traffic_source").isNotNull())
     touches = with_times(sourced).select("user_id", "created_at", "id", "traffic_source")
     orders = timed_orders(tables).select("order_id", "user_id", "created_at")
     credited = asof_join(orders, touches, "user_id", "created_at", ATTRIBUTION_WINDOW, tie="id")

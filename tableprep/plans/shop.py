@@ -1,8 +1,10 @@
 """The shop's data model: its raw tables, their keys and copied columns, and its dimensions."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tableprep.operators.cleaning import parse_utc_timestamps
+from tableprep.operators.dimensions import decode_dimensions
 from tableprep.operators.integrity import ForeignKey
 from tableprep.operators.redundancy import Copies
 from tableprep.sources.postal_files import POSTAL_COLUMNS
@@ -133,6 +135,18 @@ def with_times(df: DataFrame) -> DataFrame:
     return parse_utc_timestamps(df, text_times(df))
 
 
+def with_names(tables: Tables, table: str, *columns: str) -> DataFrame:
+    """A table that has the given dimension columns as text, whether it is raw or normalized."""
+    encoded = [column for column in columns if column not in tables[table].columns]
+    return decode_dimensions(tables[table], {column: tables[DIMENSION_COLUMNS[table][column]] for column in encoded})
+
+
+def order_lines(tables: Tables) -> DataFrame:
+    """The order, product and ``quantity`` of each line, whether it is raw, and so one unit, or normalized."""
+    lines = tables["order_items"]
+    return lines.select(*LINE_KEY, "quantity" if "quantity" in lines.columns else F.lit(1).alias("quantity"))
+
+
 def postal_directory(tables: Tables) -> DataFrame:
     """The postal directory with names for its positional columns."""
     return tables["zip_codes"].toDF(*POSTAL_COLUMNS)

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprep.functions.times import elapsed_micros, month_of
@@ -12,7 +12,7 @@ from tableprep.operators.graphs import chance_of_goal
 from tableprep.operators.ordering import with_neighbours
 from tableprep.operators.profiling import SKETCH_BITS
 from tableprep.operators.time_joins import nearest_join
-from tableprep.plans.shop import PURCHASE_SESSIONS_TABLE, load_tables, with_times
+from tableprep.plans.shop import PURCHASE_SESSIONS_TABLE, load_tables, with_names, with_times
 from tableprep.sources.scratch import materialize
 from tableprep.sources.store import TableStore
 
@@ -24,15 +24,15 @@ _PERCENTS = (50, 90, 99)
 _PERCENTILE_ACCURACY = 1_000
 
 
-def page_of(uri: Column | str) -> Column:
-    """The page that a URI asks for: the text before its query."""
-    return F.substring_index(uri, "?", 1)
+def _events(spark: SparkSession, data_dir: str, *named: str) -> DataFrame:
+    """The raw or the published log, with the event type and the ``named`` columns as text."""
+    return with_names(load_tables(spark, data_dir), "web_events", "event_type", *named)
 
 
 @job
 def purchase_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the table that follows each buying session from its first interaction to its final purchase."""
-    buying = sessions.purchase_sessions(load_tables(spark, data_dir)["web_events"])
+    buying = sessions.purchase_sessions(_events(spark, data_dir))
     return TableStore(spark, output_dir).publish({PURCHASE_SESSIONS_TABLE: buying})[PURCHASE_SESSIONS_TABLE]
 
 
@@ -40,14 +40,14 @@ def purchase_sessions(spark: SparkSession, data_dir: str, output_dir: str | None
 def time_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average time from first interaction to purchase, overall and by traffic source and browser."""
     by = ("traffic_source", "browser")
-    buying = sessions.purchase_sessions(load_tables(spark, data_dir)["web_events"], start_columns=by)
+    buying = sessions.purchase_sessions(_events(spark, data_dir, *by), start_columns=by)
     return sessions.time_to_purchase(buying, by)
 
 
 @job
 def approx_time_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and tail of the time to purchase per traffic source, which long sessions don't distort."""
-    buying = sessions.purchase_sessions(load_tables(spark, data_dir)["web_events"], start_columns=["traffic_source"])
+    buying = sessions.purchase_sessions(_events(spark, data_dir, "traffic_source"), start_columns=["traffic_source"])
     seconds = F.percentile_approx("time_taken", [percent / 100 for percent in _PERCENTS], _PERCENTILE_ACCURACY)
     measured = buying.groupBy("traffic_source").agg(
         F.map_from_arrays(F.lit(list(_PERCENTS)), seconds).alias("seconds"),
@@ -60,7 +60,7 @@ def approx_time_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per traffic source the sessions that go from a product page to the cart to a purchase, in order."""
-    events = load_tables(spark, data_dir)["web_events"]
+    events = _events(spark, data_dir, "traffic_source")
     depths = sessions.funnel_depth(events, ("product", "cart", "purchase"), ["traffic_source"])
     stages = ("session_count", "viewed", "carted", "purchased")
     counted = depths.groupBy("traffic_source").agg(
@@ -72,7 +72,7 @@ def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def paths_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the routes that sessions take from their first interaction to their final purchase."""
-    paths = sessions.paths_to_goal(load_tables(spark, data_dir)["web_events"])
+    paths = sessions.paths_to_goal(_events(spark, data_dir))
     counted = materialize(
         paths.groupBy("event_path").agg(F.count("*").alias("session_count"), F.avg("event_count").alias("avg_events"))
     )
@@ -83,10 +83,10 @@ def paths_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def purchase_chance_by_page(spark: SparkSession, data_dir: str, steps: int = 8) -> DataFrame:
     """Rate each page by the chance that a visitor who follows the observed moves buys within eight steps."""
-    events = sessions.session_events(load_tables(spark, data_dir)["web_events"]).select(
+    events = sessions.session_events(_events(spark, data_dir)).select(
         "session_id",
         *sessions.EVENT_ORDER,
-        page_of("uri").alias("page"),
+        F.substring_index("uri", "?", 1).alias("page"),
         F.col("event_type").eqNullSafe("purchase").alias("is_goal"),
     )
     followed = with_neighbours(
@@ -112,7 +112,8 @@ def match_purchases_to_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the log against the orders: find for each purchase event the user's order nearest in time."""
     tables = load_tables(spark, data_dir)
     columns = ("id", "user_id", "created_at")
-    purchases = with_times(tables["web_events"]).filter(F.col("event_type") == "purchase").select(*columns)
+    events = with_times(with_names(tables, "web_events", "event_type"))
+    purchases = events.filter(F.col("event_type") == "purchase").select(*columns)
     orders = with_times(tables["shop_orders"]).select(*columns)
     return nearest_join(purchases, orders, "user_id", "created_at", ORDER_MATCH_WINDOW, tie="id").select(
         F.col("id").alias("event_id"),

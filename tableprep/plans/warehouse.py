@@ -73,7 +73,7 @@ def build_shop_warehouse(spark: SparkSession, data_dir: str, output_dir: str | N
     keys = [*keys, *DIMENSION_KEYS]
     checks = {
         "keys": partial(validate, model, keys, rules),
-        "quantities": partial(require_all_units, kept["order_items"], model),
+        "quantities": partial(require_all_units, kept, model),
         "cities": partial(require_no_placeholder_cities, model),
     }
     run_together(spark, checks)

@@ -50,9 +50,7 @@ class Release(Tables):
         self._tables = dict(tables)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self:
-            raise KeyError(f"{self._store.root} has no table {name}; it has {sorted(self)}")
-        return self._open(self._tables[name])
+        return self._open(self._stored(name))
 
     def __contains__(self, name: object) -> bool:
         return name in self._tables
@@ -65,13 +63,18 @@ class Release(Tables):
 
     def folders(self, name: str) -> list[str]:
         """The folders that a table is read from. Those that no kept release lists may be cleared away."""
-        table = self._tables[name]
+        table = self._stored(name)
         return [self._store.path(folder) for folder in table.folders + table.changes]
 
     def fingerprint(self, names: Iterable[str]) -> str:
         """A short digest that changes whenever one of the named tables does."""
         return short_digest(folder for name in names for folder in self.folders(name))
 
+    def _stored(self, name: str) -> StoredTable:
+        if name not in self:
+            raise KeyError(f"{self._store.root} has no table {name}")
+        return self._tables[name]
+
     def _open(self, table: StoredTable) -> DataFrame:
         rows = self._scan(table.schema, table.folders)
         if not table.changes:
@@ -143,7 +146,7 @@ class Draft(Release):
         release = Release(self._store, self.number, self._tables, {**self.notes, **notes})
         tables = {name: asdict(table) for name, table in self._tables.items()}
         manifest = {"number": release.number, "tables": tables, "notes": release.notes}
-        self._store.location(f"_releases/{release.number:010d}.json").create_json(manifest)
+        self._store.location(_manifest_path(release.number)).create_json(manifest)
         return release
 
     def _require_same_columns(self, name: str, rows: DataFrame) -> None:
@@ -178,11 +181,11 @@ class TableStore:
     def current(self) -> Release:
         """The latest release. It is empty, with number 0, before the first commit."""
         latest = Location(self.spark, f"{escape_glob(self.root)}/_releases/*.json").last_match()
-        if latest is None:
-            return Release(self, 0, {}, {})
-        manifest = latest.read_json()
-        tables = {name: StoredTable(**table) for name, table in manifest["tables"].items()}
-        return Release(self, manifest["number"], tables, manifest["notes"])
+        return self._read_release(latest) if latest else Release(self, 0, {}, {})
+
+    def release(self, number: int) -> Release:
+        """An earlier release, to compare with or to publish again."""
+        return self._read_release(self.location(_manifest_path(number)))
 
     def draft(self, run_key: str | None = None) -> Draft:
         """Start the next release from the current one.
@@ -208,6 +211,15 @@ class TableStore:
         """A metadata file of the store."""
         return Location(self.spark, self.path(relative))
 
+    def _read_release(self, location: Location) -> Release:
+        manifest = location.read_json()
+        tables = {name: StoredTable(**table) for name, table in manifest["tables"].items()}
+        return Release(self, manifest["number"], tables, manifest["notes"])
+
+
+def _manifest_path(number: int) -> str:
+    return f"_releases/{number:010d}.json"
+
 
 def _schema_of(rows: DataFrame) -> str:
     return ", ".join(f"`{column}` {data_type}" for column, data_type in rows.dtypes)

@@ -52,6 +52,7 @@ def test_a_reader_keeps_its_release_while_the_next_is_published(spark, store):
     draft.drop("b")
     draft.commit()
     assert (first["a"].count(), first["b"].count(), sizes(store)) == (1, 1, {"a": 5})
+    assert store.release(1).folders("a") == first.folders("a") != store.current().folders("a")
 
 
 def test_the_second_of_two_writers_is_refused(spark, store):
