@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableprep.operators.duplicates import most_common
-from tableprep.operators.joins import attach
+from tableprep.operators.joins import attach, never_broadcast
 
 # An effect or a clue is trusted as if this many further rows had shown nothing, which tempers rare ones.
 _PRIOR_ROWS = 2
@@ -46,6 +46,6 @@ def predict_by_clues(
     observed = observed.withColumn("clue", F.explode(F.array_union("clues", F.array(F.lit("")))))
     odds = F.col("votes") / (F.col("total_votes") - F.col("votes") + _PRIOR_ROWS)
     rules = most_common(observed.filter("is_train"), ["clue"], label).withColumn("weight", odds * odds)
-    votes = attach(observed.select(key, "clue"), rules, ["clue"], "inner")
+    votes = attach(never_broadcast(observed.select(key, "clue")), rules, ["clue"], "inner")
     winners = most_common(votes, [key], label, weight="weight").select(key, F.col(label).alias(name))
     return df.join(winners, key, "left")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableprep.operators.duplicates import count_out
-from tableprep.operators.joins import attach
+from tableprep.operators.joins import attach, never_broadcast
 from tableprep.operators.ordering import with_position
 from tableprep.sources.scratch import materialize
 
@@ -32,7 +32,7 @@ def recommend(purchases: DataFrame, products: DataFrame, count: int) -> DataFram
     looked_at = count_out(_tastes(bought, shelved), F.lit(1), F.col("owned") + count, "position")
     pair = ["user_id", "product_id"]
     scored = (
-        attach(looked_at, ranked, ["shelf", "position"], "inner")
+        attach(never_broadcast(looked_at), ranked, ["shelf", "position"], "inner")
         .groupBy(*pair)
         .agg(F.max(F.col("taste") * F.col("buyers")).alias("score"))
         .join(bought, pair, "anti")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableprep.operators.joins import attach
+from tableprep.operators.frames import spread_by
+from tableprep.operators.joins import attach, never_broadcast
 from tableprep.sources.scratch import materialize
 
 # A large basket is paired up in tiles of about this many items, which go to different tasks.
@@ -53,4 +54,6 @@ def _pair_counts(members: DataFrame) -> DataFrame:
     tiled = attach(members, tiles.selectExpr("basket", f"ceil(count / {_TILE_ITEMS}) AS tiles"), ["basket"], "inner")
     in_every_tile = tiled.selectExpr("basket", "a", "explode(sequence(0, tiles - 1)) AS tile")
     in_own_tile = tiled.selectExpr("basket", "a AS b", "pmod(xxhash64(a.item), tiles) AS tile")
-    return in_every_tile.join(in_own_tile, ["basket", "tile"]).filter("a.item < b.item").groupBy("a", "b").count()
+    tile = ["basket", "tile"]
+    paired = never_broadcast(spread_by(in_every_tile, *tile)).join(spread_by(in_own_tile, *tile), tile)
+    return paired.filter("a.item < b.item").groupBy("a", "b").count()

@@ -10,13 +10,15 @@ from pyspark.sql.types import DecimalType
 from tableprep.functions.numbers import divide_half_up
 from tableprep.functions.text import SentinelMode, is_sentinel, words
 from tableprep.functions.times import parse_time
-from tableprep.operators.duplicates import most_common
 from tableprep.operators.frames import require_columns
-from tableprep.operators.joins import JoinKeys, attach
+from tableprep.operators.joins import JoinKeys, attach, never_broadcast
 from tableprep.sources.scratch import materialize
 
 RatioBasis = Literal["all", "paired"]
 
+# The longest run of words that serves as a join key. It bounds the work per word, not what can match.
+_JOINED_WORDS = 8
+
 
 def impute_by_ratio(df: DataFrame, target: str, source: str, basis: RatioBasis = "all") -> DataFrame:
     """Fill a null ``target`` with ``source`` times the table's ratio of total target to total source.
@@ -95,31 +97,34 @@ def infer_from_text(df: DataFrame, target: str, text: str, default: str, key: st
     A value matches if its words occur in the text consecutively. The match with the most letters wins, then
     the most common spelling, then the smallest. Returns ``key``, ``target`` and whether it was ``inferred``.
 
-    The vocabulary grows with the table, so it isn't tried against every row. Each text is cut into phrases
-    of the lengths that the vocabulary has, and these are joined to it by equality.
+    The vocabulary grows with the table, so it isn't tried against every row. Every short run of words in a text
+    is joined by equality to the values that open with it, and each of those is then looked for in full.
     """
-    spellings = df.filter(F.col(target).isNotNull()).groupBy(target).agg(F.count("*").alias("_uses"))
-    phrased = spellings.withColumn("_phrase", F.array_join(words(target), " "))
-    phrased = materialize(phrased).filter(F.col("_phrase") != "")
-    vocabulary = most_common(phrased, ["_phrase"], target, weight="_uses").select("_phrase", target, "votes")
-    lengths = phrased.agg(F.collect_set(F.size(F.split("_phrase", " ")))).scalar()
+    vocabulary = df.filter(F.col(target).isNotNull()).groupBy(target).agg(F.count("*").alias("_uses"))
+    vocabulary = materialize(vocabulary.withColumn("_phrase", words(target))).filter(F.size("_phrase") > 0)
+    vocabulary = vocabulary.withColumn("_run", F.slice("_phrase", 1, _JOINED_WORDS))
+    lengths = vocabulary.agg(F.collect_set(F.size("_run"))).scalar()
 
-    missing = df.filter(F.col(target).isNull())
+    missing = materialize(df.filter(F.col(target).isNull()).select(key, words(text).alias("_words")))
     last_start = F.size("_words") - F.col("_length") + 1
-    phrases = (
-        missing.select(key, words(text).alias("_words"), lengths.alias("_lengths"))
+    runs = (
+        missing.withColumn("_lengths", lengths)
         .withColumn("_length", F.explode_outer("_lengths"))
         .filter(last_start >= 1)
         .withColumn("_start", F.explode(F.sequence(F.lit(1), last_start)))
-        .select(key, F.array_join(F.slice("_words", "_start", "_length"), " ").alias("_phrase"))
+        .select(key, F.slice("_words", "_start", "_length").alias("_run"))
     )
-    letters = F.length(F.replace("_phrase", F.lit(" ")))
-    best = F.min(F.struct(-letters, -F.col("votes"), target))[target]
-    found = attach(phrases, vocabulary, ["_phrase"], "inner").groupBy(key).agg(best.alias("_found"))
+    candidates = attach(never_broadcast(runs), vocabulary, ["_run"], "inner").drop("_run").distinct()
+
+    def padded(word_list: str) -> Column:
+        return F.concat(F.lit(" "), F.array_join(word_list, " "), F.lit(" "))
+
+    rank = F.struct(-F.length(F.array_join("_phrase", "")), -F.col("_uses"), target)
+    found = F.min(F.when(padded("_words").contains(padded("_phrase")), rank))[target]
     return (
-        missing.select(key)
-        .join(found, key, "left")
-        .select(key, F.coalesce("_found", F.lit(default)).alias(target), F.col("_found").isNotNull().alias("inferred"))
+        missing.join(candidates, key, "left")
+        .groupBy(key)
+        .agg(F.coalesce(found, F.lit(default)).alias(target), found.isNotNull().alias("inferred"))
     )
 
 

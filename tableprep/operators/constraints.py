@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegralType
 
 from tableprep.functions.numbers import total
 from tableprep.operators.frames import union_all
-from tableprep.operators.integrity import ForeignKey, tally_keys
+from tableprep.operators.integrity import ForeignKey, key_usage
 from tableprep.session import run_together
 from tableprep.sources.tables import Tables, literal_rows
 
@@ -35,28 +35,53 @@ def check_constraints(tables: Tables, constraints: Sequence[Constraint]) -> Data
     """One row per rule: ``table_name``, ``column_names``, ``rule_name``, ``violating_rows`` and ``passed``.
 
     Every copy of a repeated key counts. A key with a null in it breaks ``primary_key`` but not ``unique``.
-    Each table is scanned once, and all keys share one shuffle.
     """
-    spark = tables[constraints[0].table].sparkSession
+    violations = _violations(tables, constraints)
+    rules = literal_rows(
+        violations.sparkSession,
+        [(number, rule.table, ",".join(rule.columns), rule.rule) for number, rule in enumerate(constraints)],
+        "rule_no int, table_name string, column_names string, rule_name string",
+    )
+    report = rules.unionByName(violations, allowMissingColumns=True).groupBy("rule_no").agg(
+        *(F.max(label).alias(label) for label in rules.columns[1:]), total("count").alias("violating_rows")
+    )
+    return report.drop("rule_no").withColumn("passed", F.col("violating_rows") == 0)
+
+
+def require_empty(faults: DataFrame, problem: str) -> None:
+    """Raise ``CheckFailed``, quoting a few of the rows, if ``faults`` has any."""
+    examples = faults.take(_EXAMPLES_IN_MESSAGE)
+    if examples:
+        raise CheckFailed(f"{problem}, for example {[row.asDict() for row in examples]}")
+
+
+def validate(tables: Tables, keys: Sequence[ForeignKey] = (), constraints: Sequence[Constraint] = ()) -> None:
+    """Raise ``CheckFailed``, quoting a few offending values, unless all foreign keys and constraints hold."""
+    faults = {}
+    if keys:
+        faults["foreign keys have orphans"] = key_usage(tables, keys).filter("NOT has_parent").drop("has_parent")
+    if constraints:
+        rule = F.lit([f"{table}({', '.join(columns)}) {name}" for table, columns, name, _ in constraints])
+        faults["constraints are broken"] = _violations(tables, constraints).select(
+            rule[F.col("rule_no")].alias("rule"), F.expr("coalesce(string(number), text) AS repeated_key"), "count"
+        )
+    if faults:
+        spark = next(iter(faults.values())).sparkSession
+        run_together(spark, {problem: partial(require_empty, rows, problem) for problem, rows in faults.items()})
+
+
+def _violations(tables: Tables, constraints: Sequence[Constraint]) -> DataFrame:
+    """The ``count`` of rows that break each ``rule_no``, by key. It takes one scan per table and one shuffle."""
     probes = defaultdict(list)
     for number, constraint in enumerate(constraints):
         probes[constraint.table].append(_probe(tables[constraint.table], number, constraint))
     probed = union_all(tables[name].selectExpr(f"inline(array({', '.join(own)}))") for name, own in probes.items())
-    faults = (
+    return (
         probed.filter("is_broken OR number IS NOT NULL OR text IS NOT NULL")
         .groupBy(*probed.columns)
         .count()
         .filter("is_broken OR count > 1")
     )
-    rules = literal_rows(
-        spark,
-        [(number, rule.table, ",".join(rule.columns), rule.rule) for number, rule in enumerate(constraints)],
-        "rule_no int, table_name string, column_names string, rule_name string",
-    )
-    report = rules.unionByName(faults, allowMissingColumns=True).groupBy("rule_no").agg(
-        *(F.max(label).alias(label) for label in rules.columns[1:]), total("count").alias("violating_rows")
-    )
-    return report.drop("rule_no").withColumn("passed", F.col("violating_rows") == 0)
 
 
 def _probe(df: DataFrame, number: int, constraint: Constraint) -> str:
@@ -74,20 +99,3 @@ def _probe(df: DataFrame, number: int, constraint: Constraint) -> str:
             key["number" if isinstance(df.schema[constraint.columns[0]].dataType, IntegralType) else "text"] = names[0]
     keys = f"bigint({key['number']}) AS number, string({key['text']}) AS text"
     return f"struct({number} AS rule_no, {broken} AS is_broken, {keys})"
-
-
-def require_empty(faults: DataFrame, problem: str) -> None:
-    """Raise ``CheckFailed``, quoting a few of the rows, if ``faults`` has any."""
-    examples = faults.take(_EXAMPLES_IN_MESSAGE)
-    if examples:
-        raise CheckFailed(f"{problem}, for example {[row.asDict() for row in examples]}")
-
-
-def validate(tables: Tables, keys: Sequence[ForeignKey], constraints: Sequence[Constraint] = ()) -> None:
-    """Raise ``CheckFailed`` unless all foreign keys and constraints hold."""
-    orphans = tally_keys(tables, keys).filter(F.col("orphan_value").isNotNull())
-    checks = {"keys": partial(require_empty, orphans, "foreign keys have orphans")}
-    if constraints:
-        failed = check_constraints(tables, constraints).filter(~F.col("passed"))
-        checks["constraints"] = partial(require_empty, failed, "constraints are broken")
-    run_together(orphans.sparkSession, checks)

@@ -9,6 +9,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableprep.operators.frames import spread_by
 from tableprep.operators.joins import attach
 
 _NUMBERS_PER_CHUNK = 10_000
@@ -53,9 +54,8 @@ def count_out(df: DataFrame, first: Column, last: Column, name: str) -> DataFram
 
     A long range is cut into chunks that are spread over the cluster, so it never has to fit in one array.
     """
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     starts = F.explode(F.sequence(first, last, F.lit(_NUMBERS_PER_CHUNK)))
-    chunks = df.filter(first <= last).withColumn("_from", starts).repartition(partitions, *df.columns, "_from")
+    chunks = spread_by(df.filter(first <= last).withColumn("_from", starts), *df.columns, "_from")
     numbers = F.sequence("_from", F.least(F.col("_from") + (_NUMBERS_PER_CHUNK - 1), last))
     return chunks.withColumn(name, F.explode(numbers)).drop("_from")
 

@@ -38,6 +38,14 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def spread_by(df: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by the keys into all shuffle partitions, ahead of a step that multiplies the rows.
+
+    Left to itself, adaptive execution would merge these partitions, because they hold few bytes so far.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def require_columns(df: DataFrame, columns: Iterable[str]) -> None:
     """Raise for names the table lacks; ``drop`` and ``fillna`` would let a misspelt one pass."""
     unknown = [column for column in columns if column not in df.columns]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableprep.operators.joins import attach
+from tableprep.operators.joins import attach, never_broadcast
 from tableprep.sources.scratch import materialize
 
 # Nodes keep their hash for this many steps. A hub that has taken the lowest hash around it then absorbs all
@@ -22,7 +22,7 @@ def cluster_by_shared_keys(df: DataFrame, node: str, link_keys: str) -> DataFram
     # From a plain explode Spark derives a filter, which would compute the keys again further up the plan.
     holders = df.select(F.col(node).alias("a"), F.explode_outer(link_keys).alias("key"))
     hubs = holders.groupBy("key").agg(F.min("a").alias("b"), F.count("*").alias("holders")).filter("holders > 1")
-    components = connected_components(attach(holders, hubs, ["key"], "inner").select("a", "b"))
+    components = connected_components(attach(never_broadcast(holders), hubs, ["key"], "inner").select("a", "b"))
     labelled = df.drop(link_keys).join(components.toDF(node, "cluster"), node, "left")
     return materialize(labelled.withColumn("cluster", F.coalesce("cluster", node)))
 

@@ -42,38 +42,45 @@ def describe_keys(spark: SparkSession, keys: Sequence[ForeignKey]) -> DataFrame:
     return literal_rows(spark, keys, ", ".join(f"{name} string" for name in ForeignKey._fields))
 
 
-def tally_keys(tables: Tables, keys: Sequence[ForeignKey]) -> DataFrame:
-    """Match the values of all keys with their parents, in one scan of each table and one large shuffle.
+def key_usage(tables: Tables, keys: Sequence[ForeignKey]) -> DataFrame:
+    """One row per key and non-null ``value`` in use, with its ``child_rows`` and whether it ``has_parent``.
 
-    Each key gets one row per ``orphan_value``, and one row with a null there for all values that have a
-    parent. ``child_rows`` and ``key_values`` count the rows and distinct values behind it. Child and parent
-    values are grouped together instead of joined, so a hot value shrinks to one row per task first.
+    All keys share one scan of each table and one shuffle. Child and parent values are grouped together instead
+    of joined, so a hot value shrinks to one row per task first.
     """
     ends = defaultdict(list)
     for number, key in enumerate(keys):
         ends[key.child_table].append((number, key.child_column, False))
         ends[key.parent_table].append((number, key.parent_column, True))
-    declared = describe_keys(tables[next(iter(ends or tables))].sparkSession, keys)
-    if not keys:
-        return declared.selectExpr("*", "0L AS orphan_value", "0L AS child_rows", "0L AS key_values")
-
     types = {dict(tables[table].dtypes)[column] for table in ends for _, column, _ in ends[table]}
     common_type = "bigint" if types <= {"tinyint", "smallint", "int", "bigint"} else "string"
     values = []
     for table, own in ends.items():
         listed = ", ".join(f"{number}, {common_type}(`{column}`), {is_parent}" for number, column, is_parent in own)
         values.append(tables[table].selectExpr(f"stack({len(own)}, {listed}) AS (key_no, value, is_parent)"))
-    used = (
+    labels = [F.lit(list(names))[F.col("key_no")].alias(field) for field, names in zip(ForeignKey._fields, zip(*keys))]
+    return (
         union_all(values)
         .filter("value IS NOT NULL")
         .groupBy("key_no", "value")
         .agg(F.expr("count_if(NOT is_parent) AS child_rows"), F.expr("bool_or(is_parent) AS has_parent"))
         .filter("child_rows > 0")
+        .select(*labels, "value", "child_rows", "has_parent")
     )
-    labels = [F.lit(list(names))[F.col("key_no")].alias(field) for field, names in zip(ForeignKey._fields, zip(*keys))]
+
+
+def tally_keys(tables: Tables, keys: Sequence[ForeignKey]) -> DataFrame:
+    """``key_usage`` reduced to what reports and quarantine need, which is usually small enough to keep.
+
+    Each key gets one row per ``orphan_value``, and always one row with a null there for all values that have a
+    parent. ``child_rows`` and ``key_values`` count the rows and distinct values behind it.
+    """
+    if not keys:
+        nothing = describe_keys(next(iter(tables.values())).sparkSession, keys)
+        return nothing.selectExpr("*", "0L AS orphan_value", "0L AS child_rows", "0L AS key_values")
+    usage = key_usage(tables, keys).withColumn("orphan_value", F.expr("if(has_parent, NULL, value)"))
     return (
-        used.select(*labels, F.expr("if(has_parent, NULL, value) AS orphan_value"), "child_rows")
-        .unionByName(declared, allowMissingColumns=True)
+        usage.unionByName(describe_keys(usage.sparkSession, keys), allowMissingColumns=True)
         .groupBy(*ForeignKey._fields, "orphan_value")
         .agg(total("child_rows").alias("child_rows"), F.count("child_rows").alias("key_values"))
     )

@@ -1,6 +1,6 @@
 """The join for a side that may repeat one key on a large share of its rows.
 
-Nothing is broadcast by hint. Spark broadcasts a lookup whose size is under its threshold, and shuffles
+No lookup is broadcast by hint. Spark broadcasts a lookup whose size is under its threshold, and shuffles
 otherwise. Adaptive execution then splits the partition of a hot key over many tasks, but only if both sides
 come straight from a shuffle and the next step doesn't build on the join's partitioning. A plain join next
 to a ``groupBy`` on the same key fails that test and leaves the hot key to one task. A null-safe comparison
@@ -41,3 +41,11 @@ def attach(
             lookup = lookup.filter(key.isNotNull())
             rows = rows.filter(wanted.isNotNull()) if how in ("inner", "semi") else rows
     return rows.join(lookup, conditions, how).drop(*hidden.values())
+
+
+def never_broadcast(exploded: DataFrame) -> DataFrame:
+    """Make the next join of exploded rows a shuffle join.
+
+    Spark sizes them as if each input row gave one, so its threshold is no bound on what it would broadcast.
+    """
+    return exploded.hint("merge")

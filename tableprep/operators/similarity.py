@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableprep.functions.text import words
-from tableprep.operators.joins import attach
+from tableprep.operators.joins import attach, never_broadcast
 from tableprep.sources.scratch import materialize
 
 # Short word sets are keyed by all their subsets that lack up to this many words.
@@ -72,7 +72,7 @@ def _candidates(distinct: DataFrame, threshold: Fraction) -> DataFrame:
     )
     earliest = F.array(*(F.min(F.when(F.col("dropped") <= most, F.col("id"))) for most in range(_MAX_DROPPED + 1)))
     holders = signed.groupBy("signature").agg(earliest.alias("earliest"), F.count("*").alias("holders"))
-    met = attach(signed, holders.filter("holders > 1"), ["signature"], "inner")
+    met = attach(never_broadcast(signed), holders.filter("holders > 1"), ["signature"], "inner")
     return met.selectExpr("id", "earliest[spare] AS duplicate_of").filter("duplicate_of < id").distinct()
 
 

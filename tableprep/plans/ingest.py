@@ -59,7 +59,7 @@ def import_brand_overrides(spark: SparkSession, export_dir: str, output_dir: str
     name = "brand_overrides"
     rules = [Constraint(name, ("product_id",), "primary_key"), Constraint(name, ("brand",), "not_null")]
     overrides = {name: read_csv(spark, f"{export_dir}/{name}.csv", SCHEMAS[name])}
-    return TableStore(spark, output_dir).publish(overrides, [partial(validate, keys=[], constraints=rules)])[name]
+    return TableStore(spark, output_dir).publish(overrides, [partial(validate, constraints=rules)])[name]
 
 
 def parse_product_lines(lines: DataFrame) -> DataFrame:

@@ -125,12 +125,9 @@ def retire_inventory(
     """
     tables = pick(load_tables(spark, data_dir), SOURCE_TABLES)
     draft = TableStore(spark, output_dir).draft()
-    impact = dependency_impact(tables, SOURCE_KEYS, "inventory_items")
+    draft.write({"reports/retired_keys": dependency_impact(tables, SOURCE_KEYS, "inventory_items")})
     remaining, keys = retire(tables, SOURCE_KEYS, "inventory_items", cascade=cascade)
-    written = draft.write(
-        {"reports/retired_keys": impact, **remaining, DECLARED_KEYS_TABLE: describe_keys(spark, keys)}
-    )
-    stored = pick(written, remaining)
+    stored = pick(draft.write({**remaining, DECLARED_KEYS_TABLE: describe_keys(spark, keys)}), remaining)
     [tally] = draft.write({"reports/key_tally": tally_keys(stored, keys)}).values()
     draft.drop("inventory_items")
     draft.commit()

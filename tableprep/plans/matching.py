@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tableprep.functions.text import comparable
 from tableprep.jobs import job
+from tableprep.operators.frames import spread_by
 from tableprep.operators.graphs import cluster_by_shared_keys
 from tableprep.operators.joins import attach
 from tableprep.operators.similarity import near_duplicates, one_edit_keys
@@ -41,8 +42,7 @@ def brand_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     products = load_tables(spark, data_dir)["products"].filter(F.col("brand").isNotNull())
     brands = products.groupBy("brand").agg(F.count("*").alias("product_count"))
     brands = materialize(brands.withColumn("form", comparable("brand")))
-    # Making the keys takes far longer than the size of the forms suggests, so every core gets a share.
-    forms = brands.select("form").repartition(spark.sparkContext.defaultParallelism, "form").distinct()
+    forms = spread_by(brands.select("form"), "form").distinct()
     forms = forms.withColumn("links", one_edit_keys(F.col("form"), MIN_MISTYPED_LENGTH))
     clustered = attach(brands, cluster_by_shared_keys(forms, "form", "links"), ["form"])
     clusters = clustered.groupBy("cluster").agg(

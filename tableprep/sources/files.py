@@ -37,14 +37,6 @@ class Location:
         modified = self._files.getFileStatus(self._path).getModificationTime()
         return f"{self._text} {modified} {content.getFileCount()} {content.getLength()}"
 
-    def delete(self) -> None:
-        """Remove a scratch folder that this application has made."""
-        self._files.delete(self._path, True)
-
-    def delete_on_exit(self) -> None:
-        """Like ``delete``, but not until the application ends."""
-        self._files.deleteOnExit(self._path)
-
     def read_json(self) -> Any:
         """The content of a JSON file."""
         stream = self._files.open(self._path)

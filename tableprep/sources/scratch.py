@@ -37,23 +37,33 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike a checkpoint, a table tells the planner its true size. A checkpoint inherits the estimate of its
     plan, which multiplies with every join of a loop. The table is removed when the application ends.
     """
-    table, own_folder = _write_scratch(df)
-    own_folder.delete_on_exit()
-    return table
+    table = _ScratchTable(df)
+    table.remove_on_exit()
+    return table.rows
 
 
 @contextmanager
 def materialized(df: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but removed at the end of a ``with`` block, for work that recurs with every batch."""
-    table, own_folder = _write_scratch(df)
+    table = _ScratchTable(df)
     try:
-        yield table
+        yield table.rows
     finally:
-        own_folder.delete()
+        table.remove()
 
 
-def _write_scratch(df: DataFrame) -> tuple[DataFrame, Location]:
-    spark = df.sparkSession
-    folder = new_folder(spark, "scratch")
-    df.write.mode("errorifexists").parquet(folder)
-    return spark.read.schema(df.schema).parquet(escape_glob(folder)), Location(spark, folder)
+class _ScratchTable(Location):
+    """Rows in a folder that this object names and makes itself: the only kind that the library ever removes."""
+
+    def __init__(self, df: DataFrame):
+        spark = df.sparkSession
+        folder = new_folder(spark, "scratch")
+        df.write.mode("errorifexists").parquet(folder)
+        super().__init__(spark, folder)
+        self.rows = spark.read.schema(df.schema).parquet(escape_glob(folder))
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+    def remove_on_exit(self) -> None:
+        self._files.deleteOnExit(self._path)

@@ -73,6 +73,13 @@ def test_inference_prefers_the_longest_brand_then_the_common_spelling(spark):
     )
 
 
+def test_a_long_brand_must_occur_in_full_however_late_in_the_name(spark):
+    opening = " ".join(f"w{number}" for number in range(30))
+    table = [(0, None, f"{opening} end"), (1, f"{'filler ' * 5_000}{opening} END", None), (2, f"{opening} other", None)]
+    inferred = infer_from_text(literal_rows(spark, table, "id int, name string, brand string"), "brand", "name", "None")
+    assert_rows(inferred, [(1, f"{opening} end", True), (2, "None", False)])
+
+
 def test_invalid_times_are_listed_but_nulls_are_not(spark):
     table = literal_rows(spark, [(1, "2024-01-01 00:00:00", ""), (2, None, "soon")], "id int, a string, b string")
     assert_rows(invalid_times(table, ["a", "b"]), [(1, "b", ""), (2, "b", "soon")])

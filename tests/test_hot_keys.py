@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tableprep.operators import baskets
 from tableprep.operators.dependencies import dependency_strengths, least_disagreement
 from tableprep.operators.graphs import cluster_by_shared_keys, connected_components
-from tableprep.operators.joins import attach
+from tableprep.operators.joins import attach, never_broadcast
 from tableprep.operators.ordering import BLOCK, with_neighbours, with_position
 from tableprep.operators.quantiles import exact_percentiles
 from tableprep.operators.sessions import funnel_depth
@@ -44,6 +44,12 @@ def test_a_hot_key_is_split_even_between_two_groupings_on_it(spark):
         assert "skew=true" in physical_plan(result)
 
 
+def test_exploded_rows_are_not_broadcast_on_the_size_of_their_input(spark):
+    exploded, lookup = spark.range(1).selectExpr("explode(sequence(id, 100000000)) AS id"), spark.range(10**9)
+    assert "Broadcast" in physical_plan(attach(exploded, lookup, ["id"], "inner"))
+    assert "Broadcast" not in physical_plan(attach(never_broadcast(exploded), lookup, ["id"], "inner"))
+
+
 def test_no_block_holds_much_of_a_hot_group(spark):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         placed = with_neighbours(skewed(spark, 450_000), ["key"], ["id"], previous={"before": F.col("id")})
