@@ -1,9 +1,11 @@
 """Proposing a third normal form from the data alone, as a second opinion on the declared model."""
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import chain
+from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tableprep.jobs import job
 from tableprep.operators.decomposition import Split, extract_table, find_splits, split_exceptions
@@ -20,54 +22,88 @@ _PROPOSAL = (
 )
 
 
+class ProposedColumn(NamedTuple):
+    """One row of the proposal. ``strength`` is the share of rows in which the key determined the column before
+    the split, and ``exception_rows`` counts the rows that disagreed with the table in any column."""
+
+    source_table: str
+    proposed_table: str
+    column_name: str
+    role: Literal["key", "foreign_key", "attribute"]
+    refers_to: str | None
+    strength: float
+    row_count: int
+    exception_rows: int
+
+
+class _Table(NamedTuple):
+    """A source table, or one that was split off it."""
+
+    source: str
+    name: str
+    rows: DataFrame
+    strengths: Mapping[str, float]
+    exception_rows: int
+
+    def name_for(self, split: Split) -> str:
+        return f"{self.source}_by_{split.determinant}"
+
+
 @job
 def propose_third_normal_form(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find each table's key and near dependencies, split it accordingly, and store the proposed tables.
 
     Rows that disagree with a split are stored under ``exceptions/``, so the source can be rebuilt exactly.
-    Returns one row per column of each ``proposed_table``, with its ``role`` (key, foreign_key or attribute),
-    the table it ``refers_to``, the ``strength`` with which the key determined it, and the table's ``row_count``
-    and ``exception_rows``. Determinants are single columns.
+    Determinants are single columns. Returns one ``ProposedColumn`` for each column of each proposed table.
     """
     tables = load_tables(spark, data_dir)
     draft = TableStore(spark, output_dir).draft()
-    columns = run_together(spark, {name: partial(_decompose, draft, name, tables[name]) for name in DIRTY_TABLES})
+    sources = {name: partial(_decompose_source, draft, name, tables[name]) for name in DIRTY_TABLES}
+    columns = run_together(spark, sources)
     draft.commit()
     return literal_rows(spark, chain(*columns.values()), _PROPOSAL)
 
 
-def _decompose(
-    draft: Draft, source: str, df: DataFrame, origin: Split | None = None, exceptions: int = 0
-) -> list[tuple]:
-    """Store a source, or the table that the split ``origin`` took out of it, after splitting it as far as it goes."""
-    profile = column_profile({source: df}).orderBy("column_position").collect()
-    # The key is the first complete column with the most values. Rows that repeat it are deliveries of one row.
+def _decompose_source(draft: Draft, source: str, df: DataFrame) -> list[ProposedColumn]:
+    # Rows that were delivered twice would pass for evidence of every dependency.
+    has_copies = not df.groupBy(df.columns[0]).count().filter("count > 1").isEmpty()
+    return _decompose(draft, _Table(source, source, materialize(df.distinct()) if has_copies else df, {}, 0))
+
+
+def _decompose(draft: Draft, table: _Table) -> list[ProposedColumn]:
+    """Split a table as far as it goes, store the parts, and describe their columns."""
+    profile = column_profile({table.name: table.rows}).orderBy("column_position").collect()
+    # The key is the first complete column with the most values.
     key = max(profile, key=lambda column: (column.null_count == 0, column.distinct_count))
-    if key.distinct_count < key.row_count:
-        df = materialize(df.distinct())
-    splits = {split.determinant: split for split in find_splits(df, profile)}
-
-    def split_off(split: Split) -> list[tuple]:
-        extracted = materialize(extract_table(df, split))
-        deviating = split_exceptions(df, key.column_name, split, extracted)
-        [stored] = draft.write({f"exceptions/{_table_name(source, split)}": deviating}).values()
-        return _decompose(draft, source, extracted, split, stored.count())
-
-    def keep_the_rest() -> list[tuple]:
-        name = _table_name(source, origin)
-        kept = df.drop(*(column for split in splits.values() for column in split.dependents))
-        draft.write({name: kept})
-        roles = {key.column_name: ("key", None)}
-        roles |= {column: ("foreign_key", _table_name(source, split)) for column, split in splits.items()}
-        strengths, sizes = origin.dependents if origin else {}, (key.distinct_count, exceptions)
-        return [
-            (source, name, column, *roles.get(column, ("attribute", None)), strengths.get(column, 1.0), *sizes)
-            for column in kept.columns
-        ]
-
-    parts = {key.column_name: keep_the_rest, **{column: partial(split_off, split) for column, split in splits.items()}}
+    splits = find_splits(table.rows, profile)
+    parts = {table.name: partial(_store_rest, draft, table, key, splits)}
+    for split in splits:
+        parts[table.name_for(split)] = partial(_split_off, draft, table, key.column_name, split)
     return list(chain(*run_together(draft.spark, parts).values()))
 
 
-def _table_name(source: str, split: Split | None) -> str:
-    return f"{source}_by_{split.determinant}" if split else source
+def _split_off(draft: Draft, table: _Table, key: str, split: Split) -> list[ProposedColumn]:
+    name = table.name_for(split)
+    extracted = materialize(extract_table(table.rows, split))
+    [exceptions] = draft.write({f"exceptions/{name}": split_exceptions(table.rows, key, split, extracted)}).values()
+    return _decompose(draft, _Table(table.source, name, extracted, split.dependents, exceptions.count()))
+
+
+def _store_rest(draft: Draft, table: _Table, key: Row, splits: Sequence[Split]) -> list[ProposedColumn]:
+    rest = table.rows.drop(*(column for split in splits for column in split.dependents))
+    draft.write({table.name: rest})
+    links = {split.determinant: table.name_for(split) for split in splits}
+    roles = {**dict.fromkeys(links, "foreign_key"), key.column_name: "key"}
+    return [
+        ProposedColumn(
+            source_table=table.source,
+            proposed_table=table.name,
+            column_name=column,
+            role=roles.get(column, "attribute"),
+            refers_to=links.get(column),
+            strength=table.strengths.get(column, 1.0),
+            row_count=key.row_count,
+            exception_rows=table.exception_rows,
+        )
+        for column in rest.columns
+    ]

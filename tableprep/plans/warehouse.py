@@ -1,5 +1,6 @@
 """The whole way from the raw exports to the published model."""
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from tableprep.plans.audits import sold_at_audit
 from tableprep.plans.cleaning import clean, list_invalid_times, require_no_placeholder_cities
 from tableprep.plans.keys import set_aside_orphans
 from tableprep.plans.normalization import (
+    DIMENSION_SOURCES,
     build_dimensions,
     dimension_rules,
     normalize,
@@ -30,8 +32,8 @@ from tableprep.plans.shop import (
     load_tables,
 )
 from tableprep.session import run_together
-from tableprep.sources.store import TableStore
-from tableprep.sources.tables import pick
+from tableprep.sources.store import Draft, TableStore
+from tableprep.sources.tables import Tables, pick
 
 
 @job
@@ -47,40 +49,52 @@ def build_shop_warehouse(spark: SparkSession, data_dir: str, output_dir: str | N
     draft = TableStore(spark, output_dir).draft(f"warehouse-{sources.fingerprint(SOURCE_TABLES + CLEANING_LOOKUPS)}")
 
     # The audits need the inventory and the copied columns, so they come before anything is dropped.
-    audits = {"reports/key_tally": tally_keys(raw, SOURCE_KEYS), "reports/inventory_sold_at": sold_at_audit(raw)}
-    tally = draft.write({**audits, **redundancy_reports(raw)})["reports/key_tally"]
+    audits = {
+        "reports/key_tally": tally_keys(raw, SOURCE_KEYS),
+        "reports/invalid_times": list_invalid_times(raw),
+        "reports/inventory_sold_at": sold_at_audit(raw),
+        **redundancy_reports(raw),
+    }
+    tally = draft.write(audits)["reports/key_tally"]
 
     # A line's own user is one of the copies that normalization drops, so that key sets no row aside.
     entities, keys = retire(raw, [key for key in SOURCE_KEYS if key != LINE_USER], "inventory_items", cascade=True)
     kept, quarantined = set_aside_orphans(draft, entities, keys, tally)
 
-    cleaned = {**kept, **clean({**kept, **pick(sources, CLEANING_LOOKUPS)})}
-    # Cleaning changes neither the browser nor the type of an event, so these dimensions can skip its lookup.
-    dimensions = build_dimensions({**cleaned, "web_events": kept["web_events"]})
-    reports = {"reports/source_keys": summarize_keys(tally), "reports/invalid_times": list_invalid_times(entities)}
-    dimensions = pick(draft.write({**dimensions, **reports}), dimensions)
-
-    tables = normalize(cleaned, dimensions)
-    # Removing copies is the one shuffle of whole events, so it comes last, when the rows are narrowest.
-    tables["web_events"] = tables["web_events"].distinct()
-    model = {**draft.write({**tables, PURCHASE_SESSIONS_TABLE: purchase_sessions(kept["web_events"])}), **dimensions}
-
-    rules = [
-        *(Constraint(name, ("id",), "primary_key") for name in tables),
-        Constraint(PURCHASE_SESSIONS_TABLE, ("session_id",), "primary_key"),
-        *dimension_rules(dimensions),
-    ]
+    model = _write_model(draft, kept, pick(sources, CLEANING_LOOKUPS))
     keys = [*keys, *DIMENSION_KEYS]
-    checks = {
-        "keys": partial(validate, model, keys, rules),
+    reports = {"reports/source_keys": summarize_keys(tally), DECLARED_KEYS_TABLE: describe_keys(spark, keys)}
+    last_steps = {
+        "reports": partial(draft.write, reports),
+        "keys": partial(validate, model, keys, _model_rules(kept)),
         "quantities": partial(require_all_units, kept, model),
         "cities": partial(require_no_placeholder_cities, model),
     }
-    run_together(spark, checks)
-    draft.write({DECLARED_KEYS_TABLE: describe_keys(spark, keys)})
+    run_together(spark, last_steps)
     draft.drop("inventory_items")
     release = draft.commit()
 
     set_aside = describe_tables({name: rows.select("id").distinct() for name, rows in quarantined.items()})
     set_aside = set_aside.withColumnRenamed("row_count", "quarantined_rows")
     return describe_tables(pick(release, model)).join(set_aside, "table_name", "left").fillna(0)
+
+
+def _write_model(draft: Draft, kept: Tables, lookups: Tables) -> dict[str, DataFrame]:
+    """Clean and normalize the kept rows, and write them with their dimensions and the buying sessions."""
+    cleaned = {**kept, **clean({**kept, **lookups})}
+    # Dimensions and sessions use no city, so they read the events without the lookup that repairs it.
+    events = kept["web_events"]
+    dimensions = build_dimensions({**cleaned, "web_events": events})
+    derived = draft.write({**dimensions, PURCHASE_SESSIONS_TABLE: purchase_sessions(events)})
+    tables = normalize(cleaned, pick(derived, dimensions))
+    # Removing copies is the one shuffle of whole events, so it comes last, when the rows are narrowest.
+    tables["web_events"] = tables["web_events"].distinct()
+    return {**draft.write(tables), **derived}
+
+
+def _model_rules(entities: Iterable[str]) -> list[Constraint]:
+    return [
+        *(Constraint(name, ("id",), "primary_key") for name in entities),
+        Constraint(PURCHASE_SESSIONS_TABLE, ("session_id",), "primary_key"),
+        *dimension_rules(DIMENSION_SOURCES),
+    ]

@@ -199,3 +199,10 @@ def test_the_proposed_normal_form_finds_the_copies_and_loses_nothing(spark, data
     for name in DIRTY_TABLES:
         source = load_tables(spark, folder)[name]
         assert rows(rebuilt(name).select(*source.columns)) == rows(source.distinct())
+
+
+def test_repeated_deliveries_are_no_evidence_of_a_dependency(spark, tmp_path):
+    events = [{"id": number, "browser": f"b{number % 3}", "uri": f"/{number % 5}"} for number in range(30)]
+    proposal = propose_third_normal_form(spark, write_tables(tmp_path, {"web_events": events * 20}))
+    proposed = proposal.filter("source_table = 'web_events'").select("proposed_table", "row_count").distinct()
+    assert_rows(proposed, [("web_events", 30)])
