@@ -42,6 +42,9 @@ _LONGEST_DELIVERY_DAYS = 30
 
 _CATEGORY_SLOTS = 4_096
 
+# A bulk order is a one-off, so it teaches the forecast no more than an order of this many units does.
+_BULK_ORDER_UNITS = 20
+
 
 def _split_by_id(label: str) -> Column:
     """Every fifth row that has the label is held out for testing."""
@@ -154,8 +157,9 @@ def recommend_products(spark: SparkSession, data_dir: str, as_of: date = OUTLOOK
 @job
 def forecast_state_sales(spark: SparkSession, data_dir: str, as_of: date = OUTLOOK_START, months: int = 6) -> DataFrame:
     """Forecast the units sold in each US state for six months from that of ``as_of``, beside what happened."""
-    monthly = monthly_state_sales(load_tables(spark, data_dir))
-    forecast = forecast_by_region(monthly, "state", "sales_month", "units", as_of.replace(day=1), months)
+    demand = F.sum(F.least("units", F.lit(_BULK_ORDER_UNITS))).alias("demand")
+    monthly = monthly_state_sales(load_tables(spark, data_dir), F.sum("units").alias("units"), demand)
+    forecast = forecast_by_region(monthly, "state", "sales_month", "demand", as_of.replace(day=1), months)
     return forecast.join(monthly, ["state", "sales_month"], "left").selectExpr(
         "state", "sales_month", "coalesce(units, 0) AS actual_units", "forecast AS forecast_units"
     )

@@ -7,7 +7,7 @@ the raw tables or the published warehouse alike.
 from datetime import timedelta
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableprep.functions.numbers import total
@@ -67,11 +67,11 @@ def order_totals(tables: Tables, products: Literal["inner", "left"] = "inner") -
     )
 
 
-def monthly_state_sales(tables: Tables) -> DataFrame:
-    """``units`` and ``revenue`` of each known ``state`` in each ``sales_month`` that has a sale there."""
+def monthly_state_sales(tables: Tables, *measures: Column) -> DataFrame:
+    """Aggregates of ``order_totals`` for each known ``state`` in each ``sales_month`` that has a sale there."""
     sales = uncancelled(home_orders(tables)).join(order_totals(tables), "order_id")
-    monthly = sales.groupBy("state", month_of(F.col("created_at")).alias("sales_month"))
-    return materialize(monthly.agg(total("units").alias("units"), total("revenue", MONEY).alias("revenue"))).dropna()
+    monthly = sales.groupBy("state", month_of(F.col("created_at")).alias("sales_month")).agg(*measures)
+    return materialize(monthly).dropna(subset=["state", "sales_month"])
 
 
 def _lines_of(tables: Tables, orders: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ def regional_sales(spark: SparkSession, data_dir: str, output_dir: str | None =
 @job
 def state_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue of each US state, without gaps, with its running total and growth over the year before."""
-    monthly = monthly_state_sales(load_tables(spark, data_dir))
+    monthly = monthly_state_sales(load_tables(spark, data_dir), total("revenue", MONEY).alias("revenue"))
     span = monthly.agg(F.struct(F.min("sales_month").alias("first"), F.max("sales_month").alias("last"))).scalar()
     calendar = (
         monthly.select("state")

@@ -165,6 +165,20 @@ def test_forecast(spark, shop):
         assert sum(abs(actual - forecast) for *_, actual, forecast in result) < baseline_error
 
 
+def test_one_bulk_order_barely_moves_the_forecast(spark, tmp_path):
+    orders = [{"id": n, "user_id": 1, "created_at": f"2024-0{1 + n % 6}-01 00:00:00"} for n in range(600)]
+    shop = {
+        "products": [{"id": 1}],
+        "shop_users": [{"id": 1, "country": "United States", "state": "North"}],
+        "shop_orders": orders,
+        "order_items": [{"id": n, "order_id": n if n < 600 else 0, "product_id": 1} for n in range(5_000)],
+    }
+    forecasts = [
+        row.forecast_units for row in learning.forecast_state_sales(spark, write_tables(tmp_path, shop)).collect()
+    ]
+    assert forecasts == pytest.approx([100] * 6, rel=0.05)
+
+
 def test_projection_continues_growth_and_season():
     two_years = {age: (2 if age <= 12 else 1) * (30 if age % 12 == 11 else 10) for age in range(1, 25)}
     assert project_totals(two_years, 3) == pytest.approx([30, 90, 30])
