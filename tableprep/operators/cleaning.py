@@ -5,7 +5,7 @@ from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, IntegralType
 
 from tableprep.functions.numbers import divide_half_up
 from tableprep.functions.text import SentinelMode, is_sentinel, words
@@ -24,15 +24,17 @@ def impute_by_ratio(df: DataFrame, target: str, source: str, basis: RatioBasis =
     """Fill a null ``target`` with ``source`` times the table's ratio of total target to total source.
 
     With the basis ``all``, rows without a target still add their source, which understates the result;
-    ``paired`` uses only rows that have both. A decimal target is computed exactly and rounded half up. The
-    cell stays null if its source is null, or if either total is zero or missing.
+    ``paired`` uses only rows that have both. The result is rounded half up to the target's type, and is exact if
+    both columns are decimals. The cell stays null if its source is null, or if either total is zero or missing.
     """
     data_type = df.schema[target].dataType
-    if not isinstance(data_type, DecimalType):
-        return df.withColumn(target, F.coalesce(target, ratio_estimate(df, target, source, basis).cast(data_type)))
-    estimate = divide_half_up(F.col(source) * F.col("_totals.target"), F.col("_totals.source"), data_type)
-    with_totals = df.withColumn("_totals", _ratio_totals(df, target, source, basis).select(F.struct("*")).scalar())
-    return with_totals.withColumn(target, F.coalesce(target, estimate)).drop("_totals")
+    if isinstance(data_type, DecimalType) and isinstance(df.schema[source].dataType, DecimalType):
+        totals = _ratio_totals(df, target, source, basis).select(F.struct("*")).scalar()
+        exact = divide_half_up(F.col(source) * F.col("_totals.target"), F.col("_totals.source"), data_type)
+        return df.withColumn("_totals", totals).withColumn(target, F.coalesce(target, exact)).drop("_totals")
+    estimate = ratio_estimate(df, target, source, basis)
+    rounded = F.round(estimate) if isinstance(data_type, IntegralType) else estimate
+    return df.withColumn(target, F.coalesce(target, rounded.try_cast(data_type)))
 
 
 def ratio_estimate(df: DataFrame, target: str, source: str, basis: RatioBasis = "all") -> Column:

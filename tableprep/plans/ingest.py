@@ -1,17 +1,18 @@
 """Bringing the shop's exports and the outside postal files into stored tables."""
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprep.jobs import job
-from tableprep.operators.constraints import Constraint, validate
+from tableprep.operators.constraints import Constraint, require_empty, validate
 from tableprep.operators.frames import measure_columns, stack
 from tableprep.operators.records import parse_csv_lines
 from tableprep.plans.shop import SCHEMAS, SOURCE_TABLES, load_tables
 from tableprep.session import run_together
-from tableprep.sources.csv_files import read_csv, write_csv
+from tableprep.sources.csv_files import files_with_open_quotes, read_csv, write_csv
 from tableprep.sources.postal_files import load_postal_codes
 from tableprep.sources.store import TableStore
 
@@ -29,11 +30,17 @@ def import_source_tables(spark: SparkSession, export_dir: str, output_dir: str |
     Each export is a file or folder called ``<table>.csv``. If one doesn't fit its schema, nothing is stored.
     A second run replaces the tables, so it adds no rows.
     """
-    exports = {name: read_csv(spark, f"{export_dir}/{name}.csv", SCHEMAS[name]) for name in SOURCE_TABLES}
+    exports = _read_exports(spark, export_dir, SOURCE_TABLES)
     release = TableStore(spark, output_dir).publish(exports)
     return stack({name: control_totals(release[name]) for name in exports})
 
 
+def _read_exports(spark: SparkSession, export_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    paths = {name: f"{export_dir}/{name}.csv" for name in names}
+    require_empty(files_with_open_quotes(spark, paths.values()), "exports have an open quote")
+    return {name: read_csv(spark, path, SCHEMAS[name]) for name, path in paths.items()}
+
+
 def control_totals(df: DataFrame) -> DataFrame:
     """Figures to compare with the exporting system: per column, its rows, its nulls, and the sum of its
     numbers or of the lengths of its texts."""
@@ -58,7 +65,7 @@ def import_brand_overrides(spark: SparkSession, export_dir: str, output_dir: str
     """Load the hand-kept ``brand_overrides.csv``, refusing a product that is listed twice or without a brand."""
     name = "brand_overrides"
     rules = [Constraint(name, ("product_id",), "primary_key"), Constraint(name, ("brand",), "not_null")]
-    overrides = {name: read_csv(spark, f"{export_dir}/{name}.csv", SCHEMAS[name])}
+    overrides = _read_exports(spark, export_dir, [name])
     return TableStore(spark, output_dir).publish(overrides, [partial(validate, constraints=rules)])[name]
 
 

@@ -1,6 +1,7 @@
 """CSV files with a header line, written and read so that every value comes back unchanged."""
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ def write_csv(df: DataFrame, folder: str, rows_per_file: int = 500_000) -> None:
 
     A file whose values may hold line breaks can only be read by one task, so files are kept small.
     """
+    if len(df.columns) < 2:
+        raise ValueError("a CSV export needs two columns or more; with one, a null is a blank line and is skipped")
     df.write.options(**LOSSLESS_DIALECT, maxRecordsPerFile=rows_per_file).csv(folder, header=True, lineSep="\n")
 
 
@@ -50,6 +53,17 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     )
 
 
+def files_with_open_quotes(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """Each ``file`` with an odd number of quotes, such as one that was cut off.
+
+    ``read_csv`` can't notice an open quote in a record's last field: it takes the rest of the file for the value.
+    """
+    lines = spark.read.text([escape_glob(path) for path in paths])
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    counted = lines.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.sum(quotes).alias("quotes"))
+    return counted.filter(F.col("quotes") % 2 == 1)
+
+
 def _typed_or_refused(field: StructField) -> Column:
     text = F.col(field.name)
     complaint = F.concat(F.lit(f"{field.name} must be {field.dataType.simpleString()}, but holds "), text)

@@ -19,7 +19,7 @@ from tests.support import assert_rows
 PRICED = "price decimal(12,2), cost decimal(14,4)"
 
 
-@pytest.mark.parametrize("schema", [PRICED, "price double, cost double"])
+@pytest.mark.parametrize("schema", [PRICED, "price double, cost double", "price double, cost decimal(9,2)"])
 @pytest.mark.parametrize(("basis", "imputed"), [("all", 75), ("paired", 150)])
 def test_ratio_basis(spark, schema, basis, imputed):
     table = literal_rows(spark, [(100, 50), (200, 100), (300, None), (None, None)], schema)
@@ -34,6 +34,8 @@ def test_cost_stays_null_without_a_rate(spark, table):
 def test_imputed_cost_rounds_half_up(spark):
     table = literal_rows(spark, [(1, 0.0001), (1, None)], PRICED)
     assert_rows(impute_by_ratio(table, "cost", "price"), [(1, Decimal("0.0001"))] * 2)
+    whole = literal_rows(spark, [(1, 7), (1, None)], "price int, cost int")
+    assert_rows(impute_by_ratio(whole, "cost", "price"), [(1, 7), (1, 4)])
 
 
 def test_filling_an_unknown_column_is_an_error(spark):

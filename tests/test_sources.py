@@ -86,6 +86,13 @@ def test_the_warehouse_is_built_from_imported_text_files(spark, odd_dir, tmp_pat
     assert_matches_sql(build_shop_warehouse(spark, imported), odd_dir, BUILD_SHOP_WAREHOUSE)
 
 
+def test_an_open_quote_does_not_swallow_the_rest_of_a_file(spark, tmp_path):
+    # A made-up export whose first record was cut off.
+    (tmp_path / "brand_overrides.csv").write_text('product_id,brand\n1,"Norv\n2,Tam\n')
+    with pytest.raises(CheckFailed, match="open quote.*brand_overrides.csv"):
+        import_brand_overrides(spark, str(tmp_path))
+
+
 def test_a_product_with_two_overrides_is_refused(spark, tmp_path):
     (tmp_path / "brand_overrides.csv").write_text("product_id,brand\n1,Norvale\n1,Tam\n")
     with pytest.raises(CheckFailed, match="primary_key"):
