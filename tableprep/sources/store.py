@@ -28,6 +28,9 @@ from tableprep.sources.tables import Tables, short_digest
 # An upsert writes only the changed rows. After this many, the table is rewritten to keep reads fast.
 MAX_CHANGE_FOLDERS = 16
 
+# This many appended folders are merged into one, this many of those into one again, and so on.
+FOLDERS_PER_MERGE = 16
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -37,6 +40,7 @@ class StoredTable:
     folders: list[str]
     keys: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
+    appends: int = 0
 
 
 class Release(Tables):
@@ -115,7 +119,7 @@ class Draft(Release):
         if table is None:
             self._tables[name] = added
         elif not read_back.isEmpty():
-            self._tables[name] = replace(table, folders=table.folders + added.folders)
+            self._tables[name] = self._with_folder(name, table, added.folders[0])
         return read_back
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], delete: str | None = None) -> None:
@@ -149,6 +153,16 @@ class Draft(Release):
         self._store.location(_manifest_path(release.number)).create_json(manifest)
         return release
 
+    def _with_folder(self, name: str, table: StoredTable, folder: str) -> StoredTable:
+        """Add a folder. Like the digits of a counter, the folders stay few however long a stream appends."""
+        folders, count, merged = [*table.folders, folder], table.appends + 2, 1
+        while count % FOLDERS_PER_MERGE == 0:
+            count //= FOLDERS_PER_MERGE
+            merged += FOLDERS_PER_MERGE - 1
+        if merged > 1:
+            folders[-merged:] = self._save(name, self._scan(table.schema, folders[-merged:])).folders
+        return replace(table, folders=folders, appends=table.appends + 1)
+
     def _require_same_columns(self, name: str, rows: DataFrame) -> None:
         if name in self and self._tables[name].schema != _schema_of(rows):
             raise ValueError(f"{name} has the columns {self._tables[name].schema}, not {_schema_of(rows)}")

@@ -70,12 +70,16 @@ def test_only_a_draft_with_the_same_run_key_reuses_finished_tables(spark, store)
     assert store.draft("tuesday").write({"a": spark.range(9)})["a"].count() == 9
 
 
-def test_appends_add_up(spark, store):
-    for size in (2, 0, 3):
+def test_appends_add_up_while_their_folders_stay_few(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLDERS_PER_MERGE", 3)
+    folder_counts = []
+    for number in range(10):
         draft = store.draft()
-        assert draft.append("log", spark.range(size)).count() == size
-        draft.commit()
-    assert sizes(store) == {"log": 5}
+        assert_rows(draft.append("log", spark.range(number, number + 1, 1, 1)), [(number,)])
+        draft.append("log", spark.range(0))
+        folder_counts.append(len(draft.commit().folders("log")))
+    assert folder_counts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert_rows(store.current()["log"], zip(range(10)))
 
 
 def test_upserts_and_deletes_match_a_dictionary_across_rewrites(spark, store, monkeypatch):
