@@ -40,12 +40,9 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
     return str(folder)
 
 
-def ask_duckdb(folder: str | Path, statement: str) -> duckdb.DuckDBPyRelation:
-    """Run a statement over the shop tables in a folder."""
-    connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
-    return connection.sql(statement)
+def ask_duckdb(folder: str | Path, statement: str) -> list[tuple]:
+    """The rows of a statement over the shop tables in a folder."""
+    return _run_in_duckdb(folder, statement)[1]
 
 
 def rows(df: DataFrame) -> list[tuple]:
@@ -62,10 +59,9 @@ def assert_rows(df: DataFrame, expected: Iterable[Sequence]) -> None:
 
 def assert_matches_sql(df: DataFrame, folder: str | Path, statement: str) -> None:
     """The same column names, types and rows as the statement gives in DuckDB."""
-    expected = ask_duckdb(folder, statement)
-    types = [_SPARK_TYPES.get(str(data_type), str(data_type).lower().replace(" ", "")) for data_type in expected.types]
-    assert df.dtypes == list(zip(expected.columns, types))
-    assert_rows(df, expected.fetchall())
+    columns, expected = _run_in_duckdb(folder, statement)
+    assert df.dtypes == [(name, _SPARK_TYPES.get(sql_type, sql_type.lower())) for name, sql_type in columns]
+    assert_rows(df, expected)
 
 
 def physical_plan(df: DataFrame) -> str:
@@ -93,6 +89,15 @@ def stopped_at(owner: object, method: str, when=lambda *arguments, **options: Tr
         yield
 
 
+def _run_in_duckdb(folder: str | Path, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    with duckdb.connect() as connection:
+        for name in SCHEMAS:
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+        connection.execute(statement)
+        columns = [(name, str(sql_type).replace(" ", "")) for name, sql_type, *_ in connection.description]
+        return columns, connection.fetchall()
+
+
 def _sorted(tuples: Iterable[tuple]) -> list[tuple]:
     def rank(value):
         return value is not None, round(value, 6) if isinstance(value, float) else value

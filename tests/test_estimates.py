@@ -22,7 +22,7 @@ def by_key(table_rows, key_length):
 
 
 def exact(folder, statement, key_length):
-    return by_key(ask_duckdb(folder, statement).fetchall(), key_length)
+    return by_key(ask_duckdb(folder, statement), key_length)
 
 
 def test_column_cardinality(spark, folder):
@@ -45,7 +45,7 @@ def test_sessions_by_state(spark, folder):
 
 def test_time_to_purchase_percentiles(spark, folder):
     estimates = by_key(rows(visits.approx_time_to_purchase(spark, folder)), 2)
-    durations = dict(ask_duckdb(folder, visits_sql.SORTED_TIMES_TO_PURCHASE).fetchall())
+    durations = dict(ask_duckdb(folder, visits_sql.SORTED_TIMES_TO_PURCHASE))
     assert estimates.keys() == {(source, percent) for source in durations for percent in (50, 90, 99)}
     for (source, percent), (count, seconds) in estimates.items():
         first, last = bisect_left(durations[source], seconds) + 1, bisect_right(durations[source], seconds)
@@ -77,7 +77,7 @@ def test_the_sample_holds_all_rows_of_its_users_and_all_they_refer_to(spark, fol
             (SELECT count(*) FROM order_items l JOIN shop_orders o ON o.id = l.order_id WHERE o.user_id = u.id),
             (SELECT count(*) FROM web_events WHERE user_id = u.id)
         FROM shop_users u""",
-    ).fetchall()
+    )
     assert chosen and set(chosen) <= set(everyone)
     assert abs(len(chosen) - len(everyone) / 10) <= 1.5 * math.sqrt(len(everyone))
     assert rows(sampling.sample_consistent_database(spark, folder)) == chosen
@@ -92,5 +92,5 @@ def test_the_sample_holds_all_rows_of_its_users_and_all_they_refer_to(spark, fol
         "products": values("order_items", "product_id") | values("inventory_items", "product_id"),
     }
     for table, ids in wanted.items():
-        assert values(table, "id") == ids & set(ask_duckdb(folder, f"SELECT id FROM {table}").fetchall())
+        assert values(table, "id") == ids & set(ask_duckdb(folder, f"SELECT id FROM {table}"))
     assert sample["reports/sample_keys"].count() == 8

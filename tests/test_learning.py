@@ -37,12 +37,13 @@ def area_under_curve(frame, label):
 
 def test_cost_model(spark, shop):
     folder, is_large = shop
-    prices = ask_duckdb(folder, "SELECT id, retail_price FROM products WHERE retail_price IS NOT NULL").df()
+    prices = dict(ask_duckdb(folder, "SELECT id, retail_price::DOUBLE FROM products WHERE retail_price IS NOT NULL"))
     result = learning.learn_product_cost(spark, folder).toPandas().astype({"cost": float})
-    assert sorted(result.id) == sorted(prices.id)
+    assert sorted(result.id) == sorted(prices)
     assert result.predicted_cost.between(0, 1e9).all()
     if is_large:
-        train, test = (result[result.data_split == split].merge(prices) for split in ("train", "test"))
+        result["retail_price"] = result.id.map(prices)
+        train, test = (result[result.data_split == split] for split in ("train", "test"))
         baseline = test.retail_price * train.cost.sum() / train.retail_price.sum()
         assert (test.predicted_cost - test.cost).abs().mean() <= 0.5 * (baseline - test.cost).abs().mean()
 
@@ -50,7 +51,7 @@ def test_cost_model(spark, shop):
 def test_category_model(spark, shop):
     folder, is_large = shop
     result = learning.learn_product_category(spark, folder).toPandas()
-    assert sorted(result.id) == sorted(ask_duckdb(folder, "SELECT id FROM products").df().id)
+    assert sorted(zip(result.id)) == sorted(ask_duckdb(folder, "SELECT id FROM products"))
     assert set(result.predicted_category) <= set(result[result.data_split == "train"].category)
     if is_large:
         assert (result.predicted_category == result.category)[result.data_split == "test"].mean() >= 0.8
@@ -115,9 +116,9 @@ def test_customer_segments(spark, shop):
 def test_recommendations(spark, shop):
     folder, is_large = shop
     bought = {True: defaultdict(set), False: defaultdict(set)}
-    for user, product, is_early in ask_duckdb(folder, PURCHASES).fetchall():
+    for user, product, is_early in ask_duckdb(folder, PURCHASES):
         bought[is_early][user].add(product)
-    catalogue = {product for (product,) in ask_duckdb(folder, "SELECT id FROM products").fetchall()}
+    catalogue = {product for (product,) in ask_duckdb(folder, "SELECT id FROM products")}
     lists = defaultdict(list)
     for user, rank, product in rows(learning.recommend_products(spark, folder)):
         lists[user].append(product)
@@ -150,7 +151,7 @@ def test_a_user_who_owns_nearly_everything_gets_what_is_left(spark, tmp_path, ti
 def test_forecast(spark, shop):
     folder, is_large = shop
     monthly = f"SELECT state, strftime(created_at, '%Y-%m'), count(*) FROM {SALES} GROUP BY ALL"
-    units = {(state, month): count for state, month, count in ask_duckdb(folder, monthly).fetchall()}
+    units = {(state, month): count for state, month, count in ask_duckdb(folder, monthly)}
     states = {state for state, month in units if state is not None and month and month < "2024-07"}
     result = rows(learning.forecast_state_sales(spark, folder))
     months = [f"2024-{month:02}" for month in range(7, 13)]
