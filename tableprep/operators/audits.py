@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tableprep.functions.numbers import total
 from tableprep.functions.text import recode
 from tableprep.functions.times import elapsed_seconds
-from tableprep.operators.frames import measure_columns
+from tableprep.operators.frames import any_null, measure_columns
 from tableprep.operators.joins import attach
 
 
@@ -29,7 +29,7 @@ def inconsistency_rate(funnel: DataFrame, population: str, violation: str, name:
 
 def rows_with_nulls(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows in which at least one of the columns is null."""
-    return df.filter(" OR ".join(f"`{column}` IS NULL" for column in columns))
+    return df.filter(any_null(columns))
 
 
 def inspect_keys(df: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql.types import DecimalType, IntegralType
 from tableprep.functions.numbers import divide_half_up
 from tableprep.functions.text import SentinelMode, is_sentinel, words
 from tableprep.functions.times import parse_time
-from tableprep.operators.frames import require_columns
-from tableprep.operators.joins import JoinKeys, attach, never_broadcast
+from tableprep.operators.frames import any_null, require_columns
+from tableprep.operators.joins import JoinKeys, attach, attach_where, never_broadcast
 from tableprep.sources.scratch import materialize
 
 RatioBasis = Literal["all", "paired"]
@@ -59,7 +59,7 @@ def fill_from_parent(child: DataFrame, parent: DataFrame, on: JoinKeys, columns:
     offered = {target: f"_offered_{target}" for target in columns}
     offers = parent.select(*on, *(F.col(columns[target]).alias(name) for target, name in offered.items()))
     filled = {target: F.coalesce(target, name) for target, name in offered.items()}
-    return attach(child, offers, on).withColumns(filled).drop(*offered.values())
+    return attach_where(child, any_null(columns), offers, on).withColumns(filled).drop(*offered.values())
 
 
 def fill_from_overrides(
@@ -79,8 +79,8 @@ def fill_from_lookup(
     A placeholder without a match stays, for ``replace_sentinel`` to deal with.
     """
     offers = lookup.groupBy(*on).agg(F.min(value).alias("_offered"))
-    repaired = F.coalesce(F.when(is_sentinel(target, mode), F.col("_offered")), target)
-    return attach(df, offers, on).withColumn(target, repaired).drop("_offered")
+    offered = attach_where(df, is_sentinel(target, mode), offers, on)
+    return offered.withColumn(target, F.coalesce("_offered", target)).drop("_offered")
 
 
 def replace_sentinel(df: DataFrame, column: str, replacement: str, mode: SentinelMode = "contains") -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +47,11 @@ def spread_by(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def any_null(columns: Iterable[str]) -> Column:
+    """Whether at least one of the columns is null."""
+    return reduce(or_, map(F.isnull, columns))
+
+
 def require_columns(df: DataFrame, columns: Iterable[str]) -> None:
     """Raise for names the table lacks; ``drop`` and ``fillna`` would let a misspelt one pass."""
     unknown = [column for column in columns if column not in df.columns]

@@ -43,9 +43,28 @@ def attach(
     return rows.join(lookup, conditions, how).drop(*hidden.values())
 
 
+def attach_where(rows: DataFrame, needed: Column, lookup: DataFrame, on: JoinKeys) -> DataFrame:
+    """A left ``attach`` of a lookup with one row per key, for the rows that meet ``needed``. The others get nulls.
+
+    A lookup that Spark will broadcast costs one pass over ``rows``. A larger one would have the whole table
+    shuffled for the sake of a few rows, so then only those are joined, and a second scan passes the rest on.
+    """
+    needed = needed.eqNullSafe(True)
+    if _fits_broadcast(lookup):
+        added = {name: F.when(needed, F.col(name)) for name in lookup.columns if name not in on}
+        return attach(rows, lookup, on).withColumns(added)
+    return attach(rows.filter(needed), lookup, on).unionByName(rows.filter(~needed), allowMissingColumns=True)
+
+
 def never_broadcast(exploded: DataFrame) -> DataFrame:
     """Make the next join of exploded rows a shuffle join.
 
     Spark sizes them as if each input row gave one, so its threshold is no bound on what it would broadcast.
     """
     return exploded.hint("merge")
+
+
+def _fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether the planner's size estimate is within the session's broadcast threshold. This starts no job."""
+    estimate = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()

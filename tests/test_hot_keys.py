@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tableprep.operators import baskets
 from tableprep.operators.dependencies import dependency_strengths, least_disagreement
 from tableprep.operators.graphs import cluster_by_shared_keys, connected_components
-from tableprep.operators.joins import attach, never_broadcast
+from tableprep.operators.joins import attach, attach_where, never_broadcast
 from tableprep.operators.ordering import BLOCK, with_neighbours, with_position
 from tableprep.operators.quantiles import exact_percentiles
 from tableprep.operators.sessions import funnel_depth
@@ -44,6 +44,17 @@ def test_a_hot_key_is_split_even_between_two_groupings_on_it(spark):
         assert "skew=true" in physical_plan(result)
 
 
+@pytest.mark.parametrize("threshold, is_split", [("10m", False), ("1k", True), ("-1", True)])
+def test_only_the_rows_that_need_a_large_lookup_are_joined_to_it(spark, threshold, is_split):
+    lookup = spark.range(500).selectExpr("id AS key", "-id AS found")
+    needed = F.expr("if(id % 10 = 1, NULL, id % 10 = 0)")
+    table = skewed(spark, 3_000).selectExpr("id", "nullif(key, 6) AS key")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        result = attach_where(table, needed, lookup, ["key"])
+        assert ("Union" in physical_plan(result)) == is_split
+        assert rows(result) == rows(table.selectExpr("*", "if(id % 10 = 0 AND key < 500, -key, NULL)"))
+
+
 def test_exploded_rows_are_not_broadcast_on_the_size_of_their_input(spark):
     exploded, lookup = spark.range(1).selectExpr("explode(sequence(id, 100000000)) AS id"), spark.range(10**9)
     assert "Broadcast" in physical_plan(attach(exploded, lookup, ["id"], "inner"))

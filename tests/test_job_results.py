@@ -6,6 +6,7 @@ from importlib import import_module
 import pytest
 
 from tableprep.jobs import all_jobs
+from tableprep.session import session_settings
 from tests.support import assert_matches_sql, physical_plan
 
 # These read text files and not the shop's tables; test_sources covers them.
@@ -33,6 +34,14 @@ ORDERED_JOBS = [
     "match_purchases_to_orders",
     "revenue_by_last_touch",
 ]
+LOOKUP_JOBS = [
+    "clean_products",
+    "clean_inventory",
+    "clean_users",
+    "clean_events",
+    "cleaning_change_log",
+    "stream_clean_events",
+]
 
 
 @pytest.fixture(scope="module", params=["odd", "sf0.01", "empty"])
@@ -58,3 +67,9 @@ def test_job_runs_on_built_in_operators_and_matches_its_statement(shop, name):
 @pytest.mark.parametrize("name", ORDERED_JOBS)
 def test_cutting_hot_groups_into_blocks_changes_no_result(spark, odd_dir, tiny_blocks, name):
     assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, STATEMENTS[name])
+
+
+@pytest.mark.parametrize("name", LOOKUP_JOBS)
+def test_lookups_too_large_to_broadcast_change_no_result(spark, odd_dir, name):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, STATEMENTS[name])
