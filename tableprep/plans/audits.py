@@ -65,8 +65,8 @@ def sold_at_audit(tables: Tables) -> DataFrame:
 
 
 def redundancy_evidence(tables: Tables) -> DataFrame:
-    """How each of the 15 copied columns relates to the column it copies."""
-    return union_all(copy_evidence(tables, copies) for copies in ALL_COPIES)
+    """How each copied column relates to the column it copies. Inventory may have been retired already."""
+    return union_all(copy_evidence(tables, copies) for copies in ALL_COPIES if copies.key.child_table in tables)
 
 
 def item_count_mismatches(tables: Tables) -> DataFrame:

@@ -188,11 +188,12 @@ def normalize_database(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Normalize the six tables as they are into one release of twelve, and describe each.
 
     What the dropped columns disagreed on is recorded first. A stopped run resumes after its finished tables,
-    so quantities and ids stay as they were assigned.
+    so quantities and ids stay as they were assigned. The input may also be the output of ``clean_database``,
+    which has no inventory.
     """
     sources = load_tables(spark, data_dir)
-    tables = pick(sources, DIRTY_TABLES)
-    draft = TableStore(spark, output_dir).draft(f"normalize-{sources.fingerprint(DIRTY_TABLES)}")
+    tables = pick(sources, [name for name in DIRTY_TABLES if name != "inventory_items" or name in sources])
+    draft = TableStore(spark, output_dir).draft(f"normalize-{sources.fingerprint(tables)}")
     dimensions = pick(draft.write({**redundancy_reports(tables), **build_dimensions(tables)}), DIMENSION_SOURCES)
     model = {**draft.write(normalize(tables, dimensions)), **dimensions}
     checks = {

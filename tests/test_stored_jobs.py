@@ -118,6 +118,16 @@ def test_normalizing_the_database_resumes_with_the_ids_it_assigned(spark, odd_di
     assert published(spark, output)["reports/redundant_columns"].count() == 15
 
 
+def test_the_cleaned_database_can_be_normalized(spark, odd_dir, tmp_path, output):
+    cleaning.clean_database(spark, odd_dir, tmp_path / "cleaned")
+    assert normalization.normalize_database(spark, tmp_path / "cleaned", output).count() == 11
+    release = published(spark, output)
+    assert_matches_sql(release["order_items"], odd_dir, normalization_sql.NORMALIZE_ORDER_ITEMS)
+    assert release["brands"].filter("name = 'Unbranded'").count() == 1
+    evidence = audits.redundant_column_evidence(spark, odd_dir).filter("table_name = 'order_items'")
+    assert rows(release["reports/redundant_columns"]) == rows(evidence)
+
+
 def test_lost_units_stop_the_release(spark, odd_dir, output, monkeypatch):
     monkeypatch.setattr(normalization, "collapse_lines", lambda lines: lines.limit(5).withColumn("quantity", F.lit(1)))
     with pytest.raises(CheckFailed, match="quantities"):
