@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tableprep.functions.numbers import total
 from tableprep.operators.frames import require_columns, union_all
-from tableprep.operators.joins import attach
+from tableprep.operators.joins import attach, attach_where
 from tableprep.sources.tables import Tables, literal_rows
 
 
@@ -131,6 +131,22 @@ def dependency_impact(tables: Tables, keys: Sequence[ForeignKey], table: str, co
     )
 
 
+def merge_parents(
+    tables: Tables, keys: Sequence[ForeignKey], table: str, merges: DataFrame, column: str = "id"
+) -> dict[str, DataFrame]:
+    """Remove rows of ``table`` and point their children at others. Returns the tables that change.
+
+    ``merges`` has one row per removed ``column`` value, with the ``survivor_id`` of a row that stays.
+    """
+    changed = {table: attach(tables[table], merges.select(column), [column], "anti")}
+    successors = merges.select(column, F.col("survivor_id").alias("_survivor"))
+    for child, link, *parent in keys:
+        if parent == [table, column]:
+            moved = attach_where(changed.get(child, tables[child]), F.isnotnull(link), successors, {column: link})
+            changed[child] = moved.withColumn(link, F.coalesce("_survivor", link)).drop("_survivor")
+    return changed
+
+
 def retire(
     tables: Tables, keys: Sequence[ForeignKey], table: str, column: str | None = None, cascade: bool = False
 ) -> tuple[dict[str, DataFrame], list[ForeignKey]]:

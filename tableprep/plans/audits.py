@@ -45,7 +45,7 @@ STAGE_STATUSES = {
 }
 
 
-def _ordered_stock(tables: Tables) -> DataFrame:
+def ordered_stock(tables: Tables) -> DataFrame:
     """One row per order line whose stock unit and order exist, with the unit's and the order's times."""
     stock = with_times(tables["inventory_items"]).select("id", "sold_at", "product_distribution_center_id")
     orders = with_times(tables["shop_orders"]).select("id", "created_at", "shipped_at")
@@ -60,7 +60,7 @@ def sold_at_audit(tables: Tables) -> DataFrame:
         "unsold_ordered": F.col("created_at").isNotNull(),
         "unsold_shipped": F.col("shipped_at").isNotNull(),
     }
-    funnel = condition_funnel(_ordered_stock(tables), steps)
+    funnel = condition_funnel(ordered_stock(tables), steps)
     return inconsistency_rate(funnel, "unsold_ordered", "unsold_shipped", "pct_of_wrong_data")
 
 
@@ -95,7 +95,7 @@ def sold_at_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("after_order")
     )
     counted = (
-        _ordered_stock(load_tables(spark, data_dir))
+        ordered_stock(load_tables(spark, data_dir))
         .groupBy(F.col("product_distribution_center_id").alias("distribution_center_id"), alignment.alias("alignment"))
         .agg(F.count("*").alias("line_count"))
     )

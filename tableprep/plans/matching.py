@@ -1,18 +1,22 @@
-"""Finding the users, brands and products that were entered more than once."""
+"""Finding the users, brands and products that were entered more than once, and merging such users."""
 
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableprep.functions.numbers import total
 from tableprep.functions.text import comparable
 from tableprep.jobs import job
+from tableprep.operators.constraints import require_empty
 from tableprep.operators.frames import spread_by
 from tableprep.operators.graphs import cluster_by_shared_keys
+from tableprep.operators.integrity import key_usage, merge_parents
 from tableprep.operators.joins import attach
 from tableprep.operators.similarity import near_duplicates, one_edit_keys
-from tableprep.plans.shop import load_tables
+from tableprep.plans.shop import EVENT_USER, LINE_USER, ORDER_USER, load_tables
 from tableprep.sources.scratch import materialize
+from tableprep.sources.store import TableStore
 
 # Two accounts are one person's if they agree in all columns of one of these.
 IDENTIFYING_COLUMNS = (("email",), ("first_name", "last_name", "street_address", "postal_code"))
@@ -22,6 +26,9 @@ MIN_MISTYPED_LENGTH = 6
 
 RELISTING_SIMILARITY = Fraction(4, 5)
 
+# The keys that point at users, by the name under which their moved rows are counted.
+_USER_KEYS = {"moved_orders": ORDER_USER, "moved_lines": LINE_USER, "moved_events": EVENT_USER}
+
 
 @job
 def duplicate_user_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +43,34 @@ def duplicate_user_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach(clustered, clusters, ["cluster"]).selectExpr("id AS user_id", "cluster_id", "cluster_size")
 
 
+@job
+def merge_duplicate_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep the lowest account of each person, and move the orders, lines and events of the others to it.
+
+    The tables change together, and only if no row loses its user. The removed accounts stay on record in
+    ``reports/merged_users``. Returns each of them with its ``survivor_id`` and the rows it handed over.
+    """
+    tables = load_tables(spark, data_dir)
+    # Normalized lines no longer name their user.
+    keys = [key for key in _USER_KEYS.values() if key.child_column in tables[key.child_table].columns]
+    further_accounts = duplicate_user_clusters(spark, data_dir).filter("user_id != cluster_id")
+    merges = materialize(further_accounts.selectExpr("user_id AS id", "cluster_id AS survivor_id"))
+    usage = materialize(key_usage(tables, keys))
+
+    draft = TableStore(spark, output_dir).draft()
+    written = draft.write(merge_parents(tables, keys, "shop_users", merges))
+    draft.upsert("reports/merged_users", tables["shop_users"].join(merges, "id"), ["id"])
+    new_orphans = key_usage(written, keys).filter("NOT has_parent").subtract(usage.filter("NOT has_parent"))
+    require_empty(new_orphans, "merging left rows without their user")
+    draft.commit()
+
+    moved = [
+        total(F.when(F.col("child_table") == key.child_table, F.col("child_rows"))).alias(name)
+        for name, key in _USER_KEYS.items()
+    ]
+    return attach(merges, usage, {"value": "id"}).groupBy(F.col("id").alias("user_id"), "survivor_id").agg(*moved)
+
+
 @job
 def brand_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge mistyped brands before the dimension is built, and choose each group's most common spelling."""

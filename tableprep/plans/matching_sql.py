@@ -27,6 +27,14 @@ links AS (
 SELECT node AS user_id, cluster AS cluster_id, count(*) OVER (PARTITION BY cluster) AS cluster_size FROM clusters
 """
 
+MERGE_DUPLICATE_USERS = f"""
+SELECT user_id, cluster_id AS survivor_id,
+    (SELECT count(*) FROM shop_orders o WHERE o.user_id = c.user_id) AS moved_orders,
+    (SELECT count(*) FROM order_items l WHERE l.user_id = c.user_id) AS moved_lines,
+    (SELECT count(*) FROM web_events e WHERE e.user_id = c.user_id) AS moved_events
+FROM ({DUPLICATE_USER_CLUSTERS}) c WHERE user_id <> cluster_id
+"""
+
 # DuckDB's levenshtein counts bytes, of which one character has up to four, so it only narrows the pairs down.
 BRAND_SPELLING_CLUSTERS = f"""
 WITH RECURSIVE brands AS (

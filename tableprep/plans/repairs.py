@@ -7,9 +7,10 @@ from tableprep.functions.text import is_sentinel, recode
 from tableprep.jobs import job
 from tableprep.operators.audits import ambiguous_keys, rows_with_nulls
 from tableprep.operators.cleaning import fill_from_overrides, find_sentinels, infer_from_text, ratio_estimate
-from tableprep.operators.duplicates import most_common
+from tableprep.operators.duplicates import deduplicate, most_common
 from tableprep.operators.frames import stack, union_all
 from tableprep.operators.joins import attach
+from tableprep.plans.audits import ordered_stock
 from tableprep.plans.cleaning import (
     COUNTRY_CODES,
     PRICE_COLUMNS,
@@ -24,6 +25,12 @@ from tableprep.plans.shop import DIRTY_TABLES, load_tables, postal_directory
 from tableprep.sources.store import TableStore
 from tableprep.sources.tables import pick
 
+CHANGE_LOG_TABLE = "reports/cleaning_changes"
+
+# The columns whose repairs the change log records, and the rules that it names for them.
+LOGGED_COLUMNS = {"products": ("name", "brand"), "shop_users": ("city",), "web_events": ("city",)}
+REPAIR_RULES = ("default", "lookup", "override")
+
 
 @job
 def inventory_without_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +59,19 @@ def impute_cost_paired(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(estimates)
 
 
+@job
+def backfill_sold_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a sold time for stock that was shipped but never marked sold, as an alternative to retiring it.
+
+    It is the creation time of the unit's earliest shipped order. ``shipped_lines`` above 1 marks a doubtful case.
+    """
+    shipped = ordered_stock(load_tables(spark, data_dir)).filter(F.col("sold_at").isNull())
+    lines = shipped.dropna(subset=["created_at", "shipped_at"]).selectExpr(
+        "inventory_item_id", "order_id", "created_at AS sold_at"
+    )
+    return deduplicate(lines, ["inventory_item_id"], ["sold_at", "order_id"], count_as="shipped_lines")
+
+
 @job
 def infer_brand_from_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each missing brand in the product's name, among the brands that other products carry."""
@@ -152,8 +172,7 @@ def cleaning_change_log(spark: SparkSession, data_dir: str, output_dir: str | No
         found = look_up(needing, postal_directory(tables))
         found = found.withColumn("city", F.when(~is_sentinel("city"), F.col("city")))
         entries.append(_log_entries(found, name, "city", "lookup", UNKNOWN_CITY).distinct())
-    log = "reports/cleaning_changes"
-    return TableStore(spark, output_dir).publish({log: union_all(entries)})[log]
+    return TableStore(spark, output_dir).publish({CHANGE_LOG_TABLE: union_all(entries)})[CHANGE_LOG_TABLE]
 
 
 def _log_entries(rows: DataFrame, table: str, column: str, rule: str | None, default: str) -> DataFrame:

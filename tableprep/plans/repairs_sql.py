@@ -7,6 +7,7 @@ from tableprep.plans.sql_snippets import (
     USER_PLACE,
     placeholder,
     time,
+    timed,
     union_all,
     words,
 )
@@ -26,6 +27,16 @@ IMPUTE_COST_PAIRED = union_all(
     for table, price in (("products", "retail_price"), ("inventory_items", "product_retail_price"))
 )
 
+BACKFILL_SOLD_TIMES = f"""
+SELECT i.id AS inventory_item_id, first(o.id ORDER BY o.created_at, o.id) AS order_id, min(o.created_at) AS sold_at,
+    count(*) AS shipped_lines
+FROM order_items l
+JOIN {timed("inventory_items")} i ON i.id = l.inventory_item_id
+JOIN {timed("shop_orders")} o ON o.id = l.order_id
+WHERE i.sold_at IS NULL AND o.created_at IS NOT NULL AND o.shipped_at IS NOT NULL
+GROUP BY i.id
+"""
+
 INFER_BRAND_FROM_NAME = f"""
 WITH known AS (
     SELECT brand, count(*) AS uses, array_to_string({words("brand")}, ' ') AS phrase FROM products GROUP BY brand

@@ -11,7 +11,9 @@ from tests.support import assert_matches_sql, physical_plan
 
 # These read text files and not the shop's tables; test_sources covers them.
 FILE_IMPORTS = ("import_source_tables", "import_postal_directory", "import_brand_overrides")
-JOBS = {name: run for name, run in all_jobs().items() if name not in FILE_IMPORTS}
+# These read the releases of a store; test_revisions covers them.
+STORE_JOBS = ("compare_releases", "undo_cleaning")
+JOBS = {name: run for name, run in all_jobs().items() if name not in FILE_IMPORTS + STORE_JOBS}
 
 # SQL can't state these results; test_estimates, test_learning and test_stored_jobs check them.
 WITHOUT_STATEMENT = {
@@ -46,10 +48,12 @@ LOOKUP_JOBS = [
 
 @pytest.fixture(scope="module", params=["odd", "sf0.01", "empty"])
 def shop(request, spark, data_root):
-    """A folder of tables, and every job's result on it. On so few rows jobs mostly wait, so several run at once."""
+    """A folder of tables, and the selected jobs' results on it. On few rows jobs mostly wait, so four run at once."""
     folder = str(data_root / "sf0.01") if request.param == "sf0.01" else request.getfixturevalue(f"{request.param}_dir")
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [case["name"] for case in cases if case.get("shop") == request.param]
     with ThreadPoolExecutor(4) as pool:
-        yield folder, {name: pool.submit(run, spark, folder) for name, run in JOBS.items()}
+        yield folder, {name: pool.submit(JOBS[name], spark, folder) for name in selected}
 
 
 @pytest.mark.parametrize("name", JOBS)
