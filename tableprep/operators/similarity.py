@@ -10,6 +10,9 @@ from tableprep.functions.text import words
 from tableprep.operators.joins import attach, never_broadcast
 from tableprep.sources.scratch import materialize
 
+# The gaps between the characters of a text are digested in blocks of this many.
+_BLOCK_GAPS = 512
+
 # Short word sets are keyed by all their subsets that lack up to this many words.
 _MAX_DROPPED = 2
 
@@ -21,19 +24,41 @@ _MISS_CHANCE = 1e-6
 def one_edit_keys(text: Column, min_length: int) -> Column:
     """Keys that two different texts share exactly if one inserted, deleted or replaced character parts them.
 
-    A key is the digest of the text with a wildcard in place of a character or between two. Texts shorter
-    than ``min_length`` get none.
+    A key is the digest of what stands before and after a wildcard, in place of a character or between two.
+    Texts shorter than ``min_length`` get none.
     """
     length = F.length(text)
 
-    def patterns(replaced: int) -> Column:
-        def pattern(gap: Column) -> Column:
-            rest = F.concat(F.left(text, gap), F.substr(text, gap + 1 + replaced))
-            return F.unhex(F.md5(F.concat_ws(":", gap.cast("string"), rest)))
+    def key(before: Column, after: Column) -> Column:
+        return F.unhex(F.md5(F.concat(before, after)))
+
+    def keys(gaps: Column) -> Column:
+        between = F.zip_with(gaps["before"], gaps["after"], key)
+        in_place = F.zip_with(F.slice(gaps["before"], 1, length), F.slice(gaps["after"], 2, length), key)
+        return F.concat(between, in_place)
+
+    before, after = _running_digests(text), F.reverse(_running_digests(F.reverse(text)))
+    # As the one element of an array, the digests are computed once for both kinds of key.
+    gaps = F.array(F.struct(before.alias("before"), after.alias("after")))
+    return F.when(length >= max(min_length, 1), F.flatten(F.transform(gaps, keys)))
+
+
+def _running_digests(text: Column) -> Column:
+    """For each gap of the text, both ends included, a digest of all that stands before it.
+
+    The gaps of one block share the digest of the text before that block, so a long text isn't read once per gap.
+    """
+
+    def block(start: Column) -> Column:
+        own = F.substr(text, start + 1, F.lit(_BLOCK_GAPS - 1))
+        return F.struct(F.md5(F.left(text, start)).alias("earlier"), own.alias("own"))
 
-        return F.transform(F.sequence(F.lit(0), length - replaced), pattern)
+    def digests(block: Column) -> Column:
+        gaps = F.sequence(F.lit(0), F.length(block["own"]))
+        return F.transform(gaps, lambda gap: F.md5(F.concat(block["earlier"], F.left(block["own"], gap))))
 
-    return F.when(length >= max(min_length, 1), F.concat(patterns(0), patterns(1)))
+    starts = F.sequence(F.lit(0), F.length(text), F.lit(_BLOCK_GAPS))
+    return F.flatten(F.transform(F.transform(starts, block), digests))
 
 
 def near_duplicates(df: DataFrame, text: str, threshold: Fraction, key: str = "id") -> DataFrame:

@@ -32,3 +32,13 @@ def test_options_reach_batch_and_streaming_jobs(spark, run, odd_dir, tmp_path):
         run("clean_orders", odd_dir, "--strict")
     run("stream_order_quantities", odd_dir, "--output-dir", tmp_path, "--files-per-batch", 5)
     assert list(TableStore(spark, tmp_path).current()) == ["order_items"]
+
+
+def test_repairs_are_undone_and_the_releases_compared(spark, run, odd_dir, tmp_path):
+    store = tmp_path / "store"
+    run("clean_products", odd_dir, "--output-dir", store)
+    run("cleaning_change_log", odd_dir, "--output-dir", store)
+    run("undo_cleaning", store, "--rules", "override")
+    run("compare_releases", store, "--result-dir", tmp_path / "changes")
+    changes = spark.read.parquet(str(tmp_path / "changes")).filter("change != 'unchanged'")
+    assert changes.select("table_name", "changed_columns").collect() == [("products", "brand")]

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tableprep.operators import baskets
+from tableprep.operators import baskets, similarity
 from tableprep.operators.dependencies import dependency_strengths, least_disagreement
 from tableprep.operators.graphs import cluster_by_shared_keys, connected_components
 from tableprep.operators.joins import attach, attach_where, never_broadcast
@@ -128,7 +128,9 @@ def test_a_key_on_a_third_of_the_rows_makes_one_cluster(spark):
     assert_rows(sizes.groupBy("size").count(), [(10_000, 1), (1, 20_000)])
 
 
-def test_texts_share_a_key_exactly_if_one_edit_parts_them(spark):
+@pytest.mark.parametrize("block_gaps", [2, 3, 512])
+def test_texts_share_a_key_exactly_if_one_edit_parts_them(spark, monkeypatch, block_gaps):
+    monkeypatch.setattr(similarity, "_BLOCK_GAPS", block_gaps)
     texts = ["".join(letters) for length in range(1, 6) for letters in product("1🧵", repeat=length)]
 
     def one_edit(short: str, long: str) -> bool:
@@ -142,6 +144,14 @@ def test_texts_share_a_key_exactly_if_one_edit_parts_them(spark):
         assert bool(keys[short] & keys[long]) == (len(short) >= 2 and one_edit(short, long))
 
 
+def test_one_edit_is_found_anywhere_in_a_very_long_text(spark):
+    text = "".join(random.Random(3).choices("abcé", k=50_000))
+    texts = [text, text[:30_000] + text[30_001:], text[:-1] + "z", "y" + text[1:-1] + "y"]
+    table = literal_rows(spark, enumerate(texts), "id int, text string").repartition(len(texts))
+    clustered = cluster_by_shared_keys(table.select("id", one_edit_keys(F.col("text"), 6).alias("keys")), "id", "keys")
+    assert_rows(clustered.groupBy("cluster").agg(F.min("id"), F.count("*")).drop("cluster"), [(0, 3), (3, 1)])
+
+
 def test_recurring_pairs_equal_counting_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(baskets, "_TILE_ITEMS", 4)
     chance = random.Random(4)
@@ -179,7 +189,7 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, threshold):
 
     found = rows(near_duplicates(literal_rows(spark, enumerate(names), "id long, name string"), "name", threshold))
     assert [later for later, _, _ in found] == sorted(partners)
-    assert all(partners[later][earlier] == similarity for later, earlier, similarity in found)
+    assert all(partners[later][earlier] == score for later, earlier, score in found)
 
 
 def test_the_cheap_bound_on_disagreement_never_exceeds_the_exact_count(spark, odd_dir):
