@@ -31,36 +31,44 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tableprep/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder in the shared one that is removed when the application ends."""
+    folder = _OwnFolder(spark, label)
+    folder.remove_on_exit()
+    return folder.path
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a scratch table, for a result that is read again or iterated on.
 
     Unlike a checkpoint, a table tells the planner its true size. A checkpoint inherits the estimate of its
     plan, which multiplies with every join of a loop. The table is removed when the application ends.
     """
-    table = _ScratchTable(df)
-    table.remove_on_exit()
-    return table.rows
+    return _stored(df, scratch_folder(df.sparkSession, "scratch"))
 
 
 @contextmanager
 def materialized(df: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but removed at the end of a ``with`` block, for work that recurs with every batch."""
-    table = _ScratchTable(df)
+    folder = _OwnFolder(df.sparkSession, "scratch")
     try:
-        yield table.rows
+        yield _stored(df, folder.path)
     finally:
-        table.remove()
+        folder.remove()
+
+
+def _stored(df: DataFrame, folder: str) -> DataFrame:
+    df.write.mode("errorifexists").parquet(f"{folder}/rows")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{escape_glob(folder)}/rows")
 
 
-class _ScratchTable(Location):
-    """Rows in a folder that this object names and makes itself: the only kind that the library ever removes."""
+class _OwnFolder(Location):
+    """A folder that this object names and makes itself: the only kind that the library ever removes."""
 
-    def __init__(self, df: DataFrame):
-        spark = df.sparkSession
-        folder = new_folder(spark, "scratch")
-        df.write.mode("errorifexists").parquet(folder)
-        super().__init__(spark, folder)
-        self.rows = spark.read.schema(df.schema).parquet(escape_glob(folder))
+    def __init__(self, spark: SparkSession, label: str):
+        self.path = new_folder(spark, label)
+        super().__init__(spark, self.path)
+        self._files.mkdirs(self._path)
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
