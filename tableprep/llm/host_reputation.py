@@ -85,8 +85,7 @@ def _posteriors(nodes: DataFrame, keys: list[str]) -> DataFrame:
         return nodes.withColumns({"alpha": bad + 1, "strength": pages + 2})
     nodes, parent_keys = materialize(nodes), keys[:-1]
     correlation = _correlation(nodes, parent_keys)
-    # The pages of one child resemble each other, so each tells its parent only this much.
-    discount = 1 / (1 + F.greatest(pages - 1, F.lit(0.0)) * correlation)
+    discount = _discount(correlation)
     parents = _posteriors(_summed(nodes, parent_keys, discount), parent_keys).drop("pages", "bad")
     if parent_keys:
         family = attach(nodes, parents, parent_keys)
@@ -99,18 +98,28 @@ def _posteriors(nodes: DataFrame, keys: list[str]) -> DataFrame:
     return family.withColumns({"alpha": prior_strength * prior_mean + bad, "strength": prior_strength + pages})
 
 
+def _discount(correlation: float) -> Column:
+    """The pages of one child resemble each other, so each tells only this much about its parent."""
+    return 1 / (1 + F.greatest(F.col("pages") - 1, F.lit(0.0)) * correlation)
+
+
 def _summed(nodes: DataFrame, keys: list[str], weight: Column) -> DataFrame:
     totals = (F.coalesce(F.sum(weight * F.col(name)), F.lit(0.0)).alias(name) for name in ("pages", "bad"))
     return nodes.groupBy(*keys).agg(*totals)
 
 
 def _correlation(nodes: DataFrame, parent_keys: list[str]) -> float:
-    """Kleinman's moment estimate, pooled over parents: how much more siblings differ than chance would have them."""
-    pages, bad = F.col("pages"), F.col("bad")
-    total, share, others = F.sum(pages), F.try_divide(F.sum(bad), F.sum(pages)), F.count("*") - 1
-    spread = F.sum(bad * bad / pages) - total * share * share
-    excess = spread - share * (1 - share) * others
-    most = share * (1 - share) * (total - F.sum(pages * pages) / total - others)
+    """Kleinman's moment estimate, pooled over parents: how much more siblings differ than chance would have them.
+
+    Children are weighted by their discounted pages, or the largest would set the estimate alone.
+    """
+    pages = F.col("pages")
+    weight, own = pages * _discount(_DEFAULT_CORRELATION), F.col("bad") / pages
+    total = F.sum(weight)
+    share = F.sum(weight * own) / total
+    by_chance = F.sum(weight / pages) - F.sum(weight * weight / pages) / total
+    excess = F.sum(weight * own * own) - total * share * share - share * (1 - share) * by_chance
+    most = share * (1 - share) * (total - F.sum(weight * weight) / total - by_chance)
     families = nodes.filter(pages > 0).groupBy(*parent_keys).agg(excess.alias("excess"), most.alias("most"))
     estimate = families.filter("most > 1e-9").agg(F.sum("excess") / F.sum("most")).first()[0]
     lowest, highest = _CORRELATION_LIMITS
