@@ -30,6 +30,9 @@ _FIXED_FEATURES = 16
 # A word's shape keeps its marks and has one sign for each run of small letters, capitals or digits.
 _SHAPE_SIGNS = {r"[\p{Ll}\p{Lo}\pM]+": "a", r"\p{Lu}{2,}": "AA", r"\p{Lu}": "A", r"\pN+": "0"}
 
+# A word or two say little. The corpus's share of good texts weighs as much as this many words.
+_PRIOR_WORDS = 2
+
 _TEXTS_PER_LEARNER = 2500
 _STEPS = 120
 _STEP_SIZE = 2.0
@@ -45,12 +48,13 @@ class QualityModel(NamedTuple):
 
     def score(self, text: Column) -> Column:
         """The chance that a text is good. It is 0 for a text without words."""
-        weights = self.weights
+        weights, prior = self.weights, self.labels.prior_log_odds
 
         def chances(texts: pa.Array) -> pa.Array:
             words = split_words(texts)
             rows, features, values = _features(words)
             margins = np.bincount(rows, weights.value[features] * values, len(texts))
+            margins = (margins * words.counts + prior * _PRIOR_WORDS) / (words.counts + _PRIOR_WORDS)
             return pa.array(np.where(words.counts > 0, _sigmoid(margins), 0.0))
 
         return map_texts(text, chances, "double")
@@ -63,7 +67,7 @@ def train_quality_model(
 
     Equal texts count once, so a much-copied one can't decide what is normal, and texts without words don't count.
     The sample is dealt to learners that run as tasks, and their weights are averaged. With nothing to learn from,
-    every text that has words scores 0.5.
+    every text that has words is kept.
     """
     texts = texts_of(docs)
     measured = texts.select("text_hash", measure_text(F.col("text")).alias("of")).select("text_hash", "of.*")

@@ -31,9 +31,14 @@ class LabelModel(NamedTuple):
     good_share: float
     accuracies: dict[str, tuple[float, float]]
 
+    @property
+    def prior_log_odds(self) -> float:
+        """The log-odds that a row is good before anything is known of it."""
+        return math.log(self.good_share / (1 - self.good_share))
+
     def posterior(self, votes: Column) -> Column:
         """The chance that a row is good, given a struct of its votes. With no vote cast it is ``good_share``."""
-        log_odds = F.lit(math.log(self.good_share / (1 - self.good_share)))
+        log_odds = F.lit(self.prior_log_odds)
         for name, (on_good, on_bad) in self.accuracies.items():
             evidence = F.when(votes[name], math.log(on_good / (1 - on_bad)))
             log_odds += evidence.when(~votes[name], math.log((1 - on_good) / on_bad)).otherwise(0.0)
