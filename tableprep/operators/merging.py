@@ -1,6 +1,8 @@
 """Merging batches of changed rows into a much larger table."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,10 @@ from tableprep.operators.joins import attach
 
 CHANGE_COLUMNS = "_change_no int, _deleted boolean"
 
+# Keys that differ only in this many low bits share a range. A batch that needs more ranges than this gets one.
+_RANGE_BITS = 16
+_MAX_RANGES = 64
+
 
 def newer_rows(changes: DataFrame, known: DataFrame | None, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The highest version of each key in ``changes``, unless ``known`` holds it or a higher one already.
@@ -25,16 +31,24 @@ def newer_rows(changes: DataFrame, known: DataFrame | None, keys: Sequence[str],
     return deduplicate(contest, keys, [*version, "_known"], keep="last").filter(~F.col("_known")).drop("_known")
 
 
-def flag_unseen(batch: DataFrame, seen: DataFrame | None, key: str, name: str) -> DataFrame:
-    """Add to a stored batch with one row per ``key`` whether ``seen`` lacks that key.
+def within_key_ranges(stored: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """Narrow a large stored table to a few ranges of an integer ``key`` that cover the one column of ``wanted``.
 
-    Only the batch's range of keys is read from ``seen``. Where keys rise with time, Parquet's statistics then
-    skip all but its recent files.
+    Where the table is stored in the order of that key, Parquet's statistics then skip nearly all of it. A stray key
+    gets a range of its own, so it doesn't stretch that of the others.
     """
+    keys, ends = wanted.toDF("key").dropna(), (F.min("key"), F.max("key"))
+    ranges = keys.groupBy(F.shiftright("key", _RANGE_BITS)).agg(*ends).take(_MAX_RANGES + 1)
+    if len(ranges) > _MAX_RANGES:
+        ranges = keys.agg(*ends).collect()
+    return stored.filter(reduce(or_, (F.col(key).between(low, high) for *_, low, high in ranges), F.lit(False)))
+
+
+def flag_unseen(batch: DataFrame, seen: DataFrame | None, key: str, name: str) -> DataFrame:
+    """Add to a stored batch with one row per ``key`` whether ``seen`` lacks that key, reading little of ``seen``."""
     if seen is None:
         return batch.withColumn(name, F.lit(True))
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    repeats = seen.select(key).filter(F.col(key).between(lowest, highest)).join(batch.select(key), key, "semi")
+    repeats = within_key_ranges(seen.select(key), key, batch.select(key)).join(batch.select(key), key, "semi")
     flagged = batch.join(repeats.withColumn(name, F.lit(False)), key, "left")
     return flagged.select(*batch.columns, F.col(name).isNull().alias(name))
 
@@ -51,8 +65,13 @@ def surviving_rows(changes: DataFrame) -> DataFrame:
     return changes.filter(~F.col("_deleted")).drop("_change_no", "_deleted")
 
 
+def last_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Several change sets as one that has the same effect."""
+    return deduplicate(changes, keys, ["_change_no"], keep="last")
+
+
 def apply_changes(base: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The table after its change sets: for each key, the last one replaces, inserts or deletes the row."""
-    latest = deduplicate(changes, keys, ["_change_no"], keep="last")
+    latest = last_changes(changes, keys)
     untouched = attach(base, latest.select(*keys), keys, "anti", match_nulls=True)
     return untouched.unionByName(surviving_rows(latest))

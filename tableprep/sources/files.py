@@ -31,12 +31,6 @@ class Location:
         matches = self._files.globStatus(self._path)
         return Location(self._spark, matches[len(matches) - 1].getPath().toString()) if matches else None
 
-    def fingerprint(self) -> str:
-        """Text that changes when the file, or the set of files in the folder, does."""
-        content = self._files.getContentSummary(self._path)
-        modified = self._files.getFileStatus(self._path).getModificationTime()
-        return f"{self._text} {modified} {content.getFileCount()} {content.getLength()}"
-
     def read_json(self) -> Any:
         """The content of a JSON file."""
         stream = self._files.open(self._path)

@@ -6,7 +6,7 @@ all tables of the previous release until they get all tables of the new one::
 
     <root>/<table>/<random name>/    Parquet files
     <root>/_releases/0000000007.json
-    <root>/_finished/<run>/...       what an interrupted run has already written
+    <root>/_finished/<run>/...       what a run has already written towards one release
 
 A store has one writer at a time. A second one is refused when it commits, where renaming is atomic.
 """
@@ -15,20 +15,18 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableprep.operators.merging import CHANGE_COLUMNS, apply_changes, as_changes, surviving_rows
+from tableprep.operators.merging import CHANGE_COLUMNS, apply_changes, as_changes, last_changes, surviving_rows
 from tableprep.session import run_together
 from tableprep.sources.files import Location, escape_glob
 from tableprep.sources.scratch import new_folder
 from tableprep.sources.tables import Tables, short_digest
 
-# An upsert writes only the changed rows. After this many, the table is rewritten to keep reads fast.
-MAX_CHANGE_FOLDERS = 16
-
-# This many appended folders are merged into one, this many of those into one again, and so on.
+# This many appended or upserted folders are merged into one, this many of those into one again, and so on.
 FOLDERS_PER_MERGE = 16
 
 
@@ -41,6 +39,7 @@ class StoredTable:
     keys: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
     appends: int = 0
+    upserts: int = 0
 
 
 class Release(Tables):
@@ -70,6 +69,10 @@ class Release(Tables):
         table = self._stored(name)
         return [self._store.path(folder) for folder in table.folders + table.changes]
 
+    def key_columns(self, name: str) -> list[str]:
+        """The columns by which a table is upserted; none if it never was."""
+        return self._stored(name).keys
+
     def fingerprint(self, names: Iterable[str]) -> str:
         """A short digest that changes whenever one of the named tables does."""
         return short_digest(folder for name in names for folder in self.folders(name))
@@ -119,26 +122,38 @@ class Draft(Release):
         if table is None:
             self._tables[name] = added
         elif not read_back.isEmpty():
-            self._tables[name] = self._with_folder(name, table, added.folders[0])
+            merge = partial(self._scan, table.schema)
+            folders = self._merged_in_tiers(name, table.folders + added.folders, table.appends + 2, merge)
+            self._tables[name] = replace(table, folders=folders, appends=table.appends + 1)
         return read_back
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], delete: str | None = None) -> None:
         """Replace or insert one row per key, or remove the key where the extra column ``delete`` is true.
 
-        Only ``rows`` are written, so the cost follows the size of the batch and not that of the table.
+        Only ``rows`` are written, and now and then merged with earlier changes. The table itself is never rewritten,
+        so the cost follows the size of the batch. Readers apply the changes, until ``compact`` is called.
         """
         table = self._tables.get(name)
-        changes = as_changes(rows, len(table.changes) if table else 0, delete)
+        changes = as_changes(rows, table.upserts if table else 0, delete)
         if table is None:
-            self._tables[name] = self._save(name, surviving_rows(changes))
+            self._tables[name] = replace(self._save(name, surviving_rows(changes)), keys=list(keys))
             return
         if table.changes and table.keys != list(keys):
             raise ValueError(f"{name} is maintained by the keys {table.keys}, not {list(keys)}")
         self._require_same_columns(name, surviving_rows(changes))
         added = self._save(name, changes)
-        table = replace(table, keys=list(keys), changes=table.changes + added.folders)
-        crowded = len(table.changes) >= MAX_CHANGE_FOLDERS
-        self._tables[name] = self._save(name, self._open(table)) if crowded else table
+        if self._open(added).isEmpty():
+            return
+
+        def merge(folders: Sequence[str]) -> DataFrame:
+            return last_changes(self._scan(added.schema, folders), keys)
+
+        folders = self._merged_in_tiers(name, table.changes + added.folders, table.upserts + 1, merge)
+        self._tables[name] = replace(table, keys=list(keys), changes=folders, upserts=table.upserts + 1)
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table with its changes applied, which makes reading it a plain scan again."""
+        self._tables[name] = replace(self._save(name, self[name]), keys=self.key_columns(name))
 
     def drop(self, *names: str) -> None:
         """Leave tables out of the release. Their files stay, for readers of earlier releases."""
@@ -153,15 +168,15 @@ class Draft(Release):
         self._store.location(_manifest_path(release.number)).create_json(manifest)
         return release
 
-    def _with_folder(self, name: str, table: StoredTable, folder: str) -> StoredTable:
-        """Add a folder. Like the digits of a counter, the folders stay few however long a stream appends."""
-        folders, count, merged = [*table.folders, folder], table.appends + 2, 1
-        while count % FOLDERS_PER_MERGE == 0:
-            count //= FOLDERS_PER_MERGE
+    def _merged_in_tiers(
+        self, name: str, folders: list[str], added_so_far: int, merge: Callable[[Sequence[str]], DataFrame]
+    ) -> list[str]:
+        """Like the digits of a counter, the folders stay few however long a stream adds to them."""
+        merged = 1
+        while added_so_far % FOLDERS_PER_MERGE == 0:
+            added_so_far //= FOLDERS_PER_MERGE
             merged += FOLDERS_PER_MERGE - 1
-        if merged > 1:
-            folders[-merged:] = self._save(name, self._scan(table.schema, folders[-merged:])).folders
-        return replace(table, folders=folders, appends=table.appends + 1)
+        return folders if merged == 1 else folders[:-merged] + self._save(name, merge(folders[-merged:])).folders
 
     def _require_same_columns(self, name: str, rows: DataFrame) -> None:
         if name in self and self._tables[name].schema != _schema_of(rows):
@@ -172,9 +187,14 @@ class Draft(Release):
         return run_together(self.spark, {name: partial(save, name, rows) for name, rows in tables.items()})
 
     def _save_once(self, name: str, rows: DataFrame) -> StoredTable:
-        marker = self._store.location(f"_finished/{self._run_key}/{name}.json")
-        if marker.exists():
-            return StoredTable(**marker.read_json())
+        for attempt in count():
+            marker = self._store.location(f"_finished/{self.number}-{self._run_key}/{name}.{attempt}.json")
+            if not marker.exists():
+                break
+            # No release lists a finished table yet, so it may have been cleared away since.
+            table = StoredTable(**marker.read_json())
+            if all(self._store.location(folder).exists() for folder in table.folders):
+                return table
         table = self._save(name, rows)
         marker.create_json(asdict(table))
         return table
@@ -204,8 +224,8 @@ class TableStore:
     def draft(self, run_key: str | None = None) -> Draft:
         """Start the next release from the current one.
 
-        With a ``run_key``, the draft resumes: ``write`` and ``stage`` skip every table name that a draft with
-        the same key has finished. The key must therefore change whenever the input does.
+        With a ``run_key``, the draft resumes: ``write`` and ``stage`` skip every table name that an uncommitted
+        draft of the same release and key has finished. The key must therefore change whenever the input does.
         """
         return Draft(self.current(), run_key)
 
@@ -227,7 +247,9 @@ class TableStore:
 
     def _read_release(self, location: Location) -> Release:
         manifest = location.read_json()
-        tables = {name: StoredTable(**table) for name, table in manifest["tables"].items()}
+        # Older manifests don't count upserts, and have one folder for each.
+        described = {name: {"upserts": len(table["changes"]), **table} for name, table in manifest["tables"].items()}
+        tables = {name: StoredTable(**table) for name, table in described.items()}
         return Release(self, manifest["number"], tables, manifest["notes"])
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tableprep.sources.files import Location, escape_glob
+from tableprep.sources.files import escape_glob
 
 Tables = Mapping[str, DataFrame]
 
@@ -49,8 +49,11 @@ class SourceTables(Tables):
         return self._spark.readStream.schema(self._schemas[name]).options(**options).parquet(pattern)
 
     def fingerprint(self, names: Iterable[str]) -> str:
-        """A short digest of the named tables' files, to tell a resumed run from a run on new input."""
-        return short_digest(Location(self._spark, f"{self._folder}/{name}.parquet").fingerprint() for name in names)
+        """A short digest of the path, size and time of each file, to tell a resumed run from a run on new input."""
+        paths = [f"{escape_glob(self._folder)}/{name}.parquet" for name in names]
+        files = self._spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        combined = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+        return short_digest([*paths, str(combined)])
 
 
 def short_digest(texts: Iterable[str]) -> str:

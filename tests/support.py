@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -10,7 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tableprep.plans.shop import SCHEMAS
 
@@ -32,11 +32,12 @@ def write_table(path: Path, name: str, table_rows: Sequence[Mapping]) -> None:
     pq.write_table(pa.Table.from_pylist(list(table_rows), schema), path)
 
 
-def write_tables(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
-    """Write a whole shop. Tables that aren't given are empty."""
-    folder.mkdir(exist_ok=True)
+def write_tables(folder: Path, tables: Mapping[str, Sequence[Mapping]], as_folders: Sequence[str] = ()) -> str:
+    """Write a whole shop, as single files but for ``as_folders``. Tables that aren't given are empty."""
     for name in SCHEMAS:
-        write_table(folder / f"{name}.parquet", name, tables.get(name, []))
+        path = folder / f"{name}.parquet" / ("part-0.parquet" if name in as_folders else "")
+        path.parent.mkdir(parents=True, exist_ok=True)
+        write_table(path, name, tables.get(name, []))
     return str(folder)
 
 
@@ -69,6 +70,20 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def watching_writes(on_plan: Callable[[str, str], None]):
+    """Call ``on_plan`` with the path and the physical plan of every table that is written in the block."""
+    original = DataFrameWriter.parquet
+
+    def watched(writer, path, **options):
+        on_plan(path, physical_plan(writer._df))
+        original(writer, path, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", watched)
+        yield
+
+
 def word_set(text: str | None) -> frozenset[str]:
     """The lower-cased words of a text."""
     return frozenset(word.lower() for word in re.findall(r"[^\W_]+", text or ""))

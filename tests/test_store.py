@@ -1,6 +1,7 @@
 """Releases appear whole or not at all, and keyed changes read back as one merged table."""
 
 import random
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,6 +71,20 @@ def test_only_a_draft_with_the_same_run_key_reuses_finished_tables(spark, store)
     assert store.draft("tuesday").write({"a": spark.range(9)})["a"].count() == 9
 
 
+def test_finished_tables_serve_only_their_own_release(spark, store):
+    draft = store.draft("monday")
+    draft.write({"a": spark.range(1)})
+    draft.commit()
+    assert store.draft("monday").write({"a": spark.range(9)})["a"].count() == 9
+
+
+def test_a_finished_table_that_was_cleared_away_is_written_again(spark, tmp_path):
+    TableStore(spark, tmp_path / "whole").draft("monday").stage("a", spark.range(1))
+    shutil.copytree(tmp_path / "whole", tmp_path / "cleared", ignore=shutil.ignore_patterns("work"))
+    cleared = TableStore(spark, tmp_path / "cleared")
+    assert [cleared.draft("monday").stage("a", spark.range(size)).count() for size in (5, 9)] == [5, 5]
+
+
 def test_appends_add_up_while_their_folders_stay_few(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "FOLDERS_PER_MERGE", 3)
     folder_counts = []
@@ -82,8 +97,8 @@ def test_appends_add_up_while_their_folders_stay_few(spark, store, monkeypatch):
     assert_rows(store.current()["log"], zip(range(10)))
 
 
-def test_upserts_and_deletes_match_a_dictionary_across_rewrites(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_CHANGE_FOLDERS", 3)
+def test_upserts_and_deletes_match_a_dictionary_across_merges(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLDERS_PER_MERGE", 2)
     chance, expected = random.Random(5), {}
     for version in range(7):
         batch = [(key, version, chance.choice([True, False, None])) for key in chance.sample([None, 1, 2, 3, 4], 3)]
@@ -94,6 +109,25 @@ def test_upserts_and_deletes_match_a_dictionary_across_rewrites(spark, store, mo
         assert_rows(store.current()["table"], [row for row in expected.items() if row[1] is not None])
 
 
+def test_only_compacting_rewrites_an_upserted_table(spark, store):
+    def versions(ids, version):
+        return spark.range(ids.start, ids.stop, 1, 1).withColumn("version", F.lit(version))
+
+    draft = store.draft()
+    draft.write({"table": versions(range(10_000), 0)})
+    [base] = draft.folders("table")
+    for version in range(1, 21):
+        draft.upsert("table", versions(range(version, version + 2), version), ["id"])
+    folders = draft.folders("table")
+    draft.upsert("table", versions(range(0), 21), ["id"])
+    assert (draft.folders("table"), folders[0], len(folders)) == (folders, base, 6)
+    assert sum(spark.read.parquet(folder).count() for folder in folders[1:]) == 17 + 4 * 2
+
+    draft.compact("table")
+    assert (len(draft.folders("table")), draft["table"].count()) == (1, 10_000)
+    assert_rows(draft["table"].filter("version > 0"), [(number, min(number, 20)) for number in range(1, 22)])
+
+
 def test_a_keyed_table_takes_no_appends_and_no_other_keys(spark, store):
     draft, table = store.draft(), spark.range(2).withColumn("other", F.col("id"))
     draft.write({"table": table})
