@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tableprep.jobs import job
 from tableprep.operators.duplicates import deduplicate
 from tableprep.operators.joins import attach
+from tableprep.operators.merging import within_key_ranges
 from tableprep.plans.normalization import collapse_lines
 from tableprep.plans.shop import LINE_KEY, ORDER_VERSION, raw_tables, with_times
 from tableprep.session import run_together
@@ -17,6 +18,10 @@ from tableprep.streaming.runner import Pace, maintain
 
 _LINE_COLUMNS = ("item_id", "order_id", "status", "user_id", "created_at")
 
+_SEEN_ORDERS = "state/orders"
+_WAITING_LINES = "state/waiting_lines"
+_UNSOLD_LINES = "state/unsold_lines"
+
 
 @job
 def stream_order_quantities(
@@ -58,18 +63,22 @@ def stream_items_against_orders(
 
 
 def _check_arrivals(draft: Draft, new_lines: DataFrame, new_orders: DataFrame) -> None:
+    """Of what arrived before, only the ranges of order ids that the batch names are read."""
     due, known = new_lines, new_orders
-    if "checked_lines" in draft:
-        waiting = draft["checked_lines"].filter(~F.col("has_order")).select(*_LINE_COLUMNS)
-        due = due.unionByName(attach(waiting, new_orders.select("id"), {"id": "order_id"}, "semi"))
-        # Narrowing the earlier orders to those asked for spares them a shuffle when the batch is small.
-        asked_for = new_lines.selectExpr("order_id AS id").distinct()
-        known = known.unionByName(draft["state/orders"].join(asked_for, "id", "semi"))
-    writes = {
-        "lines": partial(draft.upsert, "checked_lines", _check_lines(due, known), ["item_id"]),
-        "orders": partial(draft.append, "state/orders", new_orders),
-    }
-    run_together(draft.spark, writes)
+    if _WAITING_LINES in draft:
+        arrived, asked_for = new_orders.select("id"), new_lines.selectExpr("order_id AS id").distinct()
+        waiting = within_key_ranges(draft[_WAITING_LINES], "order_id", arrived)
+        due = due.unionByName(attach(waiting, arrived, {"id": "order_id"}, "semi"))
+        known = known.unionByName(within_key_ranges(draft[_SEEN_ORDERS], "id", asked_for).join(asked_for, "id", "semi"))
+    with materialized(_check_lines(due, known)) as checked:
+        # An order arrives only once, so a line that has met it needn't be taken off the list.
+        unmatched = checked.filter("NOT has_order AND order_id IS NOT NULL").select(*_LINE_COLUMNS)
+        writes = {
+            "lines": partial(draft.upsert, "checked_lines", checked, ["item_id"]),
+            "waiting": partial(draft.append, _WAITING_LINES, unmatched.sortWithinPartitions("order_id")),
+            "orders": partial(draft.append, _SEEN_ORDERS, new_orders.sortWithinPartitions("id")),
+        }
+        run_together(draft.spark, writes)
 
 
 def _check_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -99,8 +108,10 @@ def stream_unsold_shipments(
     unsold = with_times(tables["inventory_items"]).filter(F.col("sold_at").isNull()).select("id")
     lines = tables["order_items"].selectExpr("id AS item_id", "order_id", "inventory_item_id")
     # The two static tables are joined once for as long as they stay the same, not once per batch.
-    static = store.draft(f"unsold-{tables.fingerprint(['inventory_items', 'order_items'])}")
-    unsold_lines = static.stage("unsold_lines", attach(lines, unsold, {"id": "inventory_item_id"}, "semi"))
+    static_input = tables.fingerprint(["inventory_items", "order_items"])
+    if store.current().notes.get("unsold_lines_input") != static_input:
+        joined = attach(lines, unsold, {"id": "inventory_item_id"}, "semi")
+        store.publish({_UNSOLD_LINES: joined.orderBy("order_id", "item_id")}, unsold_lines_input=static_input)
 
     updates = with_times(tables.stream("order_updates", pace.source_options))
     updates = updates.select("order_id", *ORDER_VERSION, "change_type", "shipped_at")
@@ -109,6 +120,7 @@ def stream_unsold_shipments(
     def revise(draft: Draft, batch: DataFrame) -> None:
         withdrawn = "shipped_at IS NULL OR change_type = 'delete' AS withdrawn"
         with materialized(batch.selectExpr("order_id", "update_id", "shipped_at", withdrawn)) as changed:
+            unsold_lines = within_key_ranges(draft[_UNSOLD_LINES], "order_id", changed.select("order_id"))
             affected = attach(unsold_lines, changed, ["order_id"], "inner")
             draft.upsert("unsold_shipments", affected, ["item_id"], delete="withdrawn")
 

@@ -7,11 +7,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tableprep.session import session_settings
 from tableprep.sources.store import Draft, TableStore
 from tableprep.streaming import events, events_sql, orders, orders_sql
 from tableprep.streaming.runner import Pace
 from tests.odd_shop import odd_shop
-from tests.support import assert_matches_sql, assert_rows, rows, stopped_at, write_table
+from tests.support import assert_matches_sql, assert_rows, rows, stopped_at, watching_writes, write_table, write_tables
 
 STREAMS = {
     events.stream_clean_events: (["web_events"], events_sql.STREAM_CLEAN_EVENTS),
@@ -86,6 +87,25 @@ def test_encoding_never_changes_an_id_and_leaves_no_gaps(spark, odd_dir, tmp_pat
     assert_matches_sql(final.filter("name NOT LIKE 'New %'").drop("id"), odd_dir, without_ids)
 
 
+def test_a_small_batch_reads_only_its_own_range_of_what_came_before(spark, tmp_path):
+    lines, orders_so_far = [{"id": n, "order_id": n} for n in range(2_000)], [{"id": n} for n in range(1_998)]
+    shop = {"order_items": lines, "shop_orders": orders_so_far}
+    folder, store = write_tables(tmp_path / "feed", shop, as_folders=list(shop)), TableStore(spark, tmp_path / "store")
+    orders.stream_items_against_orders(spark, folder, store.root)
+    [base], plans = store.current().folders("checked_lines"), []
+
+    write_table(tmp_path / "feed/shop_orders.parquet/late.parquet", "shop_orders", [{"id": 1_999}])
+    write_table(tmp_path / "feed/order_items.parquet/late.parquet", "order_items", [{"id": 2_000, "order_id": 7}])
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        with watching_writes(lambda path, plan: plans.append(plan)):
+            checked = orders.stream_items_against_orders(spark, folder, store.root)
+    assert_rows(checked.filter("NOT has_order").select("item_id"), [(1_998,)])
+    assert store.current().folders("checked_lines")[0] == base
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line and store.root in line]
+    assert len(scans) == 2
+    assert all("LessThanOrEqual(order_id,1999)" in scan or "LessThanOrEqual(id,7)" in scan for scan in scans)
+
+
 def test_a_checkpoint_that_is_behind_its_tables_is_refused(spark, odd_dir, tmp_path):
     TableStore(spark, tmp_path).publish({}, order_quantities_batch=7)
     with pytest.raises(Exception, match="older than the tables"):
