@@ -2,10 +2,12 @@
 
 from collections.abc import Mapping
 from datetime import date
+from statistics import median
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableprep.functions.text import recode
 from tableprep.functions.times import months_apart
 
 # In a region's share, a sale counts this much less with every year of its age.
@@ -16,14 +18,19 @@ def forecast_by_region(monthly: DataFrame, region: str, month: str, amount: str,
     """The ``forecast`` of each region for ``months`` months from ``start``, learned from the months before it.
 
     One region's months are too noisy to show a trend or a season. So the sum of all regions is projected, and
-    then divided by each region's long-run share. Only that sum, one number per month, is collected.
+    then divided by each region's long-run share. Only that sum, one number per month, is collected. One exceptional
+    month, of whatever size, moves neither: the projection uses medians, and a share is a trimmed mean.
     """
     history = monthly.withColumn("age", months_apart(month, F.lit(start))).filter(F.col("age") >= 1)
     totals = dict(history.groupBy("age").agg(F.sum(amount).cast("double")).collect())
     newest = min(totals, default=1)
-    all_faded = sum(value * _YEARLY_FADING ** ((age - newest) / 12) for age, value in totals.items())
+    faded_totals = {age: value * _YEARLY_FADING ** ((age - newest) / 12) for age, value in totals.items()}
     faded = F.col(amount) * F.pow(F.lit(_YEARLY_FADING), (F.col("age") - newest) / 12)
-    shares = history.groupBy(region).agg((F.sum(faded) / (all_faded or 1.0)).alias("share"))
+    everywhere = F.lit(float(sum(faded_totals.values())))
+    in_peak_month = recode(F.max_by("age", F.struct(faded, "age")), faded_totals or {0: 0.0})
+    without_peak = F.try_divide(F.sum(faded) - F.max(faded), everywhere - in_peak_month)
+    share = F.coalesce(without_peak, F.try_divide(F.sum(faded), everywhere), F.lit(0.0))
+    shares = history.groupBy(region).agg(share.alias("share"))
     projected = shares.select("*", F.posexplode(F.lit(project_totals(totals, months))).alias("ahead", "total"))
     return projected.select(
         region,
@@ -35,15 +42,14 @@ def forecast_by_region(monthly: DataFrame, region: str, month: str, amount: str,
 def project_totals(totals: Mapping[int, float], months: int) -> list[float]:
     """Continue a monthly series, given by age: 1 is the last month before the forecast.
 
-    Each year grows by as much as the last one did, and is spread over its months as the complete years were.
-    With less than a year to go by, the mean continues.
+    Each year grows by as much as the last one did, and a month has its median share of the complete years. The level
+    of a year is the median of what its months imply. With less than a year to go by, the median month continues.
     """
     span = max(totals, default=1)
-    years = [sum(totals.get(12 * year + age, 0.0) for age in range(1, 13)) for year in range(span // 12)]
-    if not any(years):
-        return [sum(totals.values()) / span] * months
-    growth = years[0] - years[1] if len(years) > 1 else 0.0
-    season = [sum(totals.get(12 * year + 12 - ahead, 0.0) for year in range(len(years))) for ahead in range(12)]
-    return [
-        max(years[0] + growth * (1 + ahead // 12), 0.0) * season[ahead % 12] / sum(years) for ahead in range(months)
-    ]
+    years = [[totals.get(12 * year + 12 - ahead, 0.0) for ahead in range(12)] for year in range(span // 12)]
+    season = [median(shares) for shares in zip(*([value / sum(year) for value in year] for year in years if any(year)))]
+    if not any(season):
+        return [float(median(totals.get(age, 0.0) for age in range(1, span + 1)))] * months
+    levels = [median(value / share for value, share in zip(year, season) if share) for year in years[:2]]
+    growth = levels[0] - levels[-1]
+    return [max(levels[0] + growth * (1 + ahead // 12), 0.0) * season[ahead % 12] for ahead in range(months)]

@@ -33,18 +33,11 @@ OUTLOOK_START = date(2024, 7, 1)
 # A session is unusual if one of its measures lies this many standard deviations above the typical.
 UNUSUAL_SCORE = 4.0
 
-# The pace of a shorter session says nothing.
-_MIN_EVENTS_FOR_PACE = 5
-
-# Ages outside this range are entry errors, and delivery times beyond this many days all count alike.
-_PLAUSIBLE_AGES = (10, 110)
-_LONGEST_DELIVERY_DAYS = 30
+# A few quick clicks are no crawler yet. A pace counts half when it is kept up over this many gaps between events.
+_GAPS_FOR_HALF_WEIGHT = 3
 
 _CATEGORY_SLOTS = 4_096
 
-# A bulk order is a one-off, so it teaches the forecast no more than an order of this many units does.
-_BULK_ORDER_UNITS = 20
-
 
 def _split_by_id(label: str) -> Column:
     """Every fifth row that has the label is held out for testing."""
@@ -113,14 +106,13 @@ def learn_order_returns(spark: SparkSession, data_dir: str, test_from: date = TE
     orders = attach(orders, tables["shop_users"].select("id", "age", "country"), {"id": "user_id"})
 
     days = F.floor(elapsed_seconds(F.col("created_at"), F.col("delivered_at")) / 86_400)
-    decade = F.when(F.col("age").between(*_PLAUSIBLE_AGES), F.floor(F.col("age") / 10))
-    user_traits = F.array(trait("age", decade), trait("country", comparable("country")))
+    user_traits = F.array(trait("age", F.floor(F.col("age") / 10)), trait("country", comparable("country")))
     examples = orders.select(
         "order_id",
         _split_by_time("created_at", test_from).alias("data_split"),
         F.col("returned_at").isNotNull().alias("returned"),
         F.concat(user_traits, F.coalesce(F.sort_array("categories"), F.array())).alias("traits"),
-        F.least(F.greatest(days, F.lit(0)), F.lit(_LONGEST_DELIVERY_DAYS)).alias("days"),
+        (F.signum(days) * F.log1p(F.abs(days))).alias("days"),
         F.log1p(F.coalesce("units", F.lit(0))).alias("size"),
     )
     scored = predict_chance(materialize(examples), _is_train(), "returned", F.col("traits"), ["days", "size"])
@@ -157,9 +149,8 @@ def recommend_products(spark: SparkSession, data_dir: str, as_of: date = OUTLOOK
 @job
 def forecast_state_sales(spark: SparkSession, data_dir: str, as_of: date = OUTLOOK_START, months: int = 6) -> DataFrame:
     """Forecast the units sold in each US state for six months from that of ``as_of``, beside what happened."""
-    demand = F.sum(F.least("units", F.lit(_BULK_ORDER_UNITS))).alias("demand")
-    monthly = monthly_state_sales(load_tables(spark, data_dir), F.sum("units").alias("units"), demand)
-    forecast = forecast_by_region(monthly, "state", "sales_month", "demand", as_of.replace(day=1), months)
+    monthly = monthly_state_sales(load_tables(spark, data_dir), F.sum("units").alias("units"))
+    forecast = forecast_by_region(monthly, "state", "sales_month", "units", as_of.replace(day=1), months)
     return forecast.join(monthly, ["state", "sales_month"], "left").selectExpr(
         "state", "sales_month", "coalesce(units, 0) AS actual_units", "forecast AS forecast_units"
     )
@@ -176,6 +167,9 @@ def detect_unusual_sessions(spark: SparkSession, data_dir: str, threshold: float
     sessions = materialize(_session_measures(load_tables(spark, data_dir)["web_events"]))
     sessions = add_excess(sessions, "event_count", "many_events")
     sessions = add_excess(sessions, "events_per_minute", "fast_pace")
+    squared_gaps = F.pow(F.col("event_count") - 1, 2)
+    weight = squared_gaps / (squared_gaps + _GAPS_FOR_HALF_WEIGHT**2)
+    sessions = sessions.withColumn("fast_pace", weight * F.col("fast_pace"))
     reasons = ("many_events", "fast_pace", "shared_account")
     worst = F.greatest(*(F.struct(F.col(reason).alias("score"), F.lit(reason).alias("reason")) for reason in reasons))
     is_unusual = worst["score"] >= threshold
@@ -201,5 +195,5 @@ def _session_measures(events: DataFrame) -> DataFrame:
         F.coalesce(F.max("account_sessions"), F.lit(0)).alias("account_sessions"),
         F.coalesce(F.max("shared_account"), F.lit(0.0)).alias("shared_account"),
     )
-    pace = 60 * (F.col("event_count") - 1) / (F.col("seconds") + 1)
-    return sessions.withColumn("events_per_minute", F.when(F.col("event_count") >= _MIN_EVENTS_FOR_PACE, pace))
+    gaps = F.nullifzero(F.col("event_count") - 1)
+    return sessions.withColumn("events_per_minute", 60 * gaps / (F.col("seconds") + 1))

@@ -180,10 +180,26 @@ def test_one_bulk_order_barely_moves_the_forecast(spark, tmp_path):
     assert forecasts == pytest.approx([100] * 6, rel=0.05)
 
 
+def test_a_shop_of_large_orders_is_forecast_from_all_their_units(spark, tmp_path):
+    sizes = [400 + 2 * month for month in range(48)]
+    orders = [{"id": n, "user_id": 1, "created_at": f"{2021 + n // 12}-{1 + n % 12:02}-15 00:00:00"} for n in range(48)]
+    lines = [order for order, size in enumerate(sizes) for _ in range(size)]
+    shop = {
+        "products": [{"id": 1}],
+        "shop_users": [{"id": 1, "country": "United States", "state": "North"}],
+        "shop_orders": orders,
+        "order_items": [{"id": n, "order_id": order, "product_id": 1} for n, order in enumerate(lines)],
+    }
+    result = rows(learning.forecast_state_sales(spark, write_tables(tmp_path, shop)))
+    assert [actual for *_, actual, _ in result] == sizes[42:]
+    assert sum(abs(actual - forecast) for *_, actual, forecast in result) < 6 * 24 / 10
+
+
 def test_projection_continues_growth_and_season():
     two_years = {age: (2 if age <= 12 else 1) * (30 if age % 12 == 11 else 10) for age in range(1, 25)}
     assert project_totals(two_years, 3) == pytest.approx([30, 90, 30])
-    assert project_totals({1: 5, 3: 1}, 2) == [2, 2]
+    assert project_totals({1: 5, 3: 1}, 2) == [1, 1]
+    assert project_totals({age: 9_000 if age == 12 else 10 for age in range(1, 37)}, 2) == pytest.approx([10, 10])
     assert project_totals({}, 1) == [0]
 
 
@@ -191,7 +207,7 @@ def test_planted_crawlers_and_a_shared_account_are_found_and_nothing_else(spark,
     # Made-up sessions, each as its user, its number of events and the seconds between them.
     sessions = {f"plain {n}": (100 + n // (1 + n % 2), 2 + n % 6, 20 + n % 40) for n in range(300)}
     sessions |= {f"kiosk {n}": (1, 3, 30) for n in range(150)}
-    sessions |= {"long": (None, 900, 30), "fast": (None, 6, 0)}
+    sessions |= {"long": (None, 900, 30), "fast": (None, 6, 0), "brief": (None, 4, 0), "double click": (None, 2, 0)}
     events = [
         {
             "session_id": session,
@@ -206,5 +222,8 @@ def test_planted_crawlers_and_a_shared_account_are_found_and_nothing_else(spark,
     assert scored.count() == len(sessions)
     assert_rows(
         scored.filter("is_unusual").select("session_id", "reason"),
-        [("long", "many_events"), ("fast", "fast_pace"), *((f"kiosk {n}", "shared_account") for n in range(150))],
+        [
+            *(("long", "many_events"), ("fast", "fast_pace"), ("brief", "fast_pace")),
+            *((f"kiosk {n}", "shared_account") for n in range(150)),
+        ],
     )
