@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableprep.operators.duplicates import count_out
-from tableprep.operators.joins import attach, never_broadcast
+from tableprep.operators.joins import attach, attach_to_exploded
 from tableprep.operators.ordering import with_position
 from tableprep.sources.scratch import materialize
 
@@ -29,10 +29,16 @@ def recommend(purchases: DataFrame, products: DataFrame, count: int) -> DataFram
     shelved = materialize(_on_shelves(products.join(sales, "product_id", "left").fillna({"buyers": 0})))
     ranked = with_position(shelved.withColumn("rank", -F.col("buyers")), ["shelf"], ["rank", "product_id"], "position")
 
-    looked_at = count_out(_tastes(bought, shelved), F.lit(1), F.col("owned") + count, "position")
+    # All users look at the same few positions. Stored without the others, those can be broadcast.
+    tastes = materialize(_tastes(bought, shelved))
+    depths = tastes.groupBy("shelf").agg((F.max("owned") + count).alias("depth"))
+    in_reach = attach(ranked, depths, ["shelf"], "inner").filter("position <= depth")
+    in_reach = materialize(in_reach.select("shelf", "position", "product_id", "buyers"))
+
+    looked_at = count_out(tastes, F.lit(1), F.col("owned") + count, "position")
     pair = ["user_id", "product_id"]
     scored = (
-        attach(never_broadcast(looked_at), ranked, ["shelf", "position"], "inner")
+        attach_to_exploded(looked_at, in_reach, ["shelf", "position"])
         .groupBy(*pair)
         .agg(F.max(F.col("taste") * F.col("buyers")).alias("score"))
         .join(bought, pair, "anti")

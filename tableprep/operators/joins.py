@@ -64,6 +64,13 @@ def never_broadcast(exploded: DataFrame) -> DataFrame:
     return exploded.hint("merge")
 
 
+def attach_to_exploded(exploded: DataFrame, lookup: DataFrame, on: JoinKeys) -> DataFrame:
+    """An inner ``attach`` that broadcasts the lookup if its size allows, and never the exploded rows."""
+    if _fits_broadcast(lookup):
+        return attach(exploded, F.broadcast(lookup), on, "inner")
+    return attach(never_broadcast(exploded), lookup, on, "inner")
+
+
 def _fits_broadcast(lookup: DataFrame) -> bool:
     """Whether the planner's size estimate is within the session's broadcast threshold. This starts no job."""
     estimate = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
