@@ -9,8 +9,10 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableprep.operators.bitmaps import bitmap_of, sift
 from tableprep.operators.frames import spread_by
 from tableprep.operators.joins import attach
+from tableprep.sources.scratch import materialize
 
 _NUMBERS_PER_CHUNK = 10_000
 
@@ -38,6 +40,19 @@ def deduplicate(
     return kept.select(*df.columns, *([F.col("_size").alias(count_as)] if count_as else []))
 
 
+def drop_copies(df: DataFrame, key: str) -> DataFrame:
+    """``df.distinct()`` for a wide table in which few rows share their ``key``, without shuffling the others.
+
+    The repeated keys are found from that one column and marked in a bitmap. Only the marked rows are compared.
+    """
+    repeated = df.groupBy(key).agg(F.count("*").alias("_rows")).filter("_rows > 1")
+    bitmap = materialize(bitmap_of(repeated, F.xxhash64(key)))
+    if bitmap.isEmpty():
+        return df
+    suspects = materialize(sift(df, F.xxhash64(key), bitmap).distinct())
+    return sift(df, F.xxhash64(key), bitmap, "anti").unionByName(suspects)
+
+
 def add_group_count(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add the number of rows that share each row's key. Null keys group together."""
     return attach(df, df.groupBy(*keys).agg(F.count("*").alias(name)), keys, "inner", match_nulls=True)

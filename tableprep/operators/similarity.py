@@ -3,10 +3,11 @@
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableprep.functions.text import words
+from tableprep.operators.frames import spread_by
 from tableprep.operators.joins import attach, never_broadcast
 from tableprep.sources.scratch import materialize
 
@@ -16,9 +17,12 @@ _BLOCK_GAPS = 512
 # Short word sets are keyed by all their subsets that lack up to this many words.
 _MAX_DROPPED = 2
 
-# Long word sets are keyed by MinHash bands, enough of them to miss a pair at the threshold this rarely.
+# Long word sets are first keyed by MinHash bands, which settle most members of a large family at little cost.
+_BANDS = 12
 _HASHES_PER_BAND = 5
-_MISS_CHANCE = 1e-6
+
+# The holders of a frequent word are compared in tiles of about this many.
+_TILE_HOLDERS = 1_000
 
 
 def one_edit_keys(text: Column, min_length: int) -> Column:
@@ -66,8 +70,8 @@ def near_duplicates(df: DataFrame, text: str, threshold: Fraction, key: str = "i
 
     ``duplicate_of`` is such a lower ``key``. Equal sets are collapsed first. Each distinct set then gets
     signatures, and is compared with the earliest holder of each, so the work stays linear however many sets
-    share one. Every result is verified. For short sets (up to 14 words at a threshold of 0.8) none is
-    missed; longer ones are found by MinHash, which misses few.
+    share one. That settles all pairs of short sets (up to 14 words at a threshold of 0.8). Longer sets that are
+    still without a partner are then joined on their rarest words. Every result is verified, and none is missed.
     """
     sets = df.select(F.col(key).alias("id"), F.array_sort(F.array_distinct(words(text))).alias("words"))
     sets = materialize(sets).filter(F.size("words") > 0)
@@ -75,26 +79,62 @@ def near_duplicates(df: DataFrame, text: str, threshold: Fraction, key: str = "i
     originals = distinct.filter("copies > 1").select("words", F.col("id").alias("duplicate_of"))
     equal = attach(sets, originals, ["words"], "inner").filter("duplicate_of < id")
 
+    hashed = distinct.select("id", F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
+    longest_short_set = math.ceil((_MAX_DROPPED + 1) / (1 - threshold)) - 1
+    short = hashed.filter(F.size("hashes") <= longest_short_set)
+    long_or_nearly = hashed.filter(F.size("hashes") >= math.ceil((longest_short_set + 1) * threshold))
+    signed = _subset_signatures(short, threshold).unionByName(_band_signatures(long_or_nearly))
+    settled = materialize(_verified(_earliest_holders(signed), distinct, threshold))
+    remaining = _sharing_a_rare_word(long_or_nearly, settled.select("id"), threshold, longest_short_set)
+    similar = settled.union(_verified(remaining, distinct, threshold))
+    return similar.union(equal.select("id", "duplicate_of", F.lit(1.0))).toDF(key, "duplicate_of", "similarity")
+
+
+def _verified(candidates: DataFrame, distinct: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each ``id``, the lowest of its candidates that is similar enough."""
     shared = F.size(F.array_intersect("words", "earlier_words"))
     either = F.size("words") + F.size("earlier_words") - shared
     earlier = distinct.select("id", F.col("words").alias("earlier_words"))
-    similar = (
-        attach(_candidates(distinct, threshold).join(distinct, "id"), earlier, {"id": "duplicate_of"}, "inner")
+    return (
+        attach(attach(candidates, distinct, ["id"], "inner"), earlier, {"id": "duplicate_of"}, "inner")
         .filter(shared * threshold.denominator >= either * threshold.numerator)
         .groupBy("id")
-        .agg(F.min("duplicate_of"), F.min_by(shared / either, "duplicate_of"))
+        .agg(F.min("duplicate_of").alias("duplicate_of"), F.min_by(shared / either, "duplicate_of").alias("similarity"))
     )
-    return similar.union(equal.select("id", "duplicate_of", F.lit(1.0))).toDF(key, "duplicate_of", "similarity")
 
 
-def _candidates(distinct: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of ``id`` and a lower ``duplicate_of`` whose sets share a signature."""
-    hashed = distinct.select("id", F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
-    longest_short_set = math.ceil((_MAX_DROPPED + 1) / (1 - threshold)) - 1
-    shortest_partner_of_long_set = math.ceil((longest_short_set + 1) * threshold)
-    signed = _subset_signatures(hashed.filter(F.size("hashes") <= longest_short_set), threshold).unionByName(
-        _band_signatures(hashed.filter(F.size("hashes") >= shortest_partner_of_long_set), threshold)
+def _sharing_a_rare_word(hashed: DataFrame, settled: DataFrame, threshold: Fraction, longer_than: int) -> DataFrame:
+    """Every pair of an unsettled ``id`` and a lower ``duplicate_of`` that may be similar, if either set is long.
+
+    With words in order of rarity, two sets overlap in no more than either has ``left`` from their first shared word
+    on (Xiao et al., 2008). That is tested on cells of sets that are alike in word, size and words left, before any
+    sets are paired. So boilerplate pairs sets only if it could make them similar by itself.
+    """
+    held = hashed.select("id", F.size("hashes").alias("size"), F.explode_outer("hashes").alias("word"))
+    ranked = attach(never_broadcast(held), held.groupBy("word").count(), ["word"], "inner")
+    position = F.row_number().over(Window.partitionBy("id").orderBy("count", "word"))
+    ranked = ranked.withColumn("left", F.col("size") - position + 1)
+    is_rare = F.col("left") * threshold.denominator >= F.col("size") * threshold.numerator
+    rare = materialize(ranked.filter(is_rare & (F.col("count") > 1)).drop("count"))
+
+    cell, other = ["word", "size", "left"], {"size": "other_size", "left": "other_left", "id": "duplicate_of"}
+    cells = rare.groupBy(cell).agg(F.ceil(F.count("*") / _TILE_HOLDERS).alias("tiles"))
+    overlap = F.least("left", "other_left")
+    union = F.col("size") + F.col("other_size") - overlap
+    meetings = attach(cells.drop("tiles"), cells.withColumnsRenamed(other), ["word"], "inner").filter(
+        (overlap * threshold.denominator >= union * threshold.numerator)
+        & (F.greatest("size", "other_size") > longer_than)
     )
+    seekers = attach(attach(rare, settled, ["id"], "anti"), meetings, cell, "inner")
+    seekers = seekers.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    holders = attach(rare, cells, cell, "inner").withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
+    tile = ["word", "other_size", "other_left", "tile"]
+    met = never_broadcast(spread_by(seekers, *tile)).join(holders.withColumnsRenamed(other), tile)
+    return met.filter("duplicate_of < id").select("id", "duplicate_of").distinct()
+
+
+def _earliest_holders(signed: DataFrame) -> DataFrame:
+    """Pairs of ``id`` and the lowest ``duplicate_of`` that shares each of its signatures."""
     earliest = F.array(*(F.min(F.when(F.col("dropped") <= most, F.col("id"))) for most in range(_MAX_DROPPED + 1)))
     holders = signed.groupBy("signature").agg(earliest.alias("earliest"), F.count("*").alias("holders"))
     met = attach(never_broadcast(signed), holders.filter("holders > 1"), ["signature"], "inner")
@@ -127,12 +167,10 @@ def _subset_signatures(hashed: DataFrame, threshold: Fraction) -> DataFrame:
     return subsets.select("id", "signature", "dropped", spare.alias("spare"))
 
 
-def _band_signatures(hashed: DataFrame, threshold: Fraction) -> DataFrame:
-    bands = math.ceil(math.log(_MISS_CHANCE) / math.log(1 - threshold**_HASHES_PER_BAND))
-
+def _band_signatures(hashed: DataFrame) -> DataFrame:
     def min_hash(seed: int) -> Column:
         return F.array_min(F.transform("hashes", lambda word: F.xxhash64("band", F.lit(seed), word)))
 
     signature = F.xxhash64(*(min_hash(seed) for seed in range(_HASHES_PER_BAND)))
-    banded = hashed.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+    banded = hashed.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
     return banded.select("id", signature.alias("signature"), F.lit(0).alias("dropped"), F.lit(0).alias("spare"))

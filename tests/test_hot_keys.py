@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tableprep.operators import baskets, similarity
 from tableprep.operators.dependencies import dependency_strengths, least_disagreement
+from tableprep.operators.duplicates import drop_copies
 from tableprep.operators.graphs import cluster_by_shared_keys, connected_components
 from tableprep.operators.joins import attach, attach_where, never_broadcast
 from tableprep.operators.ordering import BLOCK, with_neighbours, with_position
@@ -192,6 +193,25 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, threshold):
     assert all(partners[later][earlier] == score for later, earlier, score in found)
 
 
+@pytest.mark.parametrize(("shared", "own"), [(63, 8), (23, 3)])
+def test_boilerplate_hides_no_relisting(spark, monkeypatch, shared, own):
+    # Any two of these made-up names are just short of similar, but for a relisting and its original.
+    monkeypatch.setattr("tableprep.operators.similarity._TILE_HOLDERS", 1)
+    boilerplate = [f"b{word}" for word in range(shared)]
+    originals = [[f"p{number}w{word}" for word in range(own)] for number in range(200)]
+    relisted = [[words[0], *(f"re{word}" for word in words[1:])] for words in originals]
+    names = enumerate(" ".join(boilerplate + words) for words in originals + relisted)
+    found = near_duplicates(literal_rows(spark, names, "id long, name string"), "name", Fraction(4, 5))
+    assert_rows(found, [(200 + number, number, (shared + 1) / (shared + 2 * own - 1)) for number in range(200)])
+
+
+def test_only_rows_with_a_repeated_key_are_shuffled_to_drop_copies(spark):
+    table = spark.range(9_000).selectExpr("nullif(if(id % 3 = 0, id % 2, id), 0) AS id", "id % 4 AS text")
+    unique = drop_copies(table, "id")
+    assert "hashpartitioning" not in physical_plan(unique)
+    assert rows(unique) == rows(table.distinct())
+
+
 def test_the_cheap_bound_on_disagreement_never_exceeds_the_exact_count(spark, odd_dir):
     stock = load_tables(spark, odd_dir)["inventory_items"].drop("id")
     measured = dependency_strengths(stock, permutations(stock.columns, 2)).collect()
