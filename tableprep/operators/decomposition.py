@@ -80,7 +80,8 @@ def _near_dependencies(df: DataFrame, profile: Mapping[str, Row]) -> list[Split]
     tolerated = {(a, b): _tolerated_rows(profile[a], profile[b]) for a in found for b in profile if a != b}
     bounds = least_disagreement(df, list(found), list(profile)).collect() if tolerated else []
     promising = [(a, b) for a, b, at_least in bounds if a != b and at_least <= tolerated[a, b]]
-    for pair in sorted(dependency_strengths(df, promising).collect()) if promising else []:
+    families = sorted(({name, *(b for a, b in promising if a == name)} for name in found), key=len, reverse=True)
+    for pair in sorted(dependency_strengths(df, promising, families).collect()) if promising else []:
         if pair.row_count - pair.agreeing_rows <= tolerated[pair.determinant, pair.dependent]:
             found[pair.determinant][pair.dependent] = pair.strength
     return [Split(name, dependents) for name, dependents in found.items()]

@@ -1,6 +1,7 @@
 """Discovering structure in the data: which columns determine others, and which point at other tables."""
 
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -15,26 +16,27 @@ _DIGEST_BYTES = 32
 _VOTING_BITS = 2
 
 
-def dependency_strengths(df: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame:
+def dependency_strengths(
+    df: DataFrame, pairs: Iterable[tuple[str, str]], families: Sequence[Collection[str]] = ()
+) -> DataFrame:
     """Measure for each given pair of columns how far the ``determinant`` fixes the ``dependent``.
 
     Of the ``row_count`` rows with a determinant, ``agreeing_rows`` hold the dependent value that is most common
     for it; ``strength`` is their share. A null dependent is a value of its own.
 
     Both directions of a pair are read off the same value counts, which halves the largest shuffle, and long
-    texts travel as their SHA-256 digest.
+    texts travel as their SHA-256 digest. ``families`` are sets of columns that mostly repeat together, such as those
+    copied from one parent. Each is first reduced to its distinct rows, which changes the cost and not the result.
     """
     numbers = {pair: number for number, pair in enumerate(pairs)}
     columns = sorted({column for pair in numbers for column in pair})
-    # Each pair of columns once, with the number of either direction, or -1 for one that isn't asked for.
-    cells = [
-        f"{numbers.get((a, b), -1)}, {numbers.get((b, a), -1)}, `{a}`, `{b}`"
-        for a, b in combinations(columns, 2)
-        if (a, b) in numbers or (b, a) in numbers
-    ]
-    listed = ", ".join(f"CAST(struct({cell}) AS struct<ahead:int, back:int, a:binary, b:binary>)" for cell in cells)
-    rows = spread(df.select(*map(_compact, columns)))
-    counts = rows.selectExpr(f"inline(array({listed}))").groupBy("ahead", "back", "a", "b").count()
+    by_family = defaultdict(list)
+    for a, b in combinations(columns, 2):
+        if (a, b) in numbers or (b, a) in numbers:
+            family = next((number for number, members in enumerate(families) if a in members and b in members), None)
+            by_family[family].append((a, b))
+    values = union_all(_value_pairs(df, own, numbers, family is not None) for family, own in by_family.items())
+    counts = values.groupBy("ahead", "back", "a", "b").agg(F.sum("_weight").alias("count"))
     per_value = (
         counts.selectExpr("count", "stack(2, ahead, a, back, b) AS (pair_no, value)")
         .filter("pair_no >= 0 AND value IS NOT NULL")
@@ -84,6 +86,20 @@ def least_disagreement(df: DataFrame, determinants: Sequence[str], dependents: S
     )
 
 
+def _value_pairs(
+    df: DataFrame, pairs: Sequence[tuple[str, str]], numbers: Mapping[tuple[str, str], int], reduce_first: bool
+) -> DataFrame:
+    """The values ``a`` and ``b`` of each pair of columns, with the number of either direction, or -1, and a weight."""
+    rows = df.select(*map(_compact, sorted({column for pair in pairs for column in pair})))
+    if reduce_first:
+        rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("_weight"))
+    else:
+        rows = spread(rows).withColumn("_weight", F.lit(1))
+    cells = (f"{numbers.get((a, b), -1)}, {numbers.get((b, a), -1)}, `{a}`, `{b}`" for a, b in pairs)
+    listed = ", ".join(f"CAST(struct({cell}) AS struct<ahead:int, back:int, a:binary, b:binary>)" for cell in cells)
+    return rows.selectExpr("_weight", f"inline(array({listed}))")
+
+
 def _compact(column: str) -> Column:
     text = f"binary(string(`{column}`))"
     return F.expr(f"if(length({text}) < {_DIGEST_BYTES}, {text}, unhex(sha2({text}, 256))) AS `{column}`")

@@ -12,7 +12,14 @@ from tableprep.jobs import job
 from tableprep.operators import profiling
 from tableprep.operators.dependencies import dependency_strengths, key_inclusions
 from tableprep.operators.frames import stack
-from tableprep.plans.shop import DIRTY_TABLES, SOURCE_KEYS, SOURCE_TABLES, load_tables
+from tableprep.plans.shop import (
+    DIRTY_TABLES,
+    LINE_ORDER_COPIES,
+    SOURCE_KEYS,
+    SOURCE_TABLES,
+    STOCK_PRODUCT_COPIES,
+    load_tables,
+)
 from tableprep.sources.tables import pick
 
 
@@ -74,8 +81,13 @@ def frequent_foreign_keys(spark: SparkSession, data_dir: str, share: float = 0.0
 @job
 def discover_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find normal form violations: how strongly each column of stock and order lines determines each other."""
-    wide = pick(load_tables(spark, data_dir), ["inventory_items", "order_items"])
-    return stack({name: dependency_strengths(df, permutations(df.drop("id").columns, 2)) for name, df in wide.items()})
+    tables, measured = load_tables(spark, data_dir), {}
+    for copies in (STOCK_PRODUCT_COPIES, LINE_ORDER_COPIES):
+        wide = tables[copies.key.child_table].drop("id")
+        # A line often has a creation time of its own, which would keep the lines of one order apart.
+        from_parent = {copies.key.child_column, *copies.columns} - {"created_at"}
+        measured[copies.key.child_table] = dependency_strengths(wide, permutations(wide.columns, 2), [from_parent])
+    return stack(measured)
 
 
 @job

@@ -6,9 +6,11 @@ from itertools import chain
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tableprep.jobs import job
 from tableprep.operators.decomposition import Split, extract_table, find_splits, split_exceptions
+from tableprep.operators.duplicates import drop_copies
 from tableprep.operators.profiling import column_profile
 from tableprep.plans.shop import DIRTY_TABLES, load_tables
 from tableprep.session import run_together
@@ -21,6 +23,8 @@ _PROPOSAL = (
     "strength double, row_count long, exception_rows long"
 )
 
+_HASH_DIGITS = 16
+
 
 class ProposedColumn(NamedTuple):
     """One row of the proposal. ``strength`` is the share of rows in which the key determined the column before
@@ -66,13 +70,12 @@ def propose_third_normal_form(spark: SparkSession, data_dir: str, output_dir: st
 
 def _decompose_source(draft: Draft, source: str, df: DataFrame) -> list[ProposedColumn]:
     # Rows that were delivered twice would pass for evidence of every dependency.
-    has_copies = not df.groupBy(df.columns[0]).count().filter("count > 1").isEmpty()
-    return _decompose(draft, _Table(source, source, materialize(df.distinct()) if has_copies else df, {}, 0))
+    return _decompose(draft, _Table(source, source, drop_copies(df, df.columns[0]), {}, 0))
 
 
 def _decompose(draft: Draft, table: _Table) -> list[ProposedColumn]:
     """Split a table as far as it goes, store the parts, and describe their columns."""
-    profile = column_profile({table.name: table.rows}).orderBy("column_position").collect()
+    profile = column_profile({table.name: _with_short_texts(table.rows)}).orderBy("column_position").collect()
     # The key is the first complete column with the most values.
     key = max(profile, key=lambda column: (column.null_count == 0, column.distinct_count))
     splits = find_splits(table.rows, profile)
@@ -82,6 +85,13 @@ def _decompose(draft: Draft, table: _Table) -> list[ProposedColumn]:
     return list(chain(*run_together(draft.spark, parts).values()))
 
 
+def _with_short_texts(df: DataFrame) -> DataFrame:
+    """Only the numbers of values matter for a profile, so long texts are shuffled as their hash."""
+    texts = [name for name, data_type in df.dtypes if data_type == "string"]
+    hashed = {name: F.when(F.octet_length(name) > _HASH_DIGITS, F.hex(F.xxhash64(name))) for name in texts}
+    return df.withColumns({name: F.coalesce(digest, name) for name, digest in hashed.items()})
+
+
 def _split_off(draft: Draft, table: _Table, key: str, split: Split) -> list[ProposedColumn]:
     name = table.name_for(split)
     extracted = materialize(extract_table(table.rows, split))
