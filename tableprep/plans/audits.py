@@ -3,7 +3,7 @@
 These run on the raw tables, while the copied columns and repeated lines still exist.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableprep.functions.numbers import total
@@ -138,14 +138,22 @@ def time_order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the orders whose status isn't the one that their times imply, before the lines lose their own copy.
 
-    A status that names no stage, such as a cancellation, is not judged.
+    The ``finding`` is "unreadable_time" if the two would agree had the stated stage's time been valid, and else
+    "conflict". A status that names no stage, such as a cancellation, is not judged.
     """
-    orders = with_times(load_tables(spark, data_dir)["shop_orders"])
-    reached = [F.when(F.isnotnull(time), status) for time, status in STAGE_STATUSES.items()]
-    implied = F.coalesce(*reversed(reached), F.lit(STAGE_STATUSES["created_at"]))
+
+    def last_reached(also: Column) -> Column:
+        reached = [F.when(F.isnotnull(time) | (also == status), status) for time, status in STAGE_STATUSES.items()]
+        return F.coalesce(*reversed(reached), F.lit(STAGE_STATUSES["created_at"]))
+
     stated = recode(comparable("status"), {status.lower(): status for status in STAGE_STATUSES.values()})
-    conflicts = orders.filter(stated != implied)
-    return conflicts.select(F.col("id").alias("order_id"), "status", implied.alias("implied_status"))
+    written = [F.when(F.isnotnull(time) & (stated == status), status) for time, status in STAGE_STATUSES.items()]
+    orders = with_times(load_tables(spark, data_dir)["shop_orders"].withColumn("written", F.coalesce(*written)))
+    implied = last_reached(F.lit(None))
+    finding = F.when(last_reached(F.col("written")) == stated, "unreadable_time").otherwise("conflict")
+    return orders.filter(stated != implied).select(
+        F.col("id").alias("order_id"), "status", implied.alias("implied_status"), finding.alias("finding")
+    )
 
 
 @job

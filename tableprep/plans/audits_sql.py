@@ -144,8 +144,14 @@ GROUP BY 1, 2 HAVING line_count > 1 OR other_product_lines > 0
 ORDER_STATUS_CONFLICTS = f"""
 SELECT id AS order_id, status,
     CASE WHEN returned_at IS NOT NULL THEN 'Returned' WHEN delivered_at IS NOT NULL THEN 'Complete'
-        WHEN shipped_at IS NOT NULL THEN 'Shipped' ELSE 'Processing' END AS implied_status
+        WHEN shipped_at IS NOT NULL THEN 'Shipped' ELSE 'Processing' END AS implied_status,
+    if(CASE lower(trim(status)) WHEN 'returned' THEN returned_text IS NOT NULL
+        WHEN 'complete' THEN delivered_text IS NOT NULL AND returned_at IS NULL
+        WHEN 'shipped' THEN shipped_text IS NOT NULL AND returned_at IS NULL AND delivered_at IS NULL END,
+        'unreadable_time', 'conflict') AS finding
 FROM {timed("shop_orders")}
+JOIN (SELECT id, shipped_at, delivered_at, returned_at FROM shop_orders)
+    exported(id, shipped_text, delivered_text, returned_text) USING (id)
 WHERE lower(trim(status)) IN ('processing', 'shipped', 'complete', 'returned')
     AND lower(trim(status)) <> lower(implied_status)
 """

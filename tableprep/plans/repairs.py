@@ -128,19 +128,21 @@ def city_repair_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose the listed postal code for users whose own lost its leading zeros or gained a suffix.
 
-    Such a code defeats the city lookup. It is repaired only if a single code of the user's country fits.
+    Such a code defeats the city lookup. It is repaired only if it isn't listed itself, and if the whole of exactly
+    one code of the user's country fits. A suffix is what follows the last hyphen or space.
     """
     tables = load_tables(spark, data_dir)
-    stem = F.regexp_extract("postal_code", r"^ *0*([0-9]+)", 1)
-    listed = (
-        postal_directory(tables)
-        .groupBy("country_code", stem.alias("stem"))
-        .agg(F.min("postal_code").alias("repaired_code"), F.max("postal_code").alias("last_code"))
-        .filter("stem != '' AND repaired_code = last_code")
+    own = F.trim("postal_code")
+    readings = F.array_distinct(F.array(own, F.regexp_replace(own, r"[- ][^- ]*\z", "")))
+    users = tables["shop_users"].select("id", "country", "postal_code", F.explode(readings).alias("reading"))
+    listed = postal_directory(tables).select("country_code", F.col("postal_code").alias("listed_code")).distinct()
+    listed = listed.withColumn("stem", F.ltrim("listed_code", F.lit("0")))
+    place = {"country_code": recode("country", COUNTRY_CODES), "stem": F.ltrim("reading", F.lit("0"))}
+    fitting = attach(users, listed, place, "inner").filter("reading != '' AND endswith(listed_code, reading)")
+    proposed = fitting.groupBy("id", "country", "postal_code").agg(
+        F.min("listed_code").alias("repaired_code"), F.max("listed_code").alias("last_code")
     )
-    own_code = {"country_code": recode("country", COUNTRY_CODES), "stem": stem}
-    matched = attach(tables["shop_users"], listed, own_code, "inner")
-    return matched.filter("postal_code != repaired_code").select("id", "country", "postal_code", "repaired_code")
+    return proposed.filter("repaired_code = last_code AND repaired_code != postal_code").drop("last_code")
 
 
 @job

@@ -121,7 +121,8 @@ INVALID_TIME_VALUES = union_all(
 REPAIR_POSTAL_CODES = f"""
 SELECT id, country, postal_code, min(column2) AS repaired_code
 FROM shop_users JOIN zip_codes ON column1 = {COUNTRY_CODE}
-    AND try_cast(regexp_extract(column2, '^ *[0-9]+') AS HUGEINT)
-        = try_cast(regexp_extract(postal_code, '^ *[0-9]+') AS HUGEINT)
+JOIN range(8) lost(zeros) ON zeros < length(column2) AND starts_with(column2, repeat('0', zeros))
+WHERE starts_with(trim(postal_code), column2[zeros + 1:])
+    AND regexp_full_match(trim(postal_code)[length(column2) - zeros + 1:], '([- ][^- ]*)?')
 GROUP BY id, country, postal_code HAVING count(DISTINCT column2) = 1 AND repaired_code <> postal_code
 """
