@@ -32,23 +32,31 @@ def extract_folded_dimension(df: DataFrame, column: str) -> DataFrame:
     The member is named by its most common spelling. Also gives its ``folded`` form, its number of
     ``spellings`` and its ``row_count``.
     """
-    # The filter drops nothing. It makes both halves of the numbering need the counts, so they share one scan.
-    spellings = _names(df, column).groupBy("name").count().filter("count > 0").withColumn("folded", fold("name"))
-    members = most_common(spellings, ["folded"], "name", weight="count").select(
-        "name", "folded", F.col("candidates").alias("spellings"), F.col("total_votes").alias("row_count")
-    )
-    return _numbered(members, "folded")
+    return _numbered(_folded_members(_names(df, column)), "folded")
+
 
+def extend_dimension(
+    dimension: DataFrame | None, df: DataFrame, column: str, folded: bool = False, weight: str | None = None
+) -> DataFrame:
+    """The dimension, if there is one, with the column's unseen values added. Existing ids and names stay.
 
-def extend_dimension(dimension: DataFrame, df: DataFrame, column: str) -> DataFrame:
-    """The dimension with the column's unseen values added. Existing ids stay."""
-    return dimension.unionByName(new_members(dimension, df, column))
+    With ``folded``, another spelling of a member is not unseen, and a new member is named by its most common one. A
+    row then counts ``weight`` times, or once.
+    """
+    added = new_members(dimension, df, column, folded, weight)
+    return added if dimension is None else dimension.unionByName(added)
 
 
-def new_members(dimension: DataFrame, df: DataFrame, column: str) -> DataFrame:
+def new_members(
+    dimension: DataFrame | None, df: DataFrame, column: str, folded: bool = False, weight: str | None = None
+) -> DataFrame:
     """Just the rows that ``extend_dimension`` adds, numbered on from the last id, to append to a stored one."""
-    unseen = _names(df, column).distinct().join(dimension, "name", "left_anti")
-    return _numbered(unseen, "name", after=dimension.agg(F.coalesce(F.max("id"), F.lit(0))).scalar())
+    key, last_id = "folded" if folded else "name", 0
+    members = _folded_members(_names(df, column, weight), weight) if folded else _names(df, column).distinct()
+    if dimension is not None:
+        members = members.join(dimension.withColumn("folded", fold("name")), key, "left_anti")
+        last_id = dimension.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    return _numbered(members, key, last_id).select("id", "name")
 
 
 def encode_dimensions(df: DataFrame, dimensions: Mapping[str, DataFrame], folded: bool = False) -> DataFrame:
@@ -56,10 +64,9 @@ def encode_dimensions(df: DataFrame, dimensions: Mapping[str, DataFrame], folded
 
     Set ``folded`` for dimensions from ``extract_folded_dimension``.
     """
-    form = fold if folded else F.col
     for column, dimension in dimensions.items():
-        members = dimension.select(form("name").alias("name"), F.col("id").alias(f"{column}_id"))
-        df = attach(df, members, {"name": form(column)}).drop(column)
+        members = dimension.select(_form("name", folded).alias("name"), F.col("id").alias(f"{column}_id"))
+        df = attach(df, members, {"name": _form(column, folded)}).drop(column)
     return df
 
 
@@ -70,19 +77,38 @@ def decode_dimensions(df: DataFrame, dimensions: Mapping[str, DataFrame]) -> Dat
     return df
 
 
-def values_without_member(df: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+def values_without_member(
+    df: DataFrame, dimensions: Mapping[str, DataFrame], folded: bool = False, weight: str | None = None
+) -> DataFrame:
     """What encoding turns into a null id: ``column_name``, ``value`` (null included) and ``row_count``."""
-    lost = {
-        column: df.groupBy(F.col(column).alias("value"))
-        .agg(F.count("*").alias("row_count"))
-        .join(dimension.select(F.col("name").alias("value")), "value", "left_anti")
-        for column, dimension in dimensions.items()
-    }
+    lost = {}
+    for column, dimension in dimensions.items():
+        counted = df.groupBy(F.col(column).alias("value")).agg(_row_count(weight).alias("row_count"))
+        members = dimension.select(_form("name", folded).alias("form"))
+        lost[column] = counted.join(members, _form("value", folded) == F.col("form"), "left_anti")
     return stack(lost, "column_name")
 
 
-def _names(df: DataFrame, column: str) -> DataFrame:
-    return df.select(F.col(column).alias("name")).filter(F.length("name") <= MAX_NAME_LENGTH)
+def _form(column: str, folded: bool) -> Column:
+    """What a value is matched by. Folding could make an over-long one short enough to match."""
+    return F.when(F.length(column) <= MAX_NAME_LENGTH, fold(column)) if folded else F.col(column)
+
+
+def _row_count(weight: str | None) -> Column:
+    return F.sum(weight) if weight else F.count("*")
+
+
+def _names(df: DataFrame, column: str, weight: str | None = None) -> DataFrame:
+    names = df.select(F.col(column).alias("name"), *([weight] if weight else []))
+    return names.filter(F.length("name") <= MAX_NAME_LENGTH)
+
+
+def _folded_members(names: DataFrame, weight: str | None = None) -> DataFrame:
+    # The filter drops nothing. It makes both halves of the numbering need the counts, so they share one scan.
+    spellings = names.groupBy("name").agg(_row_count(weight).alias("count")).filter("count >= 0")
+    return most_common(spellings.withColumn("folded", fold("name")), ["folded"], "name", weight="count").select(
+        "name", "folded", F.col("candidates").alias("spellings"), F.col("total_votes").alias("row_count")
+    )
 
 
 def _numbered(members: DataFrame, key: str, after: Column | int = 0) -> DataFrame:

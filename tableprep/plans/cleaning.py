@@ -1,5 +1,7 @@
 """Repairing the raw tables: missing costs, names and brands, placeholder cities, and times held as text."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ from tableprep.plans.shop import (
     text_times,
     with_times,
 )
+from tableprep.session import run_together
+from tableprep.sources.scratch import materialize
 from tableprep.sources.store import TableStore
 from tableprep.sources.tables import Tables, pick
 
@@ -61,15 +65,22 @@ def clean(tables: Tables) -> dict[str, DataFrame]:
 def repair_products(tables: Tables) -> DataFrame:
     """Products with their missing cost, name and brand filled."""
     products = impute_by_ratio(tables["products"], "cost", PRICE_COLUMNS["products"])
-    products = fill_constant(products, {"name": UNNAMED})
-    return fill_from_overrides(products, "brand", tables["brand_overrides"], {"product_id": "id"}, UNBRANDED)
+    return fill_product_texts(products, tables["brand_overrides"])
+
+
+def fill_product_texts(products: DataFrame, brand_overrides: DataFrame) -> DataFrame:
+    """Products with their missing name and brand filled."""
+    named = fill_constant(products, {"name": UNNAMED})
+    return fill_from_overrides(named, "brand", brand_overrides, {"product_id": "id"}, UNBRANDED)
 
 
 def repair_inventory(tables: Tables) -> DataFrame:
     """Stock with costs from its own price ratio, names and brands from the repaired products, and times."""
     stock = impute_by_ratio(tables["inventory_items"], "cost", PRICE_COLUMNS["inventory_items"])
     copied = {"product_name": "name", "product_brand": "brand"}
-    return fill_from_parent(with_times(stock), repair_products(tables), {"id": "product_id"}, copied)
+    # The planner overrates the size of a join many times over. Once stored, the lookup is broadcast if it fits.
+    products = materialize(repair_products(tables).select("id", *copied.values()))
+    return fill_from_parent(with_times(stock), products, {"id": "product_id"}, copied)
 
 
 def repair_users(tables: Tables) -> DataFrame:
@@ -166,18 +177,22 @@ def clean_database(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     tables = load_tables(spark, data_dir)
     draft = TableStore(spark, output_dir).draft(f"clean-{tables.fingerprint(DIRTY_TABLES + CLEANING_LOOKUPS)}")
-    audited = ("inventory_items", "order_items")
-    stored_as = {name: f"work/{name}" if name in audited else name for name in DIRTY_TABLES}
-    repaired = {stored_as[name]: df for name, df in clean(tables).items()}
-    written = draft.write({**repaired, "reports/invalid_times": list_invalid_times(pick(tables, DIRTY_TABLES))})
-    cleaned = {name: written[stored_as[name]] for name in DIRTY_TABLES}
-
-    report = repair_report(tables, cleaned)
-    draft.write({"reports/inventory_sold_at": sold_at_audit(cleaned), "reports/repairs": report})
-    final, _ = retire(cleaned, SOURCE_KEYS, "inventory_items", cascade=True)
-    draft.write({"order_items": final["order_items"]})
-    draft.drop("inventory_items", *(stored_as[name] for name in audited))
-    require_no_placeholder_cities(cleaned)
+    repaired = clean(tables)
+    final, _ = retire(repaired, SOURCE_KEYS, "inventory_items", cascade=True)
+    invalid = list_invalid_times(pick(tables, DIRTY_TABLES))
+    writes = {
+        "released": partial(draft.write, {**final, "reports/invalid_times": invalid}),
+        "stock": partial(draft.stage, "inventory_items", repaired["inventory_items"]),
+    }
+    written = run_together(spark, writes)
+    cleaned = pick({**written["released"], "inventory_items": written["stock"]}, DIRTY_TABLES)
+
+    # Cleaning changes no key, so the audit takes the lines' link to the stock from the source.
+    audit = sold_at_audit({**cleaned, "order_items": tables["order_items"]})
+    reports = {"reports/inventory_sold_at": audit, "reports/repairs": repair_report(tables, cleaned)}
+    last_steps = {"reports": partial(draft.write, reports), "cities": partial(require_no_placeholder_cities, cleaned)}
+    run_together(spark, last_steps)
+    draft.drop("inventory_items")
     return draft.commit()["reports/repairs"]
 
 

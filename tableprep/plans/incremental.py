@@ -16,8 +16,8 @@ from tableprep.operators.dimensions import decode_dimensions
 from tableprep.operators.frames import union_all
 from tableprep.operators.joins import attach
 from tableprep.operators.merging import newer_rows
+from tableprep.plans.dimensions import encode_with_growing_dimensions
 from tableprep.plans.ingest import loaded_lines, parse_product_lines, rejected_lines
-from tableprep.plans.normalization import encode_with_growing_dimensions
 from tableprep.plans.sales import home_users, order_totals
 from tableprep.plans.shop import MONEY, ORDER_VERSION, dimensions_of, load_tables, with_times
 from tableprep.session import run_together
@@ -61,6 +61,16 @@ def accept_newer(draft: Draft, name: str, changes: DataFrame, key: str, version:
     return draft.append(log, newer_rows(changes, draft.get(log), [key], version))
 
 
+def accept_product_lines(draft: Draft, lines: DataFrame) -> DataFrame:
+    """Quarantine the invalid export lines of a batch, and return the products that the valid ones change."""
+    parsed = parse_product_lines(lines)
+    writes = {
+        "accepted": partial(accept_newer, draft, "product", loaded_lines(parsed), "id", ["batch_no", "line_id"]),
+        "rejected": partial(draft.append, "quarantine/product_export_lines", rejected_lines(parsed)),
+    }
+    return run_together(draft.spark, writes)["accepted"]
+
+
 @job
 def upsert_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge batches of order changes into the cleaned orders, with inserts, deletes, late and repeated changes."""
@@ -93,12 +103,7 @@ def upsert_products(spark: SparkSession, data_dir: str, output_dir: str | None =
         draft.write({"products": encode_with_growing_dimensions(draft, "products", products)})
 
     def merge(draft: Draft, batch: DataFrame) -> None:
-        parsed = parse_product_lines(batch)
-        writes = {
-            "accepted": partial(accept_newer, draft, "product", loaded_lines(parsed), "id", ["batch_no", "line_id"]),
-            "rejected": partial(draft.append, "quarantine/product_export_lines", rejected_lines(parsed)),
-        }
-        changed = run_together(spark, writes)["accepted"].select(*products.columns)
+        changed = accept_product_lines(draft, batch).select(*products.columns)
         draft.upsert("products", encode_with_growing_dimensions(draft, "products", changed), ["id"])
 
     release = apply_batches(TableStore(spark, output_dir), "product", tables["product_export_lines"], start, merge)

@@ -1,6 +1,5 @@
 """Bringing the shop's tables into third normal form: no copied columns, no repeated lines, six dimensions."""
 
-from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,70 +8,58 @@ from pyspark.sql import functions as F
 from tableprep.functions.numbers import total
 from tableprep.functions.text import recode
 from tableprep.jobs import job
-from tableprep.operators.constraints import Constraint, require_empty, validate
-from tableprep.operators.dimensions import (
-    MAX_NAME_LENGTH,
-    decode_dimensions,
-    encode_dimensions,
-    extract_dimension,
-    extract_folded_dimension,
-    new_members,
-    values_without_member,
-)
+from tableprep.operators.constraints import require_empty
+from tableprep.operators.dimensions import decode_dimensions, extract_folded_dimension
 from tableprep.operators.duplicates import deduplicate
 from tableprep.operators.frames import stack, union_all
+from tableprep.operators.integrity import describe_keys
 from tableprep.operators.profiling import column_lists, describe_tables
 from tableprep.operators.redundancy import beside_parent, drop_redundant
 from tableprep.plans.audits import item_count_mismatches, redundancy_evidence
+from tableprep.plans.dimensions import (
+    DIMENSIONS,
+    count_values,
+    encode,
+    fold_from_now_on,
+    listed_sources,
+    rebuild_dimensions,
+    shared_sources,
+    store_dimensions,
+    store_encoded,
+    validate_dimensions,
+)
 from tableprep.plans.shop import (
     ALL_COPIES,
+    DECLARED_KEYS_TABLE,
     DIMENSION_COLUMNS,
     DIMENSION_KEYS,
     DIRTY_TABLES,
     LINE_KEY,
-    LISTED_TRAFFIC_SOURCES,
     STOCK_PRODUCT_COPIES,
+    declared_keys,
     dimensions_of,
     load_tables,
     order_lines,
+    with_names,
 )
 from tableprep.session import run_together
-from tableprep.sources.store import Draft, TableStore
-from tableprep.sources.tables import Tables, literal_rows, pick
-
-# The column that gives each dimension its members. Events share the users' traffic sources.
-DIMENSION_SOURCES = {
-    "categories": ("products", "category"),
-    "brands": ("products", "brand"),
-    "departments": ("products", "department"),
-    "traffic_sources": ("shop_users", "traffic_source"),
-    "browsers": ("web_events", "browser"),
-    "event_types": ("web_events", "event_type"),
-}
-
-
-def build_dimensions(tables: Tables, names: Iterable[str] = DIMENSION_SOURCES) -> dict[str, DataFrame]:
-    """The named dimensions, by default all six. The traffic sources include the listed ones."""
-    dimensions = {}
-    for name in names:
-        table, column = DIMENSION_SOURCES[name]
-        values = tables[table].select(column)
-        if name == "traffic_sources":
-            values = values.unionByName(_listed_sources(values.sparkSession))
-        dimensions[name] = extract_dimension(values, column)
-    return dimensions
-
-
-def normalize(tables: Tables, dimensions: Tables) -> dict[str, DataFrame]:
+from tableprep.sources.store import Draft, Release, TableStore
+from tableprep.sources.tables import Tables, pick
+
+_SOURCE_ORIGINS = "reports/traffic_source_origins"
+
+
+def normalize(tables: Tables, dimensions: Release) -> dict[str, DataFrame]:
     """The raw or cleaned tables without copied columns, with lines collapsed and dimension ids in place of text.
 
-    Inventory may have been retired already. Pass stored ``dimensions``, so that Spark knows their size.
+    Inventory and the lines' user may have been retired already. The ids are those of the stored ``dimensions``.
     """
     narrowed = dict(tables)
     for copies in ALL_COPIES:
         if (child := copies.key.child_table) in narrowed:
-            narrowed[child] = drop_redundant(narrowed[child], copies)
-    encoded = {name: encode_dimensions(narrowed[name], dimensions_of(name, dimensions)) for name in DIMENSION_COLUMNS}
+            left = {name: parent for name, parent in copies.columns.items() if name in narrowed[child].columns}
+            narrowed[child] = drop_redundant(narrowed[child], copies._replace(columns=left))
+    encoded = {name: encode(dimensions, name, narrowed[name]) for name in DIMENSION_COLUMNS}
     return {**narrowed, **move_counts_to_lines(narrowed["shop_orders"], narrowed["order_items"]), **encoded}
 
 
@@ -100,20 +87,6 @@ def redundancy_reports(tables: Tables) -> dict[str, DataFrame]:
     }
 
 
-def dimension_rules(names: Iterable[str]) -> list[Constraint]:
-    """What must hold in each of the named dimensions."""
-    return [
-        rule
-        for name in names
-        for rule in (
-            Constraint(name, ("id",), "primary_key"),
-            Constraint(name, ("name",), "unique"),
-            Constraint(name, ("name",), "not_null"),
-            Constraint(name, ("name",), "max_length", MAX_NAME_LENGTH),
-        )
-    ]
-
-
 def require_all_units(source: Tables, written: Tables) -> None:
     """Raise ``CheckFailed`` unless the quantities that were written add up to the original lines."""
     balance = written["order_items"].select("quantity").union(order_lines(source).select(-F.col("quantity")))
@@ -121,22 +94,6 @@ def require_all_units(source: Tables, written: Tables) -> None:
     require_empty(surplus, "quantities don't add up to the number of order lines")
 
 
-def grow_dimension(draft: Draft, name: str, df: DataFrame, column: str, **labels: str) -> None:
-    """Add the column's unseen values to a stored dimension, or start it. Assigned ids never change.
-
-    ``labels`` are stored with the new members as further columns.
-    """
-    members = new_members(draft[name], df, column) if name in draft else extract_dimension(df, column)
-    draft.append(name, members.withColumns({label: F.lit(value) for label, value in labels.items()}))
-
-
-def encode_with_growing_dimensions(draft: Draft, table: str, rows: DataFrame) -> DataFrame:
-    """Encode new rows of a table, after extending its stored dimensions by whatever they bring."""
-    columns = DIMENSION_COLUMNS[table].items()
-    run_together(draft.spark, {name: partial(grow_dimension, draft, name, rows, column) for column, name in columns})
-    return encode_dimensions(rows, dimensions_of(table, draft))
-
-
 @job
 def normalize_inventory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store stock without its eight product attributes, and show per row how many the product can't give back."""
@@ -160,45 +117,61 @@ def normalize_order_items(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 @job
-def normalize_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Move the products' category, brand and department into dimensions; return each product's ids and names."""
-    tables = load_tables(spark, data_dir)
-    dimensions = build_dimensions(tables, DIMENSION_COLUMNS["products"].values())
-    return _store_encoded(tables, "products", dimensions, output_dir)
+def normalize_products(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folded: bool = False
+) -> DataFrame:
+    """Move the products' category, brand and department into dimensions; return each product's ids and names.
+
+    A dimension that is stored already is extended. With ``folded``, spellings that differ only in case or trailing
+    spaces share one id. The same goes for users and events.
+    """
+    return _normalize_table(TableStore(spark, output_dir).draft(), load_tables(spark, data_dir), "products", folded)
 
 
 @job
-def normalize_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def normalize_users(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folded: bool = False
+) -> DataFrame:
     """Move the users' traffic source into a dimension; return each user's id and name for it."""
-    tables = load_tables(spark, data_dir)
-    dimensions = {"traffic_sources": extract_dimension(tables["shop_users"], "traffic_source")}
-    return _store_encoded(tables, "shop_users", dimensions, output_dir)
+    return _normalize_table(TableStore(spark, output_dir).draft(), load_tables(spark, data_dir), "shop_users", folded)
 
 
 @job
-def normalize_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Move the events' browser, traffic source and type into dimensions; return each event's ids and names."""
+def normalize_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folded: bool = False
+) -> DataFrame:
+    """Move the events' browser, traffic source and type into dimensions; return each event's ids and names.
+
+    The traffic sources are the users' dimension, extended by the listed ones. Any other source gets no id.
+    """
     tables = load_tables(spark, data_dir)
-    dimensions = build_dimensions(tables, DIMENSION_COLUMNS["web_events"].values())
-    return _store_encoded(tables, "web_events", dimensions, output_dir)
+    sources = shared_sources(count_values("shop_users", _with_texts(tables, "shop_users")))
+    return _normalize_table(TableStore(spark, output_dir).draft(), tables, "web_events", folded, sources)
 
 
 @job
-def normalize_database(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def normalize_database(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folded: bool = False
+) -> DataFrame:
     """Normalize the six tables as they are into one release of twelve, and describe each.
 
-    What the dropped columns disagreed on is recorded first. A stopped run resumes after its finished tables,
-    so quantities and ids stay as they were assigned. The input may also be the output of ``clean_database``,
-    which has no inventory.
+    What the dropped columns disagreed on is recorded first, and the values that get no id are listed. A stopped run
+    resumes after its finished tables, so quantities and ids stay as they were assigned. The input may also be the
+    output of ``clean_database``, which has no inventory.
     """
     sources = load_tables(spark, data_dir)
     tables = pick(sources, [name for name in DIRTY_TABLES if name != "inventory_items" or name in sources])
-    draft = TableStore(spark, output_dir).draft(f"normalize-{sources.fingerprint(tables)}")
-    dimensions = pick(draft.write({**redundancy_reports(tables), **build_dimensions(tables)}), DIMENSION_SOURCES)
-    model = {**draft.write(normalize(tables, dimensions)), **dimensions}
+    draft = TableStore(spark, output_dir).draft(f"normalize{'-folded' * folded}-{sources.fingerprint(tables)}")
+    first_steps = {
+        "evidence": lambda: draft.write(redundancy_reports(tables)),
+        "lost values": partial(rebuild_dimensions, draft, tables, folded),
+    }
+    reports = run_together(spark, first_steps)["lost values"]
+    draft.write(normalize(tables, draft) | reports)
+    model = pick(draft, [*tables, *DIMENSIONS])
     checks = {
         "quantities": partial(require_all_units, tables, model),
-        "dimensions": partial(validate, model, DIMENSION_KEYS, dimension_rules(dimensions)),
+        "dimensions": partial(validate_dimensions, draft, DIMENSION_COLUMNS),
     }
     run_together(spark, checks)
     draft.commit()
@@ -213,58 +186,95 @@ def normalize_database(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 @job
 def extract_folded_dimensions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the six dimensions so that spellings differing only in case or trailing spaces are one member."""
+    """Store the six dimensions so that spellings differing only in case or trailing spaces are one member.
+
+    They are for review, and go under ``folded/``, so no dimension that stored rows refer to is replaced.
+    """
     tables = load_tables(spark, data_dir)
-    feeds = {name: [] for name in DIMENSION_SOURCES}
+    feeds = {name: [] for name in DIMENSIONS}
     for table, columns in DIMENSION_COLUMNS.items():
         for column, name in columns.items():
-            feeds[name].append(tables[table].select(F.col(column).alias("value")))
-    dimensions = {name: extract_folded_dimension(union_all(values), "value") for name, values in feeds.items()}
-    stored = pick(TableStore(spark, output_dir).publish(dimensions), dimensions)
+            feeds[name].append(with_names(tables, table, column).select(F.col(column).alias("value")))
+    dimensions = {f"folded/{name}": extract_folded_dimension(union_all(feeds[name]), "value") for name in feeds}
+    release = TableStore(spark, output_dir).publish(dimensions)
+    stored = {name: release[f"folded/{name}"] for name in feeds}
     return stack(stored, "dimension").select("dimension", "folded", "id", "name", "spellings", "row_count")
 
 
+@job
+def encode_folded_dimensions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store products, users and events with dimension ids that ignore case and trailing spaces.
+
+    Each table is a release of its own, and adds the names that its dimensions lack; so do events to the users'
+    traffic sources. Returns every ``spelling`` of each column with its rows, its ``member_id`` and that one's name.
+    """
+    tables, store, spellings = load_tables(spark, data_dir), TableStore(spark, output_dir), {}
+    for table, columns in DIMENSION_COLUMNS.items():
+        release, counts = _release_encoded(store.draft(), tables, table, folded=True)
+        spelled = counts.withColumns({f"{column}_spelling": F.col(column) for column in columns})
+        named = decode_dimensions(encode(release, table, spelled), dimensions_of(table, release))
+        cells = ", ".join(f"'{column}', {column}_spelling, {column}_id, {column}" for column in columns)
+        stacked = f"stack({len(columns)}, {cells}) AS (column_name, spelling, member_id, name)"
+        spellings[table] = named.selectExpr(stacked, "row_count")
+    listed = stack(spellings)
+    return listed.groupBy(listed.columns[:-1]).agg(F.sum("row_count").alias("row_count"))
+
+
 @job
 def extend_traffic_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Grow the stored traffic sources by those of users, the listed ones, and those of events, in turn.
 
-    Each of the three is its own release and adds only unseen names, so running one again adds nothing.
-    Returns every member with the ``origin`` that added it and the rows that use it.
+    Each of the three is its own release and adds only unseen names, so running one again adds nothing. Returns every
+    member with the rows that use it and the ``origin`` that first offered it, which is stored beside the dimension.
     """
-    tables = load_tables(spark, data_dir)
-    store = TableStore(spark, output_dir)
-    used = {
-        "users": tables["shop_users"].select("traffic_source"),
-        "events": tables["web_events"].select("traffic_source"),
+    tables, store = load_tables(spark, data_dir), TableStore(spark, output_dir)
+    used = {name: _with_texts(tables, name).select("traffic_source") for name in ("shop_users", "web_events")}
+    usage = stack(used).groupBy(F.col("traffic_source").alias("name")).agg(
+        F.count_if(F.col("table_name") == "shop_users").alias("user_rows"),
+        F.count_if(F.col("table_name") == "web_events").alias("event_rows"),
+    )
+    usage = store.draft().stage("traffic_source_usage", usage)
+    offers = {
+        "users": usage.selectExpr("name AS value", "user_rows AS row_count").filter("row_count > 0"),
+        "listed": listed_sources(spark),
+        "events": usage.selectExpr("name AS value", "event_rows AS row_count").filter("row_count > 0"),
     }
-    for origin, values in (("users", used["users"]), ("listed", _listed_sources(spark)), ("events", used["events"])):
+    for origin, offer in offers.items():
         draft = store.draft()
-        grow_dimension(draft, "traffic_sources", values, "traffic_source", origin=origin)
-        draft.commit()
-    usage = stack(used, "origin").groupBy(F.col("traffic_source").alias("name")).agg(
-        F.count_if(F.col("origin") == "users").alias("user_rows"),
-        F.count_if(F.col("origin") == "events").alias("event_rows"),
-    )
-    members = store.current()["traffic_sources"].join(usage, "name", "left").fillna(0)
-    return members.select("id", "name", "origin", "user_rows", "event_rows")
-
-
-def _listed_sources(spark: SparkSession) -> DataFrame:
-    return literal_rows(spark, [(name,) for name in LISTED_TRAFFIC_SOURCES], "traffic_source string")
-
-
-def _store_encoded(tables: Tables, table: str, dimensions: Tables, output_dir: str | None) -> DataFrame:
+        [members] = store_dimensions(draft, {"traffic_sources": offer}).values()
+        offered = members.join(offer, F.col("name") == F.col("value"), "semi")
+        if _SOURCE_ORIGINS in draft:
+            offered = offered.join(draft[_SOURCE_ORIGINS], "name", "anti")
+        draft.append(_SOURCE_ORIGINS, offered.select("name", F.lit(origin).alias("origin")))
+        release = draft.commit()
+    members = release["traffic_sources"].join(release[_SOURCE_ORIGINS], "name", "left").join(usage, "name", "left")
+    return members.fillna(0).select("id", "name", "origin", "user_rows", "event_rows")
+
+
+def _with_texts(tables: Tables, table: str) -> DataFrame:
+    """A table with its dimension columns as text, and no ids, whether it is raw or normalized."""
+    columns = DIMENSION_COLUMNS[table]
+    return with_names(tables, table, *columns).drop(*(f"{column}_id" for column in columns))
+
+
+def _release_encoded(
+    draft: Draft, tables: Tables, table: str, folded: bool, other_offers: Tables | None = None
+) -> tuple[Release, DataFrame]:
+    """Release one table with its dimensions, whose keys join any declared ones. Also returns its counted values."""
+    if folded:
+        fold_from_now_on(draft, DIMENSION_COLUMNS[table].values())
+    counts = store_encoded(draft, table, _with_texts(tables, table), other_offers)
+    validate_dimensions(draft, [table])
+    if DECLARED_KEYS_TABLE in draft:
+        keys = {*declared_keys(draft), *(key for key in DIMENSION_KEYS if key.child_table == table)}
+        draft.write({DECLARED_KEYS_TABLE: describe_keys(draft.spark, sorted(keys))})
+    return draft.commit(), counts
+
+
+def _normalize_table(
+    draft: Draft, tables: Tables, table: str, folded: bool, other_offers: Tables | None = None
+) -> DataFrame:
     """Release one table with its dimensions, and read each row's ids and names back from the release."""
-    draft = TableStore(tables[table].sparkSession, output_dir).draft()
-    stored = draft.write(dimensions)
-    by_column = dimensions_of(table, stored)
-    written = draft.write(
-        {
-            table: encode_dimensions(tables[table], by_column),
-            f"reports/values_without_member_in_{table}": values_without_member(tables[table], by_column),
-        }
-    )
-    keys = [key for key in DIMENSION_KEYS if key.child_table == table]
-    validate({**stored, **written}, keys, dimension_rules(dimensions))
-    draft.commit()
-    return decode_dimensions(written[table].select("id", *(key.child_column for key in keys)), by_column)
+    release, _ = _release_encoded(draft, tables, table, folded, other_offers)
+    ids = release[table].select("id", *(f"{column}_id" for column in DIMENSION_COLUMNS[table]))
+    return decode_dimensions(ids, dimensions_of(table, release))

@@ -94,3 +94,23 @@ SELECT (row_number() OVER (ORDER BY min(turn), md5(name)))::INT AS id, name,
     count(*) FILTER (turn = 1) AS user_rows, count(*) FILTER (turn = 3) AS event_rows
 FROM offered WHERE length(name) <= 255 GROUP BY name
 """
+
+_COUNTED = union_all(
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, '{name}' AS dimension, {turn} AS turn,
+        {column} AS spelling, count(*) AS row_count FROM {table} GROUP BY {column}"""
+    for turn, table in enumerate(("products", "shop_users", "web_events"))
+    for column, (name, _) in _DIMENSIONS.items()
+    if column in COLUMNS[table]
+)
+ENCODE_FOLDED_DIMENSIONS = f"""
+WITH counted AS (
+    SELECT *, if(length(spelling) <= 255, lower(regexp_replace(spelling, ' +$', '')), NULL) AS folded FROM ({_COUNTED})
+),
+members AS (
+    SELECT dimension, folded, first(spelling ORDER BY turn, row_count DESC, spelling) AS name,
+        (row_number() OVER (PARTITION BY dimension ORDER BY min(turn), md5(folded)))::INT AS member_id
+    FROM counted WHERE folded IS NOT NULL GROUP BY dimension, folded
+)
+SELECT table_name, column_name, spelling, member_id, name, row_count
+FROM counted LEFT JOIN members USING (dimension, folded)
+"""

@@ -72,6 +72,9 @@ ORDER_VERSION = ("changed_at", "update_id")
 # The type of a sum of prices.
 MONEY = "decimal(22,2)"
 
+# Costs have four decimal places, and so does a sum of margins.
+MARGIN = "decimal(24,4)"
+
 # The times of an order, in the order in which they should occur.
 ORDER_STAGES = ("created_at", "shipped_at", "delivered_at", "returned_at")
 
@@ -112,6 +115,7 @@ LISTED_TRAFFIC_SOURCES = ("Adwords", "YouTube")
 HOME_COUNTRY = "United States"
 
 PURCHASE_SESSIONS_TABLE = "start_to_end_purchase_events"
+SALES_MART_TABLE = "sales_mart"
 DECLARED_KEYS_TABLE = "catalog/foreign_keys"
 
 
@@ -125,6 +129,21 @@ def raw_tables(spark: SparkSession, data_dir: str) -> SourceTables:
     return SourceTables(spark, data_dir, SCHEMAS)
 
 
+def declared_keys(tables: SourceTables | Release) -> list[ForeignKey]:
+    """The foreign keys in force: a release's stored declarations, or else those of the shop's that its tables have.
+
+    A declaration lapses if a job has since replaced its table by one without the column.
+    """
+    if isinstance(tables, SourceTables):
+        return list(SOURCE_KEYS)
+    keys = [*SOURCE_KEYS, *DIMENSION_KEYS]
+    if DECLARED_KEYS_TABLE in tables:
+        keys = [ForeignKey(*row) for row in tables[DECLARED_KEYS_TABLE].collect()]
+    named = {table for key in keys for table in (key.child_table, key.parent_table) if table in tables}
+    columns = {(table, column) for table in named for column in tables[table].columns}
+    return [key for key in keys if {key[:2], key[2:]} <= columns]
+
+
 def text_times(df: DataFrame) -> list[str]:
     """The columns of a table that still hold times as text."""
     return [name for name, data_type in df.dtypes if name.endswith("_at") and data_type == "string"]

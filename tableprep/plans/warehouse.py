@@ -1,100 +1,114 @@
 """The whole way from the raw exports to the published model."""
 
-from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tableprep.jobs import job
 from tableprep.operators.constraints import Constraint, validate
+from tableprep.operators.duplicates import drop_copies
 from tableprep.operators.integrity import describe_keys, retire, summarize_keys, tally_keys
 from tableprep.operators.profiling import describe_tables
 from tableprep.operators.sessions import purchase_sessions
 from tableprep.plans.audits import sold_at_audit
-from tableprep.plans.cleaning import clean, list_invalid_times, require_no_placeholder_cities
+from tableprep.plans.cleaning import clean, list_invalid_times, repair_products, require_no_placeholder_cities
+from tableprep.plans.dimensions import DIMENSIONS, rebuild_dimensions, validate_dimensions
 from tableprep.plans.keys import set_aside_orphans
-from tableprep.plans.normalization import (
-    DIMENSION_SOURCES,
-    build_dimensions,
-    dimension_rules,
-    normalize,
-    redundancy_reports,
-    require_all_units,
-)
+from tableprep.plans.normalization import normalize, redundancy_reports, require_all_units
 from tableprep.plans.shop import (
     CLEANING_LOOKUPS,
     DECLARED_KEYS_TABLE,
+    DIMENSION_COLUMNS,
     DIMENSION_KEYS,
-    LINE_USER,
     PURCHASE_SESSIONS_TABLE,
     SOURCE_KEYS,
     SOURCE_TABLES,
     load_tables,
 )
 from tableprep.session import run_together
-from tableprep.sources.store import Draft, TableStore
-from tableprep.sources.tables import Tables, pick
+from tableprep.sources.store import Draft, Release, TableStore
+from tableprep.sources.tables import SourceTables, Tables, pick
+
+_ENTITIES = tuple(name for name in SOURCE_TABLES if name != "inventory_items")
+MODEL_TABLES = (*_ENTITIES, *DIMENSIONS, PURCHASE_SESSIONS_TABLE)
+
+REFRESH_REPORT = "reports/refreshes"
+
+_PRIMARY_KEYS = [
+    *(Constraint(name, ("id",), "primary_key") for name in _ENTITIES),
+    Constraint(PURCHASE_SESSIONS_TABLE, ("session_id",), "primary_key"),
+]
 
 
 @job
 def build_shop_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check keys, audit, quarantine, clean, normalize and publish the 13 tables of the final model.
 
-    They appear together or not at all, along with the audits under ``reports/`` and the rows that were set
-    aside under ``quarantine/``. A run that stops at any stage resumes after the tables it has finished.
+    They appear together or not at all, along with the audits and lost values under ``reports/`` and the rows that
+    were set aside under ``quarantine/``. A run that stops at any stage resumes after the tables it has finished.
     Returns each published table's ``row_count`` and ``quarantined_rows``.
     """
-    sources = load_tables(spark, data_dir)
-    raw = pick(sources, SOURCE_TABLES)
-    draft = TableStore(spark, output_dir).draft(f"warehouse-{sources.fingerprint(SOURCE_TABLES + CLEANING_LOOKUPS)}")
+    release = _publish(TableStore(spark, output_dir), load_tables(spark, data_dir))
+    quarantined = {name: release[f"quarantine/{name}"] for name in _ENTITIES if f"quarantine/{name}" in release}
+    set_aside = describe_tables({name: rows.select("id").distinct() for name, rows in quarantined.items()})
+    set_aside = set_aside.withColumnRenamed("row_count", "quarantined_rows")
+    return describe_tables(pick(release, MODEL_TABLES)).join(set_aside, "table_name", "left").fillna(0)
+
+
+def is_warehouse(tables: Tables) -> bool:
+    """Whether the tables are a published model."""
+    return all(name in tables for name in (*MODEL_TABLES, DECLARED_KEYS_TABLE))
+
+
+def published_warehouse(store: TableStore, sources: SourceTables | Release) -> Release:
+    """The store's current release, after building the warehouse from the sources if it holds none."""
+    release = store.current()
+    return release if is_warehouse(release) else _publish(store, sources)
+
+
+def _publish(store: TableStore, sources: SourceTables | Release) -> Release:
+    spark, raw = store.spark, pick(sources, SOURCE_TABLES)
+    draft = store.draft(f"warehouse-{sources.fingerprint(SOURCE_TABLES + CLEANING_LOOKUPS)}")
+    # A model that is built anew has had no batch of changes applied to it.
+    draft.drop("inventory_items", REFRESH_REPORT, *(name for name in draft if name.startswith("state/accepted_")))
+    draft.notes.pop("warehouse_batches", None)
 
     # The audits need the inventory and the copied columns, so they come before anything is dropped.
     audits = {
-        "reports/key_tally": tally_keys(raw, SOURCE_KEYS),
-        "reports/invalid_times": list_invalid_times(raw),
-        "reports/inventory_sold_at": sold_at_audit(raw),
-        **redundancy_reports(raw),
+        "keys": lambda: draft.write({"reports/key_tally": tally_keys(raw, SOURCE_KEYS)}),
+        "times": lambda: draft.write({"reports/invalid_times": list_invalid_times(raw)}),
+        "stock": lambda: draft.write({"reports/inventory_sold_at": sold_at_audit(raw)}),
+        "copies": lambda: draft.write(redundancy_reports(raw)),
     }
-    tally = draft.write(audits)["reports/key_tally"]
+    [tally] = run_together(spark, audits)["keys"].values()
 
-    # A line's own user is one of the copies that normalization drops, so that key sets no row aside.
-    entities, keys = retire(raw, [key for key in SOURCE_KEYS if key != LINE_USER], "inventory_items", cascade=True)
-    kept, quarantined = set_aside_orphans(draft, entities, keys, tally)
+    entities, keys = retire(raw, SOURCE_KEYS, "order_items", "user_id", cascade=True)
+    entities, keys = retire(entities, keys, "inventory_items", cascade=True)
+    kept, _ = set_aside_orphans(draft, entities, keys, tally)
+    _write_model(draft, kept, pick(sources, CLEANING_LOOKUPS))
 
-    model = _write_model(draft, kept, pick(sources, CLEANING_LOOKUPS))
-    keys = [*keys, *DIMENSION_KEYS]
-    reports = {"reports/source_keys": summarize_keys(tally), DECLARED_KEYS_TABLE: describe_keys(spark, keys)}
+    model = pick(draft, MODEL_TABLES)
+    declared = describe_keys(spark, [*keys, *DIMENSION_KEYS])
     last_steps = {
-        "reports": partial(draft.write, reports),
-        "keys": partial(validate, model, keys, _model_rules(kept)),
+        "reports": partial(draft.write, {"reports/source_keys": summarize_keys(tally), DECLARED_KEYS_TABLE: declared}),
+        "keys": partial(validate, model, keys, _PRIMARY_KEYS),
+        "dimensions": partial(validate_dimensions, draft, DIMENSION_COLUMNS),
         "quantities": partial(require_all_units, kept, model),
         "cities": partial(require_no_placeholder_cities, model),
     }
     run_together(spark, last_steps)
-    draft.drop("inventory_items")
-    release = draft.commit()
+    return draft.commit()
 
-    set_aside = describe_tables({name: rows.select("id").distinct() for name, rows in quarantined.items()})
-    set_aside = set_aside.withColumnRenamed("row_count", "quarantined_rows")
-    return describe_tables(pick(release, model)).join(set_aside, "table_name", "left").fillna(0)
 
-
-def _write_model(draft: Draft, kept: Tables, lookups: Tables) -> dict[str, DataFrame]:
+def _write_model(draft: Draft, kept: Tables, lookups: Tables) -> None:
     """Clean and normalize the kept rows, and write them with their dimensions and the buying sessions."""
-    cleaned = {**kept, **clean({**kept, **lookups})}
-    # Dimensions and sessions use no city, so they read the events without the lookup that repairs it.
-    events = kept["web_events"]
-    dimensions = build_dimensions({**cleaned, "web_events": events})
-    derived = draft.write({**dimensions, PURCHASE_SESSIONS_TABLE: purchase_sessions(events)})
-    tables = normalize(cleaned, pick(derived, dimensions))
-    # Removing copies is the one shuffle of whole events, so it comes last, when the rows are narrowest.
-    tables["web_events"] = tables["web_events"].distinct()
-    return {**draft.write(tables), **derived}
-
-
-def _model_rules(entities: Iterable[str]) -> list[Constraint]:
-    return [
-        *(Constraint(name, ("id",), "primary_key") for name in entities),
-        Constraint(PURCHASE_SESSIONS_TABLE, ("session_id",), "primary_key"),
-        *dimension_rules(DIMENSION_SOURCES),
-    ]
+    tables, events = {**kept, **lookups}, kept["web_events"]
+    # Of all repairs, only that of the brands changes a dimension.
+    first_steps = {
+        "events": partial(drop_copies, events, "id"),
+        "lost values": partial(rebuild_dimensions, draft, {**kept, "products": repair_products(tables)}),
+        "sessions": partial(draft.write, {PURCHASE_SESSIONS_TABLE: purchase_sessions(events)}),
+    }
+    done = run_together(draft.spark, first_steps)
+    cleaned = {**kept, **clean({**tables, "web_events": done["events"]})}
+    draft.write(normalize(cleaned, draft) | done["lost values"])

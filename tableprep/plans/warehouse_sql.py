@@ -4,6 +4,7 @@ from tableprep.plans.keys_sql import KEYS_WITHOUT_INVENTORY, kept_tables
 from tableprep.plans.sql_snippets import dimension, shared_sources, union_all
 
 _KEYS = [key for key in KEYS_WITHOUT_INVENTORY if key[:2] != ("order_items", "user_id")]
+KEPT_TABLES = kept_tables(_KEYS)
 
 _ROW_KEYS = {
     **dict.fromkeys(("distribution_centers", "products", "shop_users", "shop_orders", "web_events"), "id"),
@@ -25,7 +26,7 @@ _NEW_TABLES = {
     )""",
 }
 
-BUILD_SHOP_WAREHOUSE = f"WITH {kept_tables(_KEYS)}\n" + union_all(
+BUILD_SHOP_WAREHOUSE = f"WITH {KEPT_TABLES}\n" + union_all(
     [
         *(
             f"""SELECT '{table}' AS table_name, count(DISTINCT {key}) AS row_count,

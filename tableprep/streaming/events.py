@@ -14,7 +14,7 @@ from tableprep.operators.joins import attach
 from tableprep.operators.merging import flag_unseen
 from tableprep.operators.sessions import purchase_sessions
 from tableprep.plans.cleaning import repair_events
-from tableprep.plans.normalization import encode_with_growing_dimensions
+from tableprep.plans.dimensions import encode_with_growing_dimensions
 from tableprep.plans.shop import DIMENSION_COLUMNS, PURCHASE_SESSIONS_TABLE, raw_tables
 from tableprep.session import run_together
 from tableprep.sources.scratch import materialized

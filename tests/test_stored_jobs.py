@@ -13,7 +13,7 @@ from tableprep.plans.shop import DIRTY_TABLES, SOURCE_KEYS, SOURCE_TABLES, load_
 from tableprep.plans.warehouse import build_shop_warehouse
 from tableprep.plans.warehouse_sql import BUILD_SHOP_WAREHOUSE
 from tableprep.sources.store import Draft, TableStore
-from tests.support import assert_matches_sql, assert_rows, rows, stopped_at, write_tables
+from tests.support import assert_matches_sql, assert_rows, rows, stopped_at, write_table, write_tables
 
 
 @pytest.fixture
@@ -94,7 +94,7 @@ def test_cleaning_the_database_resumes_and_leaves_inventory_out(spark, odd_dir,
     assert not published(spark, output)
 
     assert_matches_sql(cleaning.clean_database(spark, odd_dir, output), odd_dir, cleaning_sql.CLEAN_DATABASE)
-    assert writes_of(output, "web_events") == 1
+    assert writes_of(output, "web_events") == writes_of(output, "order_items") == 1
     release = published(spark, output)
     reports = {"reports/invalid_times", "reports/inventory_sold_at", "reports/repairs"}
     assert set(release) == set(DIRTY_TABLES) - {"inventory_items"} | reports
@@ -108,6 +108,19 @@ def test_a_run_on_changed_input_starts_afresh(spark, tmp_path, output):
         assert published(spark, output)["shop_users"].count() == len(users)
 
 
+def test_a_file_rewritten_at_the_same_length_is_new_input(spark, tmp_path, output):
+    folder = write_tables(tmp_path / "shop", {}, as_folders=["shop_users"])
+    part = tmp_path / "shop" / "shop_users.parquet" / "part-0.parquet"
+    write_table(part, "shop_users", [{"id": 1, "city": "Avon"}])
+    before = part.stat().st_size, part.parent.stat().st_mtime
+    with stopped_at(Draft, "commit"):
+        cleaning.clean_database(spark, folder, output)
+    write_table(part, "shop_users", [{"id": 1, "city": "Bath"}])
+    assert (part.stat().st_size, part.parent.stat().st_mtime) == before
+    cleaning.clean_database(spark, folder, output)
+    assert_rows(published(spark, output)["shop_users"].select("city"), [("Bath",)])
+
+
 def test_normalizing_the_database_resumes_with_the_ids_it_assigned(spark, odd_dir, output):
     with stopped_at(Draft, "write", lambda draft, tables: "products" in tables):
         normalization.normalize_database(spark, odd_dir, output)
@@ -141,7 +154,10 @@ def test_extending_traffic_sources_keeps_ids_and_adds_only_new_names(spark, tmp_
     before = rows(published(spark, output)["traffic_sources"])
     shop["shop_users"].append({"id": 2, "traffic_source": "Email"})
     normalization.extend_traffic_sources(spark, write_tables(tmp_path / "b", shop), output)
-    assert_rows(published(spark, output)["traffic_sources"], [*before, (4, "Email", "users")])
+    release = published(spark, output)
+    assert_rows(release["traffic_sources"], [*before, (4, "Email")])
+    origins = [("Search", "users"), ("Adwords", "listed"), ("YouTube", "listed"), ("Email", "users")]
+    assert_rows(release["reports/traffic_source_origins"], origins)
 
 
 def test_the_warehouse_resumes_after_a_stop_at_each_stage(spark, odd_dir, output):
