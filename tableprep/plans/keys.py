@@ -30,6 +30,7 @@ from tableprep.plans.shop import (
     ORDER_USER,
     SOURCE_KEYS,
     SOURCE_TABLES,
+    declared_keys,
     load_tables,
 )
 from tableprep.session import run_together
@@ -42,22 +43,24 @@ def declare_foreign_keys(spark: SparkSession, data_dir: str, output_dir: str | N
     """Validate the eight source keys and declare all of them or none.
 
     If all hold, they are stored as the table ``catalog/foreign_keys``. Otherwise the rows that break each
-    key are stored under ``orphans/``. Either way the report has one row per key.
+    key are stored under ``orphans/``. Either way the report has one row per key. On a stored database, such as the
+    warehouse, the keys that it declares are rechecked instead.
     """
-    tables = pick(load_tables(spark, data_dir), SOURCE_TABLES)
+    tables = load_tables(spark, data_dir)
+    keys = declared_keys(tables)
     draft = TableStore(spark, output_dir).draft()
-    tally = draft.stage("key_tally", tally_keys(tables, SOURCE_KEYS))
+    tally = draft.stage("key_tally", tally_keys(tables, keys))
     with_orphans = tally.filter(F.col("orphan_value").isNotNull()).select(*ForeignKey._fields).distinct()
     failing = [ForeignKey(*row) for row in with_orphans.collect()]
 
     def orphan_table(key: ForeignKey) -> str:
         return f"orphans/{key.child_table}.{key.child_column}"
 
-    draft.drop(DECLARED_KEYS_TABLE, *map(orphan_table, SOURCE_KEYS))
+    draft.drop(DECLARED_KEYS_TABLE, *map(orphan_table, keys))
     if failing:
         draft.write({orphan_table(key): orphan_rows(tables, tally, key) for key in failing})
     else:
-        draft.write({DECLARED_KEYS_TABLE: describe_keys(spark, SOURCE_KEYS)})
+        draft.write({DECLARED_KEYS_TABLE: describe_keys(spark, keys)})
     draft.commit()
     return summarize_keys(tally).withColumn("declared", F.lit(not failing))
 
@@ -104,14 +107,19 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def drop_impact(
-    spark: SparkSession, data_dir: str, targets: Sequence[str] = ("inventory_items", "order_items.user_id")
+    spark: SparkSession,
+    data_dir: str,
+    targets: Sequence[str] = ("inventory_items", "order_items.user_id"),
+    release: int = 0,
 ) -> DataFrame:
     """List the foreign keys that each planned drop would break, and how many rows use them.
 
-    A target is a table or a ``table.column``; the defaults are the two drops that the warehouse makes.
+    A target is a table or a ``table.column``; the defaults are the two drops that the warehouse makes. On a stored
+    database, the keys are those declared in the current ``release``, or in the one with that number.
     """
-    tables = load_tables(spark, data_dir)
-    return stack({target: dependency_impact(tables, SOURCE_KEYS, *target.split(".")) for target in targets}, "target")
+    tables = TableStore(spark, data_dir).release(release) if release else load_tables(spark, data_dir)
+    keys = declared_keys(tables)
+    return stack({target: dependency_impact(tables, keys, *target.split(".")) for target in targets}, "target")
 
 
 @job
@@ -123,10 +131,12 @@ def retire_inventory(
     The affected keys are listed first. With ``cascade`` off, they make the job refuse. The remaining tables and
     their declarations are one release; the result tells how many rows of each still break a key.
     """
-    tables = pick(load_tables(spark, data_dir), SOURCE_TABLES)
+    sources = load_tables(spark, data_dir)
+    keys = declared_keys(sources)
+    tables = pick(sources, [*SOURCE_TABLES, *(key.parent_table for key in keys)])
     draft = TableStore(spark, output_dir).draft()
-    draft.write({"reports/retired_keys": dependency_impact(tables, SOURCE_KEYS, "inventory_items")})
-    remaining, keys = retire(tables, SOURCE_KEYS, "inventory_items", cascade=cascade)
+    draft.write({"reports/retired_keys": dependency_impact(tables, keys, "inventory_items")})
+    remaining, keys = retire(tables, keys, "inventory_items", cascade=cascade)
     stored = pick(draft.write({**remaining, DECLARED_KEYS_TABLE: describe_keys(spark, keys)}), remaining)
     [tally] = draft.write({"reports/key_tally": tally_keys(stored, keys)}).values()
     draft.drop("inventory_items")

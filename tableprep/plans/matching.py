@@ -11,12 +11,13 @@ from tableprep.jobs import job
 from tableprep.operators.constraints import require_empty
 from tableprep.operators.frames import spread_by
 from tableprep.operators.graphs import cluster_by_shared_keys
-from tableprep.operators.integrity import key_usage, merge_parents
+from tableprep.operators.integrity import ForeignKey, key_usage, merge_parents
 from tableprep.operators.joins import attach
 from tableprep.operators.similarity import near_duplicates, one_edit_keys
-from tableprep.plans.shop import EVENT_USER, LINE_USER, ORDER_USER, load_tables
+from tableprep.plans.shop import EVENT_USER, LINE_USER, ORDER_USER, declared_keys, load_tables
 from tableprep.sources.scratch import materialize
-from tableprep.sources.store import TableStore
+from tableprep.sources.store import Release, TableStore
+from tableprep.sources.tables import SourceTables
 
 # Two accounts are one person's if they agree in all columns of one of these.
 IDENTIFYING_COLUMNS = (("email",), ("first_name", "last_name", "street_address", "postal_code"))
@@ -47,12 +48,12 @@ def duplicate_user_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_duplicate_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the lowest account of each person, and move the orders, lines and events of the others to it.
 
-    The tables change together, and only if no row loses its user. The removed accounts stay on record in
-    ``reports/merged_users``. Returns each of them with its ``survivor_id`` and the rows it handed over.
+    In a stored database, every other table that names a user follows too. The tables change together, and only if no
+    row loses its user. The removed accounts stay on record in ``reports/merged_users``. Returns each of them with its
+    ``survivor_id`` and the rows it handed over.
     """
     tables = load_tables(spark, data_dir)
-    # Normalized lines no longer name their user.
-    keys = [key for key in _USER_KEYS.values() if key.child_column in tables[key.child_table].columns]
+    keys = _links_to_users(tables)
     further_accounts = duplicate_user_clusters(spark, data_dir).filter("user_id != cluster_id")
     merges = materialize(further_accounts.selectExpr("user_id AS id", "cluster_id AS survivor_id"))
     usage = materialize(key_usage(tables, keys))
@@ -71,6 +72,15 @@ def merge_duplicate_users(spark: SparkSession, data_dir: str, output_dir: str |
     return attach(merges, usage, {"value": "id"}).groupBy(F.col("id").alias("user_id"), "survivor_id").agg(*moved)
 
 
+def _links_to_users(tables: SourceTables | Release) -> list[ForeignKey]:
+    """The declared keys to users, and in a release the ``user_id`` of derived tables, for which none is declared."""
+    keys = {key for key in declared_keys(tables) if key.parent_table == "shop_users"}
+    if isinstance(tables, Release):
+        naming_users = [name for name in tables if "/" not in name and "user_id" in tables[name].columns]
+        keys |= {ForeignKey(name, "user_id", "shop_users") for name in naming_users}
+    return sorted(keys)
+
+
 @job
 def brand_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge mistyped brands before the dimension is built, and choose each group's most common spelling."""
