@@ -12,8 +12,9 @@ from tableprep.operators.joins import attach
 def compare_versions(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key of either version, with its ``change``: "added", "removed", "changed" or "unchanged".
 
-    ``changed_columns`` lists, sorted, where a changed row differs. Only columns of both versions are compared, as
-    text, so widening a number changes nothing. Rows that share a key must be copies, and count once.
+    ``changed_columns`` lists, sorted, where a changed row differs. Cells are compared as text, so widening a number
+    changes nothing. A column that was added or dropped changes every row of both versions, and is listed with a plus
+    or minus before its name. Rows that share a key must be copies, and count once.
 
     The versions are grouped together instead of joined, and each cell travels as a 64-bit hash. So the one shuffle
     is narrow however long the texts are, and copies of a row combine before it.
@@ -27,7 +28,10 @@ def compare_versions(before: DataFrame, after: DataFrame, keys: Sequence[str]) -
     sides = hashed(before, "_before").unionByName(hashed(after, "_after"), allowMissingColumns=True)
     paired = sides.groupBy(*keys).agg(*(F.max(name).alias(name) for name in sides.columns if name not in keys))
     differing = (F.when(F.col(f"_before_{name}") != F.col(f"_after_{name}"), name) for name in compared)
-    changed_columns = F.array_compact(F.array(*differing).cast("array<string>"))
+    reshaped = [f"+{name}" for name in after.columns if name not in before.columns]
+    reshaped += [f"-{name}" for name in before.columns if name not in after.columns]
+    gained_or_lost = (F.when(F.col("_before") & F.col("_after"), label) for label in sorted(reshaped))
+    changed_columns = F.array_compact(F.array(*gained_or_lost, *differing).cast("array<string>"))
     change = (
         F.when(F.isnull("_before"), "added")
         .when(F.isnull("_after"), "removed")

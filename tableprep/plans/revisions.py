@@ -1,6 +1,6 @@
 """Looking back at a store: what one release changed against another, and taking repairs back after a review."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,28 +9,33 @@ from tableprep.jobs import job
 from tableprep.operators.frames import stack
 from tableprep.operators.revisions import compare_versions, revert_changes
 from tableprep.plans.repairs import CHANGE_LOG_TABLE, LOGGED_COLUMNS, REPAIR_RULES
+from tableprep.plans.shop import LINE_KEY, PURCHASE_SESSIONS_TABLE, SALES_MART_TABLE
 from tableprep.sources.store import TableStore
 from tableprep.sources.tables import Tables, pick
 
-# A stored table is identified by the first of these that it has. A summary has none, and compares by whole rows.
-_ROW_KEYS = ("id", "item_id", "session_id")
+# What identifies a row of the stored tables that neither have an id of their own nor are upserted by a key.
+_ROW_KEYS = {
+    "brand_overrides": ["product_id"],
+    "product_exports": ["line_id"],
+    "regional_sales": ["state", "status"],
+    PURCHASE_SESSIONS_TABLE: ["session_id"],
+    SALES_MART_TABLE: list(LINE_KEY),
+}
 
-# The loaded export lines may name one product many times.
-_OWN_KEYS = {"product_exports": "line_id"}
 
-
-def count_changes(before: Tables, after: Tables) -> DataFrame:
+def count_changes(before: Tables, after: Tables, row_keys: Mapping[str, Sequence[str]] = _ROW_KEYS) -> DataFrame:
     """The ``row_count`` for each ``table_name``, kind of ``change`` and set of ``changed_columns``.
 
-    All rows of a table that only one side has are added or removed.
+    Rows are matched by the table's ``row_keys``, else by ``id``, else by all their cells. All rows of a table that
+    only one side has are added or removed.
     """
     changes = {}
     for name in {**before, **after}:
         old = before[name] if name in before else after[name].limit(0)
         new = after[name] if name in after else before[name].limit(0)
         shared = [column for column in old.columns if column in new.columns]
-        keys = [key for key in (_OWN_KEYS.get(name), *_ROW_KEYS) if key in shared][:1] or shared
-        changes[name] = compare_versions(old, new, keys).select(
+        keys = row_keys.get(name, ["id"])
+        changes[name] = compare_versions(old, new, keys if set(keys) <= set(shared) else shared).select(
             "change", F.array_join("changed_columns", ",").alias("changed_columns")
         )
     return stack(changes).groupBy("table_name", "change", "changed_columns").agg(F.count("*").alias("row_count"))
@@ -52,7 +57,8 @@ def compare_releases(spark: SparkSession, store_dir: str, earlier: int = 0, late
     before, after = (pick(release, [name for name in release if "/" not in name]) for release in releases)
     if not (before or after):
         raise ValueError(f"releases {earlier} and {later} of {store.root} hold only reports")
-    return count_changes(before, after)
+    upserted_by = {name: keys for release in releases for name in release if (keys := release.key_columns(name))}
+    return count_changes(before, after, _ROW_KEYS | upserted_by)
 
 
 @job

@@ -14,12 +14,12 @@ from tableprep.sources.tables import literal_rows, pick
 from tests.support import assert_rows, rows, write_tables
 
 
-def test_versions_differ_by_value_and_not_by_copies_width_or_dropped_columns(spark):
-    before = [(1, "a", 1, 0), (1, "a", 1, 0), (2, None, 2, 0), (3, "c", None, 0), (4, "d", 4, 0), (None, "", 0, 0)]
+def test_versions_differ_by_value_and_not_by_copies_or_width(spark):
+    before = [(1, "a", 1), (1, "a", 1), (2, None, 2), (3, "c", None), (4, "d", 4), (None, "", 0)]
     after = [(1, "a", 1), (2, "", 2), (3, "C", 3), (5, None, None), (None, "", 0)]
     assert_rows(
         compare_versions(
-            literal_rows(spark, before, "id int, text string, amount int, dropped int"),
+            literal_rows(spark, before, "id int, text string, amount int"),
             literal_rows(spark, after, "id long, text string, amount long"),
             ["id"],
         ),
@@ -34,6 +34,17 @@ def test_versions_differ_by_value_and_not_by_copies_width_or_dropped_columns(spa
     )
 
 
+def test_a_summary_is_compared_by_its_own_key_and_a_lost_column_is_a_change(spark, tmp_path):
+    def sales(*table_rows):
+        return literal_rows(spark, table_rows, "state string, status string, units int")
+
+    store = TableStore(spark, tmp_path)
+    store.publish({"regional_sales": sales(("A", "x", 1), ("A", None, 2)), "t": spark.range(2).selectExpr("id", "1 a")})
+    store.publish({"regional_sales": sales(("A", "x", 5), ("A", None, 2)), "t": spark.range(3).selectExpr("id", "1 b")})
+    summary = [("regional_sales", "changed", "units", 1), ("regional_sales", "unchanged", "", 1)]
+    assert_rows(compare_releases(spark, tmp_path), [*summary, ("t", "changed", "+b,-a", 2), ("t", "added", "", 1)])
+
+
 def test_releases_compare_new_dropped_and_keyless_tables(spark, tmp_path):
     def summary(*table_rows):
         return literal_rows(spark, table_rows, "state string, units int")
