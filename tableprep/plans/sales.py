@@ -19,7 +19,7 @@ from tableprep.operators.joins import attach
 from tableprep.operators.quantiles import exact_percentiles
 from tableprep.operators.time_joins import asof_join
 from tableprep.plans.cleaning import UNNAMED
-from tableprep.plans.shop import HOME_COUNTRY, MONEY, load_tables, order_lines, with_names, with_times
+from tableprep.plans.shop import HOME_COUNTRY, MARGIN, MONEY, load_tables, order_lines, with_names, with_times
 from tableprep.sources.scratch import materialize
 from tableprep.sources.store import TableStore
 from tableprep.sources.tables import Tables
@@ -27,9 +27,6 @@ from tableprep.sources.tables import Tables
 # How long before an order a visit may lie and still get the credit for it.
 ATTRIBUTION_WINDOW = timedelta(days=30)
 
-# Costs have four decimal places, and so does a sum of margins.
-_MARGIN = "decimal(24,4)"
-
 
 def home_users(tables: Tables) -> DataFrame:
     """The ``user_id`` and ``state`` of the users in the home country."""
@@ -63,7 +60,7 @@ def order_totals(tables: Tables, products: Literal["inner", "left"] = "inner") -
     return lines.groupBy("order_id").agg(
         total("quantity").alias("units"),
         total(F.col("quantity") * F.col("retail_price"), MONEY).alias("revenue"),
-        total(F.col("quantity") * F.col("margin"), _MARGIN).alias("margin"),
+        total(F.col("quantity") * F.col("margin"), MARGIN).alias("margin"),
     )
 
 
@@ -90,7 +87,7 @@ def regional_sales(spark: SparkSession, data_dir: str, output_dir: str | None =
         F.count("*").alias("order_count"),
         total("units").alias("units"),
         total("revenue", MONEY).alias("revenue"),
-        total("margin", _MARGIN).alias("margin"),
+        total("margin", MARGIN).alias("margin"),
     )
     return TableStore(spark, output_dir).publish({"regional_sales": summary})["regional_sales"]
 
@@ -202,7 +199,8 @@ def signup_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = load_tables(spark, data_dir)
     month = month_of(F.col("created_at"))
     cohort = ["cohort_month", "traffic_source"]
-    users = with_times(tables["shop_users"]).select("id", month.alias("cohort_month"), "traffic_source")
+    users = with_times(with_names(tables, "shop_users", "traffic_source"))
+    users = users.select("id", month.alias("cohort_month"), "traffic_source")
     active = timed_orders(tables).groupBy("user_id", month.alias("order_month")).count()
     buying = (
         attach(active, users, {"id": "user_id"}, "inner")

@@ -26,22 +26,10 @@ def folders(spark, tmp_path_factory):
     return root / "kept", root / "warehouse"
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "regional_sales",
-        "state_monthly_growth",
-        "sales_subtotals",
-        "top_products_by_state",
-        "fulfilment_times",
-        "revenue_by_last_touch",
-        "time_to_purchase",
-        "conversion_funnel",
-        "match_purchases_to_orders",
-        "recommend_products",
-        "normalize_order_items",
-    ],
-)
+REPORTS = [name for name, run in all_jobs().items() if run.__module__.endswith((".sales", ".visits"))]
+
+
+@pytest.mark.parametrize("name", [*REPORTS, "recommend_products", "normalize_order_items"])
 def test_same_answer(spark, folders, name):
     on_raw, on_warehouse = (all_jobs()[name](spark, folder) for folder in folders)
     assert rows(on_raw)
