@@ -45,12 +45,28 @@ def split_orphans(
             for key, values in bad.items():
                 kept[name] = attach(kept[name], values, {"key_value": key.child_column}, "anti")
             if bad:
-                found[name] = _failing_rows(tables[name], bad)
+                found[name] = _with_failed_keys(tables[name], bad)
         quarantined.update(save(found))
         order.done(*level)
     return kept, quarantined
 
 
+def failing_rows(batch: DataFrame, keys: Sequence[ForeignKey], kept: Tables, quarantined: Tables) -> DataFrame:
+    """The rows of a small batch that break a key to the ``kept`` tables, with their ``failed_keys``.
+
+    Each parent is narrowed to the values that the batch uses, so it is scanned but not shuffled.
+    """
+    bad = {}
+    for key in keys:
+        used = batch.select(F.col(key.child_column).alias("key_value")).dropna().distinct()
+        value = F.col(key.parent_column).alias("key_value")
+        missing = used.join(kept[key.parent_table].select(value).join(used, "key_value", "semi"), "key_value", "anti")
+        set_aside = quarantined.get(key.parent_table, kept[key.parent_table].limit(0))
+        reasons = set_aside.select(value, F.lit("quarantined_parent").alias("reason"))
+        bad[key] = missing.join(reasons, "key_value", "left").fillna({"reason": "missing_parent"})
+    return _with_failed_keys(batch, bad)
+
+
 def _parents_first(tables: Tables, keys: Sequence[ForeignKey]) -> TopologicalSorter:
     return TopologicalSorter({name: [key.parent_table for key in keys if key.child_table == name] for name in tables})
 
@@ -62,7 +78,7 @@ def _bad_values(key: ForeignKey, tally: DataFrame, quarantined: Tables) -> DataF
     return bad.toDF("key_value", "reason")
 
 
-def _failing_rows(df: DataFrame, bad: Mapping[ForeignKey, DataFrame]) -> DataFrame:
+def _with_failed_keys(df: DataFrame, bad: Mapping[ForeignKey, DataFrame]) -> DataFrame:
     failures = [f"_failure_{position}" for position in range(len(bad))]
     marked = df
     for failure, (key, values) in zip(failures, bad.items()):
