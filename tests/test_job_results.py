@@ -1,13 +1,14 @@
 """Every job whose result SQL can state is compared with that statement, run in DuckDB."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from importlib import import_module
 
 import pytest
 
 from tableprep.jobs import all_jobs
 from tableprep.session import session_settings
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, physical_plan, watching_writes
 
 # These read text files and not the shop's tables; test_sources covers them.
 FILE_IMPORTS = ("import_source_tables", "import_postal_directory", "import_brand_overrides")
@@ -46,13 +47,19 @@ LOOKUP_JOBS = [
 ]
 
 
+def assert_built_in_and_keyed(label: str, plan: str) -> None:
+    assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython")), label
+
+
 @pytest.fixture(scope="module", params=["odd", "sf0.01", "empty"])
 def shop(request, spark, data_root):
     """A folder of tables, and the selected jobs' results on it. On few rows jobs mostly wait, so four run at once."""
     folder = str(data_root / "sf0.01") if request.param == "sf0.01" else request.getfixturevalue(f"{request.param}_dir")
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     selected = [case["name"] for case in cases if case.get("shop") == request.param]
-    with ThreadPoolExecutor(4) as pool:
+    # Many jobs return a stored table, whose plan is a bare scan, so what they write is checked as well.
+    watching = watching_writes(assert_built_in_and_keyed) if request.param == "odd" else nullcontext()
+    with watching, ThreadPoolExecutor(4) as pool:
         yield folder, {name: pool.submit(JOBS[name], spark, folder) for name in selected}
 
 
@@ -60,8 +67,7 @@ def shop(request, spark, data_root):
 def test_job_runs_on_built_in_operators_and_matches_its_statement(shop, name):
     folder, results = shop
     result = results[name].result()
-    plan = physical_plan(result)
-    assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
+    assert_built_in_and_keyed(name, physical_plan(result))
     if name in STATEMENTS:
         assert_matches_sql(result, folder, STATEMENTS[name])
     else:
