@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from tableprep.jobs import Job, all_jobs
@@ -21,8 +21,13 @@ _OPTION_STYLES = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and show or save the table it returns."""
-    options = vars(_parser().parse_args(arguments))
+    """Run one of the shop's jobs."""
+    run_command(job_parser("tableprep", "Clean, audit and normalize a shop's tables.", all_jobs()), arguments)
+
+
+def run_command(parser: argparse.ArgumentParser, arguments: Sequence[str] | None) -> None:
+    """Run the job that the arguments name, and show or save the table it returns."""
+    options = vars(parser.parse_args(arguments))
     run, input_dir, master, result_dir, rows = map(options.pop, ("run", "input_dir", "master", "result_dir", "rows"))
     if set(Pace._fields) <= options.keys():
         options["pace"] = Pace(*map(options.pop, Pace._fields))
@@ -33,10 +38,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(rows, truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tableprep", description="Clean, audit and normalize a shop's tables.")
+def job_parser(program: str, summary: str, jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    """A parser with one command for each job, and one option for each of its optional parameters."""
+    parser = argparse.ArgumentParser(prog=program, description=summary)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, run in all_jobs().items():
+    for name, run in jobs.items():
         description = inspect.getdoc(run).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(run=run)
