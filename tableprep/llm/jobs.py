@@ -134,3 +134,17 @@ def rate_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for quality with a model learned from heuristics alone, and say whether it is kept."""
     docs = corpus_tables(spark, folder)["documents"]
     return quality.score_quality(docs, quality.train_quality_model(docs)).drop("text_hash")
+
+
+JOBS = (
+    rate_quality,
+    rate_toxicity,
+    score_fluency,
+    scan_secrets,
+    judge_urls,
+    find_exact_duplicates,
+    find_near_duplicates,
+    find_contamination,
+    shard_documents,
+    pack_sequences,
+)
