@@ -14,7 +14,7 @@ from tableprep.llm.batches import as_struct, map_texts, split_words
 # Kinds of word. Each gives a measure: the share of a text's words that are of the kind.
 _WORD_KINDS = {
     "plain": r"""^[("'¿¡]?\p{Lu}?[\p{Ll}\p{Lo}\pM'’-]+[)"']?[.,;:!?]?$""",
-    "short": r"^\p{Ll}{1,3}$",
+    "short": r"^[\p{Ll}\p{Lo}\pM]{1,3}$",
     "capitals": r"^\P{Ll}*\p{Lu}{2}\P{Ll}*$",
     "symbols": r"[#$%&*|<>^~\\{}\p{So}]",
     "mark_runs": r"[^\pL\pN\pM.,:;()\"'-]{2}",
