@@ -105,6 +105,7 @@ class DedupIndex:
         Of texts with equal content, the one with the most characters stays, and then the one with the smallest id.
         Each row gets that ``keep_id``, the ``group_size``, whether it is ``kept``, and the content's ``text_sha256``.
         Null, empty and blank texts form one group. Rows equal in id and text all count and get the same verdict.
+        A null id loses a tie. Long texts are read whole, other columns are ignored, and an empty table gives no rows.
 
         Only the buckets that receive rows are rewritten, into new files. The directory is saved last, so an insertion
         that fails leaves the index as it was.

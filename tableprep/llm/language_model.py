@@ -50,6 +50,8 @@ def score_documents(docs: DataFrame, model: LanguageModel, broadcast_bytes: int
     An empty or null text is one end token, and equal texts score alike. A model trained on no rows knows only the
     unseen token, so it gives every text a score of 0. The filter is broadcast if it is at most ``broadcast_bytes``
     long; each Python worker then holds a copy.
+
+    Ids may be null or repeated. Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     scorer = partial(_scorer, order=model.order, smoothed_total=model.vocabulary.smoothed_total)
     return with_unigram_score(with_score(texts_of(docs), model.ngrams, scorer, broadcast_bytes), model.vocabulary)

@@ -48,6 +48,7 @@ def pack_documents(
     There is one row per piece: ``n_tokens`` tokens of the document from ``token_start`` on go to ``sequence_offset``
     of ``sequence_id``, which holds ``sequence_tokens`` in all and has a ``capacity``. A null or empty text is just its
     end token, and repeated rows are each packed. Ties in length go by id, so the result doesn't depend on partitioning.
+    Ids may be null or repeated. Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     costs = training_costs() if costs is None else dict(costs)
     if not costs or min(costs) < 1:

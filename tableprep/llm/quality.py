@@ -92,6 +92,7 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
     """Give each row its ``score`` and whether it is ``kept``: a score of ``threshold`` or more.
 
     Null, empty and blank texts score 0. Only the text counts, so equal texts get the same verdict.
+    Ids may be null or repeated. Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     scored = texts_of(docs).select(*ROW_KEY, model.score(F.col("text")).alias("score"))
     return scored.withColumn("kept", F.col("score") >= threshold)

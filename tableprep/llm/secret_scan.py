@@ -46,7 +46,8 @@ def find_secrets(docs: DataFrame, shortest: int = 20, false_discovery_rate: floa
     A secret has a ``kind``, one of ``KNOWN_KINDS`` or else ``RANDOM``, and a ``start`` and ``end`` in code points from
     0, the end excluded. Those of one kind don't overlap. A random one has at least ``shortest`` characters and also
     an ``encoding`` and a ``p_value``; it is left out if it lies within one of a known kind. Candidates in repeated
-    rows count each time, and those with equal p-values share their fate.
+    rows count each time, and those with equal p-values share their fate. Null and empty texts have no secrets.
+    Ids may be null or repeated. Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if shortest < 2:
         raise ValueError("shortest must be at least 2")

@@ -31,7 +31,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
     Each row gets its ``fingerprint``, the group's smallest id as ``component_id``, the ``group_size``, and ``kept``
     if it has that id. Null, empty and blank texts have the fingerprint zero and are linked like any other. Rows equal
-    in id and text get the same verdict.
+    in id and text get the same verdict, and a null id counts as the largest.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
     prints = materialize(texts_of(docs).select(*ROW_KEY, fingerprint))

@@ -72,6 +72,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Only the text counts, so equal texts score alike. Equally near examples are taken in a fixed order. A text without
     words, or any text if there are no examples, has no neighbours and scores as if all had voted it clean.
+    Ids may be null or repeated. Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     found = texts_of(docs).withColumn("found", _evidence(F.col("text"), model.examples, model.neighbours))
     slope, intercept = model.calibration
