@@ -10,10 +10,12 @@ its *address*: the shard in the upper half, and 32 bits that stand for the key w
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,9 +57,10 @@ def build_filter(texts: DataFrame, keys_of: KeysOf, occurrences: int) -> Frequen
 
     def fill(shard: tuple[pa.Scalar, ...], tallies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.zeros(0, np.uint32), np.zeros(0)
-        for batch in tallies:
-            keys, places = np.unique(np.append(keys, _unpacked(batch["keys"], np.uint32)), return_inverse=True)
-            counts = np.bincount(places, np.append(counts, _unpacked(batch["counts"], np.uint32)))
+        parts = (np.column_stack([_unpacked(batch[name]) for name in ("keys", "counts")]) for batch in tallies)
+        for part in _pooled(parts):
+            keys, places = np.unique(np.append(keys, part[:, 0]), return_inverse=True)
+            counts = np.bincount(places, np.append(counts, part[:, 1]))
         bits = fill_bits(keys, counts).tobytes()
         yield pa.record_batch({"shard": [shard[0].as_py()], "size": [len(bits)], "bits": [bits]})
 
@@ -134,20 +137,12 @@ def _probe_shards(texts: DataFrame, counts: FrequencyFilter, scorer: Scorer) ->
     """Each block of texts sends every shard its distinct keys, gets their levels back, and is scored with them."""
     shards = counts.shards
     blocks = (texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // _TEXT_BYTES_PER_BLOCK + 8
-    # If far more text is scored than was counted, each shard answers in several copies.
-    copies = math.ceil(blocks / shards / 4)
 
     def ask(block: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         addresses, _ = np.unique(_addresses(scorer(rows["text"].combine_chunks())[0], shards), return_counts=True)
         questions = pa.table(_by_shard(addresses, keys=addresses.astype(np.uint32)))
         return questions.append_column("block", pa.repeat(block[0], len(questions)))
 
-    def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        bits = _unpacked(shard["bits"], np.uint8)
-        levels = read_levels(bits, _unpacked(questions["keys"], np.uint32), 0, len(bits))
-        ends = np.cumsum([len(keys) // 4 for keys in questions["keys"].to_pylist()], dtype=int)
-        return questions.select(["block", "shard"]).append_column("levels", _packed(np.split(levels, ends)[:-1]))
-
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
         hashes, finish = scorer(rows["text"].combine_chunks())
         _, places = np.unique(_addresses(hashes, shards), return_inverse=True)
@@ -156,13 +151,28 @@ def _probe_shards(texts: DataFrame, counts: FrequencyFilter, scorer: Scorer) ->
 
     dealt = {"text": F.make_valid_utf8("text"), "block": F.pmod(F.xxhash64(*ROW_KEY), F.lit(blocks))}
     asked = texts.withColumns(dealt).groupBy("block").applyInArrow(ask, "shard long, keys binary, block long")
-    asked = asked.withColumn("copy", (F.col("block") % copies).cast("int")).groupBy("shard", "copy")
-    held = counts.table.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))).groupBy("shard", "copy")
-    answered = asked.cogroup(held).applyInArrow(answer, "block long, shard long, levels binary").groupBy("block")
+    queues = asked.unionByName(counts.table.drop("size"), allowMissingColumns=True).repartition("shard")
+    queues = queues.sortWithinPartitions("shard", F.isnull("bits"))
+    answered = queues.mapInArrow(_answer, "block long, shard long, levels binary").groupBy("block")
     schema = texts.withColumn("score", F.lit(None).cast("double")).schema
     return texts.withColumns(dealt).groupBy("block").cogroup(answered).applyInArrow(score, schema)
 
 
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each shard's bits come ahead of the questions to it, so those are streamed, however many there are."""
+    held_shard, bits = None, np.zeros(0, np.uint8)
+    for batch in batches:
+        starts = np.flatnonzero(np.diff(batch["shard"].to_numpy(), prepend=-1))
+        for start, end in pairwise([*starts.tolist(), len(batch)]):
+            shard = batch["shard"][start].as_py()
+            if batch["bits"][start].is_valid:
+                held_shard, bits, start = shard, _unpacked(batch["bits"].slice(start, 1), np.uint8), start + 1
+            for questions in small_batches([batch[start:end]], "keys"):
+                levels = read_levels(bits, _unpacked(questions["keys"]), 0, len(bits) if shard == held_shard else 0)
+                ends = np.cumsum(pc.binary_length(questions["keys"]).to_numpy() // 4)
+                yield questions.select(["block", "shard"]).append_column("levels", _packed(np.split(levels, ends[:-1])))
+
+
 def _gathered(counts: FrequencyFilter) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All shards in one array, and where each starts and how long it is."""
     bits, filled = np.empty(counts.size_bytes, np.uint8), 0
@@ -210,5 +220,5 @@ def _packed(arrays: Iterable[np.ndarray]) -> pa.Array:
     return pa.array([array.tobytes() for array in arrays], pa.binary())
 
 
-def _unpacked(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+def _unpacked(column: pa.Array | pa.ChunkedArray, dtype: type = np.uint32) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype)
