@@ -3,8 +3,8 @@
 What is stored there outlives any executor, so losing one costs only the tasks it was running.
 """
 
+import os
 import re
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,15 +15,17 @@ from tableprep.sources.files import Location, escape_glob
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session that has none gets a temporary one."""
+    """The session's checkpoint folder.
+
+    Only a local session may have none. It gets the folder that ``TABLEPREP_LOCAL_DIR`` names, or else its warehouse.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tableprep-"))
-    return context.getCheckpointDir()
+    return (os.environ.get("TABLEPREP_LOCAL_DIR") or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

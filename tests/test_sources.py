@@ -130,12 +130,14 @@ def test_a_scratch_table_for_one_block_is_gone_after_it(spark):
     assert not folder.exists() and folder.parent.is_dir()
 
 
-def test_only_a_local_session_falls_back_to_a_temporary_folder():
-    def session_without_folder(master: str) -> SimpleNamespace:
-        chosen = [None]
-        context = SimpleNamespace(master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
-        return SimpleNamespace(conf={}, sparkContext=context)
-
-    assert Path(shared_folder(session_without_folder("local[2]"))).is_dir()
+def test_only_a_local_session_may_do_without_a_checkpoint_folder(monkeypatch):
+    def session_without_folder(master):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/warehouse/"}, sparkContext=context)
+
+    monkeypatch.delenv("TABLEPREP_LOCAL_DIR", raising=False)
+    assert shared_folder(session_without_folder("local[2]")) == "file:/warehouse"
+    monkeypatch.setenv("TABLEPREP_LOCAL_DIR", "/scratch")
+    assert shared_folder(session_without_folder("local[2]")) == "/scratch"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session_without_folder("yarn"))
