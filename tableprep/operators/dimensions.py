@@ -17,34 +17,28 @@ MAX_NAME_LENGTH = 255
 _BUCKET_DIGITS = 3
 
 
-def extract_dimension(df: DataFrame, column: str) -> DataFrame:
+def extract_dimension(df: DataFrame, column: str, folded: bool = False, weight: str | None = None) -> DataFrame:
     """The distinct values of a column as ``(id, name)``, with ids from 1 and without gaps.
 
     Values compare exactly. Nulls and over-long values get no member. The same names get the same ids however
     the input is partitioned, so a retried task or a second run changes nothing.
+
+    With ``folded``, spellings that differ in case or trailing spaces are one member, named by the most common of
+    them. A row then counts ``weight`` times, or once.
     """
-    return _numbered(_names(df, column).distinct(), "name")
+    return new_members(None, df, column, folded, weight)
 
 
 def extract_folded_dimension(df: DataFrame, column: str) -> DataFrame:
-    """Like ``extract_dimension``, but spellings that differ in case or trailing spaces are one member.
-
-    The member is named by its most common spelling. Also gives its ``folded`` form, its number of
-    ``spellings`` and its ``row_count``.
-    """
+    """A folded ``extract_dimension`` with each member's ``folded`` form, number of ``spellings`` and ``row_count``."""
     return _numbered(_folded_members(_names(df, column)), "folded")
 
 
 def extend_dimension(
-    dimension: DataFrame | None, df: DataFrame, column: str, folded: bool = False, weight: str | None = None
+    dimension: DataFrame, df: DataFrame, column: str, folded: bool = False, weight: str | None = None
 ) -> DataFrame:
-    """The dimension, if there is one, with the column's unseen values added. Existing ids and names stay.
-
-    With ``folded``, another spelling of a member is not unseen, and a new member is named by its most common one. A
-    row then counts ``weight`` times, or once.
-    """
-    added = new_members(dimension, df, column, folded, weight)
-    return added if dimension is None else dimension.unionByName(added)
+    """The dimension with the column's unseen values added, as ``extract_dimension`` would. Existing members stay."""
+    return dimension.unionByName(new_members(dimension, df, column, folded, weight))
 
 
 def new_members(

@@ -5,7 +5,7 @@ Stored rows refer to a dimension's ids, so a dimension that a release holds is o
 stay so whichever job uses them next.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +17,19 @@ from tableprep.operators.dimensions import (
     MAX_NAME_LENGTH,
     encode_dimensions,
     extend_dimension,
+    extract_dimension,
     new_members,
     values_without_member,
 )
 from tableprep.operators.frames import union_all
-from tableprep.plans.shop import DIMENSION_COLUMNS, DIMENSION_KEYS, LISTED_TRAFFIC_SOURCES
+from tableprep.operators.integrity import describe_keys
+from tableprep.plans.shop import (
+    DECLARED_KEYS_TABLE,
+    DIMENSION_COLUMNS,
+    DIMENSION_KEYS,
+    LISTED_TRAFFIC_SOURCES,
+    declared_keys,
+)
 from tableprep.session import run_together
 from tableprep.sources.store import Draft, Release
 from tableprep.sources.tables import Tables, literal_rows
@@ -60,10 +68,10 @@ def fold_from_now_on(draft: Draft, names: Iterable[str]) -> None:
 
 def store_dimensions(draft: Draft, offers: Tables) -> dict[str, DataFrame]:
     """Start each dimension from its offer, or extend it if the draft holds it."""
-    grown = {
-        name: extend_dimension(draft.get(name), offer, "value", _is_folded(draft, name), "row_count")
-        for name, offer in offers.items()
-    }
+    grown = {}
+    for name, offer in offers.items():
+        fill = partial(extend_dimension, draft[name]) if name in draft else extract_dimension
+        grown[name] = fill(offer, "value", _is_folded(draft, name), "row_count")
     return draft.write(grown)
 
 
@@ -137,6 +145,13 @@ def validate_dimensions(release: Release, tables: Iterable[str]) -> None:
     validate(checked, keys, rules)
 
 
+def declare_dimension_keys(draft: Draft, tables: Collection[str]) -> None:
+    """Add the keys from the tables to their dimensions to the draft's declared keys, if it has any."""
+    if DECLARED_KEYS_TABLE in draft:
+        keys = {*declared_keys(draft), *(key for key in DIMENSION_KEYS if key.child_table in tables)}
+        draft.write({DECLARED_KEYS_TABLE: describe_keys(draft.spark, sorted(keys))})
+
+
 def _stage_counts(draft: Draft, table: str, rows: DataFrame) -> DataFrame:
     return draft.stage(f"values_in_{table}", count_values(table, rows))
 

@@ -12,13 +12,13 @@ from tableprep.operators.constraints import require_empty
 from tableprep.operators.dimensions import decode_dimensions, extract_folded_dimension
 from tableprep.operators.duplicates import deduplicate
 from tableprep.operators.frames import stack, union_all
-from tableprep.operators.integrity import describe_keys
 from tableprep.operators.profiling import column_lists, describe_tables
 from tableprep.operators.redundancy import beside_parent, drop_redundant
 from tableprep.plans.audits import item_count_mismatches, redundancy_evidence
 from tableprep.plans.dimensions import (
     DIMENSIONS,
     count_values,
+    declare_dimension_keys,
     encode,
     fold_from_now_on,
     listed_sources,
@@ -30,13 +30,10 @@ from tableprep.plans.dimensions import (
 )
 from tableprep.plans.shop import (
     ALL_COPIES,
-    DECLARED_KEYS_TABLE,
     DIMENSION_COLUMNS,
-    DIMENSION_KEYS,
     DIRTY_TABLES,
     LINE_KEY,
     STOCK_PRODUCT_COPIES,
-    declared_keys,
     dimensions_of,
     load_tables,
     order_lines,
@@ -174,6 +171,7 @@ def normalize_database(
         "dimensions": partial(validate_dimensions, draft, DIMENSION_COLUMNS),
     }
     run_together(spark, checks)
+    declare_dimension_keys(draft, DIMENSION_COLUMNS)
     draft.commit()
     null_ids = {
         name: sum(F.col(f"{column}_id").isNull().cast("int") for column in columns)
@@ -265,9 +263,7 @@ def _release_encoded(
         fold_from_now_on(draft, DIMENSION_COLUMNS[table].values())
     counts = store_encoded(draft, table, _with_texts(tables, table), other_offers)
     validate_dimensions(draft, [table])
-    if DECLARED_KEYS_TABLE in draft:
-        keys = {*declared_keys(draft), *(key for key in DIMENSION_KEYS if key.child_table == table)}
-        draft.write({DECLARED_KEYS_TABLE: describe_keys(draft.spark, sorted(keys))})
+    declare_dimension_keys(draft, [table])
     return draft.commit(), counts
 
 

@@ -33,6 +33,7 @@ _ENTITIES = tuple(name for name in SOURCE_TABLES if name != "inventory_items")
 MODEL_TABLES = (*_ENTITIES, *DIMENSIONS, PURCHASE_SESSIONS_TABLE)
 
 REFRESH_REPORT = "reports/refreshes"
+_LEFT_BY_REFRESHES = (REFRESH_REPORT, "state/accepted_", "quarantine/product_export_lines")
 
 _PRIMARY_KEYS = [
     *(Constraint(name, ("id",), "primary_key") for name in _ENTITIES),
@@ -70,7 +71,7 @@ def _publish(store: TableStore, sources: SourceTables | Release) -> Release:
     spark, raw = store.spark, pick(sources, SOURCE_TABLES)
     draft = store.draft(f"warehouse-{sources.fingerprint(SOURCE_TABLES + CLEANING_LOOKUPS)}")
     # A model that is built anew has had no batch of changes applied to it.
-    draft.drop("inventory_items", REFRESH_REPORT, *(name for name in draft if name.startswith("state/accepted_")))
+    draft.drop("inventory_items", *(name for name in draft if name.startswith(_LEFT_BY_REFRESHES)))
     draft.notes.pop("warehouse_batches", None)
 
     # The audits need the inventory and the copied columns, so they come before anything is dropped.
