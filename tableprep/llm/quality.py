@@ -30,8 +30,8 @@ _FIXED_FEATURES = 16
 # A word's shape keeps its marks and has one sign for each run of small letters, capitals or digits.
 _SHAPE_SIGNS = {r"[\p{Ll}\p{Lo}\pM]+": "a", r"\p{Lu}{2,}": "AA", r"\p{Lu}": "A", r"\pN+": "0"}
 
-# A word or two say little. The corpus's share of good texts weighs as much as this many words.
-_PRIOR_WORDS = 2
+# A few words say little. The corpus's share of good texts weighs as much as this many words.
+_PRIOR_WORDS = 6
 
 _TEXTS_PER_LEARNER = 2500
 _STEPS = 120

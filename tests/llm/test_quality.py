@@ -55,4 +55,4 @@ def test_only_rows_without_words_go_from_a_corpus_without_junk(spark):
 def test_empty_tables(spark, model):
     assert score_quality(documents(spark, []), model).isEmpty()
     scored = score_quality(documents(spark, [(1, "word"), (2, None)]), train_quality_model(documents(spark, [])))
-    assert_rows(scored.drop("text_hash"), [(1, 1 / (1 + 4 ** (-2 / 3)), True), (2, 0.0, False)])
+    assert_rows(scored.drop("text_hash"), [(1, 1 / (1 + 4 ** (-6 / 7)), True), (2, 0.0, False)])
