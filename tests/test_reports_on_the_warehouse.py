@@ -14,10 +14,12 @@ from tests.support import assert_rows, rows, write_tables
 
 @pytest.fixture(scope="module")
 def folders(spark, tmp_path_factory):
-    """A shop without orphans and without event values that get no dimension member, and its warehouse."""
+    """A shop without orphans and without values that get no dimension member, and its warehouse."""
     shop, root = odd_shop(), tmp_path_factory.mktemp("reports")
     for event in shop["web_events"]:
         event.update(browser=f"Pane {event['id'] % 3}", traffic_source=[None, "Adwords", "YouTube"][event["id"] % 3])
+    for user in shop["shop_users"]:
+        user["traffic_source"] = user.get("traffic_source") and user["traffic_source"][:255]
     for product in shop["products"]:
         product["distribution_center_id"] = product["id"] % 4 or None
     quarantine_orphans(spark, write_tables(root / "raw", shop), root / "kept")
@@ -31,6 +33,8 @@ REPORTS = [name for name, run in all_jobs().items() if run.__module__.endswith((
 
 @pytest.mark.parametrize("name", [*REPORTS, "recommend_products", "normalize_order_items"])
 def test_same_answer(spark, folders, name):
-    on_raw, on_warehouse = (all_jobs()[name](spark, folder) for folder in folders)
+    # One report counts repeated deliveries, which the warehouse no longer has.
+    counts_repeats = ["event_rows"] if name == "approx_sessions_by_state" else []
+    on_raw, on_warehouse = (all_jobs()[name](spark, folder).drop(*counts_repeats) for folder in folders)
     assert rows(on_raw)
     assert_rows(on_warehouse, rows(on_raw))
