@@ -28,6 +28,8 @@ _ANY_WORD = "*"
 
 # The likelihood-ratio statistic that a term without any tie to the label exceeds once in 10,000 times.
 _SIGNIFICANT = 15.1
+# Among many examples even a faint tie is significant, so a term must also multiply the odds by this much.
+_MIN_LIFT = 3
 # The most postings that an index may have, at nine bytes each.
 _MAX_POSTINGS = 10_000_000
 
@@ -93,7 +95,7 @@ def _examples(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 
 
 def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
-    """The terms that toxic examples hold significantly more often, by Dunning's likelihood ratio."""
+    """The terms that toxic examples hold far more often, and significantly so by Dunning's likelihood ratio."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -114,7 +116,8 @@ def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
         (total - holders - all_toxic + toxic, (total - holders) * (1 - share)),
     ]
     ratio = 2 * sum(F.when(seen > 0, seen * F.log(seen / usual)).otherwise(0) for seen, usual in seen_and_expected)
-    telling = counts.filter((toxic > holders * share) & (ratio >= _SIGNIFICANT))
+    is_strong = toxic / all_toxic >= _MIN_LIFT * (holders - toxic) / (total - all_toxic)
+    telling = counts.filter(is_strong & (ratio >= _SIGNIFICANT))
     return [row.term for row in telling.orderBy(ratio.desc(), "term").take(limit)]
 
 
