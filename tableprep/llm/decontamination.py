@@ -13,19 +13,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableprep.llm.documents import ROW_KEY, texts_of, whole_text, without_rows
+from tableprep.operators.bitmaps import bitmap_of, sift
 from tableprep.operators.joins import attach, never_broadcast
 from tableprep.sources.scratch import materialize
 
-# Runs of ASCII letters, digits and any character beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-
-# The sieve has at most 2 to this power rows, of 64 bits each, however large the benchmark is.
-_SIEVE_CELL_BITS = 21
+# Words are runs of ASCII letters, digits and any character beyond ASCII.
+_SEPARATORS = "".join(sign for sign in map(chr, range(128)) if not sign.isalnum())
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10, gram_words: int = 5) -> DataFrame:
-    """``shared_passages`` for every row, with its ``n_words``. Clean rows have no hits, spans or items."""
-    counted = texts_of(docs).select(*ROW_KEY, F.regexp_count("text", F.lit(_WORD)).cast("long").alias("n_words"))
+    """``shared_passages`` for every row, with its ``n_words``. Clean rows have no hits, spans or items.
+
+    Null and empty texts have no words. Each row is judged by its own text, and equal hashes in a window lose no hit.
+    Ids may be null or repeated. Long texts are read whole, other columns are ignored, and an empty table gives no rows.
+    """
+    counted = texts_of(docs).select(*ROW_KEY, F.size(_words(F.col("text"))).cast("long").alias("n_words"))
     found = attach(counted, shared_passages(docs, benchmark, window_words, gram_words), ROW_KEY, match_nulls=True)
     lists = {name: F.coalesce(name, F.array()) for name in ("spans", "item_ids")}
     return found.withColumns({"n_hit": F.zeroifnull("n_hit"), **lists})
@@ -49,7 +51,9 @@ def shared_passages(docs: DataFrame, benchmark: DataFrame, window_words: int = 1
         raise ValueError("gram_words must be from 1 to window_words")
     windows = materialize(_item_windows(benchmark, window_words, gram_words))
     lengths = sorted(length for (length,) in windows.select("length").distinct().collect()) or [window_words]
-    candidates = _sifted(_document_fingerprints(docs, lengths, gram_words), windows)
+    # The benchmark may be too large to broadcast, but its bitmap never is, so hardly anything but hits is shuffled.
+    fingerprint = F.col("fingerprint")
+    candidates = sift(_document_fingerprints(docs, lengths, gram_words), fingerprint, bitmap_of(windows, fingerprint))
     hits = attach(candidates, windows.select("length", "fingerprint").distinct(), ["length", "fingerprint"], "semi")
 
     shifts = F.explode(F.sequence(F.lit(0), F.size("context") - F.col("length")))
@@ -67,7 +71,9 @@ def shared_passages(docs: DataFrame, benchmark: DataFrame, window_words: int = 1
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), F.lit(_WORD), 0)
+    # Splitting at one fixed character spares the regular expression engine, which is several times slower.
+    spaced = F.translate(text, string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _passage(words: str, start: Column) -> Column:
@@ -109,14 +115,6 @@ def _document_fingerprints(docs: DataFrame, lengths: list[int], gram_words: int)
     return selected.select(*ROW_KEY, "length", "start", "fingerprint", context.alias("context"))
 
 
-def _sifted(fingerprints: DataFrame, windows: DataFrame) -> DataFrame:
-    """Hold fingerprints against a broadcast bitmap of the benchmark's, so that hardly any but hits are shuffled."""
-    cell = F.col("fingerprint").bitwiseAND((1 << _SIEVE_CELL_BITS) - 1)
-    bit = F.expr(f"shiftleft(1L, int(shiftright(fingerprint, {_SIEVE_CELL_BITS}) & 63))")
-    sieve = windows.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits"))
-    return fingerprints.join(F.broadcast(sieve), (cell == F.col("cell")) & (bit.bitwiseAND(F.col("bits")) != 0), "semi")
-
-
 def _covered_words(places: Column) -> Column:
     ranges = F.transform(places, lambda place: F.sequence(place["start"], place["start"] + place["length"] - 1))
     return F.sort_array(F.array_distinct(F.flatten(ranges)))
