@@ -46,31 +46,35 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike a checkpoint, a table tells the planner its true size. A checkpoint inherits the estimate of its
     plan, which multiplies with every join of a loop. The table is removed when the application ends.
     """
-    return _stored(df, scratch_folder(df.sparkSession, "scratch"))
+    folder = _OwnFolder(df.sparkSession, "scratch", df)
+    folder.remove_on_exit()
+    return _read_back(df, folder.path)
 
 
 @contextmanager
 def materialized(df: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but removed at the end of a ``with`` block, for work that recurs with every batch."""
-    folder = _OwnFolder(df.sparkSession, "scratch")
+    folder = _OwnFolder(df.sparkSession, "scratch", df)
     try:
-        yield _stored(df, folder.path)
+        yield _read_back(df, folder.path)
     finally:
         folder.remove()
 
 
-def _stored(df: DataFrame, folder: str) -> DataFrame:
-    df.write.mode("errorifexists").parquet(f"{folder}/rows")
-    return df.sparkSession.read.schema(df.schema).parquet(f"{escape_glob(folder)}/rows")
+def _read_back(df: DataFrame, folder: str) -> DataFrame:
+    return df.sparkSession.read.schema(df.schema).parquet(escape_glob(folder))
 
 
 class _OwnFolder(Location):
     """A folder that this object names and makes itself: the only kind that the library ever removes."""
 
-    def __init__(self, spark: SparkSession, label: str):
+    def __init__(self, spark: SparkSession, label: str, rows: DataFrame | None = None):
         self.path = new_folder(spark, label)
         super().__init__(spark, self.path)
-        self._files.mkdirs(self._path)
+        if rows is None:
+            self._files.mkdirs(self._path)
+        else:
+            rows.write.mode("errorifexists").parquet(self.path)
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
