@@ -2,7 +2,7 @@
 
 A count is quantised to its *level*, 1 + floor(log2(count)), and a key of level j is inserted j times, as (key, 1) to
 (key, j). To read it, (key, 1), (key, 2) and so on are probed until one is absent. A level never comes out too low,
-and each level too many has a chance of 1 in 64. It takes under nine bits per insertion, and keys aren't stored.
+and each level too many has a chance under 2%. It takes under nine bits per insertion, and keys aren't stored.
 
 The number of shards grows with the data, so each is built by one task in bounded memory. A 64-bit hash gives a key
 its *address*: the shard in the upper half, and 32 bits that stand for the key within the shard in the lower half.
@@ -30,6 +30,10 @@ KeysOf = Callable[[pa.Array], np.ndarray]
 Scorer = Callable[[pa.Array], tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]]
 
 _HASHES = 6
+_LINE_BYTES = 64
+# The multiplier of Fibonacci hashing for 32 bits.
+_GOLDEN_RATIO = 0x9E3779B1
+
 _OCCURRENCES_PER_SHARD = 1 << 21
 _KEYS_PER_TALLY = 1 << 21
 _TEXT_BYTES_PER_BLOCK = 1 << 21
@@ -96,11 +100,12 @@ def mix(values: np.ndarray) -> np.ndarray:
 def fill_bits(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The bytes of one shard, sized so that about half of its bits end up set."""
     levels = np.frexp(counts)[1]
-    bits = np.zeros(8 * math.ceil(int(levels.sum()) * _HASHES / math.log(2) / 8 + 8), bool)
+    size = _LINE_BYTES * math.ceil(int(levels.sum()) * _HASHES / math.log(2) / 8 / _LINE_BYTES)
+    bits = np.zeros(8 * size, bool)
     for level in range(1, levels.max() + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]
-        for positions in _positions(keys, level, len(bits)):
-            bits[positions] = True
+        for places, shifts in _positions(keys, level, 0, size):
+            bits[8 * places + shifts] = True
     return np.packbits(bits, bitorder="little")
 
 
@@ -110,9 +115,9 @@ def read_levels(bits: np.ndarray, keys: np.ndarray, starts: np.ndarray | int, si
     starts, sizes = np.broadcast_to(starts, keys.shape), np.broadcast_to(sizes, keys.shape)
     climbing = np.flatnonzero(sizes)
     for level in range(1, 65):
-        present, first_bytes = np.ones(len(climbing), np.uint8), starts[climbing]
-        for positions in _positions(keys[climbing], level, 8 * sizes[climbing]):
-            present &= bits.take(first_bytes + (positions >> 3)) >> (positions.astype(np.uint8) & 7)
+        present = np.ones(len(climbing), np.uint8)
+        for places, shifts in _positions(keys[climbing], level, starts[climbing], sizes[climbing]):
+            present &= bits.take(places) >> shifts
         climbing = climbing[present.view(bool)]
         if not len(climbing):
             break
@@ -188,13 +193,16 @@ def _addresses(hashes: np.ndarray, shards: int) -> np.ndarray:
     return (((hashes >> 32) * shards >> 32 << 32) | (hashes & 0xFFFFFFFF)).view(np.int64)
 
 
-def _positions(keys: np.ndarray, level: int, n_bits: np.ndarray | int) -> Iterator[np.ndarray]:
-    """The bits that stand for each key at one level, by double hashing."""
+def _positions(
+    keys: np.ndarray, level: int, starts: np.ndarray | int, sizes: np.ndarray | int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The bytes, and the bit of each, that stand for the keys at one level. A key's all lie in one cache line."""
     mixed = mix(keys.astype(np.uint64) | (level << 32))
-    point, step = mixed.astype(np.uint32), (mixed >> 32).astype(np.uint32)
+    lines = starts + (((mixed >> 32).view(np.int64) * sizes >> 32) & -_LINE_BYTES)
+    draws = mixed.astype(np.uint32)
     for _ in range(_HASHES):
-        yield point.astype(np.int64) * n_bits >> 32
-        point += step
+        yield lines + (draws >> 26), (draws >> 23).astype(np.uint8) & 7
+        draws *= _GOLDEN_RATIO
 
 
 def _pooled(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
