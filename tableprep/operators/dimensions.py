@@ -77,10 +77,10 @@ def values_without_member(
     """What encoding turns into a null id: ``column_name``, ``value`` (null included) and ``row_count``."""
     lost = {}
     for column, dimension in dimensions.items():
-        counted = df.groupBy(F.col(column).alias("value")).agg(_row_count(weight).alias("row_count"))
-        members = dimension.select(_form("name", folded).alias("form"))
-        lost[column] = counted.join(members, _form("value", folded) == F.col("form"), "left_anti")
-    return stack(lost, "column_name")
+        members = dimension.select(_form("name", folded).alias("_form"))
+        unmatched = df.join(members, _form(column, folded) == F.col("_form"), "left_anti")
+        lost[column] = unmatched.select(F.col(column).alias("value"), *([weight] if weight else []))
+    return stack(lost, "column_name").groupBy("column_name", "value").agg(_row_count(weight).alias("row_count"))
 
 
 def _form(column: str, folded: bool) -> Column:

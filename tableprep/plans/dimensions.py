@@ -5,7 +5,8 @@ Stored rows refer to a dimension's ids, so a dimension that a release holds is o
 stay so whichever job uses them next.
 """
 
-from collections.abc import Collection, Iterable
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from tableprep.operators.dimensions import (
     values_without_member,
 )
 from tableprep.operators.frames import union_all
-from tableprep.operators.integrity import describe_keys
+from tableprep.operators.integrity import ForeignKey, describe_keys
 from tableprep.plans.shop import (
     DECLARED_KEYS_TABLE,
     DIMENSION_COLUMNS,
@@ -32,7 +33,7 @@ from tableprep.plans.shop import (
 )
 from tableprep.session import run_together
 from tableprep.sources.store import Draft, Release
-from tableprep.sources.tables import Tables, literal_rows
+from tableprep.sources.tables import Tables, literal_rows, pick
 
 DIMENSIONS = tuple(dict.fromkeys(key.parent_table for key in DIMENSION_KEYS))
 
@@ -119,10 +120,10 @@ def encode(release: Release, table: str, rows: DataFrame) -> DataFrame:
 
 def lost_values(release: Release, table: str, counts: DataFrame) -> DataFrame:
     """What encoding turns into a null id: ``column_name``, ``value`` (null included) and ``row_count``."""
-    return union_all(
-        values_without_member(counts, {column: release[name]}, _is_folded(release, name), "row_count")
-        for column, name in DIMENSION_COLUMNS[table].items()
-    )
+    alike = defaultdict(dict)
+    for column, name in DIMENSION_COLUMNS[table].items():
+        alike[_is_folded(release, name)][column] = release[name]
+    return union_all(values_without_member(counts, own, folded, "row_count") for folded, own in alike.items())
 
 
 def lost_values_table(table: str) -> str:
@@ -130,19 +131,25 @@ def lost_values_table(table: str) -> str:
     return f"reports/values_without_member_in_{table}"
 
 
-def validate_dimensions(release: Release, tables: Iterable[str]) -> None:
-    """Raise ``CheckFailed`` unless the dimensions of the tables are sound and every stored id has its member."""
-    keys = [key for table in tables for key in DIMENSION_KEYS if key.child_table == table]
-    checked, rules = {key.child_table: release[key.child_table] for key in keys}, []
+def validate_dimensions(
+    release: Release, tables: Iterable[str], more_keys: Sequence[ForeignKey] = (), more_rules: Sequence[Constraint] = ()
+) -> None:
+    """Raise ``CheckFailed`` unless the dimensions of the tables are sound and every stored id has its member.
+
+    Further keys and rules are checked in the same scans.
+    """
+    keys, rules = [key for table in tables for key in DIMENSION_KEYS if key.child_table == table], list(more_rules)
+    ends = {end for key in (*keys, *more_keys) for end in (key.child_table, key.parent_table)}
+    checked = pick(release, ends | {rule.table for rule in rules})
     for name in dict.fromkeys(key.parent_table for key in keys):
-        checked[name] = release[name].withColumn("folded_name", fold("name"))
+        checked[name] = checked[name].withColumn("folded_name", fold("name"))
         rules += [
             Constraint(name, ("id",), "primary_key"),
             Constraint(name, ("folded_name" if _is_folded(release, name) else "name",), "unique"),
             Constraint(name, ("name",), "not_null"),
             Constraint(name, ("name",), "max_length", MAX_NAME_LENGTH),
         ]
-    validate(checked, keys, rules)
+    validate(checked, [*keys, *more_keys], rules)
 
 
 def declare_dimension_keys(draft: Draft, tables: Collection[str]) -> None:

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tableprep.jobs import job
-from tableprep.operators.constraints import Constraint, validate
+from tableprep.operators.constraints import Constraint
 from tableprep.operators.duplicates import drop_copies
 from tableprep.operators.integrity import describe_keys, retire, summarize_keys, tally_keys
 from tableprep.operators.profiling import describe_tables
@@ -92,8 +92,7 @@ def _publish(store: TableStore, sources: SourceTables | Release) -> Release:
     declared = describe_keys(spark, [*keys, *DIMENSION_KEYS])
     last_steps = {
         "reports": partial(draft.write, {"reports/source_keys": summarize_keys(tally), DECLARED_KEYS_TABLE: declared}),
-        "keys": partial(validate, model, keys, _PRIMARY_KEYS),
-        "dimensions": partial(validate_dimensions, draft, DIMENSION_COLUMNS),
+        "keys": partial(validate_dimensions, draft, DIMENSION_COLUMNS, keys, _PRIMARY_KEYS),
         "quantities": partial(require_all_units, kept, model),
         "cities": partial(require_no_placeholder_cities, model),
     }
