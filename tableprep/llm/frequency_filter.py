@@ -9,6 +9,7 @@ its *address*: the shard in the upper half, and 32 bits that stand for the key w
 """
 
 import math
+import mmap
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -16,6 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,9 @@ _OCCURRENCES_PER_SHARD = 1 << 21
 _KEYS_PER_TALLY = 1 << 21
 _TEXT_BYTES_PER_BLOCK = 1 << 21
 
+# Marks where the bits begin in the file that holds their broadcast.
+_PREAMBLE = b"log-frequency filter"
+
 # The tallies are several times the size of the filter and are of no use once that is stored.
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -126,10 +131,11 @@ def read_levels(bits: np.ndarray, keys: np.ndarray, starts: np.ndarray | int, si
 
 
 def _probe_broadcast(texts: DataFrame, counts: FrequencyFilter, scorer: Scorer) -> DataFrame:
-    shared, shards = texts.sparkSession.sparkContext.broadcast(_gathered(counts)), counts.shards
+    content, layout = map(texts.sparkSession.sparkContext.broadcast, _gathered(counts))
+    shards = counts.shards
 
     def score(batch: pa.Array) -> pa.Array:
-        bits, starts, sizes = shared.value
+        bits, (starts, sizes) = _in_place(content), layout.value
         hashes, finish = scorer(batch)
         addresses, places = np.unique(_addresses(hashes, shards), return_inverse=True)
         levels = read_levels(bits, addresses.astype(np.uint32), starts[addresses >> 32], sizes[addresses >> 32])
@@ -178,15 +184,29 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield questions.select(["block", "shard"]).append_column("levels", _packed(np.split(levels, ends[:-1])))
 
 
-def _gathered(counts: FrequencyFilter) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All shards in one array, and where each starts and how long it is."""
-    bits, filled = np.empty(counts.size_bytes, np.uint8), 0
-    starts, sizes = np.zeros((2, counts.shards), np.int64)
-    for shard, size, content in counts.table.toLocalIterator():
-        bits[filled : filled + size] = np.frombuffer(content, np.uint8)
-        starts[shard], sizes[shard] = filled, size
+def _gathered(counts: FrequencyFilter) -> tuple[bytearray, np.ndarray]:
+    """All shards behind the preamble, and where each starts and how long it is."""
+    content, filled = bytearray(len(_PREAMBLE) + counts.size_bytes), len(_PREAMBLE)
+    content[:filled] = _PREAMBLE
+    layout = np.zeros((2, counts.shards), np.int64)
+    for shard, size, bits in counts.table.toLocalIterator():
+        content[filled : filled + size] = bits
+        layout[:, shard] = filled, size
         filled += size
-    return bits, starts, sizes
+    return content, layout
+
+
+def _in_place(content: Broadcast) -> np.ndarray:
+    """The broadcast bytes, mapped from the executor's file of them, so that all its Python workers share one copy.
+
+    ``value`` would load a copy into each worker. It is used only where there is no such file, as under encryption.
+    """
+    if not getattr(content, "_path", None):
+        return np.frombuffer(content.value, np.uint8)
+    if not hasattr(content, "mapped"):
+        with open(content._path, "rb") as file:
+            content.mapped = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
+    return np.frombuffer(content.mapped, np.uint8, offset=content.mapped.find(_PREAMBLE))
 
 
 def _addresses(hashes: np.ndarray, shards: int) -> np.ndarray:

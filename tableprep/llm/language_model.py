@@ -18,6 +18,7 @@ from tableprep.llm.batches import hash_strings
 from tableprep.llm.documents import texts_of
 from tableprep.llm.frequency_filter import FrequencyFilter, build_filter, expected_counts, mix, with_score
 from tableprep.llm.unigrams import Vocabulary, count_tokens, split_tokens, with_unigram_score
+from tableprep.session import session_settings
 
 # The hash of the token before a text's first word. It is a context only and is never predicted.
 _START = 1
@@ -25,6 +26,9 @@ _START = 1
 _HEAPS_EXPONENT = 0.8
 _RESERVE_PER_SUCCESSOR = 8.0
 
+# Texts are worked off a megabyte at a time, so Spark's batches of 64 would only take room from the filter.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 
 class LanguageModel(NamedTuple):
     """Quantised counts of the n-grams of up to ``order`` tokens, and exact counts of the tokens themselves."""
@@ -39,8 +43,9 @@ def train_language_model(docs: DataFrame, order: int = 3) -> LanguageModel:
     if order < 1:
         raise ValueError("order must be at least 1")
     texts = texts_of(docs)
-    vocabulary = count_tokens(texts)
-    ngrams = build_filter(texts, lambda batch: _ngrams(batch, order)[0], order * vocabulary.tokens)
+    with session_settings(docs.sparkSession, _SMALL_BATCHES):
+        vocabulary = count_tokens(texts)
+        ngrams = build_filter(texts, lambda batch: _ngrams(batch, order)[0], order * vocabulary.tokens)
     return LanguageModel(order, ngrams, vocabulary)
 
 
@@ -49,12 +54,13 @@ def score_documents(docs: DataFrame, model: LanguageModel, broadcast_bytes: int
 
     An empty or null text is one end token, and equal texts score alike. A model trained on no rows knows only the
     unseen token, so it gives every text a score of 0. The filter is broadcast if it is at most ``broadcast_bytes``
-    long; each Python worker then holds a copy.
+    long; each executor then holds a copy.
 
     Ids may be null or repeated. Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     scorer = partial(_scorer, order=model.order, smoothed_total=model.vocabulary.smoothed_total)
-    return with_unigram_score(with_score(texts_of(docs), model.ngrams, scorer, broadcast_bytes), model.vocabulary)
+    with session_settings(docs.sparkSession, _SMALL_BATCHES):
+        return with_unigram_score(with_score(texts_of(docs), model.ngrams, scorer, broadcast_bytes), model.vocabulary)
 
 
 def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
