@@ -1,6 +1,7 @@
 """Jobs on a few made-up rows, with results worked out by hand, so that a job and its SQL can't err together."""
 
-from datetime import datetime
+from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 
@@ -104,6 +105,134 @@ def test_stock_link_conflicts_and_backfill_sold_times(run):
     assert_rows(run("backfill_sold_times", **tables), [(1, 2, datetime(2024, 1, 1, 9), 2)])
 
 
+def test_missing_costs_are_listed_and_imputed_by_both_rates(run):
+    prices = [(Decimal(10), Decimal(5)), (Decimal(30), None), (None, None), (Decimal(10), Decimal(0))]
+    tables = {"products": ["retail_price cost", *prices], "inventory_items": ["product_retail_price cost", *prices[1:]]}
+    assert_rows(run("inventory_without_cost", **tables).select("id"), [(1,), (2,)])
+    # The products' rates are 50 / 5 and 20 / 5. The stock's costs add up to zero, so it has none.
+    imputed = [("products", 2, 3.0, 7.5), ("products", 3, None, None)]
+    imputed += [("inventory_items", number, None, None) for number in (1, 2)]
+    assert_rows(run("impute_cost_paired", **tables), imputed)
+
+
+def test_infer_brand_from_name(run):
+    products = ["brand name", ("Ace",), ("ACE",), ("Ace",), ("Ace & Co",), ("Bo",), ("--",)]
+    products += [(None, name) for name in ("Bo for ace-co.", "bo/ACE", "Palace coat --", None)]
+    inferred = [(7, "Ace & Co", True), (8, "Ace", True), (9, "Unbranded", False), (10, "Unbranded", False)]
+    assert_rows(run("infer_brand_from_name", products=products), inferred)
+
+
+def test_placeholder_cities_and_what_the_directory_knows_of_them(run):
+    directory = ["column1 column2 column3", ("ES", "1", "A"), ("ES", "1", "A"), ("DE", "1", "B"), ("DE", "1", "C")]
+    directory += [("ES", "2", None), (None, "2", "D")]
+    users = ["city country postal_code", *[("null", "Spain", "1")] * 2, ("NULL", "Germany", "1")]
+    users += [("Nullarbor", "Spain", "2"), ("null ", "spain", None), (None, "Spain", "1")]
+    tables = {"zip_codes": directory, "shop_users": users}
+    places = [("1", "null", "Spain", 2, True), ("1", "NULL", "Germany", 1, True)]
+    places += [("2", "Nullarbor", "Spain", 1, False), (None, "null ", "spain", 1, False)]
+    assert_rows(run("sentinel_city_locations", **tables).drop("table_name"), places)
+    assert_rows(run("ambiguous_postal_codes", **tables), [("1", 2, "DE,ES", 3, 4)])
+    outcomes = [("Spain", "one_place", 2, 1), ("Germany", "several_places", 1, 1)]
+    outcomes += [("Spain", "no_place", 1, 1), ("spain", "unmapped_country", 1, 0)]
+    assert_rows(run("city_repair_coverage", **tables), outcomes)
+
+
+def test_fill_city_from_neighbours(run):
+    users = ["city postal_code state", ("", "1", "X"), (None, "1", None), ("Avon", "1", "X")]
+    events = ["id city postal_code state", *[(1, "b", "1", "X")] * 3, (2, "B", "1", "X"), (3, "null", "1", "X")]
+    events += [(4, "b", "1", "Y"), (5, "b", "1", None)]
+    filled = run("fill_city_from_neighbours", shop_users=users, web_events=events)
+    assert_rows(filled, [(1, "B", 1, 2), (2, "Unknown", 0, 0)])
+
+
+def test_sale_price_redundancy(run):
+    lines = ["product_id sale_price", *[(1, Decimal(5))] * 29, *[(1, Decimal("5.01"))] * 70, (2, None), (9, None)]
+    measured = run("sale_price_redundancy", order_items=lines, products=["retail_price", (Decimal(5),), (None,)])
+    assert_rows(measured, [(100, 29, 29)])
+
+
+def test_repeated_lines_are_found_shown_and_counted(run):
+    tables = {
+        "shop_orders": ["num_of_item", (4,), (3,), (None,)],
+        "order_items": ["order_id product_id", (1, 7), (1, 7), (1, 7), (1, 8), (2, 7), (9, None), (9, None)],
+    }
+    assert_rows(run("repeated_order_lines", **tables), [(1, 7, 2, 3), (1, 7, 3, 3), (9, None, 2, 2)])
+    shown = [*[("before", 1, 7, None)] * 3, ("before", 1, 8, None), ("after", 1, 7, 3), ("after", 1, 8, 1)]
+    assert_rows(run("inspect_repeated_orders", **tables), shown)
+    assert_rows(run("reconcile_item_counts", **tables), [(2, 3, 1, 2), (3, None, 0, None)])
+
+
+def test_product_attributes_copied_into_stock(run):
+    stock = ["product_id product_brand product_sku", (1, "A", "s"), (1, "A", "s"), (1, None, "s"), (2, "b", None)]
+    stock += [(9, "C", "t"), (None, "D", "u"), (None, "E", "v")]
+    tables = {"inventory_items": stock, "products": ["brand sku", ("A", "s"), ("B", "t")]}
+    tested = run("inventory_product_dependency", **tables).filter("column_name IN ('product_brand', 'product_sku')")
+    assert_rows(tested, [("product_brand", 3, 1, 3, False), ("product_sku", 3, 0, 0, True)])
+    differing = run("normalize_inventory", **tables)["id", "differing_columns"]
+    assert_rows(differing, enumerate([0, 0, 1, 2, None, None, None], 1))
+
+
+def test_time_order_violations(run):
+    orders = ["created_at shipped_at", (NOON, "2024-01-01 09:00:00.5"), (NOON, NOON), (MORNING, NOON), (NOON, "soon")]
+    compared = run("time_order_violations", shop_orders=orders).filter("compared_rows > 0")
+    assert_rows(compared, [("shop_orders", "created_at", "shipped_at", 3, 1, 3 * 3600 - 1)])
+
+
+def test_sold_at_alignment(run):
+    sold = ["soon", MORNING, NOON, *(f"2024-01-01 {hour}:00:00" for hour in ("08", "13", "10"))]
+    aligned = run(
+        "sold_at_alignment",
+        inventory_items=["sold_at", *zip(sold)],
+        shop_orders=["created_at shipped_at", (MORNING, NOON), (None, NOON)],
+        order_items=["inventory_item_id order_id", *((unit, 1) for unit in range(1, 8)), (1, 2), (3, 2), (3, 9)],
+    )
+    once = ("no_order_time", "at_order", "at_shipping", "before_order", "after_shipping", "after_order")
+    assert_rows(aligned, [(None, "unsold", 2, 0.25), *((None, name, 1, 0.125) for name in once)])
+
+
+def test_normalization_loss(run):
+    lines = ["order_id product_id sale_price created_at", (1, 1, Decimal(4), NOON), (9, 1, None, NOON)]
+    lines += [(1, 9, Decimal(3), "2024-02-29 00:00:00")]
+    tables = {"shop_orders": ["created_at", ("2024-02-01 00:00:00",)], "products": ["retail_price", (Decimal(5),)]}
+    months = [(date(2024, 1, 1), 2, 0, 4, 0, -4), (date(2024, 2, 1), 1, 2, 3, 5, 2), (None, 0, 1, 0, 5, 5)]
+    assert_rows(run("normalization_loss", order_items=lines, **tables), months)
+
+
+def test_products_bought_together(run):
+    baskets = {1: (7, 7, 8, 9), 2: (7, 8), 3: (7, None), 4: (9,), 5: (None,), None: (7, 9)}
+    lines = ["order_id product_id", *((order, product) for order, basket in baskets.items() for product in basket)]
+    assert_rows(run("products_bought_together", order_items=lines), [(7, 8, 2, 3, 2, 2 * 4 / (3 * 2))])
+
+
+def test_duplicate_user_clusters(run):
+    users = ["email first_name last_name street_address postal_code", ("a",), (" A ", "É", "B", "C", "1")]
+    users += [("", "é", "b", "c ", "1"), ("", "e", "b", "c", "1"), (None, "x", "y", "z", ""), (None, "x", "y", "z", "")]
+    clusters = [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1), (5, 5, 1), (6, 6, 1)]
+    assert_rows(run("duplicate_user_clusters", shop_users=users), clusters)
+
+
+def test_brand_spelling_clusters(run):
+    brands = ["Norvik", "Norviks", "Norviks", "narviks ", "Norvi", "NORVI", "Nrovik", None]
+    clusters = [("Norvik", 1, "Norviks", 3), ("Norviks", 2, "Norviks", 3), ("narviks ", 1, "Norviks", 3)]
+    clusters += [("Norvi", 1, "NORVI", 2), ("NORVI", 1, "NORVI", 2), ("Nrovik", 1, "Nrovik", 1)]
+    assert_rows(run("brand_spelling_clusters", products=["brand", *zip(brands)]), clusters)
+
+
+def test_signup_cohorts_and_state_monthly_growth(run):
+    earlier, a_year_on = "2023-12-31 23:59:59", "2025-01-31 00:00:00"
+    orders = ["user_id created_at status", (1, NOON), (1, a_year_on), (1, a_year_on), (2, earlier, "Cancelled")]
+    tables = {
+        "shop_users": ["country state created_at", *[("United States", "Ohio", MORNING)] * 2, ("Spain", "Ohio", "")],
+        "shop_orders": [*orders, (3, NOON)],
+        "order_items": ["order_id product_id", *((order, 1) for order in (1, 2, 3, 3, 4, 5))],
+        "products": ["retail_price", (Decimal(5),)],
+    }
+    cohort = (date(2024, 1, 1), None)
+    assert_rows(run("signup_cohorts", **tables), [(*cohort, 0, 2, 1, 1, 0.5), (*cohort, 12, 2, 1, 2, 0.5)])
+    months = [("Ohio", date(2024, month, 1), 5 * (month == 1), 5, None, None) for month in range(1, 13)]
+    assert_rows(run("state_monthly_growth", **tables), [*months, ("Ohio", date(2025, 1, 1), 15, 20, 5, 2.0)])
+
+
 def test_stock_is_repaired_in_one_scan_while_the_products_fit_a_broadcast(spark, data_root):
     plans = {}
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}), watching_writes(plans.setdefault):
