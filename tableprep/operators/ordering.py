@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tableprep.operators.bitmaps import bitmap_of, sift
 from tableprep.operators.joins import attach
 from tableprep.sources.scratch import materialize
 
@@ -23,8 +24,6 @@ HOT_GROUP_SETTING = "spark.tableprep.hotGroupRows"
 _HOT_GROUP_ROWS = 50_000
 
 _SAMPLED_ROWS_PER_HOT_GROUP = 50
-# A group that isn't among this many largest holds less than one part in this many of the table.
-_MAX_HOT_GROUPS = 20_000
 
 
 def with_neighbours(
@@ -83,21 +82,22 @@ def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[str], name
 def _split_hot_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The distinct rows of ordinary groups, as block 0, and those of hot groups in blocks, if any."""
     hot_rows = int(df.sparkSession.conf.get(HOT_GROUP_SETTING, str(_HOT_GROUP_ROWS)))
-    is_hot = _hot_group_test(df, keys, hot_rows)
-    ordinary = df if is_hot is None else df.filter(~is_hot)
+    group = F.xxhash64(*keys)
+    hot = _hot_groups(df, group, hot_rows)
+    ordinary = df if hot is None else sift(df, group, hot, "anti")
     # One shuffle by the keys serves the removal of copies, the window, and a later grouping by the keys.
     ordinary = ordinary.repartition(*keys).distinct().withColumn(BLOCK, F.lit(0))
-    if is_hot is None:
+    if hot is None:
         return ordinary, None
     # A global sort spreads the rows by range, and their generated ids then rise in that order. The ranges are
     # sampled anew for each use of a plan, so the blocks are stored before they are used twice.
-    ranged = df.filter(is_hot).distinct().orderBy(*keys, *order)
+    ranged = sift(df, group, hot).distinct().orderBy(*keys, *order)
     return ordinary, materialize(ranged.withColumn(BLOCK, F.expr(f"monotonically_increasing_id() DIV {hot_rows}")))
 
 
-def _hot_group_test(df: DataFrame, keys: Sequence[str], hot_rows: int) -> Column | None:
+def _hot_groups(df: DataFrame, group: Column, hot_rows: int) -> DataFrame | None:
+    """A stored bitmap of all hot groups, if there are any. An ordinary group that shares a bit is treated as hot."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / hot_rows)
-    group = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    sizes = df.select(*keys).sample(fraction, seed=0).groupBy(F.expr(group).alias("group")).count()
-    hot = sizes.filter(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).take(_MAX_HOT_GROUPS)
-    return F.expr(f"{group} IN ({', '.join(str(row.group) for row in hot)})") if hot else None
+    sizes = df.select(group.alias("group")).sample(fraction, seed=0).groupBy("group").count()
+    hot = materialize(bitmap_of(sizes.filter(F.col("count") >= hot_rows * fraction), F.col("group")))
+    return None if hot.isEmpty() else hot
