@@ -33,15 +33,15 @@ _FIRST_DEPTH = 3
 _MAX_DEPTH = 22
 
 
-def exact_duplicates(docs: DataFrame, index_dir: str | None = None) -> DataFrame:
+def exact_duplicates(docs: DataFrame, index_dir: str | None = None, batch: str | None = None) -> DataFrame:
     """The verdicts of ``DedupIndex.add`` on the index in ``index_dir``, or on a new one in the scratch folder."""
     spark = docs.sparkSession
-    return DedupIndex(spark, index_dir or scratch_folder(spark, "dedup-index")).add(docs)
+    return DedupIndex(spark, index_dir or scratch_folder(spark, "dedup-index")).add(docs, batch)
 
 
-def drop_exact_duplicates(docs: DataFrame, index_dir: str | None = None) -> DataFrame:
+def drop_exact_duplicates(docs: DataFrame, index_dir: str | None = None, batch: str | None = None) -> DataFrame:
     """Keep one row of each group of ``exact_duplicates``, with all its columns."""
-    return survivors(docs, exact_duplicates(docs, index_dir))
+    return survivors(docs, exact_duplicates(docs, index_dir, batch))
 
 
 class Directory:
@@ -97,9 +97,10 @@ class DedupIndex:
         blank = {"version": 0, "files": dict.fromkeys(range(1 << _FIRST_DEPTH, 2 << _FIRST_DEPTH))}
         state = saved.read_json() if saved else blank
         self._version = state["version"]
+        self._batches: list[str] = state.get("batches", [])
         self.files: dict[int, str | None] = {int(bucket): path for bucket, path in state["files"].items()}
 
-    def add(self, docs: DataFrame) -> DataFrame:
+    def add(self, docs: DataFrame, batch: str | None = None) -> DataFrame:
         """Insert documents and judge each against all rows inserted so far.
 
         Of texts with equal content, the one with the most characters stays, and then the one with the smallest id.
@@ -108,7 +109,8 @@ class DedupIndex:
         A null id loses a tie. Long texts are read whole, other columns are ignored, and an empty table gives no rows.
 
         Only the buckets that receive rows are rewritten, into new files. The directory is saved last, so an insertion
-        that fails leaves the index as it was.
+        that fails leaves the index as it was. The same documents under a ``batch`` name that the index has seen are
+        only judged again, so a job that failed after its insertion can simply be repeated.
         """
         content = F.regexp_replace("text", _WHITE_SPACE, "").cast("binary")
         keyed = texts_of(docs).withColumn("content", content).withColumn("key", self._hash(F.col("content")))
@@ -120,12 +122,14 @@ class DedupIndex:
         if self._version:
             touched = {bucket for (bucket,) in directory.route(rows).select("bucket").distinct().collect()}
         earlier = self._entries([self.files[bucket] for bucket in touched if self.files[bucket]])
+        if batch in self._batches:
+            return _verdicts(rows, keyed, _covering(earlier, rows, batch))
         self._make_room(directory, rows.select("key", "size").union(earlier.select("key", "size")))
 
         # Copies merge before the shuffle too, so an owner gets a much-copied text once per buffer and not per row.
         arriving = _as_entries(keyed).mapInArrow(_merge_copies, _ENTRY)
         generation = self._write_buckets(directory, arriving.unionByName(earlier.drop("size")))
-        self._save(directory, generation, touched)
+        self._save(directory, generation, touched, batch)
         return _verdicts(rows, keyed, self._entries([generation]))
 
     def _entries(self, paths: list[str], schema: str = f"{_ENTRY}, size int") -> DataFrame:
@@ -154,13 +158,21 @@ class DedupIndex:
         writer.parquet(f"{self._folder}/{generation}", compression="zstd")
         return generation
 
-    def _save(self, directory: Directory, generation: str, touched: set[int]) -> None:
+    def _save(self, directory: Directory, generation: str, touched: set[int], batch: str | None) -> None:
         files = {bucket: None if bucket in touched else self.files.get(bucket) for bucket in directory.buckets}
         for (bucket,) in self._entries([generation], "key long, bucket int").select("bucket").distinct().collect():
             files[bucket] = f"{generation}/bucket={bucket}"
-        state = {"version": self._version + 1, "files": files}
+        batches = self._batches if batch is None else [*self._batches, batch]
+        state = {"version": self._version + 1, "batches": batches, "files": files}
         Location(self._spark, f"{self._folder}/directory-{state['version']:08d}.json").create_json(state)
-        self._version, self.files = state["version"], files
+        self._version, self._batches, self.files = state["version"], batches, files
+
+
+def _covering(entries: DataFrame, rows: DataFrame, batch: str) -> DataFrame:
+    """The entries, provided that there is one for every row. A row without one would get no verdict."""
+    if not attach(rows.select("key"), entries.select("key"), ["key"], "anti").isEmpty():
+        raise ValueError(f"batch {batch!r} was inserted before, with other documents")
+    return entries
 
 
 def _as_entries(keyed: DataFrame) -> DataFrame:

@@ -111,9 +111,14 @@ def pack_sequences(spark: SparkSession, folder: str, rank_file: str | None = Non
     return packing.pack_documents(docs, Tokenizer(spark, rank_file)).drop("text_hash")
 
 
-def find_exact_duplicates(spark: SparkSession, folder: str, index_dir: str | None = None) -> DataFrame:
-    """Group documents that are equal but for white space, also with those already in the index at ``index_dir``."""
-    return exact_dedup.exact_duplicates(corpus_tables(spark, folder)["documents"], index_dir).drop("text_hash")
+def find_exact_duplicates(
+    spark: SparkSession, folder: str, index_dir: str | None = None, batch: str | None = None
+) -> DataFrame:
+    """Group documents that are equal but for white space, also with those already in the index at ``index_dir``.
+
+    With a ``batch`` name, running the job again doesn't insert the documents again.
+    """
+    return exact_dedup.exact_duplicates(corpus_tables(spark, folder)["documents"], index_dir, batch).drop("text_hash")
 
 
 def rate_toxicity(spark: SparkSession, folder: str) -> DataFrame:

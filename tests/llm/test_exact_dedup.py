@@ -66,6 +66,21 @@ def test_a_batch_rewrites_only_its_buckets_and_a_failed_one_none(spark, tmp_path
     assert len(DedupIndex(spark, str(tmp_path)).files.items() - before.items()) == 1
 
 
+def test_a_named_batch_is_inserted_once(spark, tmp_path):
+    def insert(table, batch):
+        return exact_duplicates(documents(spark, table), str(tmp_path), batch).drop("text_hash")
+
+    first, second = COPIES[:60], COPIES[60:]
+    insert(first, "monday")
+    insert(second, "tuesday")
+    files = DedupIndex(spark, str(tmp_path)).files
+    assert_rows(insert(second, "tuesday"), expected(second, first))
+    assert_rows(insert(first, "monday"), expected(first, second))
+    with pytest.raises(ValueError, match="other documents"):
+        insert([(1, "never seen")], "monday")
+    assert DedupIndex(spark, str(tmp_path)).files == files
+
+
 def test_one_row_of_each_group_stays(spark):
     table = [(1, "ab"), (2, "a b"), (2, "a b"), (3, "ab "), (3, "cd"), (None, "AB"), (4, None), (5, "")]
     kept = drop_exact_duplicates(with_clashing_columns(documents(spark, table)))
