@@ -29,6 +29,9 @@ Costs = Mapping[int, float]
 _PLACEMENT = """doc_id long, text_hash long, token_start long, n_tokens long,
     sequence_id long, sequence_offset long, sequence_tokens long, capacity long"""
 
+# Equal rows hash alike, so they are counted and dealt in lots, of which a group has room for this many.
+_LOTS_PER_GROUP = 20
+
 
 def training_costs(
     capacities: Sequence[int] = (512, 1024, 2048, 4096, 8192), overhead: float = 256, attention_parity: float = 65536
@@ -54,14 +57,14 @@ def pack_documents(
     if not costs or min(costs) < 1:
         raise ValueError("there must be a capacity, and each must be positive")
     longest = max(costs)
-    lengths = materialize(texts_of(docs).select(*ROW_KEY, tokenizer.count(F.col("text")).alias("length")))
-    starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(longest)))
-    size = F.least(F.col("length") - F.col("token_start"), F.lit(longest))
-    pieces = lengths.withColumn("token_start", starts).select(*ROW_KEY, "token_start", size.alias("n_tokens"))
+    lengths = texts_of(docs).select(*ROW_KEY, tokenizer.count(F.col("text")).alias("n_tokens"))
+    lengths = materialize(lengths.groupBy(*lengths.columns).agg(F.count("*").alias("copies")))
+    pieces = _cut(lengths, "n_tokens", longest, "token_start").select(*ROW_KEY, "token_start", "n_tokens", "copies")
 
     def pack(group: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         order = [("n_tokens", "descending"), *((name, "ascending") for name in (*ROW_KEY, "token_start"))]
-        rows = rows.drop_columns("group").sort_by(order)
+        each_copy = np.repeat(np.arange(len(rows)), rows["copies"].to_numpy())
+        rows = rows.drop_columns(["group", "copies"]).take(each_copy).sort_by(order)
         sequences, offsets, filled, capacities = map(np.array, best_fit(rows["n_tokens"].to_pylist(), costs))
         placed = {
             "sequence_id": (group[0].as_py() << 32) + sequences,
@@ -71,8 +74,9 @@ def pack_documents(
         }
         return pa.table(dict(zip(rows.column_names, rows.columns)) | placed)
 
-    groups = max(1, math.ceil(pieces.count() / pieces_per_group))
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64(*ROW_KEY, "token_start"), F.lit(groups)))
+    groups = math.ceil((pieces.agg(F.sum("copies")).first()[0] or 1) / pieces_per_group)
+    lots = _cut(pieces, "copies", math.ceil(pieces_per_group / _LOTS_PER_GROUP), "lot")
+    dealt = lots.withColumn("group", F.pmod(F.xxhash64(*ROW_KEY, "token_start", "lot"), F.lit(groups))).drop("lot")
     return dealt.groupBy("group").applyInArrow(pack, _PLACEMENT)
 
 
@@ -118,6 +122,12 @@ def best_fit(sizes: Sequence[int], costs: Costs) -> tuple[list[int], list[int],
     return sequences, offsets, filled, [_least_cost(costs, tokens, tokens) for tokens in filled]
 
 
+def _cut(rows: DataFrame, amount: str, most: int, start: str) -> DataFrame:
+    """Divide each row's ``amount`` among rows of at most ``most``. ``start`` gets the amount of those before it."""
+    starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col(amount) - 1, F.lit(most)))
+    return rows.withColumn(start, starts).withColumn(amount, F.least(F.col(amount) - F.col(start), F.lit(most)))
+
+
 def _least_cost(costs: Costs, needed: int, available: int) -> int:
     """The capacity of at least ``needed`` that costs least per token when ``available`` tokens are there to fill it."""
     return min((cost / min(capacity, available), capacity) for capacity, cost in costs.items() if capacity >= needed)[1]

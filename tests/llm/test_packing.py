@@ -68,6 +68,13 @@ def test_every_token_of_every_row_is_in_one_sequence(spark, tokenizer):
     assert rows(pack_documents(docs.repartition(5), tokenizer, costs, 700)) == rows(placements)
 
 
+def test_a_much_repeated_row_is_spread_over_groups(spark, tokenizer):
+    table = [(None, None)] * 2_003 + [(number, prose(number, 5)) for number in range(2_000)]
+    placements = pack_documents(documents(spark, table), tokenizer, pieces_per_group=200)
+    by_group = Counter(sequence_id >> 32 for (sequence_id,) in rows(placements.select("sequence_id")))
+    assert by_group.total() == len(table) and max(by_group.values()) < 400
+
+
 def test_an_empty_table(spark, tokenizer):
     empty = documents(spark, [])
     assert build_sequences(empty, pack_documents(empty, tokenizer), tokenizer).isEmpty()
