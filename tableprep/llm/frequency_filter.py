@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from tableprep.llm.batches import map_texts, small_batches
 from tableprep.llm.documents import ROW_KEY
-from tableprep.session import session_settings
 from tableprep.sources.scratch import materialize
 
 # Gives the 64-bit hashes of the keys in some texts.
@@ -39,13 +38,12 @@ _GOLDEN_RATIO = 0x9E3779B1
 _OCCURRENCES_PER_SHARD = 1 << 21
 _KEYS_PER_TALLY = 1 << 21
 _TEXT_BYTES_PER_BLOCK = 1 << 21
+# Probes that travel are several times the size of their texts, so only one part in this many is under way at once.
+_WAVES = 3
 
 # Marks where the bits begin in the file that holds their broadcast.
 _PREAMBLE = b"log-frequency filter"
 
-# The tallies are several times the size of the filter and are of no use once that is stored.
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 
 class FrequencyFilter(NamedTuple):
     """A stored table with the ``bits`` of each ``shard`` that has keys."""
@@ -75,19 +73,22 @@ def build_filter(texts: DataFrame, keys_of: KeysOf, occurrences: int) -> Frequen
 
     valid = texts.select(F.make_valid_utf8("text").alias("text"))
     by_shard = valid.mapInArrow(tally, "shard long, keys binary, counts binary").groupBy("shard")
-    with session_settings(texts.sparkSession, _DROP_SHUFFLE_FILES):
-        table = materialize(by_shard.applyInArrow(fill, "shard long, size long, bits binary"))
+    table = materialize(by_shard.applyInArrow(fill, "shard long, size long, bits binary"))
     return FrequencyFilter(table, shards, table.agg(F.sum("size")).first()[0] or 0)
 
 
-def with_score(texts: DataFrame, counts: FrequencyFilter, scorer: Scorer, broadcast_bytes: int) -> DataFrame:
-    """Add the ``score`` of each text.
+def scored_parts(texts: DataFrame, counts: FrequencyFilter, scorer: Scorer, broadcast_bytes: int) -> list[DataFrame]:
+    """All rows with the ``score`` of their text, in parts that are meant to be computed one after the other.
 
     A filter of up to ``broadcast_bytes`` is broadcast, and scoring is one scan. A larger one stays in its shards and
-    the probes travel to them. The scores are the same either way.
+    the probes travel to them, in waves. The scores are the same either way.
     """
-    probing = _probe_broadcast if counts.size_bytes <= broadcast_bytes else _probe_shards
-    return probing(texts, counts, scorer)
+    if counts.size_bytes <= broadcast_bytes:
+        return [_probe_broadcast(texts, counts, scorer)]
+    text_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    block = F.pmod(F.xxhash64(*ROW_KEY), F.lit(text_bytes // _TEXT_BYTES_PER_BLOCK + 8))
+    dealt = texts.withColumns({"text": F.make_valid_utf8("text"), "block": block})
+    return [_probe_shards(dealt.filter(F.col("block") % _WAVES == wave), counts, scorer) for wave in range(_WAVES)]
 
 
 def expected_counts(levels: np.ndarray) -> np.ndarray:
@@ -145,9 +146,8 @@ def _probe_broadcast(texts: DataFrame, counts: FrequencyFilter, scorer: Scorer)
 
 
 def _probe_shards(texts: DataFrame, counts: FrequencyFilter, scorer: Scorer) -> DataFrame:
-    """Each block of texts sends every shard its distinct keys, gets their levels back, and is scored with them."""
+    """Each ``block`` of texts sends every shard its distinct keys, gets their levels back, and is scored with them."""
     shards = counts.shards
-    blocks = (texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // _TEXT_BYTES_PER_BLOCK + 8
 
     def ask(block: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         addresses, _ = np.unique(_addresses(scorer(rows["text"].combine_chunks())[0], shards), return_counts=True)
@@ -160,13 +160,12 @@ def _probe_shards(texts: DataFrame, counts: FrequencyFilter, scorer: Scorer) ->
         levels = _unpacked(answers.sort_by("shard")["levels"], np.uint8)
         return rows.drop_columns("block").append_column("score", pa.array(finish(levels[places])))
 
-    dealt = {"text": F.make_valid_utf8("text"), "block": F.pmod(F.xxhash64(*ROW_KEY), F.lit(blocks))}
-    asked = texts.withColumns(dealt).groupBy("block").applyInArrow(ask, "shard long, keys binary, block long")
+    asked = texts.groupBy("block").applyInArrow(ask, "shard long, keys binary, block long")
     queues = asked.unionByName(counts.table.drop("size"), allowMissingColumns=True).repartition("shard")
     queues = queues.sortWithinPartitions("shard", F.isnull("bits"))
     answered = queues.mapInArrow(_answer, "block long, shard long, levels binary").groupBy("block")
-    schema = texts.withColumn("score", F.lit(None).cast("double")).schema
-    return texts.withColumns(dealt).groupBy("block").cogroup(answered).applyInArrow(score, schema)
+    schema = texts.drop("block").withColumn("score", F.lit(None).cast("double")).schema
+    return texts.groupBy("block").cogroup(answered).applyInArrow(score, schema)
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from tableprep.llm.batches import hash_strings
 from tableprep.llm.documents import texts_of
-from tableprep.llm.frequency_filter import FrequencyFilter, build_filter, expected_counts, mix, with_score
+from tableprep.llm.frequency_filter import FrequencyFilter, build_filter, expected_counts, mix, scored_parts
 from tableprep.llm.unigrams import Vocabulary, count_tokens, split_tokens, with_unigram_score
 from tableprep.session import session_settings
 
@@ -26,8 +26,12 @@ _START = 1
 _HEAPS_EXPONENT = 0.8
 _RESERVE_PER_SUCCESSOR = 8.0
 
-# Texts are worked off a megabyte at a time, so Spark's batches of 64 would only take room from the filter.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+_FRUGAL_SETTINGS = {
+    # Texts are worked off a megabyte at a time, so Spark's batches of 64 would only take room from the filter.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # Tallies and probes are several times the size of the filter and are of no use once their outcome is stored.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 class LanguageModel(NamedTuple):
@@ -43,7 +47,7 @@ def train_language_model(docs: DataFrame, order: int = 3) -> LanguageModel:
     if order < 1:
         raise ValueError("order must be at least 1")
     texts = texts_of(docs)
-    with session_settings(docs.sparkSession, _SMALL_BATCHES):
+    with session_settings(docs.sparkSession, _FRUGAL_SETTINGS):
         vocabulary = count_tokens(texts)
         ngrams = build_filter(texts, lambda batch: _ngrams(batch, order)[0], order * vocabulary.tokens)
     return LanguageModel(order, ngrams, vocabulary)
@@ -59,8 +63,8 @@ def score_documents(docs: DataFrame, model: LanguageModel, broadcast_bytes: int
     Ids may be null or repeated. Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     scorer = partial(_scorer, order=model.order, smoothed_total=model.vocabulary.smoothed_total)
-    with session_settings(docs.sparkSession, _SMALL_BATCHES):
-        return with_unigram_score(with_score(texts_of(docs), model.ngrams, scorer, broadcast_bytes), model.vocabulary)
+    with session_settings(docs.sparkSession, _FRUGAL_SETTINGS):
+        return with_unigram_score(scored_parts(texts_of(docs), model.ngrams, scorer, broadcast_bytes), model.vocabulary)
 
 
 def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

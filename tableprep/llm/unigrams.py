@@ -4,7 +4,7 @@ The tokens of a text are its words, split at white space and with A to Z in lowe
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableprep.llm.batches import Words, as_lists, as_struct, map_texts, small_batches, split_words
+from tableprep.operators.frames import union_all
 from tableprep.operators.joins import attach, never_broadcast
 from tableprep.sources.scratch import materialize
 
@@ -59,24 +60,31 @@ def count_tokens(texts: DataFrame) -> Vocabulary:
     return Vocabulary(counts, sum(row[2] for row in magnitudes), {row[0]: row[1] for row in magnitudes})
 
 
-def with_unigram_score(texts: DataFrame, vocabulary: Vocabulary, broadcast_tokens: int = 1 << 18) -> DataFrame:
+def with_unigram_score(
+    parts: Sequence[DataFrame], vocabulary: Vocabulary, broadcast_tokens: int = 1 << 18
+) -> DataFrame:
     """Replace ``text`` by ``n_tokens``, ``n_known`` (those in the vocabulary) and the log10 ``base_score``.
 
+    The parts of the table are read one after the other, each once, and the result has the rows of all.
+
     The vocabulary grows with the corpus, so only its most frequent tokens, at most ``broadcast_tokens``, are
     broadcast. They make up most of any text and include every hot key. The other tokens are looked up by a join.
     """
     is_frequent = (F.col("count") >= _frequent_from(vocabulary, broadcast_tokens)) & (
         F.octet_length("token") <= _LONGEST_BROADCAST_TOKEN
     )
-    frequent = texts.sparkSession.sparkContext.broadcast(vocabulary.counts.filter(is_frequent).toArrow())
+    frequent = parts[0].sparkSession.sparkContext.broadcast(vocabulary.counts.filter(is_frequent).toArrow())
     looked_up = map_texts(
         F.col("text"),
         lambda batch: _look_up(batch, frequent.value),
         "n_tokens long, frequent_gain double, others array<string>",
     )
-    carried = [name for name in texts.columns if name != "text"]
-    rows = texts.withColumn("found", looked_up).select(*carried, "found.*")
-    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+    carried = [name for name in parts[0].columns if name != "text"]
+    row = F.monotonically_increasing_id() * len(parts)
+    rows = union_all(
+        materialize(part.withColumn("found", looked_up).select(*carried, "found.*").withColumn("row", row + number))
+        for number, part in enumerate(parts)
+    )
 
     others = never_broadcast(rows.select("row", F.explode("others").alias("token")))
     rare = attach(others, vocabulary.counts.filter(~is_frequent), ["token"], "inner").groupBy("row")

@@ -42,7 +42,8 @@ def test_unigram_scores_are_exact_however_much_is_broadcast(spark, broadcast_tok
         seen = [counts[token] for token in [*plain_words(text), None]]
         expected.append((doc_id, len(seen), sum(map(bool, seen)), sum(math.log10((n + 0.5) / total) for n in seen)))
     vocabulary = count_tokens(texts_of(documents(spark, TRAINING)))
-    scored = with_unigram_score(texts_of(documents(spark, ODD_ROWS)), vocabulary, broadcast_tokens)
+    parts = [texts_of(documents(spark, part)) for part in (ODD_ROWS[::2], ODD_ROWS[1::2])]
+    scored = with_unigram_score(parts, vocabulary, broadcast_tokens)
     assert_rows(scored.drop("text_hash"), expected)
 
 
