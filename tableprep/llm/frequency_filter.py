@@ -27,15 +27,15 @@ from tableprep.sources.scratch import materialize
 
 # Gives the 64-bit hashes of the keys in some texts.
 KeysOf = Callable[[pa.Array], np.ndarray]
-# Gives such hashes, and a function that turns their levels into one number per text.
-Scorer = Callable[[pa.Array], tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]]
+# Turns the levels of such keys into one value per text.
+Finish = Callable[[np.ndarray], pa.Array]
 
 _HASHES = 6
 _LINE_BYTES = 64
 # The multiplier of Fibonacci hashing for 32 bits.
 _GOLDEN_RATIO = 0x9E3779B1
 
-_OCCURRENCES_PER_SHARD = 1 << 21
+_OCCURRENCES_PER_SHARD = 1 << 20
 _KEYS_PER_TALLY = 1 << 21
 _TEXT_BYTES_PER_BLOCK = 1 << 21
 # Probes that travel are several times the size of their texts, so only one part in this many is under way at once.
@@ -53,6 +53,13 @@ class FrequencyFilter(NamedTuple):
     size_bytes: int
 
 
+class Scorer(NamedTuple):
+    """For some texts, ``prepare`` gives the hashes to probe and what makes their levels values of ``result_type``."""
+
+    prepare: Callable[[pa.Array], tuple[np.ndarray, Finish]]
+    result_type: str
+
+
 def build_filter(texts: DataFrame, keys_of: KeysOf, occurrences: int) -> FrequencyFilter:
     """Count all keys of every ``text`` and store their levels. ``occurrences`` is about their number with repeats."""
     shards = occurrences // _OCCURRENCES_PER_SHARD + 8
@@ -66,8 +73,7 @@ def build_filter(texts: DataFrame, keys_of: KeysOf, occurrences: int) -> Frequen
         keys, counts = np.zeros(0, np.uint32), np.zeros(0)
         parts = (np.column_stack([_unpacked(batch[name]) for name in ("keys", "counts")]) for batch in tallies)
         for part in _pooled(parts):
-            keys, places = np.unique(np.append(keys, part[:, 0]), return_inverse=True)
-            counts = np.bincount(places, np.append(counts, part[:, 1]))
+            keys, counts = _summed(np.append(keys, part[:, 0]), np.append(counts, part[:, 1]))
         bits = fill_bits(keys, counts).tobytes()
         yield pa.record_batch({"shard": [shard[0].as_py()], "size": [len(bits)], "bits": [bits]})
 
@@ -78,7 +84,7 @@ def build_filter(texts: DataFrame, keys_of: KeysOf, occurrences: int) -> Frequen
 
 
 def scored_parts(texts: DataFrame, counts: FrequencyFilter, scorer: Scorer, broadcast_bytes: int) -> list[DataFrame]:
-    """All rows with the ``score`` of their text, in parts that are meant to be computed one after the other.
+    """All rows with what the scorer ``found`` in place of their text, in parts to be computed one after the other.
 
     A filter of up to ``broadcast_bytes`` is broadcast, and scoring is one scan. A larger one stays in its shards and
     the probes travel to them, in waves. The scores are the same either way.
@@ -137,12 +143,12 @@ def _probe_broadcast(texts: DataFrame, counts: FrequencyFilter, scorer: Scorer)
 
     def score(batch: pa.Array) -> pa.Array:
         bits, (starts, sizes) = _in_place(content), layout.value
-        hashes, finish = scorer(batch)
+        hashes, finish = scorer.prepare(batch)
         addresses, places = np.unique(_addresses(hashes, shards), return_inverse=True)
         levels = read_levels(bits, addresses.astype(np.uint32), starts[addresses >> 32], sizes[addresses >> 32])
-        return pa.array(finish(levels[places]))
+        return finish(levels[places])
 
-    return texts.withColumn("score", map_texts(F.col("text"), score, "double"))
+    return texts.withColumn("found", map_texts(F.col("text"), score, scorer.result_type)).drop("text")
 
 
 def _probe_shards(texts: DataFrame, counts: FrequencyFilter, scorer: Scorer) -> DataFrame:
@@ -150,21 +156,22 @@ def _probe_shards(texts: DataFrame, counts: FrequencyFilter, scorer: Scorer) ->
     shards = counts.shards
 
     def ask(block: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        addresses, _ = np.unique(_addresses(scorer(rows["text"].combine_chunks())[0], shards), return_counts=True)
+        hashes, _ = scorer.prepare(rows["text"].combine_chunks())
+        addresses, _ = np.unique(_addresses(hashes, shards), return_counts=True)
         questions = pa.table(_by_shard(addresses, keys=addresses.astype(np.uint32)))
         return questions.append_column("block", pa.repeat(block[0], len(questions)))
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        hashes, finish = scorer(rows["text"].combine_chunks())
+        hashes, finish = scorer.prepare(rows["text"].combine_chunks())
         _, places = np.unique(_addresses(hashes, shards), return_inverse=True)
         levels = _unpacked(answers.sort_by("shard")["levels"], np.uint8)
-        return rows.drop_columns("block").append_column("score", pa.array(finish(levels[places])))
+        return rows.drop_columns(["block", "text"]).append_column("found", finish(levels[places]))
 
     asked = texts.groupBy("block").applyInArrow(ask, "shard long, keys binary, block long")
     queues = asked.unionByName(counts.table.drop("size"), allowMissingColumns=True).repartition("shard")
     queues = queues.sortWithinPartitions("shard", F.isnull("bits"))
     answered = queues.mapInArrow(_answer, "block long, shard long, levels binary").groupBy("block")
-    schema = texts.drop("block").withColumn("score", F.lit(None).cast("double")).schema
+    schema = texts.drop("block", "text").withColumn("found", F.lit(None).cast(scorer.result_type)).schema
     return texts.groupBy("block").cogroup(answered).applyInArrow(score, schema)
 
 
@@ -224,6 +231,14 @@ def _positions(
         draws *= _GOLDEN_RATIO
 
 
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct 32-bit keys and their total counts. Each key is sorted with its place in one word, to save room."""
+    order = np.sort(keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint32)).astype(np.uint32)
+    keys = keys[order]
+    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[firsts], np.add.reduceat(counts[order], firsts)
+
+
 def _pooled(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     pool = []
     for array in arrays:

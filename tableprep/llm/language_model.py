@@ -6,18 +6,34 @@ the number of different tokens seen after h, which is estimated from c(h) by Hea
 nothing but counts. Unigrams get add-half smoothing, so no text has a probability of zero.
 """
 
-from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from tableprep.llm.batches import hash_strings
-from tableprep.llm.documents import texts_of
-from tableprep.llm.frequency_filter import FrequencyFilter, build_filter, expected_counts, mix, scored_parts
-from tableprep.llm.unigrams import Vocabulary, count_tokens, split_tokens, with_unigram_score
+from tableprep.llm.batches import Words, as_struct, hash_strings
+from tableprep.llm.documents import ROW_KEY, texts_of
+from tableprep.llm.frequency_filter import (
+    Finish,
+    FrequencyFilter,
+    Scorer,
+    build_filter,
+    expected_counts,
+    mix,
+    scored_parts,
+)
+from tableprep.llm.unigrams import (
+    LOOKED_UP,
+    Vocabulary,
+    count_tokens,
+    frequent_tokens,
+    look_up,
+    split_tokens,
+    with_unigram_score,
+)
 from tableprep.session import session_settings
 
 # The hash of the token before a text's first word. It is a context only and is never predicted.
@@ -49,30 +65,35 @@ def train_language_model(docs: DataFrame, order: int = 3) -> LanguageModel:
     texts = texts_of(docs)
     with session_settings(docs.sparkSession, _FRUGAL_SETTINGS):
         vocabulary = count_tokens(texts)
-        ngrams = build_filter(texts, lambda batch: _ngrams(batch, order)[0], order * vocabulary.tokens)
+        ngrams = build_filter(texts, lambda batch: _ngrams(split_tokens(batch), order)[0], order * vocabulary.tokens)
     return LanguageModel(order, ngrams, vocabulary)
 
 
-def score_documents(docs: DataFrame, model: LanguageModel, broadcast_bytes: int = 256 << 20) -> DataFrame:
+def score_documents(
+    docs: DataFrame, model: LanguageModel, broadcast_bytes: int = 256 << 20, broadcast_tokens: int = 1 << 18
+) -> DataFrame:
     """Give each row its ``score``, the log10 probability of its text, and what ``with_unigram_score`` adds.
 
     An empty or null text is one end token, and equal texts score alike. A model trained on no rows knows only the
     unseen token, so it gives every text a score of 0. The filter is broadcast if it is at most ``broadcast_bytes``
-    long; each executor then holds a copy.
+    long, and so are the exact counts of at most ``broadcast_tokens`` tokens. Neither limit changes a result.
 
     Ids may be null or repeated. Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
-    scorer = partial(_scorer, order=model.order, smoothed_total=model.vocabulary.smoothed_total)
+    frequent, total = frequent_tokens(model.vocabulary, broadcast_tokens), model.vocabulary.smoothed_total
+    # Both scores come from one step, so a text is split once and a task needs only one Python worker.
+    prepare = partial(_prepare, order=model.order, smoothed_total=total, frequent=frequent.broadcast)
+    scorer = Scorer(prepare, f"struct<score: double, {LOOKED_UP}>")
     with session_settings(docs.sparkSession, _FRUGAL_SETTINGS):
-        return with_unigram_score(scored_parts(texts_of(docs), model.ngrams, scorer, broadcast_bytes), model.vocabulary)
+        parts = scored_parts(texts_of(docs), model.ngrams, scorer, broadcast_bytes)
+        return with_unigram_score([part.select(*ROW_KEY, "found.*") for part in parts], frequent.rest, total)
 
 
-def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _ngrams(tokens: Words, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of all n-grams, which cells of a grid of lengths by last tokens they fill, and where texts start."""
-    tokens = split_tokens(texts)
     firsts = np.cumsum(tokens.counts) - tokens.counts
     singles = np.insert(hash_strings(tokens.distinct)[tokens.codes], firsts, _START)
-    starts = firsts + np.arange(len(texts))
+    starts = firsts + np.arange(len(firsts))
     grid = [singles]
     for _ in range(1, order):
         grid.append(mix(np.roll(grid[-1], 1)) + singles)
@@ -81,12 +102,11 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return np.stack(grid)[within_text], within_text, starts
 
 
-def _scorer(
-    texts: pa.Array, order: int, smoothed_total: float
-) -> tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]:
-    hashes, within_text, starts = _ngrams(texts, order)
+def _prepare(texts: pa.Array, order: int, smoothed_total: float, frequent: Broadcast) -> tuple[np.ndarray, Finish]:
+    tokens = split_tokens(texts)
+    hashes, within_text, starts = _ngrams(tokens, order)
 
-    def finish(found: np.ndarray) -> np.ndarray:
+    def finish(found: np.ndarray) -> pa.Array:
         levels = np.zeros(within_text.shape, np.uint8)
         levels[within_text] = found
         chances = np.minimum((expected_counts(levels[0]) + 0.5) / smoothed_total, 1)
@@ -98,6 +118,6 @@ def _scorer(
             reserves = _RESERVE_PER_SUCCESSOR * np.maximum(contexts, 1) ** _HEAPS_EXPONENT
             chances = (expected_counts(longer) + reserves * chances) / (contexts + reserves)
         chances[starts] = 1
-        return np.add.reduceat(np.log10(chances), starts)
+        return as_struct(score=np.add.reduceat(np.log10(chances), starts), **look_up(tokens, frequent.value))
 
     return hashes, finish

@@ -10,10 +10,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableprep.llm.batches import Words, as_lists, as_struct, map_texts, small_batches, split_words
+from tableprep.llm.batches import Words, as_lists, small_batches, split_words
 from tableprep.operators.frames import union_all
 from tableprep.operators.joins import attach, never_broadcast
 from tableprep.sources.scratch import materialize
@@ -21,9 +22,12 @@ from tableprep.sources.scratch import materialize
 # No word is empty, so this spelling is free for the end of a text.
 _END = ""
 
-# With ``broadcast_tokens``, this bounds the broadcast part of the vocabulary.
+# With a limit on their number, this bounds the broadcast tokens.
 _LONGEST_BROADCAST_TOKEN = 32
 
+# What the frequent tokens tell of a text, and its other tokens.
+LOOKED_UP = "n_tokens: long, frequent_gain: double, others: array<string>"
+
 
 class Vocabulary(NamedTuple):
     """The tokens of a corpus: a stored table of each ``token`` and its ``count``, and its totals."""
@@ -38,6 +42,13 @@ class Vocabulary(NamedTuple):
         return self.tokens + 0.5 * (sum(self.distinct_by_magnitude.values()) + 1)
 
 
+class FrequentTokens(NamedTuple):
+    """A vocabulary's counts in two parts: an Arrow table on every executor, and a stored table of the rest."""
+
+    broadcast: Broadcast
+    rest: DataFrame
+
+
 def split_tokens(texts: pa.Array) -> Words:
     """The tokens of the texts."""
     words = split_words(pc.ascii_lower(texts))
@@ -60,36 +71,39 @@ def count_tokens(texts: DataFrame) -> Vocabulary:
     return Vocabulary(counts, sum(row[2] for row in magnitudes), {row[0]: row[1] for row in magnitudes})
 
 
-def with_unigram_score(
-    parts: Sequence[DataFrame], vocabulary: Vocabulary, broadcast_tokens: int = 1 << 18
-) -> DataFrame:
-    """Replace ``text`` by ``n_tokens``, ``n_known`` (those in the vocabulary) and the log10 ``base_score``.
+def frequent_tokens(vocabulary: Vocabulary, limit: int) -> FrequentTokens:
+    """Broadcast at most ``limit`` of the most frequent tokens. They make up most of any text and hold every hot key."""
+    is_short = F.octet_length("token") <= _LONGEST_BROADCAST_TOKEN
+    is_frequent = (F.col("count") >= _frequent_from(vocabulary, limit)) & is_short
+    counts = vocabulary.counts
+    broadcast = counts.sparkSession.sparkContext.broadcast(counts.filter(is_frequent).toArrow())
+    return FrequentTokens(broadcast, counts.filter(~is_frequent))
+
+
+def look_up(tokens: Words, frequent: pa.Table) -> dict[str, pa.Array | np.ndarray]:
+    """The ``LOOKED_UP`` fields of each text. A token's gain is the log10 of how much likelier it is than a new one."""
+    places = pc.index_in(frequent["token"], value_set=tokens.distinct).fill_null(-1).to_numpy()
+    counts = np.zeros(len(tokens.distinct))
+    counts[places[places >= 0]] = frequent["count"].to_numpy()[places >= 0]
+    is_other = counts[tokens.codes] == 0
+    others = as_lists(tokens.distinct.take(tokens.codes[is_other]), tokens.total(counts == 0))
+    return {"n_tokens": tokens.counts, "frequent_gain": tokens.total(np.log10(2 * counts + 1)), "others": others}
+
 
-    The parts of the table are read one after the other, each once, and the result has the rows of all.
+def with_unigram_score(parts: Sequence[DataFrame], rare_counts: DataFrame, smoothed_total: float) -> DataFrame:
+    """Turn the ``LOOKED_UP`` columns into ``n_tokens``, ``n_known`` (those in the vocabulary) and log10 ``base_score``.
 
-    The vocabulary grows with the corpus, so only its most frequent tokens, at most ``broadcast_tokens``, are
-    broadcast. They make up most of any text and include every hot key. The other tokens are looked up by a join.
+    The parts of the table are stored one after the other, and the result has the rows of all. The vocabulary grows
+    with the corpus, so the tokens that weren't among the frequent ones are looked up by a join.
     """
-    is_frequent = (F.col("count") >= _frequent_from(vocabulary, broadcast_tokens)) & (
-        F.octet_length("token") <= _LONGEST_BROADCAST_TOKEN
-    )
-    frequent = parts[0].sparkSession.sparkContext.broadcast(vocabulary.counts.filter(is_frequent).toArrow())
-    looked_up = map_texts(
-        F.col("text"),
-        lambda batch: _look_up(batch, frequent.value),
-        "n_tokens long, frequent_gain double, others array<string>",
-    )
-    carried = [name for name in parts[0].columns if name != "text"]
+    carried = [name for name in parts[0].columns if name not in ("n_tokens", "frequent_gain", "others")]
     row = F.monotonically_increasing_id() * len(parts)
-    rows = union_all(
-        materialize(part.withColumn("found", looked_up).select(*carried, "found.*").withColumn("row", row + number))
-        for number, part in enumerate(parts)
-    )
+    rows = union_all(materialize(part.withColumn("row", row + number)) for number, part in enumerate(parts))
 
     others = never_broadcast(rows.select("row", F.explode("others").alias("token")))
-    rare = attach(others, vocabulary.counts.filter(~is_frequent), ["token"], "inner").groupBy("row")
+    rare = attach(others, rare_counts, ["token"], "inner").groupBy("row")
     rare = rare.agg(F.count("*").alias("n_rare"), F.sum(F.log10(2 * F.col("count") + 1)).alias("rare_gain"))
-    all_unseen = F.col("n_tokens") * math.log10(0.5 / vocabulary.smoothed_total)
+    all_unseen = F.col("n_tokens") * math.log10(0.5 / smoothed_total)
     rows = rows.withColumn("n_frequent", F.col("n_tokens") - F.size("others")).drop("others")
     return rows.join(rare, "row", "left").select(
         *carried,
@@ -106,14 +120,3 @@ def _frequent_from(vocabulary: Vocabulary, limit: int) -> int:
         if limit < 0:
             return 2 << magnitude
     return 1
-
-
-def _look_up(texts: pa.Array, frequent: pa.Table) -> pa.Array:
-    """A token's gain is the log10 of how much likelier it is than an unseen one."""
-    tokens = split_tokens(texts)
-    places = pc.index_in(frequent["token"], value_set=tokens.distinct).fill_null(-1).to_numpy()
-    counts = np.zeros(len(tokens.distinct))
-    counts[places[places >= 0]] = frequent["count"].to_numpy()[places >= 0]
-    is_other = counts[tokens.codes] == 0
-    others = as_lists(tokens.distinct.take(tokens.codes[is_other]), tokens.total(counts == 0))
-    return as_struct(n_tokens=tokens.counts, frequent_gain=tokens.total(np.log10(2 * counts + 1)), others=others)

@@ -7,10 +7,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tableprep.llm.documents import texts_of
 from tableprep.llm.frequency_filter import expected_counts, fill_bits, read_levels
 from tableprep.llm.language_model import score_documents, train_language_model
-from tableprep.llm.unigrams import count_tokens, with_unigram_score
 from tests.llm.corpus import ODD_ROWS, documents, plain_words, prose, with_clashing_columns
 from tests.support import assert_rows, rows
 
@@ -33,18 +31,16 @@ def test_levels_are_never_too_low_and_seldom_too_high():
     assert expected_counts(np.arange(4)).tolist() == [0, 1, 2.5, 5.5]
 
 
-@pytest.mark.parametrize("broadcast_tokens", [0, 20, 10**6])
-def test_unigram_scores_are_exact_however_much_is_broadcast(spark, broadcast_tokens):
+@pytest.mark.parametrize(("broadcast_bytes", "broadcast_tokens"), [(0, 0), (10**6, 0), (10**6, 20), (10**6, 10**6)])
+def test_unigram_scores_are_exact_however_much_is_broadcast(spark, model, broadcast_bytes, broadcast_tokens):
     counts = Counter(token for _, text in TRAINING for token in [*plain_words(text), None])
     total = counts.total() + 0.5 * (len(counts) + 1)
     expected = []
     for doc_id, text in ODD_ROWS:
         seen = [counts[token] for token in [*plain_words(text), None]]
         expected.append((doc_id, len(seen), sum(map(bool, seen)), sum(math.log10((n + 0.5) / total) for n in seen)))
-    vocabulary = count_tokens(texts_of(documents(spark, TRAINING)))
-    parts = [texts_of(documents(spark, part)) for part in (ODD_ROWS[::2], ODD_ROWS[1::2])]
-    scored = with_unigram_score(parts, vocabulary, broadcast_tokens)
-    assert_rows(scored.drop("text_hash"), expected)
+    scored = score_documents(documents(spark, ODD_ROWS), model, broadcast_bytes, broadcast_tokens)
+    assert_rows(scored.drop("text_hash", "score"), expected)
 
 
 def test_scores_are_close_to_those_from_exact_counts(spark, model):
