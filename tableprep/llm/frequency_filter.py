@@ -65,9 +65,8 @@ def build_filter(texts: DataFrame, keys_of: KeysOf, occurrences: int) -> Frequen
     shards = occurrences // _OCCURRENCES_PER_SHARD + 8
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for addresses in _pooled(_addresses(keys_of(batch["text"]), shards) for batch in small_batches(batches)):
-            addresses, counts = np.unique(addresses, return_counts=True)
-            yield _by_shard(addresses, keys=addresses.astype(np.uint32), counts=counts.astype(np.uint32))
+        addresses = (_addresses(keys_of(batch["text"]), shards) for batch in small_batches(batches))
+        yield from map(_tallied, _pooled(addresses))
 
     def fill(shard: tuple[pa.Scalar, ...], tallies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.zeros(0, np.uint32), np.zeros(0)
@@ -179,7 +178,7 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each shard's bits come ahead of the questions to it, so those are streamed, however many there are."""
     held_shard, bits = None, np.zeros(0, np.uint8)
     for batch in batches:
-        starts = np.flatnonzero(np.diff(batch["shard"].to_numpy(), prepend=-1))
+        starts = _run_starts(batch["shard"].to_numpy())
         for start, end in pairwise([*starts.tolist(), len(batch)]):
             shard = batch["shard"][start].as_py()
             if batch["bits"][start].is_valid:
@@ -231,11 +230,26 @@ def _positions(
         draws *= _GOLDEN_RATIO
 
 
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    is_new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=is_new[1:])
+    return np.flatnonzero(is_new)
+
+
+def _tallied(addresses: np.ndarray) -> pa.RecordBatch:
+    """The distinct keys of each shard with their counts. The addresses are sorted in place, to save room."""
+    addresses.sort()
+    firsts = _run_starts(addresses).astype(np.uint32)
+    counts = np.diff(firsts, append=np.uint32(len(addresses)))
+    distinct = addresses[firsts]
+    return _by_shard(distinct, keys=distinct.astype(np.uint32), counts=counts)
+
+
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct 32-bit keys and their total counts. Each key is sorted with its place in one word, to save room."""
     order = np.sort(keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint32)).astype(np.uint32)
     keys = keys[order]
-    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    firsts = _run_starts(keys)
     return keys[firsts], np.add.reduceat(counts[order], firsts)
 
 
@@ -244,8 +258,8 @@ def _pooled(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     for array in arrays:
         pool.append(array)
         if sum(map(len, pool)) >= _KEYS_PER_TALLY:
-            yield np.concatenate(pool)
-            pool = []
+            pool = [np.concatenate(pool)]
+            yield pool.pop()
     if pool:
         yield np.concatenate(pool)
 
@@ -253,7 +267,7 @@ def _pooled(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
 def _by_shard(addresses: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     """One row per shard of the sorted addresses, with its part of each column as bytes."""
     owners = addresses >> 32
-    starts = np.flatnonzero(np.diff(owners, prepend=-1))
+    starts = _run_starts(owners)
     parts = {name: _packed(np.split(values, starts[1:])) for name, values in columns.items()}
     return pa.record_batch({"shard": owners[starts], **parts})
 
