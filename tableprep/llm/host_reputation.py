@@ -2,28 +2,31 @@
 
 A site's share of bad pages is taken to be drawn from a beta distribution around its registered domain's, that one's
 around its suffix's, and that one's around the web's. How closely children follow their parent is estimated at each
-level from the data, by the method of moments for the beta-binomial. Evidence flows up, discounted so that one huge
-site can't speak for its whole domain, and priors flow down. A site with few labelled pages, or none, is thus judged by
-its relatives, and one with many by itself. All of it runs on Spark's built-in functions.
+level from the data, by the beta-binomial likelihood. Evidence flows up, discounted so that one huge site can't speak
+for its whole domain, and priors flow down. A site with few labelled pages, or none, is thus judged by its relatives,
+and one with many by itself. All of it runs on Spark's built-in functions.
 """
 
 from collections.abc import Collection, Sequence
-from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableprep.llm.beta import beta_quantile, log_beta
 from tableprep.llm.urls import PUBLIC_SUFFIXES, Rule, fitting_rule, url_host, url_path, with_host_ancestry
 from tableprep.operators.joins import attach
 from tableprep.sources.scratch import materialize
 
 _LEVELS = ["suffix", "domain", "site"]
 
-# The correlation between two pages of one child, 1 / (1 + the prior's strength): its limits, and its value where no
-# parent has two children with evidence.
-_CORRELATION_LIMITS = (0.001, 0.5)
+# The correlation between two pages of one child, 1 / (1 + the prior's strength): the values that are tried, from 0.5
+# down to 0.001, and its value where no parent has two children with evidence.
+_CORRELATIONS = [0.5 * 0.8**step for step in range(29)]
 _DEFAULT_CORRELATION = 0.1
 
+# Rounding must not leave a prior without any chance of one outcome.
+_SMALLEST_SHAPE = 1e-9
+
 
 def filter_urls(
     pages: DataFrame,
@@ -60,42 +63,54 @@ def host_reputation(
     """Rate each ``host`` of a table of pages that are ``bad``, not bad, or null for unlabelled.
 
     Gives its ``domain``, its site's ``labelled_pages`` and ``bad_pages``, the posterior mean ``bad_share``, and a
-    ``lower_bound`` and ``upper_bound`` that each hold with about the ``confidence``, by the normal approximation.
+    ``lower_bound`` and ``upper_bound``: the quantiles of the beta posterior that each hold with the ``confidence``.
     """
     counted = outcomes.groupBy("host").agg(F.count("bad").alias("pages"), F.count_if("bad").alias("bad"))
     hosts = materialize(with_host_ancestry(counted, suffixes))
     sites = _posteriors(_summed(hosts, _LEVELS, F.lit(1.0)), _LEVELS)
-    mean = F.col("alpha") / F.col("strength")
-    margin = NormalDist().inv_cdf(confidence) * F.sqrt(mean * (1 - mean) / (F.col("strength") + 1))
+    alpha, beta = F.col("alpha"), F.col("beta")
     return attach(hosts.drop("pages", "bad"), sites, _LEVELS).select(
         "host",
         "domain",
         F.col("pages").cast("long").alias("labelled_pages"),
         F.col("bad").cast("long").alias("bad_pages"),
-        mean.alias("bad_share"),
-        F.greatest(mean - margin, F.lit(0.0)).alias("lower_bound"),
-        F.least(mean + margin, F.lit(1.0)).alias("upper_bound"),
+        (alpha / (alpha + beta)).alias("bad_share"),
+        beta_quantile(alpha, beta, 1 - confidence).alias("lower_bound"),
+        beta_quantile(alpha, beta, confidence).alias("upper_bound"),
     )
 
 
 def _posteriors(nodes: DataFrame, keys: list[str]) -> DataFrame:
-    """Add to the nodes of one level their beta posterior, as ``alpha`` and ``strength`` (alpha + beta)."""
-    pages, bad = F.col("pages"), F.col("bad")
+    """Add to the nodes of one level the shapes ``alpha`` and ``beta`` of their posterior."""
     if not keys:
-        return nodes.withColumns({"alpha": bad + 1, "strength": pages + 2})
+        return _updated(nodes, F.lit(1.0), F.lit(1.0))
     nodes, parent_keys = materialize(nodes), keys[:-1]
     correlation = _correlation(nodes, parent_keys)
     discount = _discount(correlation)
-    parents = _posteriors(_summed(nodes, parent_keys, discount), parent_keys).drop("pages", "bad")
+    parents = _posteriors(_summed(nodes, parent_keys, discount), parent_keys)
+    priors = _with_prior(_with_parent(nodes, parents, parent_keys), discount, F.lit(correlation))
+    return _updated(priors, F.col("alpha"), F.col("beta"))
+
+
+def _updated(nodes: DataFrame, alpha: Column, beta: Column) -> DataFrame:
+    """Give each node the shapes that a prior has after its pages."""
+    return nodes.withColumns({"alpha": alpha + F.col("bad"), "beta": beta + (F.col("pages") - F.col("bad"))})
+
+
+def _with_parent(nodes: DataFrame, parents: DataFrame, parent_keys: list[str]) -> DataFrame:
+    parents = parents.drop("pages", "bad")
     if parent_keys:
-        family = attach(nodes, parents, parent_keys)
-    else:
-        family = nodes.withColumns({name: F.lit(value) for name, value in parents.first().asDict().items()})
-    # A child's prior is what the parent knows without it, or its pages would count twice.
-    known = F.col("strength") - discount * pages
-    prior_mean = (F.col("alpha") - discount * bad) / known
-    prior_strength = 1 / (correlation + (1 - correlation) / (known + 1)) - 1
-    return family.withColumns({"alpha": prior_strength * prior_mean + bad, "strength": prior_strength + pages})
+        return attach(nodes, parents, parent_keys)
+    return nodes.withColumns({name: F.lit(value) for name, value in parents.first().asDict().items()})
+
+
+def _with_prior(family: DataFrame, discount: Column, correlation: Column) -> DataFrame:
+    """Turn the parent's shapes into the child's prior: what the parent knows without it, or pages would count twice."""
+    alpha = F.col("alpha") - discount * F.col("bad")
+    beta = F.col("beta") - discount * (F.col("pages") - F.col("bad"))
+    strength = 1 / (correlation + (1 - correlation) / (alpha + beta + 1)) - 1
+    shapes = {"alpha": strength * alpha / (alpha + beta), "beta": strength * beta / (alpha + beta)}
+    return family.withColumns({name: F.greatest(shape, F.lit(_SMALLEST_SHAPE)) for name, shape in shapes.items()})
 
 
 def _discount(correlation: float) -> Column:
@@ -109,18 +124,17 @@ def _summed(nodes: DataFrame, keys: list[str], weight: Column) -> DataFrame:
 
 
 def _correlation(nodes: DataFrame, parent_keys: list[str]) -> float:
-    """Kleinman's moment estimate, pooled over parents: how much more siblings differ than chance would have them.
+    """The correlation under which the children's outcomes are likeliest, each predicted from its siblings' alone.
 
-    Children are weighted by their discounted pages, or the largest would set the estimate alone.
+    An only child tells nothing about it, and neither does a family whose pages all have one outcome.
     """
-    pages = F.col("pages")
-    weight, own = pages * _discount(_DEFAULT_CORRELATION), F.col("bad") / pages
-    total = F.sum(weight)
-    share = F.sum(weight * own) / total
-    by_chance = F.sum(weight / pages) - F.sum(weight * weight / pages) / total
-    excess = F.sum(weight * own * own) - total * share * share - share * (1 - share) * by_chance
-    most = share * (1 - share) * (total - F.sum(weight * weight) / total - by_chance)
-    families = nodes.filter(pages > 0).groupBy(*parent_keys).agg(excess.alias("excess"), most.alias("most"))
-    estimate = families.filter("most > 1e-9").agg(F.sum("excess") / F.sum("most")).first()[0]
-    lowest, highest = _CORRELATION_LIMITS
-    return _DEFAULT_CORRELATION if estimate is None else min(max(estimate, lowest), highest)
+    pages, bad, alpha, beta = map(F.col, ("pages", "bad", "alpha", "beta"))
+    discount, half = _discount(_DEFAULT_CORRELATION), F.lit(0.5)
+    parents = _updated(_summed(nodes, parent_keys, discount), half, half)
+    parents = parents.withColumns({"family_pages": pages, "is_mixed": (bad > 0) & (bad < pages)})
+    has_siblings = F.col("family_pages") > discount * pages
+    telling = _with_parent(nodes.filter(pages > 0), parents, parent_keys).filter(F.col("is_mixed") & has_siblings)
+    tried = _with_prior(telling.withColumn("tried", F.explode(F.lit(_CORRELATIONS))), discount, F.col("tried"))
+    likelihood = F.sum(log_beta(alpha + bad, beta + (pages - bad)) - log_beta(alpha, beta)).alias("likelihood")
+    best = tried.groupBy("tried").agg(likelihood).orderBy(F.desc("likelihood"), "tried").first()
+    return _DEFAULT_CORRELATION if best is None else best["tried"]

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tableprep.llm.host_reputation import filter_urls, host_reputation
@@ -65,5 +66,21 @@ def test_shrinkage_beats_raw_shares_and_the_bounds_hold(spark):
     assert 0.84 < sum(lower <= truth[host] <= upper for host, *_, lower, upper in rated) / len(rated) < 0.96
 
 
+def test_a_skewed_posterior_does_not_block_on_thin_evidence(spark):
+    # Without relatives, two bad pages of two give Beta(2.47, 0.47). A normal curve would put its bound at 0.54.
+    pages = [(0, "http://lone.test/", True)] * 2
+    judged = filter_urls(literal_rows(spark, pages, PAGES), F.col("spam")).first()
+    assert (judged.lower_bound, judged.bad_share) == pytest.approx((0.44, 0.84), abs=0.005)
+    assert judged.verdict == "allow"
+
+
+@pytest.mark.parametrize("bad", [False, True])
+def test_bounds_on_a_web_with_one_outcome(spark, bad):
+    host = F.format_string("h%d.d%d.test", F.col("id") % 1000, F.col("id") % 50)
+    rated = host_reputation(spark.range(100_000).select(host.alias("host"), F.lit(bad).alias("bad")))
+    for shares in rows(rated["lower_bound", "bad_share", "upper_bound"].distinct()):
+        assert shares == pytest.approx((float(bad),) * 3, abs=1e-3)
+
+
 def test_an_empty_table(spark):
     assert filter_urls(literal_rows(spark, [], PAGES), F.col("spam"), URL_RULES).isEmpty()
