@@ -24,6 +24,12 @@ def sift(rows: DataFrame, hashed: Column, bitmap: DataFrame, how: Literal["semi"
     return rows.join(F.broadcast(bitmap), is_marked, how)
 
 
+def with_mark(rows: DataFrame, hashed: Column, bitmap: DataFrame, name: str) -> DataFrame:
+    """All rows, with the added column ``name``: true if the hash may be in the set, false if it certainly isn't."""
+    joined = rows.join(F.broadcast(bitmap), _cell(hashed) == F.col("_cell"), "left")
+    return joined.withColumn(name, _bit(hashed).bitwiseAND(F.zeroifnull("_bits")) != 0).drop("_cell", "_bits")
+
+
 def _cell(hashed: Column) -> Column:
     return hashed.bitwiseAND((1 << _CELL_BITS) - 1)
 

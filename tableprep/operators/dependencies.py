@@ -2,19 +2,42 @@
 
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from itertools import combinations
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tableprep.functions.numbers import total
+from tableprep.operators.bitmaps import bitmap_of, with_mark
 from tableprep.operators.frames import spread, union_all
+from tableprep.session import run_together
+from tableprep.sources.scratch import materialize
 from tableprep.sources.tables import Tables, literal_rows
 
 _DIGEST_BYTES = 32
 _VOTING_BITS = 2
 
+# Stands for a value that only one row holds. No real value is this long, as it would have become a digest.
+_LONE = f"X'{bytes(_DIGEST_BYTES + 1).hex()}'"
+
+# Looking up every value of a column pays once more than this share of the rows hold a value of their own.
+_MIN_LONE_SHARE = 0.1
+
+# A task forms at most about this many pairs of values, so that it can count them in memory.
+_PAIRS_PER_TASK = 2_000_000
+
+
+class _ColumnSize(NamedTuple):
+    """Totals over the non-null values of a column, in a table whose ``entries`` each stand for one or more rows."""
+
+    entries: int = 0
+    row_count: int = 0
+    distinct_values: int = 0
+    lone_values: int = 0
+    heaviest: int = 0
+
 
 def dependency_strengths(
     df: DataFrame, pairs: Iterable[tuple[str, str]], families: Sequence[Collection[str]] = ()
@@ -24,37 +47,17 @@ def dependency_strengths(
     Of the ``row_count`` rows with a determinant, ``agreeing_rows`` hold the dependent value that is most common
     for it; ``strength`` is their share. A null dependent is a value of its own.
 
-    Both directions of a pair are read off the same value counts, which halves the largest shuffle, and long
-    texts travel as their SHA-256 digest. ``families`` are sets of columns that mostly repeat together, such as those
+    A pair of values can only repeat if both values do. So the call first counts the values of each determinant, and
+    those that occur once are never paired. Both directions of a pair are read off the same counts, and long texts
+    travel as their SHA-256 digest. ``families`` are sets of columns that mostly repeat together, such as those
     copied from one parent. Each is first reduced to its distinct rows, which changes the cost and not the result.
     """
-    numbers = {pair: number for number, pair in enumerate(pairs)}
-    columns = sorted({column for pair in numbers for column in pair})
     by_family = defaultdict(list)
-    for a, b in combinations(columns, 2):
-        if (a, b) in numbers or (b, a) in numbers:
-            family = next((number for number, members in enumerate(families) if a in members and b in members), None)
-            by_family[family].append((a, b))
-    values = union_all(_value_pairs(df, own, numbers, family is not None) for family, own in by_family.items())
-    counts = values.groupBy("ahead", "back", "a", "b").agg(F.sum("_weight").alias("count"))
-    per_value = (
-        counts.selectExpr("count", "stack(2, ahead, a, back, b) AS (pair_no, value)")
-        .filter("pair_no >= 0 AND value IS NOT NULL")
-        .groupBy("pair_no", "value")
-        .agg(F.sum("count").alias("row_count"), F.max("count").alias("agreeing_rows"))
-    )
-    named = literal_rows(
-        df.sparkSession,
-        [(number, *pair) for pair, number in numbers.items()],
-        "pair_no int, determinant string, dependent string",
-    )
-    measured = per_value.groupBy("pair_no").agg(
-        F.sum("row_count").alias("row_count"),
-        F.count("*").alias("determinant_values"),
-        F.sum("agreeing_rows").alias("agreeing_rows"),
-    )
-    # There is one measured row per pair of columns, however large the table is.
-    report = named.join(F.broadcast(measured), "pair_no", "left").drop("pair_no").fillna(0)
+    for a, b in dict.fromkeys(pairs):
+        family = next((number for number, members in enumerate(families) if a in members and b in members), None)
+        by_family[family].append((a, b))
+    parts = {str(family): partial(_strengths, df, own, family is not None) for family, own in by_family.items()}
+    report = union_all(run_together(df.sparkSession, parts).values())
     return report.withColumn("strength", F.try_divide("agreeing_rows", "row_count"))
 
 
@@ -86,23 +89,109 @@ def least_disagreement(df: DataFrame, determinants: Sequence[str], dependents: S
     )
 
 
-def _value_pairs(
-    df: DataFrame, pairs: Sequence[tuple[str, str]], numbers: Mapping[tuple[str, str], int], reduce_first: bool
-) -> DataFrame:
-    """The values ``a`` and ``b`` of each pair of columns, with the number of either direction, or -1, and a weight."""
-    rows = df.select(*map(_compact, sorted({column for pair in pairs for column in pair})))
+def _strengths(df: DataFrame, named_pairs: Sequence[tuple[str, str]], reduce_first: bool) -> DataFrame:
+    """The counts of ``dependency_strengths``, from entries: the rows, or the distinct rows with their ``weight``.
+
+    The rows of a value's heaviest entry agree in every column. A dependent value can only outnumber them if it
+    meets that value in several entries, so no other pairs of values are compared.
+    """
+    columns = sorted({column for pair in named_pairs for column in pair})
+    pairs = [(columns.index(a), columns.index(b)) for a, b in named_pairs]
+    entries = df.select(*(_compact(column).alias(f"v{number}") for number, column in enumerate(columns)))
     if reduce_first:
-        rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("_weight"))
+        entries = materialize(entries.groupBy(*entries.columns).agg(F.count("*").alias("weight")))
     else:
-        rows = spread(rows).withColumn("_weight", F.lit(1))
-    cells = (f"{numbers.get((a, b), -1)}, {numbers.get((b, a), -1)}, `{a}`, `{b}`" for a, b in pairs)
-    listed = ", ".join(f"CAST(struct({cell}) AS struct<ahead:int, back:int, a:binary, b:binary>)" for cell in cells)
-    return rows.selectExpr("_weight", f"inline(array({listed}))")
+        entries = entries.withColumn("weight", F.lit(1).cast("long"))
+    sizes, repeated = _count_values(entries, {a for a, _ in pairs})
+    shared = _repeated_pairs(_mask_lone_values(entries, sizes, repeated), pairs, sizes)
+    dependents = sorted({b for _, b in pairs})
+    gains = ", ".join(f"{b}, sum(greatest(top_{b} - heaviest, 0))" for b in dependents)
+    measured = (
+        shared.unionByName(repeated, allowMissingColumns=True)
+        .groupBy("column_no", "value")
+        .agg(
+            F.max("heaviest").alias("heaviest"),
+            *(F.expr(f"max(if(other_no = {b}, weight, 0)) AS top_{b}") for b in dependents),
+        )
+        .groupBy("column_no")
+        .agg(F.expr(f"map({gains}) AS gains"))
+        .selectExpr("column_no", "explode(gains) AS (other_no, gain)")
+    )
+    named = literal_rows(
+        df.sparkSession,
+        [(a, b, columns[a], columns[b], *sizes[a]) for a, b in pairs],
+        "column_no int, other_no int, determinant string, dependent string, "
+        + ", ".join(f"{name} long" for name in _ColumnSize._fields),
+    )
+    # There is one measured row per pair of columns, however large the table is.
+    report = named.join(F.broadcast(measured), ["column_no", "other_no"], "left").fillna(0)
+    counts = ["row_count", "distinct_values AS determinant_values", "heaviest + gain AS agreeing_rows"]
+    return report.selectExpr("determinant", "dependent", *counts)
+
+
+def _count_values(entries: DataFrame, columns: Collection[int]) -> tuple[Mapping[int, _ColumnSize], DataFrame]:
+    """The size of each column, and each ``value`` that several entries hold, with the weight of the ``heaviest``."""
+    cells = ", ".join(f"{number}, v{number}" for number in sorted(columns))
+    per_value = (
+        entries.selectExpr("weight", f"stack({len(columns)}, {cells}) AS (column_no, value)")
+        .groupBy("column_no", "value")
+        .agg(F.count("*").alias("entries"), F.sum("weight").alias("row_count"), F.max("weight").alias("heaviest"))
+    )
+    # Of the values that don't repeat, only the totals are stored.
+    tally = materialize(
+        per_value.groupBy("column_no", F.expr("if(entries > 1, value, NULL) AS repeated")).agg(
+            F.expr("sum(entries) AS entries"),
+            F.expr("sum(nvl2(value, row_count, 0)) AS row_count"),
+            F.expr("count(value) AS distinct_values"),
+            F.expr("count_if(value IS NOT NULL AND entries = 1) AS lone_values"),
+            F.expr("sum(nvl2(value, heaviest, 0)) AS heaviest"),
+        )
+    )
+    totals = tally.groupBy("column_no").sum(*_ColumnSize._fields).collect()
+    sizes = defaultdict(_ColumnSize, {number: _ColumnSize(*sums) for number, *sums in totals})
+    return sizes, tally.filter("repeated IS NOT NULL").selectExpr("column_no", "repeated AS value", "heaviest")
+
+
+def _mask_lone_values(entries: DataFrame, sizes: Mapping[int, _ColumnSize], repeated: DataFrame) -> DataFrame:
+    """Put ``_LONE`` in place of most values that only one entry holds, and never in place of a repeated one."""
+    sparse = [number for number, size in sizes.items() if size.lone_values > _MIN_LONE_SHARE * size.entries]
+    bitmap = bitmap_of(repeated.filter(F.col("column_no").isin(sparse)), F.xxhash64("column_no", "value"))
+    for number in sorted(sparse):
+        name = f"v{number}"
+        marked = with_mark(entries, F.xxhash64(F.lit(number), name), bitmap, "repeats")
+        entries = marked.withColumn(name, F.expr(f"if(repeats OR {name} IS NULL, {name}, {_LONE})")).drop("repeats")
+    return entries
+
+
+def _repeated_pairs(
+    entries: DataFrame, pairs: Sequence[tuple[int, int]], sizes: Mapping[int, _ColumnSize]
+) -> DataFrame:
+    """The ``weight`` of each pair of values that several entries hold, under the ``value`` of its determinant."""
+    unordered = sorted({(min(pair), max(pair)) for pair in pairs})
+    columns = sorted({number for pair in pairs for number in pair}, key=lambda number: sizes[number].distinct_values)
+    cores = entries.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, max(size.entries for size in sizes.values()) * len(unordered) // _PAIRS_PER_TASK)
+    lone_pairs = ", ".join(f"v{a} <=> {_LONE} OR v{b} <=> {_LONE}" for a, b in unordered)
+    cells = ", ".join(f"named_struct('a_no', {a}, 'b_no', {b}, 'a', v{a}, 'b', v{b})" for a, b in unordered)
+    wanted = [a * len(columns) + b for a, b in pairs]
+    return (
+        entries.filter(f"array_contains(array({lone_pairs}), false)")
+        .withColumn("split", F.spark_partition_id())
+        # Ranges keep like entries together, so that their pairs combine, and still divide those of a hot value.
+        .repartitionByRange(tasks, *(f"v{number}" for number in columns), "split")
+        .selectExpr("weight", f"inline(array({cells}))")
+        .filter(f"NOT (a <=> {_LONE} OR b <=> {_LONE}) AND coalesce(a, b) IS NOT NULL")
+        .groupBy("a_no", "b_no", "a", "b")
+        .agg(F.count("*").alias("entries"), F.sum("weight").alias("weight"))
+        .filter("entries > 1")
+        .selectExpr("weight", "stack(2, a_no, b_no, a, b_no, a_no, b) AS (column_no, other_no, value)")
+        .filter(F.isnotnull("value") & (F.col("column_no") * len(columns) + F.col("other_no")).isin(wanted))
+    )
 
 
 def _compact(column: str) -> Column:
     text = f"binary(string(`{column}`))"
-    return F.expr(f"if(length({text}) < {_DIGEST_BYTES}, {text}, unhex(sha2({text}, 256))) AS `{column}`")
+    return F.expr(f"if(length({text}) < {_DIGEST_BYTES}, {text}, unhex(sha2({text}, 256)))")
 
 
 def key_inclusions(tables: Tables, key: str = "id", suffix: str = "_id") -> DataFrame:

@@ -3,14 +3,14 @@
 import math
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tableprep.plans.shop import SCHEMAS
 
@@ -70,6 +70,22 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(spark: SparkSession, build: Callable[[], DataFrame]) -> int:
+    """The size of the shuffle files that a local session writes to build a frame and compute its rows."""
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def files() -> set[Path]:
+        return {path for folder in disk.localDirsString() for path in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier, df, size = files(), build(), 0
+    df.collect()
+    for path in files() - earlier:
+        # Spark may clear away the shuffle of a finished step at any time.
+        with suppress(FileNotFoundError):
+            size += path.stat().st_size
+    return size
+
+
 @contextmanager
 def watching_writes(on_plan: Callable[[str, str], None]):
     """Call ``on_plan`` with the path and the physical plan of every table that is written in the block."""
