@@ -1,14 +1,20 @@
 """Splitting a wide table along the dependencies that its data shows, without losing a value."""
 
+from collections import defaultdict
 from collections.abc import Container, Mapping, Sequence
+from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tableprep.operators.bitmaps import bitmap_of, sift, with_mark
 from tableprep.operators.dependencies import dependency_strengths, least_disagreement
 from tableprep.operators.duplicates import most_common
 from tableprep.operators.joins import attach
+from tableprep.session import run_together
+from tableprep.sources.scratch import materialize
 
 # A column can be the key of a new table if it is nearly always filled and enough of its values are repeats.
 _MIN_FILLED = 0.9
@@ -19,31 +25,66 @@ _MIN_ERROR_REDUCTION = 0.9
 
 
 class Split(NamedTuple):
-    """Columns that move to a table keyed by ``determinant``, each with the strength of its dependency."""
+    """Columns that move to a table keyed by ``determinant``, each with the strength of its dependency.
+
+    ``combinations`` are the distinct rows that this was measured on, with the number of ``_rows`` behind each.
+    """
 
     determinant: str
     dependents: dict[str, float]
+    combinations: DataFrame | None = None
 
 
 def find_splits(df: DataFrame, profile: Sequence[Row]) -> list[Split]:
     """The splits that move out each column that nearly depends on a non-key one, given the column profile.
 
-    Columns named like an id go first, then those that determine the most.
+    Columns named like an id go first, then those that determine the most. So the others are only measured against
+    the columns that no id has taken.
     """
     remaining = {row.column_name: row for row in profile if _repeats(row.distinct_count, row.row_count)}
-    candidates, splits = _near_dependencies(df, remaining), []
-    while candidates := _within(candidates, remaining):
-        best = max(candidates, key=lambda split: (split.determinant.endswith("_id"), len(split.dependents)))
-        splits.append(best)
-        for name in (best.determinant, *best.dependents):
-            del remaining[name]
+    splits = []
+    for is_id in (True, False):
+        determinants = [name for name, row in remaining.items() if name.endswith("_id") == is_id and _can_be_key(row)]
+        candidates = _near_dependencies(df, determinants, remaining)
+        while candidates := _within(candidates, remaining):
+            best = max(candidates, key=lambda split: len(split.dependents))
+            splits.append(best)
+            for name in (best.determinant, *best.dependents):
+                del remaining[name]
     return splits
 
 
-def extract_table(df: DataFrame, split: Split) -> DataFrame:
-    """One row per non-null determinant, with the combination of dependents that most of its rows hold."""
+def split_table(df: DataFrame, key: str, split: Split) -> tuple[DataFrame, DataFrame]:
+    """``extract_table`` and ``split_exceptions``, without shuffling the rows that plainly agree.
+
+    A determinant value with a single combination of dependents needs no vote, and the rows of a combination with
+    an outright majority are no exceptions. The others are marked in bitmaps, and only they are compared.
+    """
+    columns = [split.determinant, *split.dependents]
+    counted = _count_combinations(df, columns) if split.combinations is None else split.combinations
+    counted = counted.select(*columns, "_rows").filter(F.isnotnull(split.determinant))
+    value, combination = F.xxhash64(split.determinant), F.xxhash64(*columns)
+    hashes = counted.select(value.alias("_value"), combination.alias("_combination"), "_rows")
+    votes = hashes.groupBy("_value").agg(F.sum("_rows").alias("_total"), F.count("*").alias("_candidates"))
+    votes = materialize(votes.filter("_candidates > 1"))
+    disputed = bitmap_of(votes, F.col("_value"))
+    elected = extract_table(sift(counted, value, disputed), split, "_rows")
+    extracted = materialize(sift(counted, value, disputed, "anti").drop("_rows").unionByName(elected))
+
+    rivals = attach(sift(hashes, F.col("_value"), disputed), votes, ["_value"], "inner")
+    minorities = bitmap_of(rivals.filter("2 * _rows <= _total"), F.col("_combination"))
+    marked = with_mark(with_mark(df, value, disputed, "_disputed"), combination, minorities, "_minority")
+    suspects = marked.filter((F.col("_disputed") & F.col("_minority")) | F.isnull(split.determinant))
+    return extracted, split_exceptions(suspects, key, split, sift(extracted, value, disputed))
+
+
+def extract_table(df: DataFrame, split: Split, weight: str | None = None) -> DataFrame:
+    """One row per non-null determinant, with the combination of dependents that most of its rows hold.
+
+    A row counts ``weight`` times, or once.
+    """
     rows = df.filter(F.col(split.determinant).isNotNull()).withColumn("_values", F.struct(*split.dependents))
-    return most_common(rows, [split.determinant], "_values").select(split.determinant, "_values.*")
+    return most_common(rows, [split.determinant], "_values", weight).select(split.determinant, "_values.*")
 
 
 def split_exceptions(df: DataFrame, key: str, split: Split, extracted: DataFrame) -> DataFrame:
@@ -74,24 +115,39 @@ def _tolerated_rows(determinant: Row, dependent: Row) -> float:
     return (1 - _MIN_ERROR_REDUCTION) * guessing_error * repeats
 
 
-def _near_dependencies(df: DataFrame, profile: Mapping[str, Row]) -> list[Split]:
-    """For each profiled column that can be a key, the others that nearly depend on it."""
-    found = {name: {} for name, row in profile.items() if _can_be_key(row)}
-    tolerated = {(a, b): _tolerated_rows(profile[a], profile[b]) for a in found for b in profile if a != b}
-    bounds = least_disagreement(df, list(found), list(profile)).collect() if tolerated else []
+def _near_dependencies(df: DataFrame, determinants: Sequence[str], profile: Mapping[str, Row]) -> list[Split]:
+    """For each determinant, the other profiled columns that nearly depend on it."""
+    tolerated = {(a, b): _tolerated_rows(profile[a], profile[b]) for a in determinants for b in profile if a != b}
+    bounds = least_disagreement(df, determinants, list(profile)).collect() if tolerated else []
     promising = [(a, b) for a, b, at_least in bounds if a != b and at_least <= tolerated[a, b]]
-    families = sorted(({name, *(b for a, b in promising if a == name)} for name in found), key=len, reverse=True)
-    for pair in sorted(dependency_strengths(df, promising, families).collect()) if promising else []:
+    reach = {name: frozenset({name, *(b for a, b in promising if a == name)}) for name in determinants}
+    by_family = defaultdict(list)
+    for a, b in promising:
+        by_family[max((family for family in reach.values() if reach[a] <= family), key=len)].append((a, b))
+
+    def measure(family: frozenset[str]) -> list[tuple[Row, DataFrame]]:
+        counted = _count_combinations(df, sorted(family))
+        measured = dependency_strengths(counted, by_family[family], weight="_rows")
+        return [(pair, counted) for pair in sorted(measured.collect())]
+
+    found = {}
+    families = {str(number): partial(measure, family) for number, family in enumerate(by_family)}
+    for pair, counted in chain(*run_together(df.sparkSession, families).values()):
         if pair.row_count - pair.agreeing_rows <= tolerated[pair.determinant, pair.dependent]:
-            found[pair.determinant][pair.dependent] = pair.strength
-    return [Split(name, dependents) for name, dependents in found.items()]
+            split = found.setdefault(pair.determinant, Split(pair.determinant, {}, counted))
+            split.dependents[pair.dependent] = pair.strength
+    return [found[name] for name in determinants if name in found]
+
+
+def _count_combinations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return materialize(df.groupBy(*columns).agg(F.count("*").alias("_rows")))
 
 
 def _within(splits: Sequence[Split], columns: Container[str]) -> list[Split]:
     """What is left of the splits among the given columns."""
     narrowed = [
-        Split(determinant, {name: strength for name, strength in dependents.items() if name in columns})
-        for determinant, dependents in splits
+        Split(determinant, {name: strength for name, strength in dependents.items() if name in columns}, combinations)
+        for determinant, dependents, combinations in splits
         if determinant in columns
     ]
     return [split for split in narrowed if split.dependents]

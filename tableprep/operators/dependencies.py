@@ -40,12 +40,15 @@ class _ColumnSize(NamedTuple):
 
 
 def dependency_strengths(
-    df: DataFrame, pairs: Iterable[tuple[str, str]], families: Sequence[Collection[str]] = ()
+    df: DataFrame,
+    pairs: Iterable[tuple[str, str]],
+    families: Sequence[Collection[str]] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """Measure for each given pair of columns how far the ``determinant`` fixes the ``dependent``.
 
     Of the ``row_count`` rows with a determinant, ``agreeing_rows`` hold the dependent value that is most common
-    for it; ``strength`` is their share. A null dependent is a value of its own.
+    for it; ``strength`` is their share. A null dependent is a value of its own. A row counts ``weight`` times, or once.
 
     A pair of values can only repeat if both values do. So the call first counts the values of each determinant, and
     those that occur once are never paired. Both directions of a pair are read off the same counts, and long texts
@@ -56,7 +59,7 @@ def dependency_strengths(
     for a, b in dict.fromkeys(pairs):
         family = next((number for number, members in enumerate(families) if a in members and b in members), None)
         by_family[family].append((a, b))
-    parts = {str(family): partial(_strengths, df, own, family is not None) for family, own in by_family.items()}
+    parts = {str(family): partial(_strengths, df, own, weight, family is not None) for family, own in by_family.items()}
     report = union_all(run_together(df.sparkSession, parts).values())
     return report.withColumn("strength", F.try_divide("agreeing_rows", "row_count"))
 
@@ -89,7 +92,9 @@ def least_disagreement(df: DataFrame, determinants: Sequence[str], dependents: S
     )
 
 
-def _strengths(df: DataFrame, named_pairs: Sequence[tuple[str, str]], reduce_first: bool) -> DataFrame:
+def _strengths(
+    df: DataFrame, named_pairs: Sequence[tuple[str, str]], weight: str | None, reduce_first: bool
+) -> DataFrame:
     """The counts of ``dependency_strengths``, from entries: the rows, or the distinct rows with their ``weight``.
 
     The rows of a value's heaviest entry agree in every column. A dependent value can only outnumber them if it
@@ -97,11 +102,10 @@ def _strengths(df: DataFrame, named_pairs: Sequence[tuple[str, str]], reduce_fir
     """
     columns = sorted({column for pair in named_pairs for column in pair})
     pairs = [(columns.index(a), columns.index(b)) for a, b in named_pairs]
-    entries = df.select(*(_compact(column).alias(f"v{number}") for number, column in enumerate(columns)))
+    values = [_compact(column).alias(f"v{number}") for number, column in enumerate(columns)]
+    entries = df.select(*values, (F.col(weight) if weight else F.lit(1)).cast("long").alias("weight"))
     if reduce_first:
-        entries = materialize(entries.groupBy(*entries.columns).agg(F.count("*").alias("weight")))
-    else:
-        entries = entries.withColumn("weight", F.lit(1).cast("long"))
+        entries = materialize(entries.groupBy(*entries.columns[:-1]).agg(F.sum("weight").alias("weight")))
     sizes, repeated = _count_values(entries, {a for a, _ in pairs})
     shared = _repeated_pairs(_mask_lone_values(entries, sizes, repeated), pairs, sizes)
     dependents = sorted({b for _, b in pairs})

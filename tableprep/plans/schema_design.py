@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tableprep.jobs import job
-from tableprep.operators.decomposition import Split, extract_table, find_splits, split_exceptions
+from tableprep.operators.decomposition import Split, find_splits, split_table
 from tableprep.operators.duplicates import drop_copies
 from tableprep.operators.profiling import column_profile
 from tableprep.plans.shop import DIRTY_TABLES, load_tables
 from tableprep.session import run_together
-from tableprep.sources.scratch import materialize
 from tableprep.sources.store import Draft, TableStore
 from tableprep.sources.tables import literal_rows
 
@@ -23,7 +22,7 @@ _PROPOSAL = (
     "strength double, row_count long, exception_rows long"
 )
 
-_HASH_DIGITS = 16
+_SHORT_BYTES = 16
 
 
 class ProposedColumn(NamedTuple):
@@ -86,16 +85,16 @@ def _decompose(draft: Draft, table: _Table) -> list[ProposedColumn]:
 
 
 def _with_short_texts(df: DataFrame) -> DataFrame:
-    """Only the numbers of values matter for a profile, so long texts are shuffled as their hash."""
+    """Only the numbers of values matter for a profile, so long texts are shuffled as the eight bytes of their hash."""
     texts = [name for name, data_type in df.dtypes if data_type == "string"]
-    hashed = {name: F.when(F.octet_length(name) > _HASH_DIGITS, F.hex(F.xxhash64(name))) for name in texts}
-    return df.withColumns({name: F.coalesce(digest, name) for name, digest in hashed.items()})
+    hashed = {name: F.when(F.octet_length(name) > _SHORT_BYTES, F.unhex(F.hex(F.xxhash64(name)))) for name in texts}
+    return df.withColumns({name: F.coalesce(digest.cast("string"), name) for name, digest in hashed.items()})
 
 
 def _split_off(draft: Draft, table: _Table, key: str, split: Split) -> list[ProposedColumn]:
     name = table.name_for(split)
-    extracted = materialize(extract_table(table.rows, split))
-    [exceptions] = draft.write({f"exceptions/{name}": split_exceptions(table.rows, key, split, extracted)}).values()
+    extracted, disagreeing = split_table(table.rows, key, split)
+    [exceptions] = draft.write({f"exceptions/{name}": disagreeing}).values()
     return _decompose(draft, _Table(table.source, name, extracted, split.dependents, exceptions.count()))
 
 

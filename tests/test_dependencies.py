@@ -7,9 +7,13 @@ from itertools import permutations
 import pytest
 
 from tableprep.operators import bitmaps
+from tableprep.operators.decomposition import Split, extract_table, split_exceptions, split_table
 from tableprep.operators.dependencies import dependency_strengths
+from tableprep.plans.schema_design import propose_third_normal_form
+from tableprep.plans.shop import load_tables
+from tableprep.session import session_settings
 from tableprep.sources.tables import literal_rows
-from tests.support import assert_rows, shuffled_bytes
+from tests.support import assert_rows, rows, shuffled_bytes, write_tables
 
 COLUMNS = ["parent", "name", "kind", "time", "unset"]
 SCHEMA = "parent long, name string, kind string, time long, unset string"
@@ -58,3 +62,26 @@ def test_values_that_occur_once_are_not_shuffled_for_every_pair_of_columns(spark
     table = spark.range(20_000).selectExpr(*columns)
     once = shuffled_bytes(spark, lambda: table.repartition(8))
     assert shuffled_bytes(spark, lambda: dependency_strengths(table, permutations(table.columns, 2))) < 3 * once
+
+
+@pytest.mark.parametrize("cell_bits", [21, 1])
+def test_comparing_only_disputed_rows_changes_no_split(spark, monkeypatch, cell_bits):
+    monkeypatch.setattr(bitmaps, "_CELL_BITS", cell_bits)
+    table = literal_rows(spark, [(number, *row) for number, row in enumerate(noisy_copies())], f"id long, {SCHEMA}")
+    split = Split("parent", {"name": 1.0, "kind": 1.0})
+    extracted, exceptions = split_table(table, "id", split)
+    assert rows(extracted) == rows(extract_table(table, split))
+    assert rows(exceptions) == rows(split_exceptions(table, "id", split, extracted))
+
+
+def test_a_proposal_shuffles_the_columns_that_move_about_once(spark, tmp_path):
+    # Made-up stock with long random names, two units of each product, and now and then an outdated name.
+    stock = [
+        {"id": number, "product_id": number // 2, "product_name": random.Random(number // 2).randbytes(1_000).hex()}
+        for number in range(2_000)
+    ]
+    stock += [{"id": 2_000 + number, "product_id": number, "product_name": "outdated"} for number in range(20)]
+    folder = write_tables(tmp_path, {"inventory_items": stock})
+    once = shuffled_bytes(spark, load_tables(spark, folder)["inventory_items"].drop("id").distinct)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_bytes(spark, lambda: propose_third_normal_form(spark, folder)) < 1.8 * once
