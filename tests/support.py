@@ -3,6 +3,7 @@
 import math
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager, suppress
 from pathlib import Path
 
@@ -73,17 +74,22 @@ def physical_plan(df: DataFrame) -> str:
 def shuffled_bytes(spark: SparkSession, build: Callable[[], DataFrame]) -> int:
     """The size of the shuffle files that a local session writes to build a frame and compute its rows."""
     disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [Path(folder) for folder in disk.localDirsString()]
 
     def files() -> set[Path]:
-        return {path for folder in disk.localDirsString() for path in Path(folder).glob("*/shuffle_*.data")}
-
-    earlier, df, size = files(), build(), 0
-    df.collect()
-    for path in files() - earlier:
-        # Spark may clear away the shuffle of a finished step at any time.
-        with suppress(FileNotFoundError):
-            size += path.stat().st_size
-    return size
+        return {path for folder in folders for path in folder.glob("*/shuffle_*.data")}
+
+    earlier, sizes, finished = files(), {}, False
+    # Spark may clear away the shuffle of a finished step at any time, so the files are watched while it runs.
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(lambda: build().collect())
+        while not finished:
+            finished = bool(wait([running], timeout=0.05).done)
+            for path in files() - earlier:
+                with suppress(FileNotFoundError):
+                    sizes[path] = path.stat().st_size
+    running.result()
+    return sum(sizes.values())
 
 
 @contextmanager
