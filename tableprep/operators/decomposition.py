@@ -1,9 +1,6 @@
 """Splitting a wide table along the dependencies that its data shows, without losing a value."""
 
-from collections import defaultdict
 from collections.abc import Container, Mapping, Sequence
-from functools import partial
-from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -13,7 +10,6 @@ from tableprep.operators.bitmaps import bitmap_of, sift, with_mark
 from tableprep.operators.dependencies import dependency_strengths, least_disagreement
 from tableprep.operators.duplicates import most_common
 from tableprep.operators.joins import attach
-from tableprep.session import run_together
 from tableprep.sources.scratch import materialize
 
 # A column can be the key of a new table if it is nearly always filled and enough of its values are repeats.
@@ -24,30 +20,47 @@ _MIN_REPEATS = 0.25
 _MIN_ERROR_REDUCTION = 0.9
 
 
+class _Combinations(NamedTuple):
+    """The distinct rows of a determinant and its dependents, ``counted`` with the number of ``_rows`` behind each.
+
+    ``votes`` has the hashed ``_value`` and the ``_total`` rows of each determinant value that is in several of them.
+    """
+
+    counted: DataFrame
+    votes: DataFrame
+
+    def disputed(self) -> DataFrame:
+        return bitmap_of(self.votes, F.col("_value"))
+
+
 class Split(NamedTuple):
     """Columns that move to a table keyed by ``determinant``, each with the strength of its dependency.
 
-    ``combinations`` are the distinct rows that this was measured on, with the number of ``_rows`` behind each.
+    ``combinations`` are the distinct rows that this was measured on.
     """
 
     determinant: str
     dependents: dict[str, float]
-    combinations: DataFrame | None = None
+    combinations: _Combinations | None = None
 
 
 def find_splits(df: DataFrame, profile: Sequence[Row]) -> list[Split]:
     """The splits that move out each column that nearly depends on a non-key one, given the column profile.
 
-    Columns named like an id go first, then those that determine the most. So the others are only measured against
-    the columns that no id has taken.
+    Columns named like an id go first, then those that determine the most. Measuring a candidate can only take
+    dependents from it. So it is measured when it takes the lead, against the columns that are left by then, and
+    wins if it keeps the lead. That gives the same splits as measuring all of them.
     """
     remaining = {row.column_name: row for row in profile if _repeats(row.distinct_count, row.row_count)}
     splits = []
     for is_id in (True, False):
         determinants = [name for name, row in remaining.items() if name.endswith("_id") == is_id and _can_be_key(row)]
-        candidates = _near_dependencies(df, determinants, remaining)
+        candidates = _possible_splits(df, determinants, remaining)
         while candidates := _within(candidates, remaining):
             best = max(candidates, key=lambda split: len(split.dependents))
+            if best.combinations is None:
+                candidates = [_measure(df, split, remaining) if split is best else split for split in candidates]
+                continue
             splits.append(best)
             for name in (best.determinant, *best.dependents):
                 del remaining[name]
@@ -61,17 +74,14 @@ def split_table(df: DataFrame, key: str, split: Split) -> tuple[DataFrame, DataF
     an outright majority are no exceptions. The others are marked in bitmaps, and only they are compared.
     """
     columns = [split.determinant, *split.dependents]
-    counted = _count_combinations(df, columns) if split.combinations is None else split.combinations
-    counted = counted.select(*columns, "_rows").filter(F.isnotnull(split.determinant))
+    combinations = split.combinations or _count_combinations(df, split)
+    counted, disputed = combinations.counted.select(*columns, "_rows"), combinations.disputed()
     value, combination = F.xxhash64(split.determinant), F.xxhash64(*columns)
-    hashes = counted.select(value.alias("_value"), combination.alias("_combination"), "_rows")
-    votes = hashes.groupBy("_value").agg(F.sum("_rows").alias("_total"), F.count("*").alias("_candidates"))
-    votes = materialize(votes.filter("_candidates > 1"))
-    disputed = bitmap_of(votes, F.col("_value"))
     elected = extract_table(sift(counted, value, disputed), split, "_rows")
     extracted = materialize(sift(counted, value, disputed, "anti").drop("_rows").unionByName(elected))
 
-    rivals = attach(sift(hashes, F.col("_value"), disputed), votes, ["_value"], "inner")
+    hashes = counted.select(value.alias("_value"), combination.alias("_combination"), "_rows")
+    rivals = attach(sift(hashes, F.col("_value"), disputed), combinations.votes, ["_value"], "inner")
     minorities = bitmap_of(rivals.filter("2 * _rows <= _total"), F.col("_combination"))
     marked = with_mark(with_mark(df, value, disputed, "_disputed"), combination, minorities, "_minority")
     suspects = marked.filter((F.col("_disputed") & F.col("_minority")) | F.isnull(split.determinant))
@@ -115,32 +125,38 @@ def _tolerated_rows(determinant: Row, dependent: Row) -> float:
     return (1 - _MIN_ERROR_REDUCTION) * guessing_error * repeats
 
 
-def _near_dependencies(df: DataFrame, determinants: Sequence[str], profile: Mapping[str, Row]) -> list[Split]:
-    """For each determinant, the other profiled columns that nearly depend on it."""
+def _possible_splits(df: DataFrame, determinants: Sequence[str], profile: Mapping[str, Row]) -> list[Split]:
+    """For each determinant, the other profiled columns that may depend on it, at full strength until measured."""
     tolerated = {(a, b): _tolerated_rows(profile[a], profile[b]) for a in determinants for b in profile if a != b}
     bounds = least_disagreement(df, determinants, list(profile)).collect() if tolerated else []
     promising = [(a, b) for a, b, at_least in bounds if a != b and at_least <= tolerated[a, b]]
-    reach = {name: frozenset({name, *(b for a, b in promising if a == name)}) for name in determinants}
-    by_family = defaultdict(list)
-    for a, b in promising:
-        by_family[max((family for family in reach.values() if reach[a] <= family), key=len)].append((a, b))
-
-    def measure(family: frozenset[str]) -> list[tuple[Row, DataFrame]]:
-        counted = _count_combinations(df, sorted(family))
-        measured = dependency_strengths(counted, by_family[family], weight="_rows")
-        return [(pair, counted) for pair in sorted(measured.collect())]
-
-    found = {}
-    families = {str(number): partial(measure, family) for number, family in enumerate(by_family)}
-    for pair, counted in chain(*run_together(df.sparkSession, families).values()):
-        if pair.row_count - pair.agreeing_rows <= tolerated[pair.determinant, pair.dependent]:
-            split = found.setdefault(pair.determinant, Split(pair.determinant, {}, counted))
-            split.dependents[pair.dependent] = pair.strength
-    return [found[name] for name in determinants if name in found]
-
-
-def _count_combinations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return materialize(df.groupBy(*columns).agg(F.count("*").alias("_rows")))
+    return [Split(name, {b: 1.0 for a, b in promising if a == name}) for name in determinants]
+
+
+def _measure(df: DataFrame, split: Split, profile: Mapping[str, Row]) -> Split:
+    """The columns of a possible split that do nearly depend on its determinant, with their strengths."""
+    determinant = profile[split.determinant]
+    filled = determinant.row_count - determinant.null_count
+    combinations = _count_combinations(df, split)
+    # The rows of an undisputed value agree in every column.
+    rivals = sift(combinations.counted, F.xxhash64(split.determinant), combinations.disputed())
+    pairs = [(split.determinant, name) for name in split.dependents]
+    measured = dependency_strengths(rivals, pairs, weight="_rows", repeating=True)
+    disagreeing = {pair.dependent: pair.row_count - pair.agreeing_rows for pair in measured.collect()}
+    dependents = {
+        name: (filled - rows) / filled
+        for name, rows in sorted(disagreeing.items())
+        if rows <= _tolerated_rows(determinant, profile[name])
+    }
+    return Split(split.determinant, dependents, combinations)
+
+
+def _count_combinations(df: DataFrame, split: Split) -> _Combinations:
+    rows = df.filter(F.isnotnull(split.determinant))
+    counted = materialize(rows.groupBy(split.determinant, *split.dependents).agg(F.count("*").alias("_rows")))
+    by_value = counted.groupBy(F.xxhash64(split.determinant).alias("_value"))
+    votes = by_value.agg(F.sum("_rows").alias("_total"), F.count("*").alias("_candidates"))
+    return _Combinations(counted, materialize(votes.filter("_candidates > 1")))
 
 
 def _within(splits: Sequence[Split], columns: Container[str]) -> list[Split]:

@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegralType
 
 from tableprep.functions.numbers import total
 from tableprep.operators.bitmaps import bitmap_of, with_mark
-from tableprep.operators.frames import spread, union_all
+from tableprep.operators.frames import union_all
 from tableprep.session import run_together
 from tableprep.sources.scratch import materialize
 from tableprep.sources.tables import Tables, literal_rows
@@ -44,6 +44,7 @@ def dependency_strengths(
     pairs: Iterable[tuple[str, str]],
     families: Sequence[Collection[str]] = (),
     weight: str | None = None,
+    repeating: bool = False,
 ) -> DataFrame:
     """Measure for each given pair of columns how far the ``determinant`` fixes the ``dependent``.
 
@@ -54,12 +55,16 @@ def dependency_strengths(
     those that occur once are never paired. Both directions of a pair are read off the same counts, and long texts
     travel as their SHA-256 digest. ``families`` are sets of columns that mostly repeat together, such as those
     copied from one parent. Each is first reduced to its distinct rows, which changes the cost and not the result.
+    Nor does ``repeating``, which says that hardly any value occurs once: the pairs are then counted straight away.
     """
     by_family = defaultdict(list)
     for a, b in dict.fromkeys(pairs):
         family = next((number for number, members in enumerate(families) if a in members and b in members), None)
         by_family[family].append((a, b))
-    parts = {str(family): partial(_strengths, df, own, weight, family is not None) for family, own in by_family.items()}
+    parts = {
+        str(family): partial(_strengths, df, own, weight, family is not None, repeating)
+        for family, own in by_family.items()
+    }
     report = union_all(run_together(df.sparkSession, parts).values())
     return report.withColumn("strength", F.try_divide("agreeing_rows", "row_count"))
 
@@ -78,8 +83,7 @@ def least_disagreement(df: DataFrame, determinants: Sequence[str], dependents: S
         *(f"getbit(xxhash64(`{name}`), {bit}) AS {alias}" for name in bits for bit, alias in enumerate(bits[name])),
     )
     per_value = (
-        spread(voting)
-        .select("*", F.posexplode("hashes").alias("position", "value"))
+        voting.select("*", F.posexplode("hashes").alias("position", "value"))
         .filter("value IS NOT NULL")
         .groupBy("position", "value")
         .agg(F.count("*").alias("size"), *(F.expr(f"sum({alias}) AS {alias}") for alias in voting.columns[1:]))
@@ -93,7 +97,7 @@ def least_disagreement(df: DataFrame, determinants: Sequence[str], dependents: S
 
 
 def _strengths(
-    df: DataFrame, named_pairs: Sequence[tuple[str, str]], weight: str | None, reduce_first: bool
+    df: DataFrame, named_pairs: Sequence[tuple[str, str]], weight: str | None, reduce_first: bool, repeating: bool
 ) -> DataFrame:
     """The counts of ``dependency_strengths``, from entries: the rows, or the distinct rows with their ``weight``.
 
@@ -106,6 +110,8 @@ def _strengths(
     entries = df.select(*values, (F.col(weight) if weight else F.lit(1)).cast("long").alias("weight"))
     if reduce_first:
         entries = materialize(entries.groupBy(*entries.columns[:-1]).agg(F.sum("weight").alias("weight")))
+    if repeating:
+        return _count_all_pairs(entries, pairs, named_pairs)
     sizes, repeated = _count_values(entries, {a for a, _ in pairs})
     shared = _repeated_pairs(_mask_lone_values(entries, sizes, repeated), pairs, sizes)
     dependents = sorted({b for _, b in pairs})
@@ -133,6 +139,32 @@ def _strengths(
     return report.selectExpr("determinant", "dependent", *counts)
 
 
+def _count_all_pairs(
+    entries: DataFrame, pairs: Sequence[tuple[int, int]], named_pairs: Sequence[tuple[str, str]]
+) -> DataFrame:
+    """The counts of ``_strengths`` in one query, which shuffles a cell for each entry and pair of columns."""
+    cells = ", ".join(f"{number}, v{a}, v{b}" for number, (a, b) in enumerate(pairs))
+    per_value = (
+        entries.selectExpr("weight", f"stack({len(pairs)}, {cells}) AS (pair_no, a, b)")
+        .filter("a IS NOT NULL")
+        .groupBy("pair_no", "a", "b")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("pair_no", "a")
+        .agg(F.sum("weight").alias("weight"), F.max("weight").alias("top"))
+    )
+    listed = literal_rows(entries.sparkSession, [(number,) for number in range(len(pairs))], "pair_no int")
+    determinant, dependent = (F.lit(list(names))[F.col("pair_no")] for names in zip(*named_pairs))
+    return (
+        per_value.unionByName(listed, allowMissingColumns=True)
+        .groupBy(determinant.alias("determinant"), dependent.alias("dependent"))
+        .agg(
+            total("weight").alias("row_count"),
+            F.count("a").alias("determinant_values"),
+            total("top").alias("agreeing_rows"),
+        )
+    )
+
+
 def _count_values(entries: DataFrame, columns: Collection[int]) -> tuple[Mapping[int, _ColumnSize], DataFrame]:
     """The size of each column, and each ``value`` that several entries hold, with the weight of the ``heaviest``."""
     cells = ", ".join(f"{number}, v{number}" for number in sorted(columns))

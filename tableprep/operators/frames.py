@@ -30,15 +30,6 @@ def measure_columns(df: DataFrame, names: Sequence[str], counts: Mapping[str, Se
     )
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits, ahead of a step that multiplies its rows.
-
-    A scan with enough splits is left alone: neighbouring rows tend to repeat values, and so combine well.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
-
-
 def spread_by(df: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by the keys into all shuffle partitions, ahead of a step that multiplies the rows.
 

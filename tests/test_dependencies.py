@@ -7,8 +7,9 @@ from itertools import permutations
 import pytest
 
 from tableprep.operators import bitmaps
-from tableprep.operators.decomposition import Split, extract_table, split_exceptions, split_table
-from tableprep.operators.dependencies import dependency_strengths
+from tableprep.operators.decomposition import Split, extract_table, find_splits, split_exceptions, split_table
+from tableprep.operators.dependencies import dependency_strengths, least_disagreement
+from tableprep.operators.profiling import column_profile
 from tableprep.plans.schema_design import propose_third_normal_form
 from tableprep.plans.shop import load_tables
 from tableprep.session import session_settings
@@ -57,6 +58,13 @@ def test_strengths_are_exact_for_any_families_and_a_crowded_bitmap(
     assert_rows(measured, [counted_strength(table, *pair) for pair in pairs])
 
 
+@pytest.mark.parametrize("families", [[], [COLUMNS[:3]]])
+def test_strengths_are_exact_even_if_values_that_are_said_to_repeat_do_not(spark, families):
+    table, pairs = noisy_copies(), list(permutations(COLUMNS, 2))
+    measured = dependency_strengths(literal_rows(spark, table, SCHEMA), pairs, families, repeating=True)
+    assert_rows(measured, [counted_strength(table, *pair) for pair in pairs])
+
+
 def test_values_that_occur_once_are_not_shuffled_for_every_pair_of_columns(spark):
     columns = [f"hex(xxhash64(if(id % 50 = 0, 0, id), {number})) AS c{number}" for number in range(8)]
     table = spark.range(20_000).selectExpr(*columns)
@@ -85,3 +93,31 @@ def test_a_proposal_shuffles_the_columns_that_move_about_once(spark, tmp_path):
     once = shuffled_bytes(spark, load_tables(spark, folder)["inventory_items"].drop("id").distinct)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert shuffled_bytes(spark, lambda: propose_third_normal_form(spark, folder)) < 1.8 * once
+
+
+def test_columns_that_move_together_are_not_measured_against_each_other(spark):
+    # Made-up copies of one parent, so that each determines all others, with a stray value in one cell of a hundred.
+    copies = [f"hex(xxhash64(if(id % 100 = {12 * no}, -id, id DIV 4), {no})) AS c{no}" for no in range(8)]
+    table = spark.range(20_000).selectExpr(*copies)
+    profile = column_profile({"copies": table}).orderBy("column_position").collect()
+
+    def search():
+        [split] = find_splits(table, profile)
+        assert (split.determinant, split.dependents) == ("c0", dict.fromkeys(table.columns[1:], 0.99))
+        return spark.range(0)
+
+    assert shuffled_bytes(spark, search) < 5 * shuffled_bytes(spark, table.distinct)
+
+
+def test_a_candidate_that_only_looks_best_gives_way_once_it_is_measured(spark):
+    # Every eleventh row strays from its batch: too many for a dependency, too few for the lower bound to show that.
+    shelf = "if(id % 11 = 0, pmod(xxhash64(id), 100), id DIV 4 % 100)"
+    table = spark.range(4_000).selectExpr("id DIV 4 AS batch", f"{shelf} AS shelf", f"string({shelf}) AS label")
+    profile = column_profile({"stock": table}).orderBy("column_position").collect()
+    assert [split[:2] for split in find_splits(table, profile)] == [("shelf", {"label": 1.0})]
+
+
+def test_bounds_combine_the_rows_of_a_single_split_before_shuffling_them(spark):
+    table = spark.range(0, 50_000, 1, 1).selectExpr(*(f"xxhash64(id, {no}) % 20 AS c{no}" for no in range(4)))
+    once = shuffled_bytes(spark, lambda: table.repartition(8))
+    assert shuffled_bytes(spark, lambda: least_disagreement(table, table.columns, table.columns)) < once / 10
